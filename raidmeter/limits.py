@@ -1,0 +1,36 @@
+"""Size limits that decide when work is split or broadcast.
+
+Each is a Spark setting, so it can be tuned with ``--conf``. They change plans, never results.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Limit(NamedTuple):
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# Most lines of one log that are sorted together.
+BLOCK_LINES = Limit("spark.raidmeter.blockLines", 131_072)
+
+# Most seconds of one encounter that are sorted together.
+BLOCK_SECONDS = Limit("spark.raidmeter.blockSeconds", 1_800)
+
+# Most rows with one key that are left to a single task.
+TASK_ROWS = Limit("spark.raidmeter.taskRows", 500_000)
+
+# Greatest measured size of a table that is broadcast.
+BROADCAST_BYTES = Limit("spark.raidmeter.broadcastBytes", 64 * 1024 * 1024)
+
+# Greatest size of a log file that is read in one piece.
+WHOLE_FILE_BYTES = Limit("spark.raidmeter.wholeFileBytes", 32 * 1024 * 1024)
+
+# Most search terms that are compiled into the scan instead of being joined.
+INLINE_TERMS = Limit("spark.raidmeter.inlineTerms", 512)

@@ -1,0 +1,154 @@
+"""Joins that stay balanced when one key holds much of the data."""
+
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from raidmeter.functions.clock import clock_second
+from raidmeter.limits import BROADCAST_BYTES, TASK_ROWS
+from raidmeter.scratch import Measured, checkpoint, measure, row_bytes
+
+
+def join_side(table: Measured) -> DataFrame:
+    """The table, marked to be broadcast if it is small enough and to be shuffled if not."""
+    return table.rows.hint("broadcast" if table.fits_broadcast else "merge")
+
+
+def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, among which a key may be very common, to a lookup table.
+
+    A small lookup is broadcast. Otherwise a counting pass finds the common keys, whose rows are
+    salted over as many tasks as they fill, each with its own copy of their lookup rows.
+    """
+    if lookup.fits_broadcast:
+        return rows.join(join_side(lookup), list(keys), how)
+    n_salts = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).alias("n_salts")
+    common = join_side(measure(rows.groupBy(*keys).agg(n_salts).where("n_salts > 1")))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(n_salts, 1)"))
+    every_salt = F.expr("explode(sequence(0L, coalesce(n_salts, 1) - 1))")
+    salted = rows.join(common, list(keys), "left").withColumn("salt", salt)
+    copied = lookup.rows.join(common, list(keys), "left").withColumn("salt", every_salt)
+    joined = salted.join(copied.drop("n_salts").hint("merge"), [*keys, "salt"], how)
+    return joined.drop("n_salts", "salt")
+
+
+# A bin of one level holds 2 ** _LEVEL_BITS bins of the level below.
+_LEVEL_BITS = 8
+
+
+@dataclass(frozen=True)
+class Axis:
+    """A way to place an event in its log, with the columns that bound a span that way."""
+
+    point: str
+    low: str
+    high: str
+    to_number: Callable[[str], Column]
+    finest_bits: int
+
+    def bin(self, column: str, level: int = 0) -> Column:
+        return F.shiftright(self.to_number(column), self.finest_bits + _LEVEL_BITS * level)
+
+
+LINES = Axis("line_no", "start_line", "end_line", F.expr, finest_bits=10)
+TIME = Axis("ts", "start_ts", "end_ts", clock_second, finest_bits=7)
+_AXES = (LINES, TIME)
+
+
+class Spans:
+    """Stretches of logs, such as encounters, prepared for range joins by line or by time.
+
+    Joining on ``log_id`` alone would test every event against every span of its log, and send a
+    large log to one task. So each span is copied to the bins that it covers, and an event meets
+    only the spans in its own bin. A very long span uses a level of wider bins, which keeps its
+    copies to a few hundred; an archive normally needs the finest level only.
+
+    ``table`` has ``log_id`` and the bounds of both axes. It is checkpointed and measured here.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._spark = table.sparkSession
+        self._leveled = checkpoint(table.select("*", *map(self._extent, _AXES)))
+        size = row_bytes(table)
+        levels = (
+            self._leveled.groupBy(*(F.expr(f"{a.point}_extent.level AS {a.point}") for a in _AXES))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.sum(size).alias("n_bytes"),
+                *(fact for axis in _AXES for fact in self._facts(axis, size)),
+            )
+            .collect()
+        )
+        self.table = Measured(
+            self._leveled.select(table.columns),
+            sum(level.n_rows for level in levels),
+            sum(level.n_bytes for level in levels),
+        )
+        self._longest = dict.fromkeys(_AXES, 0)
+        self._binned_bytes = {axis: Counter() for axis in _AXES}
+        for axis in _AXES:
+            for level in levels:
+                if level[axis.point] is not None:
+                    self._binned_bytes[axis][level[axis.point]] += level[f"{axis.point}_bytes"]
+                    self._longest[axis] = max(self._longest[axis], level[f"{axis.point}_longest"])
+
+    @staticmethod
+    def _extent(axis: Axis) -> Column:
+        """A span's length and level; null if it ends before it starts and so holds nothing."""
+        length = axis.to_number(axis.high).cast("decimal(20)") - axis.to_number(axis.low)
+        excess_bits = F.greatest(F.log2(length) - axis.finest_bits, F.lit(0))
+        extent = F.struct(length.alias("length"), F.floor(excess_bits / _LEVEL_BITS).alias("level"))
+        return F.when(length >= 0, extent).alias(f"{axis.point}_extent")
+
+    @staticmethod
+    def _facts(axis: Axis, size: Column) -> list[Column]:
+        extent = f"{axis.point}_extent"
+        width = f"pow(2, {axis.finest_bits} + {_LEVEL_BITS} * {extent}.level)"
+        return [
+            F.sum(size * F.expr(f"ceil({extent}.length / {width}) + 1")).alias(f"{axis.point}_bytes"),
+            F.expr(f"max({extent}.length) AS {axis.point}_longest"),
+        ]
+
+    def longest(self, axis: Axis) -> int:
+        """The greatest distance between a span's bounds, in lines or in seconds."""
+        return int(self._longest[axis])
+
+    def inside(self, events: DataFrame, axis: Axis) -> DataFrame:
+        """Each event with the columns of each span whose bounds it lies strictly between."""
+        between = f"{axis.point} > {axis.low} AND {axis.point} < {axis.high}"
+        return self._join(events, axis, axis.point, between)
+
+    def outside(self, events: DataFrame, axis: Axis) -> DataFrame:
+        """The events that lie in no span and on no span's bound."""
+        within = f"{axis.point} BETWEEN {axis.low} AND {axis.high}"
+        for bins, condition in self._levels(axis, axis.point, within):
+            events = events.join(bins, condition, "left_anti")
+        return events
+
+    def overlapping(self, ranges: DataFrame, axis: Axis) -> DataFrame:
+        """Each range with the columns of each span that it touches.
+
+        A range runs from ``first_<point>`` to ``last_<point>`` and lies within one finest bin.
+        """
+        touches = f"last_{axis.point} >= {axis.low} AND first_{axis.point} <= {axis.high}"
+        return self._join(ranges, axis, f"first_{axis.point}", touches)
+
+    def _join(self, rows: DataFrame, axis: Axis, column: str, test: str) -> DataFrame:
+        parts = (rows.join(bins, condition) for bins, condition in self._levels(axis, column, test))
+        return reduce(DataFrame.unionByName, parts).drop("span_log_id", "span_bin")
+
+    def _levels(self, axis: Axis, column: str, test: str) -> Iterator[tuple[DataFrame, Column]]:
+        """For each level in use, its binned spans and the condition that joins rows to them."""
+        others = [name for name in self.table.rows.columns if name != "log_id"]
+        for level, n_bytes in sorted(self._binned_bytes[axis].items()) or [(0, 0)]:
+            covered = F.sequence(axis.bin(axis.low, level), axis.bin(axis.high, level))
+            bins = self._leveled.where(f"{axis.point}_extent.level = {level}").select(
+                F.expr("log_id AS span_log_id"), F.explode(covered).alias("span_bin"), *others
+            )
+            strategy = "broadcast" if n_bytes <= BROADCAST_BYTES.of(self._spark) else "merge"
+            same_bin = axis.bin(column, level) == F.expr("span_bin")
+            yield bins.hint(strategy), same_bin & F.expr(f"log_id = span_log_id AND {test}")

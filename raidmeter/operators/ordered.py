@@ -1,0 +1,163 @@
+"""Window computations for groups that may be too large for one task.
+
+A plain window sorts each group in a single task. Here a group is cut into blocks that follow its
+order. Rows are only ever sorted within their block, and all that passes between blocks is one
+small row for each.
+"""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate as running_sums
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from raidmeter.operators.joins import join_side
+from raidmeter.scratch import Measured, checkpoint, measure, store
+
+Values = Mapping[str, Column]
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int | None
+) -> DataFrame:
+    """Add ``rank``, from 1 per group, and keep the first ``n`` rows, or all for ``None``.
+
+    Spark applies the cut in every task before the shuffle too, so a large group shrinks first.
+    """
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked if n is None else ranked.where(f"rank <= {n:d}")
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, width: int) -> DataFrame:
+    """The distinct rows, with structs ``previous`` and ``next`` for their neighbours in the group.
+
+    ``order`` is an integer column that identifies a row in its group. Neighbours are found within
+    blocks of ``width`` values, and only the first and last row of each block meet the other blocks.
+    """
+    item = F.struct(order, *(name for name in rows.columns if name not in (*keys, order)))
+    blocks = rows.groupBy(*keys, F.expr(f"{order} DIV {width} AS block")).agg(
+        F.sort_array(F.collect_set(item)).alias("items")
+    )
+    linked = blocks.selectExpr(
+        *keys,
+        "block",
+        "inline(transform(items, (item, i) ->"
+        " named_struct('item', item, 'previous', get(items, i - 1), 'next', get(items, i + 1))))",
+    )
+    inner_block = F.expr("IF(previous IS NULL OR next IS NULL, NULL, block)")
+    edges = Window.partitionBy(*keys, inner_block).orderBy(f"item.{order}")
+    return linked.select(
+        *keys,
+        "item.*",
+        F.coalesce("previous", F.lag("item").over(edges)).alias("previous"),
+        F.coalesce("next", F.lead("item").over(edges)).alias("next"),
+    )
+
+
+def with_margins(
+    rows: DataFrame, position: str, width: int, *, before: int = 0, after: int = 0
+) -> DataFrame:
+    """Cut non-negative positions into blocks that also see a margin of their neighbours.
+
+    Rows near an edge are copied to the blocks that need them. A sliding frame that is partitioned
+    by ``block`` and stays within the margins is then exact on the rows where ``is_own`` is true.
+    """
+    first = f"greatest({position} - {after}, 0) DIV {width}"
+    last = f"({position} + {before}) DIV {width}"
+    copies = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+    return copies.selectExpr("*", f"block = {position} DIV {width} AS is_own")
+
+
+def accumulate_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    sums: Values | None = None,
+    maxima: Values | None = None,
+    single_block: bool = False,
+) -> DataFrame:
+    """Add, under the given names, sums and maxima over the earlier rows of each row's group.
+
+    The row itself is left out: for the first one a sum is 0 and a maximum is null. The maximum of
+    a struct that begins with the order columns is the latest earlier value.
+
+    ``rows`` has non-null keys and a ``block`` column that never falls along ``order``. It is read
+    twice, unless ``single_block`` vouches that no group has more than one block.
+    """
+    sums, maxima = sums or {}, maxima or {}
+    values = {**sums, **maxima}
+    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+
+    def earlier(partition: Sequence[str], by: Sequence[str]):
+        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    in_block = earlier([*keys, "block"], order)
+    results = {name: fold(values[name]).over(in_block) for name, fold in folds.items()}
+    results |= {name: F.coalesce(results[name], F.lit(0)) for name in sums}
+    local = rows.withColumns(results)
+    if single_block:
+        return local.drop("block")
+
+    totals = rows.groupBy(*keys, "block").agg(
+        *(fold(values[name]).alias(name) for name, fold in folds.items())
+    )
+    in_group = earlier(keys, ["block"])
+    carry = F.struct(*(fold(name).over(in_group).alias(name) for name, fold in folds.items()))
+    carries = totals.select(
+        *keys, "block", F.when(F.count("*").over(in_group) > 0, carry).alias("carry")
+    ).where("carry IS NOT NULL")
+    combined = {name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in sums}
+    combined |= {name: F.greatest(name, f"carry.{name}") for name in maxima}
+    carried = local.join(join_side(measure(carries)), [*keys, "block"], "left")
+    return carried.withColumns(combined).drop("block", "carry")
+
+
+def accumulate(
+    table: Measured,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    sums: Values | None = None,
+    maxima: Values | None = None,
+) -> DataFrame:
+    """``accumulate_blocks`` for a table without natural blocks: range partitions serve as such."""
+    if table.fits_task:
+        rows = table.rows.withColumn("block", F.lit(0))
+    else:
+        ranges = table.rows.repartitionByRange(*keys, *order)
+        rows = checkpoint(ranges.withColumn("block", F.spark_partition_id()))
+    return accumulate_blocks(
+        rows, keys, order, sums=sums, maxima=maxima, single_block=table.fits_task
+    )
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value of each group, with ``n_equal``, ``n_below`` and ``n_all`` rows.
+
+    This is all that exact percentiles and medians need, and no task has to hold a group's values.
+    """
+    counts = measure(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
+    ranks = accumulate(counts, keys, [value], sums={"n_below": F.col("n_equal")})
+    if counts.fits_task:
+        return ranks.withColumn("n_all", F.sum("n_equal").over(Window.partitionBy(*keys)))
+    sizes = measure(counts.rows.groupBy(*keys).agg(F.sum("n_equal").alias("n_all")))
+    return ranks.join(join_side(sizes), list(keys))
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, counting from 1 over the whole table in a total ``order``.
+
+    The sort is distributed; only the size of each partition is collected.
+    """
+    stored = store(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS row_id"
+        )
+    )
+    parts = sorted(stored.groupBy("part").agg(F.count("*"), F.min("row_id")).collect())
+    shifts = [0] * (parts[-1].part + 1 if parts else 1)
+    for (part, size, first_id), end in zip(parts, running_sums(size for _, size, _ in parts)):
+        shifts[part] = end - size + 1 - first_id
+    shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[part]"
+    return stored.selectExpr(*rows.columns, f"row_id + {shift} AS position")

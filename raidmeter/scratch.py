@@ -1,0 +1,85 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from raidmeter.limits import BROADCAST_BYTES, TASK_ROWS
+from raidmeter.sources import filesystem
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="raidmeter-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder inside the shared one that lasts until the application ends."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, path)
+    return path
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for large tables that later steps read only in part."""
+    spark = rows.sparkSession
+    path = f"{new_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The approximate size of a row in memory."""
+    sizes = [
+        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, (StringType, ArrayType, StructType))
+    ]
+    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 2)}L", *sizes]))
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table whose true size is known."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    @property
+    def fits_task(self) -> bool:
+        return self.n_rows <= TASK_ROWS.of(self.rows.sparkSession)
+
+    def where(self, condition: Column | str) -> "Measured":
+        """A part of the table, for which the sizes remain upper bounds."""
+        return Measured(self.rows.where(condition), self.n_rows, self.n_bytes)
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Checkpoint ``rows`` and find out how large they are."""
+    stored = checkpoint(rows)
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes(stored))).first()
+    return Measured(stored, n_rows, n_bytes or 0)
