@@ -1,20 +1,21 @@
-"""Lines of text, in and out."""
+"""Lines of text, in and out. Arguments are column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def text_lines(text: str) -> Column:
-    """The lines of a whole file as an array, null if it has none.
+def split_at_line_ends(text: str) -> Column:
+    """The pieces of a text between its line ends, which are LF, CRLF or a lone CR.
 
-    Lines end at LF, CRLF or a lone CR. A final line end starts no further line, and a leading
-    byte order mark is dropped, just as when Spark reads the file line by line.
+    Splitting at one plain character is several times faster than splitting at a pattern.
     """
-    body = rf"substr({text}, IF(startswith({text}, '\uFEFF'), 2, 1))"
-    last_end = rf"IF(endswith({text}, '\n') OR endswith({text}, '\r'), '', '\n')"
-    ended = rf"concat(replace(replace(nullif({body}, ''), '\r\n', '\n'), '\r', '\n'), {last_end})"
-    # No CR is left in the text, so one can tag the final line end for removal.
-    return F.expr(rf"split(replace(concat({ended}, '\r'), '\n\r', ''), '\n')")
+    with_lf = rf"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
+    return F.expr(rf"split(IF(contains({text}, '\r'), {with_lf}, {text}), '\n')")
+
+
+def mentions(name: str) -> Column:
+    """Whether ``line`` contains the text in the column ``name``; an empty one matches nothing."""
+    return F.expr(f"{name} <> '' AND contains(line, {name})")
 
 
 def ranking_line() -> Column:

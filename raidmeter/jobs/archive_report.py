@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import DAMAGE, HEAL
+from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER, summarise
 from raidmeter.operators.meters import leaderboards
-from raidmeter.operators.parsing import LEAP_YEAR, STANDARD_LAYOUT, Layout, parse_lines
+from raidmeter.operators.parsing import parse_lines
 from raidmeter.operators.rotations import RUN, frequent_runs
 from raidmeter.operators.sequences import SpellSequences
 from raidmeter.operators.timelines import stacked_timelines
+from raidmeter.scaling.repeats import drop_repeats
 from raidmeter.session import together
 from raidmeter.sources import outputs
-from raidmeter.sources.event_store import EventStore
+from raidmeter.sources.event_store import EventStore, screen
 
 TABLES = {
     "encounters": lambda log: summarise(log.spans.table),
@@ -25,9 +27,7 @@ TABLES = {
 }
 
 
-def run(
-    lines: DataFrame, output_dir: str, layout: Layout = STANDARD_LAYOUT, year: int = LEAP_YEAR
-) -> DataFrame:
+def run(lines: DataFrame, output_dir: str, log_format: LogFormat = STANDARD) -> DataFrame:
     """Store the events, the quarantine and the result ``TABLES``, and return their overview.
 
     A folder holds the report of one input. What is complete there is kept, so running again after
@@ -36,7 +36,7 @@ def run(
     spark = lines.sparkSession
     event_store = EventStore(spark, f"{output_dir}/parsed")
     if event_store.last_load() < 0:
-        event_store.write(0, EventStore.screen(parse_lines(lines, layout, year)).distinct())
+        event_store.write(0, drop_repeats(screen(parse_lines(lines, log_format))).drop("page"))
     log = CombatLog(event_store.events(), repeats=False)
     missing = [
         partial(outputs.write_parquet, compute(log), f"{output_dir}/{name}")

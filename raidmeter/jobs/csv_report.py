@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import BOTH, Series
+from raidmeter.functions.text import mentions, ranking_line
+from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators import parsing
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import first_encounters_by_time, with_minutes
-from raidmeter.operators.joins import attach
 from raidmeter.operators.meters import leaderboards
-from raidmeter.operators.parsing import LEAP_YEAR, STANDARD_LAYOUT, Layout
-from raidmeter.operators.search import mentions
 from raidmeter.operators.timelines import stacked_timelines
 from raidmeter.operators.views import register_views
-from raidmeter.scratch import checkpoint, measure, store
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.scratch import checkpoint, measure, store
 from raidmeter.session import together
 from raidmeter.sources import log_folder, outputs
 
@@ -23,20 +23,17 @@ TIMELINE_SCHEMA = "file_id BIGINT, second_ts TIMESTAMP_NTZ, offset_s BIGINT, tot
 
 
 def read_first_fights(
-    spark: SparkSession, input_dir: str, layout: Layout = STANDARD_LAYOUT, year: int = LEAP_YEAR
+    spark: SparkSession, input_dir: str, log_format: LogFormat = STANDARD
 ) -> CombatLog:
     """Parse the folder once, each file as its own log, and bound each one's earliest fight.
 
     The CSV reader drops blank lines, so ``line_no`` identifies a row but is not its position.
     """
-    fields = log_folder.read_fields(spark, input_dir, layout, ordered=True).withColumnsRenamed(
+    fields = log_folder.read_fields(spark, input_dir, log_format, ordered=True).withColumnsRenamed(
         {"file_id": "log_id", "split_start": "block", "row_id": "line_no"}
     )
-    typed = store(parsing.type_fields(fields, layout).where("leap_ts IS NOT NULL").drop("head"))
-    dated = parsing.with_first_month(typed, typed).withColumn(
-        "ts", parsing.dated_from_first_month(year)
-    )
-    events = parsing.accepted(dated)
+    typed = store(parsing.type_fields(fields, log_format).drop("head"))
+    events = parsing.with_year(typed, typed, log_format.year).where("ts IS NOT NULL")
     return CombatLog(events, first_encounters_by_time(events), repeats=False)
 
 
@@ -44,11 +41,11 @@ def run(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    recorders: DataFrame | None = None,
+    recorders: DataFrame,
     *,
     text: str = "b",
-    layout: Layout = STANDARD_LAYOUT,
-    year: int = LEAP_YEAR,
+    log_format: LogFormat = STANDARD,
+    csv: outputs.CsvStyle = outputs.PLAIN_CSV,
 ) -> DataFrame:
     """Write the whole report to ``output_dir`` and return the rankings of both series.
 
@@ -56,77 +53,82 @@ def run(
     ``damage`` and ``heal``. ``recorders`` (``file_id``, ``recorded_by``) and ``text`` say what the
     line counts look for. The log stays available to SQL in the views named ``csv_log_*``.
     """
-    log = read_first_fights(spark, input_dir, layout, year)
     lines = log_folder.read_unnumbered_lines(spark, input_dir)
-    register_views(lines, log, "csv_log")
-    fights = with_minutes(log.encounters).selectExpr(
-        "log_id AS file_id", "boss", "duration_s", "minutes", "seconds"
-    )
-    rankings, *_ = together(
-        spark,
-        lambda: write_rankings(log, output_dir),
-        lambda: write_timelines(log, output_dir),
-        lambda: outputs.write_csv(fights, f"{output_dir}/fights"),
-        lambda: outputs.write_csv(count_lines(lines, recorders, text), f"{output_dir}/line_counts"),
-    )
+
+    def write_line_counts() -> None:
+        outputs.write_csv(count_lines(lines, recorders, text), f"{output_dir}/line_counts", csv)
+
+    def write_analyses() -> DataFrame:
+        log = read_first_fights(spark, input_dir, log_format)
+        register_views(lines, log, "csv_log")
+        fights = with_minutes(log.encounters).selectExpr(
+            "log_id AS file_id", "boss", "duration_s", "minutes", "seconds"
+        )
+        rankings, _, _ = together(
+            spark,
+            lambda: write_rankings(log, output_dir),
+            lambda: write_timelines(log, output_dir, csv),
+            lambda: outputs.write_csv(fights, f"{output_dir}/fights", csv),
+        )
+        return rankings
+
+    rankings, _ = together(spark, write_analyses, write_line_counts)
     return rankings
 
 
-def count_lines(lines: DataFrame, recorders: DataFrame | None, text: str) -> DataFrame:
+def count_lines(lines: DataFrame, recorders: DataFrame, text: str) -> DataFrame:
     """Per file, the lines that name its recorder and the lines that contain ``text``."""
-    if recorders is None:
-        named = lines.selectExpr("*", "CAST(NULL AS STRING) AS recorded_by")
-    else:
-        known = measure(recorders.select("file_id", "recorded_by"))
-        named = attach(lines, known, ["file_id"], "left")
-        named = named.unionByName(known.rows, allowMissingColumns=True)
-    return named.groupBy("file_id").agg(
+    known = measure(recorders.select("file_id", "recorded_by"))
+    named = attach(lines, known, ["file_id"], "left")
+    with_empty_files = named.unionByName(known.rows, allowMissingColumns=True)
+    return with_empty_files.groupBy("file_id").agg(
         F.count_if(mentions("recorded_by")).alias("n_with_recorder"),
         F.count_if(F.contains("line", F.lit(text))).alias("n_with_text"),
     )
 
 
+def _per_file(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.withColumnRenamed("log_id", "file_id").drop("start_line"))
+
+
 def write_rankings(log: CombatLog, output_dir: str) -> DataFrame:
-    """Write each series' ranking per file, and return both as one table."""
-    rankings = checkpoint(leaderboards(log).withColumnRenamed("log_id", "file_id").drop("start_line"))
+    """Write each series' ``(actor,rate)`` lines, best first per file, and return both as a table.
+
+    A line ``# <file_id>`` heads each file's part; a text file for each would not scale.
+    """
+    rankings = _per_file(leaderboards(log))
+    line = F.concat(F.expr(r"IF(rank = 1, '# ' || file_id || '\n', '')"), ranking_line())
 
     def write(series: Series) -> None:
         rows = rankings.where(F.col("series") == series.label)
-        outputs.write_ranking(rows, f"{output_dir}/{series.name}_ranking", per=["file_id"])
+        outputs.write_text(rows, f"{output_dir}/{series.name}_ranking", line, ["file_id", "rank"])
 
     together(log.spark, *(partial(write, series) for series in BOTH))
     return rankings
 
 
 def write_timelines(
-    log: CombatLog, output_dir: str, *, sep: str = ",", header: bool = True, single_file: bool = False
+    log: CombatLog, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
 ) -> None:
-    """Write each series' timelines as a CSV output, ordered by file and time within a file."""
-    points = checkpoint(
-        stacked_timelines(log).withColumnRenamed("log_id", "file_id").drop("start_line")
-    )
+    """Write each series' timelines as a CSV output, its files ordered by ``file_id`` and time."""
+    points = _per_file(stacked_timelines(log))
 
     def write(series: Series) -> None:
-        outputs.write_csv(
-            points.where(F.col("series") == series.label).drop("series"),
-            f"{output_dir}/{series.name}_timeline",
-            sep=sep,
-            header=header,
-            order=["file_id", "second_ts"],
-            single_file=single_file,
-        )
+        rows = points.where(F.col("series") == series.label).drop("series")
+        path = f"{output_dir}/{series.name}_timeline"
+        outputs.write_csv(rows, path, csv, order=["file_id", "second_ts"])
 
     together(log.spark, *(partial(write, series) for series in BOTH))
 
 
 def read_timelines(
-    spark: SparkSession, output_dir: str, *, sep: str = ",", header: bool = True
+    spark: SparkSession, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
 ) -> DataFrame:
     """Read both written timelines back as one table."""
-    damage, heal = (
-        outputs.read_csv(
-            spark, f"{output_dir}/{series.name}_timeline", TIMELINE_SCHEMA, sep=sep, header=header
-        ).selectExpr("file_id", f"'{series.label}' AS series", "* EXCEPT (file_id)")
-        for series in BOTH
-    )
+
+    def read(series: Series) -> DataFrame:
+        rows = outputs.read_csv(spark, f"{output_dir}/{series.name}_timeline", TIMELINE_SCHEMA, csv)
+        return rows.selectExpr("file_id", f"'{series.label}' AS series", "* EXCEPT (file_id)")
+
+    damage, heal = map(read, BOTH)
     return damage.unionByName(heal)

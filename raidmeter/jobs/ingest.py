@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.operators.parsing import LEAP_YEAR, STANDARD_LAYOUT, Layout, parse_lines
-from raidmeter.scratch import checkpoint
-from raidmeter.sources.event_store import EventStore
+from raidmeter.log_format import STANDARD, LogFormat
+from raidmeter.operators.parsing import parse_lines
+from raidmeter.scaling.scratch import checkpoint
+from raidmeter.sources.event_store import EventStore, screen
 from raidmeter.sources.log_folder import list_files, read_lines
 
 
@@ -15,21 +16,24 @@ def run(
     output_dir: str,
     *,
     files_per_load: int = 100_000,
-    layout: Layout = STANDARD_LAYOUT,
-    year: int = LEAP_YEAR,
+    log_format: LogFormat = STANDARD,
 ) -> EventStore:
     """Load the files that the store does not hold yet; the others are not even opened.
 
     Each load is stored whole or not at all, so a stopped run loses at most the load it was in.
     """
     event_store = EventStore(spark, output_dir, key="file_id")
-    files = list_files(spark, input_dir).select("file_id")
-    pending = checkpoint(files.join(event_store.logs(), "file_id", "left_anti"))
-    while ids := [row.file_id for row in pending.orderBy("file_id").take(files_per_load)]:
+    new_files = list_files(spark, input_dir).join(event_store.finished(), "file_id", "left_anti")
+    pending = checkpoint(new_files.selectExpr("file_id AS log_id").hint("rebalance"))
+    while ids := [row.log_id for row in pending.orderBy("log_id").take(files_per_load)]:
+        in_this_load = F.col("log_id") <= ids[-1]
         lines = read_lines(spark, input_dir, only=ids).withColumnRenamed("file_id", "log_id")
-        screened = EventStore.screen(parse_lines(lines, layout, year))
-        event_store.write(event_store.last_load() + 1, screened)
-        pending = pending.where(F.col("file_id") > ids[-1])
+        event_store.write(
+            event_store.last_load() + 1,
+            screen(parse_lines(lines, log_format)),
+            finished=pending.where(in_this_load),
+        )
+        pending = pending.where(~in_this_load)
     return event_store
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from raidmeter.functions.kinds import DAMAGE, Rule, in_series
 from raidmeter.functions.units import has_realm, is_player
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import TIME
-from raidmeter.sources.load_tables import LoadTable, replaced
+from raidmeter.scaling.spans import TIME
+from raidmeter.sources.load_tables import TableFolder, replaced
 from raidmeter.streaming.journal import Journal
 
 _SCHEMA = (
@@ -25,18 +25,19 @@ class DamageMeters:
     """The table and its journal under ``folder``. A month's load has the number ``yyyymm``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = LoadTable(spark, f"{folder}/meters", _SCHEMA, replaced(*ENCOUNTER))
+        self.tables = TableFolder(spark, folder)
+        self.table = self.tables.open("meters", _SCHEMA, replaced(*ENCOUNTER))
         self._journal = Journal(
-            spark,
-            f"{folder}/journal",
+            self.tables,
             keep=in_series(Rule.SUFFIX, DAMAGE) & has_realm(),
             columns=["ts", "actor", "amount", "received_at"],
             axis=TIME,
         )
 
-    def loaded_months(self) -> list[date]:
-        """The first days of the months that are done."""
-        return [date(*divmod(load, 100), 1) for load in self.table.loads()]
+    def last_month(self) -> date | None:
+        """The first day of the month up to which all are loaded."""
+        load = self.table.last_load()
+        return date(*divmod(load, 100), 1) if load >= 0 else None
 
     def refresh(self, events: DataFrame, until: date | None = None) -> None:
         """Load, oldest first, every month of ``received_at`` after the last that is done.
@@ -54,8 +55,8 @@ class DamageMeters:
         if load <= self.table.last_load():
             return
         start = f"TIMESTAMP_NTZ '{month.replace(day=1)}'"
-        arrivals = events.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
-        touched = self._journal.add(arrivals, load)
+        in_month = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
+        touched = self._journal.add(self._journal.narrow(events.where(in_month)), load)
         rows = (
             touched.by_time("actor", "amount", "received_at")
             .where(is_player())

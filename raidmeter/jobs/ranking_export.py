@@ -1,33 +1,42 @@
-"""The archive-wide damage and healing rankings as text."""
+"""The archive-wide damage and healing rankings as text, one ``(actor,rate)`` line per player."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.functions.kinds import BOTH
+from raidmeter.functions.kinds import BOTH, Series
+from raidmeter.functions.text import ranking_fields, ranking_line
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.meters import player_rates
 from raidmeter.operators.standings import overall_rates
-from raidmeter.scratch import checkpoint
+from raidmeter.scaling.ordered import number_parts
+from raidmeter.scaling.scratch import checkpoint
 from raidmeter.session import together
 from raidmeter.sources import outputs
-
-
-def _paths(output_dir: str) -> dict[str, str]:
-    return {series.label: f"{output_dir}/{series.name}_ranking" for series in BOTH}
+from raidmeter.sources.log_folder import file_order
 
 
 def run(log: CombatLog, output_dir: str) -> None:
     """Write ``damage_ranking`` and ``heal_ranking``: every player's overall rate, best first."""
     rates = checkpoint(overall_rates(player_rates(log)))
-    writes = (
-        partial(outputs.write_ranking, rates.where(F.col("series") == label), path)
-        for label, path in _paths(output_dir).items()
-    )
-    together(log.spark, *writes)
+
+    def write(series: Series) -> None:
+        rows = rates.where(F.col("series") == series.label)
+        path = f"{output_dir}/{series.name}_ranking"
+        outputs.write_text(rows, path, ranking_line(), [F.desc("rate"), "actor"])
+
+    together(log.spark, *(partial(write, series) for series in BOTH))
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read both rankings back, with each line's position."""
-    return outputs.read_rankings(spark, _paths(output_dir))
+    """Read both rankings back as ``series``, ``actor``, ``rate`` and ``position`` from 1."""
+
+    def scan(series: Series) -> DataFrame:
+        text = spark.read.text(outputs.current(spark, f"{output_dir}/{series.name}_ranking"))
+        label = F.lit(series.label).alias("series")
+        return text.select(label, *ranking_fields("value"), "_metadata.file_name", *file_order())
+
+    damage, heal = map(scan, BOTH)
+    numbered = number_parts(damage.unionByName(heal), ["series"], ["file_name", "split_start"])
+    return numbered.selectExpr("series", "actor", "rate", "row_no + 1 AS position")

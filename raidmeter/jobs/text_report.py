@@ -7,50 +7,80 @@ for its tokens anywhere in the raw line.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raidmeter.functions.text import mentions
+from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import first_encounters_by_line
-from raidmeter.operators.joins import attach
 from raidmeter.operators.meters import unit_totals
-from raidmeter.operators.parsing import LEAP_YEAR, STANDARD_LAYOUT, Layout, parse_events
+from raidmeter.operators.parsing import parse_events
 from raidmeter.operators.rotations import frequent_runs
-from raidmeter.operators.search import mentions
 from raidmeter.operators.sequences import SpellSequences
 from raidmeter.operators.series import stack
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.sources import outputs
 from raidmeter.sources.log_folder import read_lines
 
 
-def first_fights(
-    lines: DataFrame, layout: Layout = STANDARD_LAYOUT, year: int = LEAP_YEAR
-) -> CombatLog:
+def first_fights(lines: DataFrame, log_format: LogFormat = STANDARD) -> CombatLog:
     """Parse numbered lines, each file as its own log, and bound each one's first fight."""
-    events = parse_events(lines.withColumnRenamed("file_id", "log_id"), layout, year)
+    events = parse_events(lines.withColumnRenamed("file_id", "log_id"), log_format)
     return CombatLog(events, first_encounters_by_line(events), repeats=False)
 
 
-def totals(
-    spark: SparkSession, input_dir: str, layout: Layout = STANDARD_LAYOUT, year: int = LEAP_YEAR
-) -> DataFrame:
+def totals(spark: SparkSession, input_dir: str, log_format: LogFormat = STANDARD) -> DataFrame:
     """Each unit's damage and healing in the first fight of each file."""
-    units = unit_totals(first_fights(read_lines(spark, input_dir), layout, year))
-    return stack(units).selectExpr(
-        "log_id AS file_id", "series", "actor", "boss", "start_line", "end_line", "duration_s", "total"
-    )
+    return _totals(first_fights(read_lines(spark, input_dir), log_format))
 
 
 def rotations(
-    spark: SparkSession,
-    input_dir: str,
-    recorders: DataFrame,
-    layout: Layout = STANDARD_LAYOUT,
-    year: int = LEAP_YEAR,
+    spark: SparkSession, input_dir: str, recorders: DataFrame, log_format: LogFormat = STANDARD
 ) -> DataFrame:
     """The frequent runs among the spell lines that name each file's player, in any field.
 
     ``recorders`` has ``file_id`` and ``recorded_by``. ``longest`` is the file's greatest length.
     """
+    return _rotations(_recorded_fights(spark, input_dir, recorders, log_format))
+
+
+def run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    recorders: DataFrame,
+    *,
+    log_format: LogFormat = STANDARD,
+    csv: outputs.CsvStyle = outputs.PLAIN_CSV,
+) -> None:
+    """Write both the ``totals`` and the ``rotations`` to ``output_dir`` as CSV."""
+    log = _recorded_fights(spark, input_dir, recorders, log_format)
+    outputs.write_csv(_totals(log), f"{output_dir}/totals", csv, ["file_id", "series", "actor"])
+    outputs.write_csv(_rotations(log), f"{output_dir}/rotations", csv, ["file_id", "length"])
+
+
+def summaries(log: CombatLog) -> DataFrame:
+    """One row for each of the ``first_fights`` in which any unit damaged or healed."""
+    fights = unit_totals(log).groupBy(F.expr("log_id AS file_id"), "boss", "duration_s")
+    return fights.agg(
+        F.expr("count(*) AS n_actors"), F.expr("sum(damage) AS damage"), F.expr("sum(heal) AS heal")
+    )
+
+
+def _recorded_fights(
+    spark: SparkSession, input_dir: str, recorders: DataFrame, log_format: LogFormat
+) -> CombatLog:
     players = measure(recorders.select("file_id", "recorded_by"))
-    log = first_fights(attach(read_lines(spark, input_dir), players, ["file_id"]), layout, year)
+    lines = attach(read_lines(spark, input_dir), players, ["file_id"], "left")
+    return first_fights(lines, log_format)
+
+
+def _totals(log: CombatLog) -> DataFrame:
+    fight = ["boss", "start_line", "end_line", "duration_s"]
+    units = stack(unit_totals(log))
+    return units.selectExpr("log_id AS file_id", "series", "actor", *fight, "total")
+
+
+def _rotations(log: CombatLog) -> DataFrame:
     sequences = SpellSequences(log, mentions("recorded_by"), owner="recorded_by", text="line")
     runs = checkpoint(
         frequent_runs(sequences).selectExpr(
@@ -59,10 +89,3 @@ def rotations(
     )
     longest = measure(runs.groupBy("file_id").agg(F.expr("max(length) AS longest")))
     return attach(runs, longest, ["file_id"])
-
-
-def summaries(log: CombatLog) -> DataFrame:
-    """One row for each of the ``first_fights`` in which any unit damaged or healed."""
-    return unit_totals(log).groupBy(F.expr("log_id AS file_id"), "boss", "duration_s").agg(
-        F.expr("count(*) AS n_actors"), F.expr("sum(damage) AS damage"), F.expr("sum(heal) AS heal")
-    )

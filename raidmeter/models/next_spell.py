@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import is_before
-from raidmeter.operators.joins import attach
+from raidmeter.scaling.joins import attach
 from raidmeter.operators.sequences import SEQUENCE, SpellSequences
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint, measure
 
 _SITUATION = ["actor", "last_but_one", "last"]
 _CONTEXTS = (
@@ -28,14 +28,17 @@ _DOUBT = 2
 
 
 def _steps(sequences: SpellSequences, cutoff: date) -> DataFrame:
-    """Every cast from the second of its sequence on, with the two spells before it."""
+    """Every cast with the two spells before it, which are null at the start of a sequence."""
     casts = sequences.casts().withColumn("is_past", is_before("start_ts", cutoff))
-    return casts.selectExpr(
+    steps = casts.selectExpr(
         *SEQUENCE,
         "is_past",
-        "stack(2, pos + 2, spell, next_1, next_2, 1L, NULL, spell, IF(pos = 0, next_1, NULL))"
-        " AS (pos, last_but_one, last, spell)",
-    ).where("spell IS NOT NULL")
+        """stack(3,
+            0L, NULL, NULL, IF(pos = 0, spell, NULL),
+            1L, NULL, spell, IF(pos = 0, next_1, NULL),
+            pos + 2, spell, next_1, next_2) AS (pos, last_but_one, last, spell)""",
+    )
+    return steps.where("spell IS NOT NULL")
 
 
 def _in_every_context(situations: DataFrame) -> DataFrame:
@@ -66,5 +69,5 @@ def predict(model: DataFrame, steps: DataFrame) -> DataFrame:
 def next_spells(sequences: SpellSequences, cutoff: date) -> DataFrame:
     """Train on the encounters that start before ``cutoff``, and predict the casts of the others."""
     steps = checkpoint(_steps(sequences, cutoff))
-    predictions = predict(train(steps.where("is_past")), steps.where("NOT is_past"))
+    predictions = predict(train(steps.where("is_past")), steps.where("NOT is_past AND pos > 0"))
     return predictions.select(*SEQUENCE, "pos", "spell", "predicted")

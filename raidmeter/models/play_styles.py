@@ -12,10 +12,10 @@ from raidmeter.functions.clock import is_before
 from raidmeter.functions.kinds import is_marker
 from raidmeter.functions.units import has_realm
 from raidmeter.operators.combat_log import CombatLog
-from raidmeter.operators.joins import attach, join_side
-from raidmeter.operators.ordered import top_per_group
+from raidmeter.scaling.joins import attach, join_side
+from raidmeter.scaling.ordered import top_per_group
 from raidmeter.operators.sequences import SpellSequences
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint, measure
 
 # A vector has a place for each of the commonest spells, and a few that all other spells share.
 _OWN_PLACES = 512

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import is_before
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import attach
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.scratch import checkpoint, measure
 
 
 class Prior(NamedTuple):
@@ -43,9 +43,6 @@ def fit(rates: DataFrame, passes: int = 10, prior: Prior = NO_PRIOR) -> DataFram
         .groupBy("actor", "boss")
         .agg(F.expr("count(*) AS n"), F.expr("sum(ln(rate)) AS log_rates"))
     )
-    few_bosses = measure(cells.selectExpr("boss", "0D AS level").distinct()).fits_broadcast
-    # With the levels broadcast, all passes share this one shuffle.
-    by_actor = cells.repartition("actor")
     level = F.expr(
         f"(sum(log_rates - n * strength) + {prior.level * prior.weight}D)"
         f" / (sum(n) + {prior.weight}D) AS level"
@@ -55,12 +52,8 @@ def fit(rates: DataFrame, passes: int = 10, prior: Prior = NO_PRIOR) -> DataFram
 
     fitted = cells.selectExpr("*", "0D AS strength")
     for _ in range(passes):
-        levels = fitted.groupBy("boss").agg(level)
-        if few_bosses:
-            leveled = by_actor.join(F.broadcast(levels), "boss")
-        else:
-            leveled = attach(cells, measure(levels), ["boss"])
-        fitted = leveled.withColumn("strength", strength)
+        levels = measure(fitted.groupBy("boss").agg(level))
+        fitted = attach(cells, levels, ["boss"]).withColumn("strength", strength)
     return fitted
 
 

@@ -5,37 +5,40 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import micros, seconds_between, whole_millis
 from raidmeter.functions.kinds import BOTH, DAMAGE, HEAL, Rule, in_series, series_flags
-from raidmeter.functions.units import is_boss, is_player
-from raidmeter.limits import BLOCK_LINES, BLOCK_SECONDS
+from raidmeter.functions.units import has_realm, is_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import LINES
-from raidmeter.operators.ordered import accumulate_blocks, with_margins
+from raidmeter.scaling.limits import BLOCK_LINES, BLOCK_SECONDS
+from raidmeter.scaling.ordered import accumulate_blocks, with_margins
+from raidmeter.scaling.spans import LINES
 
 PLAYER = [*ENCOUNTER, "actor"]
 _MICROS = 1_000_000
 
 
 def active_time(log: CombatLog) -> DataFrame:
-    """The seconds in which each player did anything, their share, and the longest pause."""
-    events = log.by_time("actor", once=False).where(is_player())
+    """The seconds in which each player did anything, their share, and the longest pause.
+
+    A player's distinct times are sorted one minute at a time, and then only the minutes are.
+    """
+    events = log.by_time("actor", where=has_realm(), once=False).where(is_player())
     moments = events.withColumn("second", seconds_between("start_ts", "ts"))
     player = [*PLAYER, "start_ts", "end_ts", "duration_s"]
-    block = F.expr(f"second DIV {BLOCK_SECONDS.of(log.spark)} AS block")
-    blocks = moments.groupBy(*player, block).agg(
+    minutes = moments.groupBy(*player, F.expr("second DIV 60")).agg(
         F.expr("sort_array(collect_set(ts)) AS times"),
-        F.expr("size(collect_set(second)) AS active_s"),
+        F.expr("bit_count(bit_or(shiftleft(1L, int(second % 60)))) AS active_s"),
     )
-    edges = blocks.selectExpr(
+    edges = minutes.selectExpr(
         *player,
         "active_s",
         "times[0] AS first_ts",
         "element_at(times, -1) AS last_ts",
         "array_max(transform(times, (ts, i) -> ts - get(times, i - 1))) AS inner_pause",
     )
-    previous_ts = F.lag("last_ts").over(Window.partitionBy(*PLAYER).orderBy("first_ts"))
+    in_time = Window.partitionBy(*PLAYER).orderBy("first_ts")
+    linked = edges.withColumn("previous_ts", F.lag("last_ts").over(in_time))
     pause = "greatest(first_ts - coalesce(previous_ts, start_ts), inner_pause)"
-    players = edges.withColumn("previous_ts", previous_ts).groupBy(*player).agg(
+    players = linked.groupBy(*player).agg(
         F.expr("sum(active_s) AS active_s"),
         F.expr(f"greatest(max({pause}), end_ts - max(last_ts)) AS pause"),
     )
@@ -49,9 +52,10 @@ def active_time(log: CombatLog) -> DataFrame:
 
 def best_bursts(log: CombatLog, seconds: int = 10) -> DataFrame:
     """Each player's window of ``seconds``, opened by one of their hits, with the most damage."""
-    is_hit = in_series(Rule.SUFFIX, DAMAGE) & F.expr("amount IS NOT NULL")
+    is_hit = in_series(Rule.SUFFIX, DAMAGE) & has_realm() & F.expr("amount IS NOT NULL")
     hits = log.by_time("actor", "amount", where=is_hit).where(is_player())
-    moments = hits.groupBy(*PLAYER, "ts", micros("ts - start_ts").alias("elapsed")).agg(
+    # Summing within a page needs no shuffle, and keeps a stopped clock from flooding one block.
+    moments = hits.groupBy(*PLAYER, "page", "ts", micros("ts - start_ts").alias("elapsed")).agg(
         F.expr("sum(amount) AS damage"), F.expr("count(*) AS hits")
     )
     reach = seconds * _MICROS - 1
@@ -60,16 +64,18 @@ def best_bursts(log: CombatLog, seconds: int = 10) -> DataFrame:
     # The difference of two growing frames costs the same however many hits a window holds.
     in_time = Window.partitionBy(*PLAYER, "block").orderBy("elapsed")
     up_to_close = in_time.rangeBetween(Window.unboundedPreceding, reach)
-    up_to_open = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    windows = blocks.withColumns(
-        {
-            name: F.sum(name).over(up_to_close) - F.sum(name).over(up_to_open) + F.col(name)
-            for name in ("damage", "hits")
-        }
-    ).where("is_own")
-    best = windows.groupBy(*PLAYER).agg(F.expr("min(struct(-damage, ts, damage, hits)) AS best"))
-    return best.selectExpr(
-        *PLAYER, "best.ts AS burst_start", "best.damage AS burst_damage", "best.hits AS n_hits"
+    before_open = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    sums = {
+        name: F.sum(name).over(up_to_close) - F.coalesce(F.sum(name).over(before_open), F.lit(0))
+        for name in ("damage", "hits")
+    }
+    windows = blocks.withColumns(sums).where("is_own")
+    return (
+        windows.groupBy(*PLAYER)
+        .agg(F.expr("max(struct(damage, -elapsed, ts, hits)) AS best"))
+        .selectExpr(
+            *PLAYER, "best.ts AS burst_start", "best.damage AS burst_damage", "best.hits AS n_hits"
+        )
     )
 
 
@@ -79,16 +85,22 @@ def heal_responses(log: CombatLog) -> DataFrame:
     This as-of join needs no pairs: hits and heals are walked together, backwards from the end
     of the encounter, carrying the last heal seen.
     """
+    details = ["ts", "actor", "target_unit"]
     events = log.by_line(
-        "ts",
-        "actor",
-        "target_unit",
+        *details,
         *series_flags(Rule.SUFFIX, [HEAL]),
-        where=in_series(Rule.SUFFIX, *BOTH),
+        where=in_series(Rule.SUFFIX, *BOTH) & has_realm("target_unit"),
     ).where(is_player("target_unit") & (F.col("is_heal") | is_boss()))
     width = BLOCK_LINES.of(log.spark)
     walked = accumulate_blocks(
-        events.selectExpr("*", "end_line - line_no AS to_end", f"to_end DIV {width} AS block"),
+        events.selectExpr(
+            *ENCOUNTER,
+            "line_no",
+            *details,
+            "is_heal",
+            "end_line - line_no AS to_end",
+            f"to_end DIV {width} AS block",
+        ),
         [*ENCOUNTER, "target_unit"],
         ["to_end"],
         maxima={"heal": F.expr("IF(is_heal, struct(to_end, line_no, actor, ts), NULL)")},

@@ -5,7 +5,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 
 from raidmeter.operators.encounters import find_encounters
-from raidmeter.operators.joins import LINES, TIME, Spans
+from raidmeter.scaling.repeats import drop_repeats
+from raidmeter.scaling.spans import LINES, TIME, Spans
 
 
 class CombatLog:
@@ -22,7 +23,11 @@ class CombatLog:
     """
 
     def __init__(
-        self, events: DataFrame, encounters: DataFrame | Spans | None = None, *, repeats: bool = True
+        self,
+        events: DataFrame,
+        encounters: DataFrame | Spans | None = None,
+        *,
+        repeats: bool = True,
     ):
         self.spark = events.sparkSession
         self.events = events
@@ -31,21 +36,20 @@ class CombatLog:
 
     @cached_property
     def spans(self) -> Spans:
+        """The encounters, checkpointed and measured."""
         if isinstance(self._encounters, Spans):
             return self._encounters
         return Spans(find_encounters(self.events) if self._encounters is None else self._encounters)
 
     @property
     def encounters(self) -> DataFrame:
+        """The encounter table."""
         return self.spans.table.rows
 
-    def select(
-        self, *columns: Column | str, where: Column | None = None, once: bool = True
-    ) -> DataFrame:
+    def select(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """Events, whether inside an encounter or not."""
-        kept = self.events if where is None else self.events.where(where)
-        narrow = kept.select("log_id", "line_no", *columns)
-        return narrow.distinct() if once and self._repeats else narrow
+        events = self._narrow(columns, where)
+        return drop_repeats(events).drop("page") if self._repeats else events
 
     def by_time(
         self, *columns: Column | str, where: Column | None = None, once: bool = True
@@ -54,14 +58,19 @@ class CombatLog:
 
         Clocks can step back, so an event can fall into several encounters.
         """
-        return self.spans.inside(self.select("ts", *columns, where=where, once=once), TIME)
+        events = self._narrow(("ts", *columns), where)
+        return self.spans.inside(events, TIME, once=once and self._repeats)
 
     def by_line(
         self, *columns: Column | str, where: Column | None = None, once: bool = True
     ) -> DataFrame:
         """Events under the encounter whose marker lines they lie between."""
-        return self.spans.inside(self.select(*columns, where=where, once=once), LINES)
+        return self.spans.inside(self._narrow(columns, where), LINES, once=once and self._repeats)
 
     def outside(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """Events whose line belongs to no encounter."""
-        return self.spans.outside(self.select(*columns, where=where), LINES)
+        return self.spans.outside(self._narrow(columns, where), LINES)
+
+    def _narrow(self, columns: tuple[Column | str, ...], where: Column | None) -> DataFrame:
+        kept = self.events if where is None else self.events.where(where)
+        return kept.select("log_id", "line_no", *columns)

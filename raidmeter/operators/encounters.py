@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import seconds_between
 from raidmeter.functions.kinds import is_marker, marker_kind
-from raidmeter.limits import BLOCK_LINES
-from raidmeter.operators.ordered import accumulate, with_neighbours
-from raidmeter.scratch import Measured
+from raidmeter.scaling.limits import BLOCK_LINES
+from raidmeter.scaling.ordered import accumulate, with_neighbours
+from raidmeter.scaling.scratch import Measured
 
 ENCOUNTER = ["log_id", "start_line"]
 

@@ -9,8 +9,8 @@ from raidmeter.functions.clock import clock_second
 from raidmeter.functions.units import has_realm, is_apart_from_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import attach
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.scratch import checkpoint, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.operators.joins import attach, join_side
+from raidmeter.scaling.joins import attach, join_side
 from raidmeter.operators.rotations import MIN_SUPPORT
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint, measure
 
 _RESULT = [*SEQUENCE, "length", "pattern", "support", "first_pos"]
 _RARE = -1

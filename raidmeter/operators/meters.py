@@ -9,7 +9,7 @@ from raidmeter.functions.kinds import BOTH, Rule, Series, in_series, series_flag
 from raidmeter.functions.units import has_realm, is_apart_from_boss, is_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.ordered import top_per_group
+from raidmeter.scaling.ordered import top_per_group
 from raidmeter.operators.search import TermMatcher
 from raidmeter.operators.series import series_totals, side_by_side
 
@@ -23,11 +23,10 @@ def player_rates(log: CombatLog, series: Sequence[Series] = BOTH) -> DataFrame:
     Encounters are cut by time and events are told by the suffix rule. Rows also carry their
     encounter's ``boss``, ``start_ts`` and ``duration_s``.
     """
-    events = log.by_time(
-        "actor", "amount", *series_flags(Rule.SUFFIX, series), where=in_series(Rule.SUFFIX, *series)
-    ).where(is_player())
+    counted = in_series(Rule.SUFFIX, *series) & has_realm()
+    events = log.by_time("actor", "amount", *series_flags(Rule.SUFFIX, series), where=counted)
     keys = [*ENCOUNTER, "actor", "boss", "start_ts", "duration_s"]
-    return series_totals(events, keys, series).selectExpr("*", RATE)
+    return series_totals(events.where(is_player()), keys, series).selectExpr("*", RATE)
 
 
 def leaderboards(
@@ -95,7 +94,7 @@ def pooled_rates(log: CombatLog, watched: DataFrame, min_events: int = 2) -> Dat
         "watch_id AS term_id", "lower(fragment) AS term"
     )
     named = units.selectExpr("*", "lower(actor) AS name")
-    matches = TermMatcher(fragments).matches(named, "name", units.columns)
+    matches = TermMatcher(fragments).matches(named, "name")
     pooled = matches.groupBy(*ENCOUNTER, "duration_s", "term_id", "series").agg(
         F.expr("sum(n_events) AS n_events"), F.expr("sum(total) AS total")
     )
@@ -106,11 +105,11 @@ def pooled_rates(log: CombatLog, watched: DataFrame, min_events: int = 2) -> Dat
 
 def spell_shares(log: CombatLog) -> DataFrame:
     """Each player's leaderboard total split by spell, with the share of each."""
-    events = log.by_time(
-        suffix_series(), "actor", "spell", "amount", where=in_series(Rule.SUFFIX, *BOTH)
-    ).where(is_player())
+    counted = in_series(Rule.SUFFIX, *BOTH) & has_realm()
+    events = log.by_time(suffix_series(), "actor", "spell", "amount", where=counted)
+    of_players = events.where(is_player())
     player = [*ENCOUNTER, "series", "actor"]
-    spells = events.groupBy(*player, "spell").agg(
+    spells = of_players.groupBy(*player, "spell").agg(
         F.expr("count(*) AS n_events"),
         F.expr("sum(amount) AS total"),
         F.expr("max(amount) AS max_amount"),
@@ -126,7 +125,7 @@ def received_totals(log: CombatLog) -> DataFrame:
         "target_unit",
         "amount",
         *series_flags(Rule.SUFFIX),
-        where=in_series(Rule.SUFFIX, *BOTH),
+        where=in_series(Rule.SUFFIX, *BOTH) & has_realm("target_unit"),
     ).where(is_player("target_unit"))
     counted = {
         "taken": F.col("is_damage"),

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import DAMAGE, Rule, in_series
 from raidmeter.operators.combat_log import CombatLog
-from raidmeter.operators.joins import attach
+from raidmeter.scaling.joins import attach
 from raidmeter.operators.rotations import MIN_SUPPORT
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint, measure
 
 SET_SEPARATOR = " + "
 

@@ -12,35 +12,52 @@ few, so the best neighbours are found exactly, with work that is linear in the n
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raidmeter.operators.joins import attach
-from raidmeter.operators.ordered import top_per_group
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.ordered import top_per_group
+from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.session import together
 
 MIN_PAIRS = 20
 MOST_HABITS = 20
 
-# Players with more habits than this have too many subsets and are matched by their rare habits.
+# A player with more habits than this is scattered: they follow no rotation, and have too many
+# subsets to be filed under.
 MOST_HABITS_BY_SUBSET = 10
 
+# A subset's id is the exclusive or of its habits' ids, so their order does not matter.
+_EVERY_SUBSET = """aggregate(
+    habits,
+    array(named_struct('subset', 0L, 'n_shared', 0)),
+    (known, habit) -> concat(known, transform(known, smaller ->
+        named_struct('subset', smaller.subset ^ habit, 'n_shared', smaller.n_shared + 1))))"""
+
 
 def habits(transition_counts: DataFrame) -> DataFrame:
-    """``habits``, as an array of 64-bit ids, for each player with enough transitions."""
+    """``habits``, as a sorted array of 64-bit ids, for each player with enough transitions."""
     all_pairs = F.sum("n_pairs").over(Window.partitionBy("actor"))
     usual = transition_counts.withColumn("all_pairs", all_pairs).where(
         f"all_pairs >= {MIN_PAIRS} AND n_pairs * {MOST_HABITS} >= all_pairs"
     )
-    return usual.groupBy("actor").agg(F.expr("collect_list(xxhash64(spell, next_spell)) AS habits"))
+    return usual.groupBy("actor").agg(
+        F.expr("sort_array(collect_list(xxhash64(spell, next_spell))) AS habits")
+    )
 
 
 def nearest_players(players: DataFrame, k: int = 5) -> DataFrame:
     """For each row of ``habits``, the ``k`` most similar others, with their ``similarity``."""
-    players = checkpoint(players.selectExpr("actor", "habits", "size(habits) AS size"))
-    is_scattered = F.col("size") > MOST_HABITS_BY_SUBSET
-    pairs = _pairs_by_subset(players.where(~is_scattered), k)
-    if not players.where(is_scattered).isEmpty():
-        pairs = pairs.unionByName(_pairs_by_rare_habit(players))
+    sized = measure(players.selectExpr("actor", "habits", "size(habits) AS size"), most="max(size)")
+    if (sized.facts["most"] or 0) <= MOST_HABITS_BY_SUBSET:
+        pairs = _pairs_by_subset(sized.rows, k)
+    else:
+        by_subset, by_rare_habit = together(
+            players.sparkSession,
+            lambda: _pairs_by_subset(sized.rows.where(f"size <= {MOST_HABITS_BY_SUBSET}"), k),
+            lambda: _pairs_by_rare_habit(sized.rows, k),
+        )
+        pairs = by_subset.unionByName(by_rare_habit)
     similar = (
-        pairs.where("actor <> neighbour AND similarity >= 0.5")
+        pairs.selectExpr("*", "n_shared / (size + neighbour_size - n_shared) AS similarity")
+        .where("actor <> neighbour AND similarity >= 0.5")
         .groupBy("actor", "neighbour")
         .agg(F.expr("max(similarity) AS similarity"))
     )
@@ -48,32 +65,36 @@ def nearest_players(players: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _pairs_by_subset(players: DataFrame, k: int) -> DataFrame:
-    every_subset = """aggregate(
-        habits,
-        array(named_struct('subset', 0L, 'n_shared', 0)),
-        (known, habit) -> concat(known, transform(known, smaller ->
-            named_struct('subset', smaller.subset ^ habit, 'n_shared', smaller.n_shared + 1))))"""
-    filed = players.selectExpr("actor", "size", f"inline({every_subset})").where(
-        "n_shared * 2 >= size"
-    )
+    subsets = players.selectExpr("actor", "size", f"inline({_EVERY_SUBSET})")
+    filed = subsets.where("n_shared * 2 >= size")
     closest = top_per_group(filed, ["subset"], ["size", "actor"], k + 1).selectExpr(
         "subset", "actor AS neighbour", "size AS neighbour_size"
     )
-    return attach(filed, measure(closest), ["subset"]).selectExpr(
-        "actor", "neighbour", "n_shared / (size + neighbour_size - n_shared) AS similarity"
-    )
+    return attach(filed, measure(closest), ["subset"]).drop("subset")
 
 
-def _pairs_by_rare_habit(players: DataFrame) -> DataFrame:
-    """The pairs with a scattered player. Similar players share a habit in their rarer halves."""
-    single = players.selectExpr("*", "explode(habits) AS habit")
+def _pairs_by_rare_habit(players: DataFrame, k: int) -> DataFrame:
+    """The pairs with a scattered player. Similar players share a habit in their rarer halves.
+
+    Players with the very same habits are interchangeable, so a few of them stand for all.
+    """
+    in_reach = players.where(f"size * 2 > {MOST_HABITS_BY_SUBSET}")
+    single = in_reach.selectExpr("*", "explode(habits) AS habit")
     counted = attach(single, measure(single.groupBy("habit").count()), ["habit"])
-    rare = top_per_group(counted, ["actor"], ["count", "habit"], None).where("rank <= size DIV 2 + 1")
-    scattered = rare.where(f"size > {MOST_HABITS_BY_SUBSET}").selectExpr(
-        "habit", "actor AS other", "habits AS other_habits"
+    by_rarity = top_per_group(counted, ["actor"], ["count", "habit"], None)
+    rare = checkpoint(by_rarity.where("rank <= size DIV 2 + 1").drop("count", "rank"))
+
+    is_scattered = f"size > {MOST_HABITS_BY_SUBSET}"
+    offered = top_per_group(rare, ["habits", "habit"], ["actor"], k + 1).selectExpr(
+        "habit", f"{is_scattered} AS is_scattered", "actor AS neighbour", "habits AS their_habits"
+    )
+    seeking = rare.selectExpr(
+        "*", f"explode(IF({is_scattered}, array(true, false), array(true))) AS is_scattered"
     )
-    similarity = "size(array_intersect(habits, other_habits)) / size(array_union(habits, other_habits))"
-    partners = rare.where(f"size * 2 > {MOST_HABITS_BY_SUBSET}")
-    return attach(partners, measure(scattered), ["habit"]).selectExpr(
-        "stack(2, actor, other, other, actor) AS (actor, neighbour)", f"{similarity} AS similarity"
+    return attach(seeking, measure(offered), ["habit", "is_scattered"]).selectExpr(
+        "actor",
+        "size",
+        "neighbour",
+        "size(their_habits) AS neighbour_size",
+        "size(array_intersect(habits, their_habits)) AS n_shared",
     )

@@ -1,50 +1,22 @@
-"""Turning raw log lines into typed events.
-
-A line is comma-separated, and names may be quoted. Field 0, the head, reads
-``month/day HH:mm:ss.SSS``, two or more spaces, and the event type. It gives no year.
-"""
-
-from typing import NamedTuple
+"""Turning raw log lines into typed events."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import in_year
-from raidmeter.limits import BLOCK_LINES
-from raidmeter.operators.joins import join_side
-from raidmeter.scratch import measure
+from raidmeter.log_format import CSV_OPTIONS, LEAP_YEAR, STANDARD, LogFormat
+from raidmeter.scaling.joins import join_side
+from raidmeter.scaling.limits import BLOCK_LINES
+from raidmeter.scaling.scratch import measure
 
 EVENT_COLUMNS = ["ts", "event_type", "actor", "target_unit", "spell", "amount"]
 
-# Heads are first read in this year, in which every day of the calendar exists.
-LEAP_YEAR = 2000
-
-# Nothing is trimmed, a backslash is plain text, and rows may have any number of fields.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
-
 _STAMP = r"\d{1,2}/\d{1,2} \d\d:\d\d:\d\d\.\d{3}"
 _STAMP_OF_HEAD = rf"^({_STAMP})  +[^ ]"
 _STAMP_OF_LINE = rf'^(?:(?={_STAMP}  +[^ ,])|"(?={_STAMP}  +[^ "]))({_STAMP})'
 _LEAP_TS = f"try_cast('{LEAP_YEAR}-' || replace(stamp, '/', '-') AS TIMESTAMP_NTZ) AS leap_ts"
 
 
-class Layout(NamedTuple):
-    """Where a line keeps its values, as field numbers from 0."""
-
-    actor: int = 2
-    target_unit: int = 6
-    spell: int = 10
-    amount: int = 25
-
-    @property
-    def schema(self) -> str:
-        """Text columns ``c0``, ``c1`` and so on, up to the last field in use."""
-        return ", ".join(f"c{field} STRING" for field in range(max(self) + 1))
-
-
-STANDARD_LAYOUT = Layout()
-
-
 def _unpack(fields: Column) -> Column:
     """The fields of a struct as columns.
 
@@ -54,99 +26,92 @@ def _unpack(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
-def split_fields(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def split_fields(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Add the fields of ``line`` as ``c0``, ``c1`` and so on. Missing and empty ones are null."""
-    return lines.select("*", _unpack(F.from_csv("line", layout.schema, CSV_OPTIONS)))
+    return lines.select("*", _unpack(F.from_csv("line", log_format.schema, CSV_OPTIONS)))
 
 
-def type_fields(fields: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def type_fields(fields: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Replace the positional fields by ``head`` and the event columns, with ``leap_ts`` for ``ts``.
 
     ``event_type`` is null if the head has another form, and ``leap_ts`` also if its date or time
     is impossible. ``amount`` is null unless it is a whole number that fits 64 bits.
     """
-    positional = {f"c{field}" for field in range(max(layout) + 1)}
-    others = [name for name in fields.columns if name not in positional]
+    others = [name for name in fields.columns if name not in log_format.fields]
     stamped = fields.withColumn("stamp", F.regexp_extract("c0", _STAMP_OF_HEAD, 1))
-    amount = f"c{layout.amount}"
+    amount = f"c{log_format.amount}"
     typed = F.struct(
         F.expr(_LEAP_TS),
         F.expr("IF(stamp = '', NULL, ltrim(substr(c0, length(stamp) + 1))) AS event_type"),
-        F.expr(
-            rf"IF({amount} RLIKE r'^[+-]?\d+\z', try_cast({amount} AS BIGINT), NULL) AS amount"
-        ),
+        F.expr(rf"IF({amount} RLIKE r'^[+-]?\d+\z', try_cast({amount} AS BIGINT), NULL) AS amount"),
     )
     return stamped.select(
         *others,
         F.expr("c0 AS head"),
-        F.expr(f"c{layout.actor} AS actor"),
-        F.expr(f"c{layout.target_unit} AS target_unit"),
-        F.expr(f"c{layout.spell} AS spell"),
+        F.expr(f"c{log_format.actor} AS actor"),
+        F.expr(f"c{log_format.target_unit} AS target_unit"),
+        F.expr(f"c{log_format.spell} AS spell"),
         _unpack(typed),
     )
 
 
-def dated_from_first_month(year: int = LEAP_YEAR) -> Column:
-    """``ts`` for a log that began in ``first_month`` of ``year``: lesser months follow New Year."""
-    return in_year("leap_ts", F.expr(f"{year:d} + int(month(leap_ts) < first_month)"))
-
+def with_year(rows: DataFrame, times: DataFrame, year: int) -> DataFrame:
+    """Add ``ts``: ``leap_ts`` in ``year``, or in the next if its month is below its log's first.
 
-def dated_from_receipt() -> Column:
-    """``ts`` in the year of ``received_at``, or the one before if over six months ahead of it."""
-    year = F.expr("year(received_at) - int(month(leap_ts) - month(received_at) > 6)")
-    return in_year("leap_ts", year)
-
-
-def with_first_month(rows: DataFrame, times: DataFrame) -> DataFrame:
-    """Add to ``rows`` the month of their log's first non-null ``leap_ts`` in ``times``.
-
-    Both have ``log_id`` and ``block``, and ``times`` is ordered by block and then by ``line_no``.
-    The month is joined back per block, so a large log does not end up in one task.
+    Both tables have ``log_id``, ``block`` and ``leap_ts``; ``times`` is ordered by block and then
+    by ``line_no``. Only the few blocks that reach past a New Year have to be looked up.
     """
-    blocks = times.groupBy("log_id", "block").agg(
-        F.expr("month(min_by(leap_ts, line_no) FILTER (WHERE leap_ts IS NOT NULL)) AS month")
+    months = times.selectExpr("log_id", "block", "line_no", "month(leap_ts) AS month")
+    blocks = months.groupBy("log_id", "block").agg(
+        F.expr("min_by(month, line_no) FILTER (WHERE month IS NOT NULL) AS opening_month"),
+        F.expr("min(month) AS least_month"),
+    )
+    in_order = Window.partitionBy("log_id").orderBy("block")
+    first_month = F.first("opening_month", ignorenulls=True).over(in_order)
+    turned = measure(
+        blocks.withColumn("first_month", first_month)
+        .where("least_month < first_month")
+        .select("log_id", "block", "first_month")
     )
-    first = F.first("month", ignorenulls=True).over(Window.partitionBy("log_id").orderBy("block"))
-    lookup = measure(blocks.select("log_id", "block", first.alias("first_month")))
-    return rows.join(join_side(lookup), ["log_id", "block"]).drop("block")
+    ts = F.col("leap_ts") if year == LEAP_YEAR else in_year("leap_ts", F.lit(year))
+    if turned.n_rows:
+        rows = rows.join(join_side(turned), ["log_id", "block"], "left")
+        after_new_year = F.expr("month(leap_ts) < first_month")
+        ts = F.when(after_new_year, in_year("leap_ts", F.lit(year + 1))).otherwise(ts)
+    return rows.withColumn("ts", ts).drop("block", "first_month", "leap_ts")
 
 
-def parse_lines(
-    lines: DataFrame, layout: Layout = STANDARD_LAYOUT, year: int = LEAP_YEAR
-) -> DataFrame:
+def parse_lines(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Every row of ``lines`` with ``head`` and the event columns; ``ts`` is null if it is no event.
 
-    ``lines`` has ``log_id``, ``line_no`` and ``line``. Each log is taken to begin in ``year``, in
-    the month that a first, cheap pass over the heads alone finds.
+    ``lines`` has ``log_id``, ``line_no`` and ``line``. A first, cheap pass over the heads alone
+    finds the month in which each log begins.
     """
     blocked = lines.selectExpr("*", f"line_no DIV {BLOCK_LINES.of(lines.sparkSession)} AS block")
     stamps = blocked.withColumn("stamp", F.regexp_extract("line", _STAMP_OF_LINE, 1))
-    with_month = with_first_month(blocked, stamps.selectExpr("*", _LEAP_TS))
-    typed = type_fields(split_fields(with_month, layout), layout)
-    dated = typed.withColumn("ts", dated_from_first_month(year))
+    typed = type_fields(split_fields(blocked, log_format), log_format)
+    dated = with_year(typed, stamps.selectExpr("*", _LEAP_TS), log_format.year)
     return dated.select(*lines.columns, "head", *EVENT_COLUMNS)
 
 
-def parse_received_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Like ``parse_lines``, but dated by ``received_at``, so that each line stands on its own."""
-    dated = type_fields(split_fields(lines, layout), layout).withColumn("ts", dated_from_receipt())
+def parse_received_lines(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
+    """Like ``parse_lines``, but each line is dated on its own, which suits streams.
+
+    The year is that of ``received_at``, or the one before if the line is over six months ahead.
+    """
+    year = F.expr("year(received_at) - int(month(leap_ts) - month(received_at) > 6)")
+    typed = type_fields(split_fields(lines, log_format), log_format)
+    dated = typed.withColumn("ts", in_year("leap_ts", year))
     return dated.select(*lines.columns, "head", *EVENT_COLUMNS)
 
 
-def parse_events(
-    lines: DataFrame, layout: Layout = STANDARD_LAYOUT, year: int = LEAP_YEAR
-) -> DataFrame:
+def parse_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """The rows of ``parse_lines`` that are events."""
-    return accepted(parse_lines(lines, layout, year))
-
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that are events."""
-    return parsed.where("ts IS NOT NULL").drop("head")
+    return parse_lines(lines, log_format).where("ts IS NOT NULL").drop("head")
 
 
 def rejection_reason() -> Column:
-    """Why a parsed line is no event; null if it is one."""
+    """Why a parsed line is no event, as the column ``reason``; null if it is one."""
     return F.expr(
         """CASE WHEN ts IS NOT NULL THEN NULL
                 WHEN coalesce(trim(line), '') = '' THEN 'blank'

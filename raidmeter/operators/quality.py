@@ -4,86 +4,83 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import BOTH, Rule, in_series
-from raidmeter.limits import BLOCK_LINES
 from raidmeter.operators.combat_log import CombatLog
-from raidmeter.operators.ordered import with_neighbours
 from raidmeter.operators.parsing import rejection_reason
+from raidmeter.scaling.limits import BLOCK_LINES
+from raidmeter.scaling.ordered import with_neighbours
+from raidmeter.scaling.repeats import line_bitmaps
 
+# The counts of the quality report, each with the lines that it counts.
+_LINE_CLASSES = {
+    "n_blank": "line.reason = 'blank'",
+    "n_header": "line.reason = 'header'",
+    "n_events": "line.reason IS NULL",
+    "n_malformed": "line.reason NOT IN ('blank', 'header')",
+    "n_bad_amounts": "line.reason IS NULL AND line.lacks_amount",
+}
 
-def line_bitmaps(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Which lines of each log are present: bit ``b`` of ``bits`` stands for ``64 * word + b``.
 
-    Line numbers are dense, so this shrinks them about 64-fold before anything is shuffled.
-    """
-    return rows.groupBy("log_id", F.expr("shiftright(line_no, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS bits"), *map(F.expr, aggregates)
-    )
+def _line_numbers(word: str, bits: str) -> str:
+    return f"transform(filter(sequence(0, 63), b -> getbit({bits}, b) = 1), b -> {word} * 64 + b)"
 
 
 def missing_ranges(lines: DataFrame) -> DataFrame:
-    """The maximal runs of line numbers, from 0 to a log's greatest, that no row has."""
-
-    def present(word: str, bits: str) -> str:
-        return f"transform(filter(sequence(0, 63), b -> getbit({bits}, b) = 1), b -> {word} * 64 + b)"
+    """The maximal runs of line numbers, from 0 to a log's greatest, that no row has.
 
+    Only bitmaps of the numbers are shuffled, and only those that border on a gap are unpacked.
+    """
     bitmaps = line_bitmaps(lines.where("line_no >= 0"))
     words = with_neighbours(bitmaps, ["log_id"], "word", BLOCK_LINES.of(lines.sparkSession))
     seamless = "bits = -1 AND previous.word = word - 1 AND getbit(previous.bits, 63) = 1"
     numbers = words.where(f"NOT coalesce({seamless}, false)").selectExpr(
         "log_id",
-        f"{present('word', 'bits')} AS numbers",
-        f"coalesce(array_max({present('previous.word', 'previous.bits')}), -1) AS last_before",
+        f"{_line_numbers('word', 'bits')} AS numbers",
+        f"array_max({_line_numbers('previous.word', 'previous.bits')}) AS last_before",
     )
     gaps = numbers.selectExpr(
         "log_id",
         """inline(transform(numbers, (number, i) -> named_struct(
-            'first_missing', coalesce(get(numbers, i - 1), last_before) + 1,
+            'first_missing', coalesce(get(numbers, i - 1), last_before, -1) + 1,
             'last_missing', number - 1)))""",
     )
-    return gaps.selectExpr("*", "last_missing - first_missing + 1 AS n_missing").where("n_missing > 0")
+    sized = gaps.selectExpr("*", "last_missing - first_missing + 1 AS n_missing")
+    return sized.where("n_missing > 0")
 
 
 def quality_counts(parsed: DataFrame) -> DataFrame:
     """Per log, how its lines divide into classes, and its repeats, bad amounts and clock steps.
 
-    ``parsed`` is the result of ``parse_lines``, repeated deliveries included.
+    ``parsed`` is the result of ``parse_lines``, repeated deliveries included. Each block of lines
+    is checked on its own; only its first and last time are compared with the other blocks'.
     """
-    bad_amount = in_series(Rule.SUFFIX, *BOTH) & F.expr("ts IS NOT NULL AND amount IS NULL")
-    lines = parsed.groupBy(
-        "log_id", "line_no", "ts", rejection_reason(), bad_amount.alias("bad_amount")
-    ).count()
-    counts = {
-        "n_lines": "count(*)",
-        "n_repeats": "sum(count - 1)",
-        "n_blank": "count_if(reason = 'blank')",
-        "n_header": "count_if(reason = 'header')",
-        "n_events": "count(ts)",
-        "n_malformed": "count_if(reason NOT IN ('blank', 'header'))",
-        "n_bad_amounts": "count_if(bad_amount)",
-    }
+    lacks_amount = in_series(Rule.SUFFIX, *BOTH) & F.expr("amount IS NULL")
+    line = F.struct("line_no", "ts", rejection_reason(), lacks_amount.alias("lacks_amount"))
     block = F.expr(f"line_no DIV {BLOCK_LINES.of(parsed.sparkSession)} AS block")
-    blocks = lines.groupBy("log_id", block).agg(
-        *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
-        F.expr("sort_array(collect_list(IF(ts IS NULL, NULL, struct(line_no, ts)))).ts AS times"),
+    blocks = parsed.groupBy("log_id", block).agg(
+        F.expr("count(*) AS n_rows"), F.sort_array(F.collect_set(line)).alias("lines")
     )
-    edges = blocks.selectExpr(
-        "* EXCEPT (times)",
+    counted = blocks.selectExpr("*", "array_compact(lines.ts) AS times").selectExpr(
+        "log_id",
+        "block",
+        "size(lines) AS n_lines",
+        "n_rows - size(lines) AS n_repeats",
+        *(f"size(filter(lines, line -> {test})) AS {name}" for name, test in _LINE_CLASSES.items()),
         "size(filter(times, (ts, i) -> ts < get(times, i - 1))) AS n_backward",
         "get(times, 0) AS first_ts",
         "try_element_at(times, -1) AS last_ts",
     )
-    previous_ts = F.expr("lag(last_ts) IGNORE NULLS").over(
-        Window.partitionBy("log_id").orderBy("block")
-    )
-    return edges.withColumn("previous_ts", previous_ts).groupBy("log_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
+    in_order = Window.partitionBy("log_id").orderBy("block")
+    linked = counted.withColumn("previous_ts", F.expr("lag(last_ts) IGNORE NULLS").over(in_order))
+    return linked.groupBy("log_id").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("n_lines", "n_repeats", *_LINE_CLASSES)),
         F.expr("sum(n_backward) + count_if(first_ts < previous_ts) AS n_backward"),
     )
 
 
 def defaulted_totals(log: CombatLog, default: int = 0) -> DataFrame:
     """Totals per log and event type with unreadable amounts taken as ``default``."""
-    totals = log.select("event_type", "amount").groupBy("log_id", "event_type").agg(
+    events = log.select("event_type", "amount")
+    totals = events.groupBy("log_id", "event_type").agg(
         F.expr("count(*) AS n_events"),
         F.expr("count_if(amount IS NULL) AS n_defaulted"),
         F.expr(f"sum(coalesce(amount, {default:d})) AS total"),
@@ -100,5 +97,6 @@ def totals_by_rule(log: CombatLog) -> DataFrame:
         f" count_if({name}) AS n_events, sum(amount) FILTER (WHERE {name}) AS total)"
         for name, (one, rule) in cases.items()
     )
-    logs = log.select("amount", *flags).groupBy("log_id").agg(F.expr(f"array({results}) AS results"))
+    events = log.select("amount", *flags)
+    logs = events.groupBy("log_id").agg(F.expr(f"array({results}) AS results"))
     return logs.selectExpr("log_id", "inline(results)").where("n_events > 0")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.ordered import top_per_group
+from raidmeter.scaling.ordered import top_per_group
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences, run_columns
 
 # A run of two to five spells is frequent if it occurs more than five times.
@@ -20,10 +20,31 @@ MIN_SUPPORT = 6
 RUN = [*SEQUENCE, "length", "pattern"]
 
 
-def _candidate_runs(sequences: SpellSequences, lengths: Sequence[int], min_support: int) -> DataFrame:
+def _candidate_runs(
+    sequences: SpellSequences, lengths: Sequence[int], min_support: int
+) -> DataFrame:
     return sequences.runs(lengths, min_size=min_support + min(lengths) - 1)
 
 
+def _count_frequent(
+    runs: DataFrame, keys: Sequence[str], min_support: int, **minima: str
+) -> DataFrame:
+    """The frequent ones among ``runs``, with ``support`` and the least of each of ``minima``.
+
+    Runs are first counted where their chunk already lies, and the rare ones of whole sequences
+    go no further.
+    """
+    per_chunk = runs.groupBy(*keys, "chunk", "is_whole").agg(
+        F.expr("count(*) AS support"),
+        *(F.expr(f"min({value}) AS {name}") for name, value in minima.items()),
+    )
+    undecided = per_chunk.where(f"support >= {min_support:d} OR NOT is_whole")
+    totals = undecided.groupBy(*keys).agg(
+        F.expr("sum(support) AS support"), *(F.expr(f"min({name}) AS {name}") for name in minima)
+    )
+    return totals.where(f"support >= {min_support:d}")
+
+
 def frequent_runs(
     sequences: SpellSequences,
     lengths: Sequence[int] = LENGTHS,
@@ -32,23 +53,10 @@ def frequent_runs(
 ) -> DataFrame:
     """Each sequence's frequent runs with ``support``, ``first_pos`` and ``first_line``.
 
-    Runs are first counted where their chunk already lies, and the rare ones of whole sequences
-    go no further. ``carry`` names columns of the encounter to keep.
+    ``carry`` names columns of the encounter to keep.
     """
     runs = _candidate_runs(sequences, lengths, min_support)
-    per_chunk = runs.groupBy(*RUN, *carry, "chunk", "is_whole").agg(
-        F.expr("count(*) AS support"), F.expr("min(pos) AS pos"), F.expr("min(line_no) AS line_no")
-    )
-    totals = (
-        per_chunk.where(f"support >= {min_support} OR NOT is_whole")
-        .groupBy(*RUN, *carry)
-        .agg(
-            F.expr("sum(support) AS support"),
-            F.expr("min(pos) AS first_pos"),
-            F.expr("min(line_no) AS first_line"),
-        )
-    )
-    return totals.where(f"support >= {min_support}")
+    return _count_frequent(runs, [*RUN, *carry], min_support, first_pos="pos", first_line="line_no")
 
 
 def occurrences(
@@ -67,7 +75,7 @@ def occurrences(
 
 
 def longest_lengths(sequences: SpellSequences) -> DataFrame:
-    """Per sequence, the ``longest`` frequent length and its ``n_patterns``; 0 if nothing repeats."""
+    """Per sequence, the ``longest`` frequent length and its ``n_patterns``; 0 if there is none."""
     per_length = frequent_runs(sequences).groupBy(*SEQUENCE, "length").count()
     best = per_length.groupBy(*SEQUENCE).agg(
         F.expr("max(length) AS longest"), F.expr("max_by(count, length) AS n_patterns")
@@ -82,17 +90,22 @@ def maximal_runs(sequences: SpellSequences) -> DataFrame:
     The pieces of a frequent run are frequent too, so it is enough that every run strikes out the
     two that are one spell shorter.
     """
-    spells = f"array({', '.join(run_columns(max(LENGTHS)))})"
-    head, tail = (f"array_join(slice({spells}, {at}, length - 1), '{SEPARATOR}')" for at in (1, 2))
-    votes = occurrences(sequences).selectExpr(
-        *SEQUENCE,
-        f"stack(3, length, pattern, false, length - 1, {head}, true, length - 1, {tail}, true)"
-        " AS (length, pattern, is_piece)",
+    last_spell = f"elt(length, {', '.join(run_columns(max(LENGTHS)))})"
+    frequent = _count_frequent(
+        _candidate_runs(sequences, LENGTHS, MIN_SUPPORT),
+        RUN,
+        MIN_SUPPORT,
+        first_chars=f"length(spell) + {len(SEPARATOR)}",
+        last_chars=f"length({last_spell}) + {len(SEPARATOR)}",
     )
-    runs = votes.where(f"length >= {min(LENGTHS)}").groupBy(*RUN).agg(
-        F.expr("count(*) AS support"), F.expr("bool_or(is_piece) AS is_piece")
+    votes = frequent.selectExpr(
+        *SEQUENCE,
+        """stack(3,
+            length, pattern, support,
+            length - 1, left(pattern, length(pattern) - last_chars), 0L,
+            length - 1, substr(pattern, first_chars + 1), 0L) AS (length, pattern, support)""",
     )
-    return runs.where("NOT is_piece").drop("is_piece")
+    return votes.groupBy(*RUN).agg(F.expr("min(support) AS support")).where("support > 0")
 
 
 def coverage(sequences: SpellSequences, length: int = 3) -> DataFrame:

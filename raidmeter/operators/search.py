@@ -1,19 +1,20 @@
 """Literal substring search for a table of terms."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.limits import INLINE_TERMS
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.limits import INLINE_TERMS
+from raidmeter.scaling.repeats import line_bitmaps
+from raidmeter.scaling.scratch import measure
 
 
 class TermMatcher:
     """Finds which of the ``terms`` (``term_id``, ``term``) each text contains.
 
     No character is a wildcard. Nulls match nothing, and the empty term matches every other text.
-    A short list, which is the usual case, is compiled into the scan, so no text is shuffled.
-    A long one is joined to the substrings of the texts.
+    A short list, which is the usual case, is compiled into the scan. A long one is joined, each
+    term being tried only on the texts that hold its first three characters.
     """
 
     def __init__(self, terms: DataFrame):
@@ -22,41 +23,40 @@ class TermMatcher:
         first_terms = self._terms.take(limit + 1)
         self._inline = first_terms if len(first_terms) <= limit else None
 
-    def matches(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, which identify a row, once with each ``term_id`` found in it."""
+    def matches(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row once for each ``term_id`` that its column ``text`` contains."""
         if self._inline is None:
-            return self._join_substrings(rows, text, keep)
-        searched = F.col(text)
-        found = (
-            F.when(F.contains(searched, F.lit(term)), str(term_id)) for term_id, term in self._inline
+            return self._join_terms(rows, text)
+        # Written as bytes, a term needs no quoting whatever it holds.
+        tests = ", ".join(
+            f"IF(contains({text}, string(X'{term.encode().hex()}')), {term_id:d}L, NULL)"
+            for term_id, term in self._inline
+        )
+        found = f"explode(CAST(array({tests}) AS ARRAY<BIGINT>)) AS term_id"
+        return rows.selectExpr("*", found).where("term_id IS NOT NULL")
+
+    def _join_terms(self, rows: DataFrame, text: str) -> DataFrame:
+        short_substrings = """array_distinct(flatten(transform(chars, (c, i) -> array(
+            '', c, c || get(chars, i + 1), c || get(chars, i + 1) || get(chars, i + 2)))))"""
+        anchored = rows.selectExpr("*", f"split({text}, '') AS chars").selectExpr(
+            *rows.columns, f"explode({short_substrings}) AS anchor"
         )
-        listed = rows.select(*keep, F.concat_ws(",", *found).alias("found")).distinct()
-        ids = listed.selectExpr(*keep, "explode(split(nullif(found, ''), ',')) AS term_id")
-        return ids.selectExpr(*keep, "CAST(term_id AS BIGINT) AS term_id")
-
-    def _join_substrings(self, rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-        sizes = self._terms.agg(F.collect_set(F.length("term"))).first()[0]
-        substrings = (
-            rows.select(*keep, F.expr(f"{text} AS text"), F.explode(F.lit(sizes)).alias("size"))
-            .where("length(text) >= size")
-            .selectExpr(
-                *keep,
-                "explode(array_distinct(transform("
-                "sequence(1, length(text) - size + 1), i -> substr(text, i, size)))) AS term",
-            )
+        terms = measure(self._terms.selectExpr("*", "left(term, 3) AS anchor"))
+        tried = attach(anchored, terms, ["anchor"])
+        return tried.where(f"contains({text}, term)").select(*rows.columns, "term_id")
+
+    def count_lines(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """``n_lines`` per ``term_id``, log and value of ``keys``; a repeated line counts once."""
+        bitmaps = line_bitmaps(self.matches(lines, "line"), ["term_id", *keys])
+        return bitmaps.groupBy("term_id", "log_id", *keys).agg(
+            F.expr("sum(bit_count(bits)) AS n_lines")
         )
-        return substrings.join(self._terms, "term").select(*keep, "term_id").distinct()
 
 
 def count_mentions(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """For every term, the number of lines and of logs that contain it."""
-    matches = TermMatcher(terms).matches(lines, "line", ["log_id", "line_no"])
-    counts = matches.groupBy("term_id").agg(
-        F.expr("count(*) AS n_lines"), F.expr("count(DISTINCT log_id) AS n_logs")
+    per_log = TermMatcher(terms).count_lines(lines)
+    counts = per_log.groupBy("term_id").agg(
+        F.expr("sum(n_lines) AS n_lines"), F.expr("count(*) AS n_logs")
     )
     return terms.join(counts, "term_id", "left").fillna(0, ["n_lines", "n_logs"])
-
-
-def mentions(name: str) -> Column:
-    """Whether ``line`` contains the text in the column ``name``; an empty one matches nothing."""
-    return F.expr(f"{name} <> '' AND contains(line, {name})")

@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import is_rotation_cast
 from raidmeter.functions.units import is_apart_from_boss
-from raidmeter.limits import BLOCK_LINES
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import LINES, join_side
-from raidmeter.scratch import measure
+from raidmeter.scaling.joins import join_side
+from raidmeter.scaling.limits import BLOCK_LINES
+from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.scaling.spans import LINES
 
 SEQUENCE = [*ENCOUNTER, "actor"]
 SEPARATOR = " > "
 
 
+def run_columns(length: int) -> list[str]:
+    """The columns of a cast that hold the run of this length."""
+    return ["spell", *(f"next_{step}" for step in range(1, length))]
+
+
 class SpellSequences:
     """The sequences of every actor apart from the boss and its namesakes.
 
@@ -59,16 +65,26 @@ class SpellSequences:
 
         Rows also carry the encounter's ``boss`` and ``start_ts``.
         """
-        owner = F.expr(f"{self._owner} AS owner")
-        casts = self._log.by_line("actor", owner, *self._fields, where=self._where, once=False)
-        # A constant leaves the rows partitioned by sequence, which later aggregations reuse.
-        chunk = f"(line_no - start_line) DIV {self._width}" if self.most_chunks > 1 else "0L"
+        if self.most_chunks == 1:
+            # With constants, the rows stay partitioned by sequence, which later steps reuse.
+            return self._group_casts(chunk="0L", is_whole="true")
+        return checkpoint(
+            self._group_casts(
+                chunk=f"(line_no - start_line) DIV {self._width}",
+                is_whole=f"first(end_line - start_line <= {self._width})",
+            )
+        )
+
+    def _group_casts(self, chunk: str, is_whole: str) -> DataFrame:
+        columns = dict.fromkeys(["actor", self._owner, *self._fields])
+        casts = self._log.by_line(*columns, where=self._where, once=False)
+        cast = f"struct(line_no, {', '.join(self._fields)})"
         return (
             casts.where(is_apart_from_boss())
-            .groupBy(*ENCOUNTER, F.expr("owner AS actor"), F.expr(f"{chunk} AS chunk"))
+            .groupBy(*ENCOUNTER, F.expr(f"{self._owner} AS actor"), F.expr(f"{chunk} AS chunk"))
             .agg(
-                F.sort_array(F.collect_set(F.struct("line_no", *self._fields))).alias("casts"),
-                F.expr(f"first(end_line - start_line <= {self._width}) AS is_whole"),
+                F.expr(f"sort_array(collect_set({cast})) AS casts"),
+                F.expr(f"{is_whole} AS is_whole"),
                 F.expr("first(boss) AS boss"),
                 F.expr("first(start_ts) AS start_ts"),
             )
@@ -92,11 +108,10 @@ class SpellSequences:
             F.slice(following, 1, reach).alias("ahead"),
         )
         stitched = self.pieces.join(join_side(measure(seams)), [*SEQUENCE, "chunk"], "left")
-        return stitched.withColumns(
-            {
-                "first_pos": F.expr("coalesce(first_pos, 0)"),
-                "ahead": F.expr("coalesce(ahead, slice(casts, 1, 0))"),
-            }
+        return stitched.selectExpr(
+            *self.pieces.columns,
+            "coalesce(first_pos, 0) AS first_pos",
+            "coalesce(ahead, slice(casts, 1, 0)) AS ahead",
         )
 
     def sizes(self) -> DataFrame:
@@ -108,8 +123,7 @@ class SpellSequences:
 
         Timed sequences add ``ts`` and ``next_ts``. Sequences below ``min_size`` may be left out.
         """
-        steps = range(1, self.max_length)
-        shifted = {f"next_{step}": ("spell", step) for step in steps}
+        shifted = {f"next_{step}": ("spell", step) for step in range(1, self.max_length)}
         if "ts" in self._fields:
             shifted["next_ts"] = ("ts", 1)
         shared = [*SEQUENCE, "chunk", "is_whole", "boss", "start_ts"]
@@ -126,15 +140,10 @@ class SpellSequences:
         return arrays.select(*shared, F.inline(F.arrays_zip("pos", *own, *shifted)))
 
     def runs(self, lengths: Sequence[int], min_size: int = 1) -> DataFrame:
-        """The casts, once for each complete run that starts there, with ``length`` and ``pattern``."""
+        """Each cast once per complete run that starts with it, with ``length`` and ``pattern``."""
         if not 1 <= min(lengths) <= max(lengths) <= self.max_length:
             raise ValueError(f"run lengths must lie between 1 and {self.max_length}")
         glue = f" || '{SEPARATOR}' || "
         patterns = ", ".join(f"{length}, {glue.join(run_columns(length))}" for length in lengths)
         stacked = f"stack({len(lengths)}, {patterns}) AS (length, pattern)"
         return self.casts(min_size).selectExpr("*", stacked).where("pattern IS NOT NULL")
-
-
-def run_columns(length: int) -> list[str]:
-    """The columns of a cast that hold the run of this length."""
-    return ["spell", *(f"next_{step}" for step in range(1, length))]

@@ -1,12 +1,12 @@
 """Listings of single events: by encounter, as a preview, or in one time order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.units import is_apart_from_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.ordered import top_per_group, with_position
+from raidmeter.scaling.ordered import top_per_group, with_position
 
 _DETAILS = ["event_type", "actor", "spell", "amount"]
 
@@ -26,8 +26,16 @@ def events_by_line(log: CombatLog) -> DataFrame:
 
 
 def preview(log: CombatLog, n: int = 20) -> DataFrame:
-    """The first ``n`` events of each encounter, by time and then by line."""
-    firsts = top_per_group(log.by_time(*_DETAILS), ENCOUNTER, ["ts", "line_no"], n)
+    """The first ``n`` events of each encounter, by time and then by line.
+
+    Each task first picks its own earliest lines, so only those are shuffled and checked for repeats.
+    """
+    order = ["ts", "line_no"]
+    events = log.by_time(*_DETAILS, once=False).select(*ENCOUNTER, *order, *_DETAILS)
+    place = F.dense_rank().over(Window.partitionBy(*ENCOUNTER, "task").orderBy(*order))
+    placed = events.withColumn("task", F.spark_partition_id()).withColumn("place", place)
+    early = placed.where(f"place <= {n:d}").select(events.columns).distinct()
+    firsts = top_per_group(early, ENCOUNTER, order, n)
     return firsts.selectExpr(*ENCOUNTER, "rank AS position", "line_no", "ts", *_DETAILS)
 
 

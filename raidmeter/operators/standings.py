@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.units import realm
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import attach
-from raidmeter.operators.ordered import accumulate, top_per_group, value_ranks
-from raidmeter.scratch import checkpoint, measure
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.ordered import accumulate, top_per_group, with_ranks
+from raidmeter.scaling.scratch import measure
 
 
 def comparable(rates: DataFrame) -> DataFrame:
@@ -31,17 +31,15 @@ def top_players(rates: DataFrame, top: int = 100) -> DataFrame:
         F.expr("count(*) AS n_encounters"),
     )
     ranked = top_per_group(players, ["boss", "series"], [F.desc("best.rate"), "actor"], top)
-    return ranked.select(
-        "boss", "series", "actor", "rank", "best.rate", "best.log_id", "best.start_line", "n_encounters"
-    )
+    best = ["best.rate", "best.log_id", "best.start_line"]
+    return ranked.select("boss", "series", "actor", "rank", *best, "n_encounters")
 
 
 def percentiles(rates: DataFrame) -> DataFrame:
     """Each rate with the share of the other rates against its boss that lie below it."""
-    rows = checkpoint(comparable(rates).select(*ENCOUNTER, "series", "actor", "boss", "rate"))
-    ranks = measure(value_ranks(rows, ["boss", "series"], "rate"))
-    return attach(rows, ranks, ["boss", "series", "rate"]).selectExpr(
-        *rows.columns, "n_all AS n_peers", "100 * n_below / greatest(n_all - 1, 1) AS percentile"
+    rows = comparable(rates).select(*ENCOUNTER, "series", "actor", "boss", "rate")
+    return with_ranks(rows, ["boss", "series"], "rate").selectExpr(
+        *rows.columns, "n_all AS n_peers", "100D * n_below / greatest(n_all - 1, 1) AS percentile"
     )
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import clock_second, second_start
 from raidmeter.functions.kinds import BOTH, DAMAGE, Rule, Series, in_series, series_flags
-from raidmeter.limits import BLOCK_SECONDS
+from raidmeter.scaling.limits import BLOCK_SECONDS
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.operators.joins import TIME
-from raidmeter.operators.ordered import accumulate_blocks, value_ranks, with_margins
+from raidmeter.scaling.spans import TIME
+from raidmeter.scaling.ordered import accumulate_blocks, with_margins, with_ranks
 from raidmeter.operators.series import side_by_side, stack
 
 
@@ -68,7 +68,7 @@ def busy_seconds(log: CombatLog) -> DataFrame:
 
 def fits_one_block(log: CombatLog) -> bool:
     """Whether no encounter's seconds are spread over several blocks."""
-    return log.spans.longest(TIME) < BLOCK_SECONDS.of(log.spark)
+    return log.spans.longest(TIME) + 1 < BLOCK_SECONDS.of(log.spark)
 
 
 def gapless_timelines(log: CombatLog) -> DataFrame:
@@ -124,14 +124,14 @@ def boss_profiles(log: CombatLog, seconds: int = 10) -> DataFrame:
         .groupBy(*ENCOUNTER, "boss", bucket)
         .agg(F.expr("sum(damage) AS damage"))
     )
-
-    def value_at(place: str) -> str:
-        return f"CAST(max(damage) FILTER (WHERE n_below <= {place}) AS DOUBLE)"
-
-    ranks = value_ranks(sums, ["boss", "bucket_s"], "damage")
-    return ranks.groupBy("boss", "bucket_s").agg(
-        F.expr("sum(n_equal) AS n_encounters"),
-        F.expr("sum(CAST(damage AS DOUBLE) * n_equal) / sum(n_equal) AS mean_damage"),
-        F.expr(f"({value_at('(n_all - 1) DIV 2')} + {value_at('n_all DIV 2')}) / 2 AS median_damage"),
+    lower, upper = (
+        f"double(max(damage) FILTER (WHERE n_below <= {middle}))"
+        for middle in ("(n_all - 1) DIV 2", "n_all DIV 2")
+    )
+    ranked = with_ranks(sums.drop(*ENCOUNTER), ["boss", "bucket_s"], "damage")
+    return ranked.groupBy("boss", "bucket_s").agg(
+        F.expr("count(*) AS n_encounters"),
+        F.expr("avg(damage) AS mean_damage"),
+        F.expr(f"({lower} + {upper}) / 2 AS median_damage"),
         F.expr("max(damage) AS max_damage"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.parsing import parse_events
-from raidmeter.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.tables import read_table
 from raidmeter.sources.uploads import write_log_files
 

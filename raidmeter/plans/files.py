@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raidmeter.functions.text import mentions
 from raidmeter.jobs import csv_report, ingest, text_report
 from raidmeter.jobs.merge_uploads import MergedLogs
-from raidmeter.operators.search import mentions
 from raidmeter.plans.archive import upload_folder
-from raidmeter.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources import log_folder
 from raidmeter.sources.tables import read_table
 from raidmeter.sources.uploads import in_upload_order

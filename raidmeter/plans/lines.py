@@ -6,7 +6,7 @@ from raidmeter.jobs import archive_report
 from raidmeter.operators import meters, quality, search, views
 from raidmeter.operators.parsing import EVENT_COLUMNS, parse_lines
 from raidmeter.plans.archive import shipped_log
-from raidmeter.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ from raidmeter.jobs.meter_refresh import DamageMeters
 from raidmeter.operators import activity, meters
 from raidmeter.operators.headlines import headlines
 from raidmeter.plans.archive import collected_log
-from raidmeter.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.tables import read_table
 
 

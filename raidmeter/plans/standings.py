@@ -8,7 +8,7 @@ from raidmeter.models import strength
 from raidmeter.operators import standings
 from raidmeter.operators.meters import player_rates
 from raidmeter.plans.archive import collected_log
-from raidmeter.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder
 
 
 def overall_ranking_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
+    """A Spark setting with an integer value."""
+
     key: str
     default: int
 
@@ -18,7 +20,7 @@ class Limit(NamedTuple):
 
 
 # Most lines of one log that are sorted together.
-BLOCK_LINES = Limit("spark.raidmeter.blockLines", 131_072)
+BLOCK_LINES = Limit("spark.raidmeter.blockLines", 65_536)
 
 # Most seconds of one encounter that are sorted together.
 BLOCK_SECONDS = Limit("spark.raidmeter.blockSeconds", 1_800)
@@ -30,7 +32,10 @@ TASK_ROWS = Limit("spark.raidmeter.taskRows", 500_000)
 BROADCAST_BYTES = Limit("spark.raidmeter.broadcastBytes", 64 * 1024 * 1024)
 
 # Greatest size of a log file that is read in one piece.
-WHOLE_FILE_BYTES = Limit("spark.raidmeter.wholeFileBytes", 32 * 1024 * 1024)
+WHOLE_FILE_BYTES = Limit("spark.raidmeter.wholeFileBytes", 16 * 1024 * 1024)
 
 # Most search terms that are compiled into the scan instead of being joined.
-INLINE_TERMS = Limit("spark.raidmeter.inlineTerms", 512)
+INLINE_TERMS = Limit("spark.raidmeter.inlineTerms", 256)
+
+# Most log ids that are pushed into a scan as a filter instead of being joined.
+INLINE_IDS = Limit("spark.raidmeter.inlineIds", 5_000)

@@ -6,13 +6,12 @@ small row for each.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate as running_sums
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raidmeter.operators.joins import join_side
-from raidmeter.scratch import Measured, checkpoint, measure, store
+from raidmeter.scaling.joins import attach, join_side
+from raidmeter.scaling.scratch import Measured, checkpoint, measure, store
 
 Values = Mapping[str, Column]
 
@@ -34,9 +33,9 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, width: int
     ``order`` is an integer column that identifies a row in its group. Neighbours are found within
     blocks of ``width`` values, and only the first and last row of each block meet the other blocks.
     """
-    item = F.struct(order, *(name for name in rows.columns if name not in (*keys, order)))
+    fields = ", ".join([order, *(name for name in rows.columns if name not in (*keys, order))])
     blocks = rows.groupBy(*keys, F.expr(f"{order} DIV {width} AS block")).agg(
-        F.sort_array(F.collect_set(item)).alias("items")
+        F.expr(f"sort_array(collect_set(struct({fields}))) AS items")
     )
     linked = blocks.selectExpr(
         *keys,
@@ -68,6 +67,10 @@ def with_margins(
     return copies.selectExpr("*", f"block = {position} DIV {width} AS is_own")
 
 
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def accumulate_blocks(
     rows: DataFrame,
     keys: Sequence[str],
@@ -82,34 +85,31 @@ def accumulate_blocks(
     The row itself is left out: for the first one a sum is 0 and a maximum is null. The maximum of
     a struct that begins with the order columns is the latest earlier value.
 
-    ``rows`` has non-null keys and a ``block`` column that never falls along ``order``. It is read
-    twice, unless ``single_block`` vouches that no group has more than one block.
+    ``rows`` has non-null keys and a ``block`` column that never falls along ``order``. They are
+    checkpointed and read twice, unless ``single_block`` vouches that no group has several blocks.
     """
     sums, maxima = sums or {}, maxima or {}
     values = {**sums, **maxima}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
 
-    def earlier(partition: Sequence[str], by: Sequence[str]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-
-    in_block = earlier([*keys, "block"], order)
-    results = {name: fold(values[name]).over(in_block) for name, fold in folds.items()}
-    results |= {name: F.coalesce(results[name], F.lit(0)) for name in sums}
-    local = rows.withColumns(results)
+    in_block = _earlier_rows([*keys, "block"], order)
+    local = {name: fold(values[name]).over(in_block) for name, fold in folds.items()}
+    local |= {name: F.coalesce(local[name], F.lit(0)) for name in sums}
     if single_block:
-        return local.drop("block")
+        return rows.withColumns(local).drop("block")
 
+    rows = checkpoint(rows)
     totals = rows.groupBy(*keys, "block").agg(
         *(fold(values[name]).alias(name) for name, fold in folds.items())
     )
-    in_group = earlier(keys, ["block"])
+    in_group = _earlier_rows(keys, ["block"])
     carry = F.struct(*(fold(name).over(in_group).alias(name) for name, fold in folds.items()))
     carries = totals.select(
         *keys, "block", F.when(F.count("*").over(in_group) > 0, carry).alias("carry")
     ).where("carry IS NOT NULL")
+    carried = rows.withColumns(local).join(join_side(measure(carries)), [*keys, "block"], "left")
     combined = {name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in sums}
     combined |= {name: F.greatest(name, f"carry.{name}") for name in maxima}
-    carried = local.join(join_side(measure(carries)), [*keys, "block"], "left")
     return carried.withColumns(combined).drop("block", "carry")
 
 
@@ -122,33 +122,53 @@ def accumulate(
     maxima: Values | None = None,
 ) -> DataFrame:
     """``accumulate_blocks`` for a table without natural blocks: range partitions serve as such."""
-    if table.fits_task:
-        rows = table.rows.withColumn("block", F.lit(0))
+    single_block = table.groups_fit_task(keys)
+    if single_block:
+        rows = table.rows.selectExpr("*", "0 AS block")
     else:
         ranges = table.rows.repartitionByRange(*keys, *order)
-        rows = checkpoint(ranges.withColumn("block", F.spark_partition_id()))
-    return accumulate_blocks(
-        rows, keys, order, sums=sums, maxima=maxima, single_block=table.fits_task
-    )
+        rows = ranges.selectExpr("*", "spark_partition_id() AS block")
+    return accumulate_blocks(rows, keys, order, sums=sums, maxima=maxima, single_block=single_block)
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each distinct value of each group, with ``n_equal``, ``n_below`` and ``n_all`` rows.
+def with_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``n_all``, the size of each row's group, and ``n_below``, its rows with a lesser value.
 
-    This is all that exact percentiles and medians need, and no task has to hold a group's values.
+    This is all that exact percentiles and medians need. A group too large for a task is reduced
+    to its distinct values, which are then ranked in blocks.
     """
-    counts = measure(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
-    ranks = accumulate(counts, keys, [value], sums={"n_below": F.col("n_equal")})
-    if counts.fits_task:
-        return ranks.withColumn("n_all", F.sum("n_equal").over(Window.partitionBy(*keys)))
-    sizes = measure(counts.rows.groupBy(*keys).agg(F.sum("n_equal").alias("n_all")))
-    return ranks.join(join_side(sizes), list(keys))
+    table = measure(rows)
+    if table.groups_fit_task(keys):
+        group = Window.partitionBy(*keys)
+        return table.rows.withColumns(
+            {"n_below": F.rank().over(group.orderBy(value)) - 1, "n_all": F.count("*").over(group)}
+        )
+    values = measure(table.rows.groupBy(*keys, value).count())
+    ranks = measure(accumulate(values, keys, [value], sums={"n_below": F.col("count")}))
+    sizes = measure(values.rows.groupBy(*keys).agg(F.expr("sum(count) AS n_all")))
+    return attach(attach(table.rows, sizes, keys), ranks, [*keys, value]).drop("count")
+
+
+def number_parts(rows: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Turn ``row_id``, consecutive within each of a key's ordered parts, into ``row_no`` from 0.
+
+    The rows are not shuffled: each part only learns how many rows came before it. They are stored
+    first, because computing them a second time might divide them differently.
+    """
+    stored = store(rows)
+    sizes = stored.groupBy(*keys, *parts).agg(
+        F.expr("count(*) AS size"), F.expr("max(row_id) AS last_id")
+    )
+    last_no = F.sum("size").over(Window.partitionBy(*keys).orderBy(*parts)) - 1
+    shifts = measure(sizes.select(*keys, *parts, (last_no - F.col("last_id")).alias("shift")))
+    numbered = stored.join(join_side(shifts), [*keys, *parts])
+    return numbered.selectExpr("*", "row_id + shift AS row_no").drop(*parts, "row_id", "shift")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, counting from 1 over the whole table in a total ``order``.
 
-    The sort is distributed; only the size of each partition is collected.
+    The sort is distributed; only the size of each of its partitions is collected.
     """
     stored = store(
         rows.orderBy(*order).selectExpr(
@@ -157,7 +177,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
     parts = sorted(stored.groupBy("part").agg(F.count("*"), F.min("row_id")).collect())
     shifts = [0] * (parts[-1].part + 1 if parts else 1)
-    for (part, size, first_id), end in zip(parts, running_sums(size for _, size, _ in parts)):
-        shifts[part] = end - size + 1 - first_id
+    next_position = 1
+    for part, size, first_id in parts:
+        shifts[part] = next_position - first_id
+        next_position += size
     shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[part]"
     return stored.selectExpr(*rows.columns, f"row_id + {shift} AS position")

@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from raidmeter.limits import BROADCAST_BYTES, TASK_ROWS
+from raidmeter.scaling.limits import BROADCAST_BYTES, TASK_ROWS
 from raidmeter.sources import filesystem
 
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="raidmeter-")
     if not in_use:
@@ -47,14 +49,14 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The approximate size of a row in memory."""
+def row_bytes(rows: DataFrame) -> str:
+    """A SQL expression for the approximate size of a row in memory."""
     sizes = [
         f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
         for field in rows.schema
         if isinstance(field.dataType, (StringType, ArrayType, StructType))
     ]
-    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 2)}L", *sizes]))
+    return " + ".join([f"{8 * (len(rows.columns) + 2)}D", *sizes])
 
 
 @dataclass(frozen=True)
@@ -63,23 +65,31 @@ class Measured:
 
     rows: DataFrame
     n_rows: int
-    n_bytes: int
+    n_bytes: float
+    facts: dict[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether every executor can be sent a copy."""
         return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
-    @property
-    def fits_task(self) -> bool:
-        return self.n_rows <= TASK_ROWS.of(self.rows.sparkSession)
+    def groups_fit_task(self, keys: Sequence[str]) -> bool:
+        """Whether no value of ``keys`` has more rows than one task should get."""
+        limit = TASK_ROWS.of(self.rows.sparkSession)
+        if self.n_rows <= limit:
+            return True
+        return self.rows.groupBy(*keys).count().agg(F.max("count")).first()[0] <= limit
 
     def where(self, condition: Column | str) -> "Measured":
         """A part of the table, for which the sizes remain upper bounds."""
-        return Measured(self.rows.where(condition), self.n_rows, self.n_bytes)
+        return replace(self, rows=self.rows.where(condition))
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` and find out how large they are."""
-    stored = checkpoint(rows)
-    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes(stored))).first()
-    return Measured(stored, n_rows, n_bytes or 0)
+def measure(rows: DataFrame, **facts: str) -> Measured:
+    """Checkpoint ``rows``, taking their size and the SQL aggregates ``facts`` in the same pass."""
+    aggregates = {"n_rows": "count(*)", "n_bytes": f"sum({row_bytes(rows)})", **facts}
+    observation = Observation()
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    stored = checkpoint(rows.observe(observation, *columns))
+    seen = observation.get
+    return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)

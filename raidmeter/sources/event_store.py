@@ -13,8 +13,14 @@ _EVENT_FIELDS = (
 )
 
 
+def screen(parsed: DataFrame) -> DataFrame:
+    """Narrow parsed lines to what is stored: only rejected ones keep their raw text."""
+    raw = F.expr("IF(ts IS NULL, line, NULL) AS line")
+    return parsed.select("log_id", "line_no", *EVENT_COLUMNS, rejection_reason(), raw)
+
+
 class EventStore:
-    """The event table, the quarantine and the list of logs, whose id column is named ``key``.
+    """The event table, the quarantine and the list of finished logs, with ``key`` as their id.
 
     A load fills all three in a single write. Its lines are therefore parsed once, and either all
     of them are accounted for or none.
@@ -29,22 +35,17 @@ class EventStore:
         """The number of the last finished load, or -1."""
         return max(filesystem.complete_folders(self._spark, self._path, "load"), default=-1)
 
-    @staticmethod
-    def screen(parsed: DataFrame) -> DataFrame:
-        """Narrow parsed lines to what is stored: only rejected ones keep their raw text."""
-        raw = F.expr("IF(ts IS NULL, line, NULL) AS line")
-        return parsed.select("log_id", "line_no", *EVENT_COLUMNS, rejection_reason(), raw)
-
-    def write(self, load: int, screened: DataFrame) -> None:
-        """Store a load of screened lines, each given once, unless it is finished already."""
-        if load <= self.last_load():
-            return
-        table = "IF(reason IS NULL, 'events', 'quarantine')"
-        routed = screened.withColumnRenamed("log_id", self._key).selectExpr(
-            "*", f"explode(IF(line_no = 0, array({table}, 'logs'), array({table}))) AS table"
-        )
+    def write(self, load: int, screened: DataFrame, finished: DataFrame | None = None) -> None:
+        """Store a load of screened lines, each given once, unless it is stored already.
+
+        ``finished`` has the ``log_id`` of each log that is complete with this load.
+        """
+        routed = screened.selectExpr("*", "IF(reason IS NULL, 'events', 'quarantine') AS table")
+        if finished is not None:
+            listed = finished.selectExpr("log_id", "'finished' AS table")
+            routed = routed.unionByName(listed, allowMissingColumns=True)
         folder = filesystem.numbered_folder(self._path, "load", load)
-        routed.write.partitionBy("table").parquet(folder)
+        routed.withColumnRenamed("log_id", self._key).write.partitionBy("table").parquet(folder)
         filesystem.mark_complete(self._spark, folder)
 
     def events(self) -> DataFrame:
@@ -56,9 +57,9 @@ class EventStore:
         schema = f"{self._key} BIGINT, line_no BIGINT, reason STRING, line STRING"
         return self._read("quarantine", schema)
 
-    def logs(self) -> DataFrame:
-        """The ids of the logs whose first line is stored."""
-        return self._read("logs", f"{self._key} BIGINT")
+    def finished(self) -> DataFrame:
+        """The ids of the logs that are stored in full."""
+        return self._read("finished", f"{self._key} BIGINT")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         loads = filesystem.complete_folders(self._spark, self._path, "load").values()

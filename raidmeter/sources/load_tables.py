@@ -5,11 +5,12 @@ Writing a finished load again does nothing. So a job can stop anywhere and simpl
 and readers never see half a load. Reading folds the changes into the table's present rows.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raidmeter.scaling.joins import is_among
 from raidmeter.sources import filesystem
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -43,17 +44,24 @@ def replaced(*keys: str) -> Fold:
 
 
 class LoadTable:
-    """A table at ``path``. Without a ``fold``, loads are simply appended."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
+    """A table at ``path``, with one writer at a time. Without a ``fold``, loads are appended.
+
+    Files are sorted by the column ``lookup``, if given, so that a filter on it skips most of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Fold | None = None,
+        lookup: str | None = None,
+    ):
         self._spark = spark
         self._path = path
         self._stored_schema = f"{schema}, load BIGINT, is_deletion BOOLEAN"
         self._fold = fold
-
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads, ascending."""
-        return list(self._folders("load"))
+        self._lookup = lookup
 
     def last_load(self) -> int:
         """The number of the last finished load, or -1."""
@@ -67,40 +75,69 @@ class LoadTable:
         if load <= self.last_load():
             return
         if deleted is not None:
-            deletions = deleted.withColumn("is_deletion", F.lit(True))
+            deletions = deleted.selectExpr("*", "true AS is_deletion")
             rows = rows.unionByName(deletions, allowMissingColumns=True)
-        self._store("load", load, rows)
+        self._store("load", load, rows.selectExpr("*", f"{load:d}L AS load"))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or ``only`` those under the given values of some key columns."""
-        changes = read_folders(self._spark, self._needed(), self._stored_schema)
-        if only is not None:
-            changes = changes.join(only, only.columns, "left_semi")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's rows. ``narrow`` may pick some of its keys before anything is folded."""
+        changes = self._stored()
+        if narrow:
+            changes = narrow(changes)
         return (self._fold(changes) if self._fold else changes).drop("load", "is_deletion")
 
-    def read_loads(self, loads: Iterable[int]) -> DataFrame:
-        """What these loads wrote, with their number as ``load``."""
-        folders = self._folders("load")
-        chosen = [folders[load] for load in loads]
-        return read_folders(self._spark, chosen, self._stored_schema).drop("is_deletion")
+    def appended(self, loads: Collection[int] | None = None) -> DataFrame:
+        """For a table without a fold, the rows of some or all loads, with the number ``load``."""
+        rows = self._stored(loads).drop("is_deletion")
+        return rows if loads is None else rows.where(is_among("load", loads))
 
     def compact(self) -> list[str]:
-        """Fold all loads into one folder, and return the folders that ``read`` no longer needs."""
+        """Merge all loads into one folder, and return the folders that are no longer read."""
+        last = self.last_load()
         if len(self._needed()) > 1:
-            self._store("base", self.last_load(), self.read())
+            folded = self.read().selectExpr("*", f"{last:d}L AS load")
+            self._store("base", last, folded if self._fold else self.appended())
         folders = [*self._folders("base").values(), *self._folders("load").values()]
         return sorted(set(folders) - set(self._needed()))
 
     def _folders(self, kind: str) -> dict[int, str]:
         return filesystem.complete_folders(self._spark, self._path, kind)
 
-    def _needed(self) -> list[str]:
-        bases, loads = self._folders("base"), self._folders("load")
+    def _needed(self, loads: Collection[int] | None = None) -> list[str]:
+        bases = self._folders("base")
         base = max(bases, default=-1)
-        later = [folder for number, folder in loads.items() if number > base]
+        later = [
+            folder
+            for number, folder in self._folders("load").items()
+            if number > base and (loads is None or number in loads)
+        ]
         return [bases[base], *later] if bases else later
 
+    def _stored(self, loads: Collection[int] | None = None) -> DataFrame:
+        return read_folders(self._spark, self._needed(loads), self._stored_schema)
+
     def _store(self, kind: str, load: int, rows: DataFrame) -> None:
         folder = filesystem.numbered_folder(self._path, kind, load)
-        rows.selectExpr("*", f"{load:d}L AS load").write.parquet(folder)
+        (rows.sortWithinPartitions(self._lookup) if self._lookup else rows).write.parquet(folder)
         filesystem.mark_complete(self._spark, folder)
+
+
+class TableFolder:
+    """The tables that one job keeps in its folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._tables: list[LoadTable] = []
+
+    def open(
+        self, name: str, schema: str, fold: Fold | None = None, lookup: str | None = None
+    ) -> LoadTable:
+        """The table of this name, which is empty until its first load."""
+        table = LoadTable(self._spark, f"{self._folder}/{name}", schema, fold, lookup)
+        self._tables.append(table)
+        return table
+
+    def compact(self) -> list[str]:
+        """Compact every table, between two runs, and return the folders that may be removed."""
+        return [folder for table in self._tables for folder in table.compact()]

@@ -4,20 +4,20 @@ A file named ``<number>.log`` has that number as its ``file_id``. Any other gets
 path; ``list_files`` shows which is which.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.functions.text import text_lines
-from raidmeter.limits import WHOLE_FILE_BYTES
-from raidmeter.operators.joins import join_side
-from raidmeter.operators.parsing import CSV_OPTIONS, STANDARD_LAYOUT, Layout
-from raidmeter.scratch import measure, store
+from raidmeter.functions.text import split_at_line_ends
+from raidmeter.log_format import CSV_OPTIONS, STANDARD, LogFormat
+from raidmeter.scaling.joins import is_among
+from raidmeter.scaling.limits import WHOLE_FILE_BYTES
+from raidmeter.scaling.ordered import number_parts
 
 SUFFIX = ".log"
 
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)$"
+_IS_COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 
 def file_id() -> Column:
@@ -31,58 +31,58 @@ def file_order() -> list[Column]:
     """``split_start`` and ``row_id``, which order the rows of a file however it is divided."""
     return [
         F.expr("_metadata.file_block_start AS split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
+        F.expr("monotonically_increasing_id() AS row_id"),
     ]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id`` and ``path`` of the folder's files, without reading them."""
+    """``file_id`` and ``path`` of the folder's non-empty files, without reading them."""
     return spark.read.format("binaryFile").load(folder).select(file_id(), "path")
 
 
 def explode_lines(files: DataFrame, text: str) -> DataFrame:
-    """Replace the column ``text``, a whole file, by ``line_no`` (from 0) and ``line``."""
-    others = [name for name in files.columns if name != text]
-    lines = files.select(*others, F.posexplode(text_lines(text)).alias("line_no", "line"))
-    return lines.selectExpr(*others, "CAST(line_no AS BIGINT) AS line_no", "line")
-
+    """Replace the column ``text``, a whole file, by ``line_no`` (from 0) and ``line``.
 
-def number_splits(
-    rows: DataFrame, keys: Sequence[str] = ("file_id",), splits: Sequence[str] = ("split_start",)
-) -> DataFrame:
-    """Turn ``row_id``, which is consecutive within a split, into ``line_no`` from 0 per key.
-
-    The text is not shuffled: each split only learns how many rows came before it. The scan is
-    stored first, because a second scan might divide the files differently.
+    A leading byte order mark is dropped and a final line end starts no further line, just as when
+    Spark reads the file line by line.
     """
-    stored = store(rows)
-    sizes = stored.groupBy(*keys, *splits).agg(
-        F.expr("count(*) AS size"), F.expr("max(row_id) AS last_id")
+    others = [name for name in files.columns if name != text]
+    split = files.select(*others, split_at_line_ends(text).alias("pieces"))
+    # With the inner form, Spark would split every text again only to see whether it has pieces.
+    pieces = split.selectExpr(*others, "size(pieces) AS size", "posexplode_outer(pieces)")
+    lines = pieces.selectExpr(
+        "*",
+        "bigint(pos) AS line_no",
+        r"IF(pos = 0 AND startswith(col, '\uFEFF'), substr(col, 2), col) AS line",
     )
-    last_line = F.sum("size").over(Window.partitionBy(*keys).orderBy(*splits)) - 1
-    shifts = measure(sizes.select(*keys, *splits, (last_line - F.col("last_id")).alias("shift")))
-    numbered = stored.join(join_side(shifts), [*keys, *splits])
-    return numbered.withColumn("line_no", F.expr("row_id + shift")).drop(*splits, "row_id", "shift")
+    return lines.where("pos < size - 1 OR line <> ''").select(*others, "line_no", "line")
 
 
-def read_lines(spark: SparkSession, folder: str, only: Sequence[int] | None = None) -> DataFrame:
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Replace the ``file_order`` of a scan by ``line_no``, from 0 for each ``file_id``."""
+    return number_parts(scan, ["file_id"], ["split_start"]).withColumnRenamed("row_no", "line_no")
+
+
+def read_lines(spark: SparkSession, folder: str, only: Iterable[int] | None = None) -> DataFrame:
     """``file_id``, ``line_no`` and ``line`` for every line of every file, or of ``only`` these ids.
 
     A small file is read in one piece, which numbers it for free. A large one is read in parallel.
     """
-    limit = WHOLE_FILE_BYTES.of(spark)
-    is_small = F.expr(f"_metadata.file_size <= {limit} AND _metadata.file_name NOT RLIKE r'{_COMPRESSED}'")
-    chosen = "true" if only is None else f"file_id IN ({', '.join(f'{one:d}L' for one in only)})"
-
-    whole = spark.read.text(folder, wholetext=True)
-    lines = explode_lines(whole.where(is_small).select(file_id(), "value").where(chosen), "value")
-    large = spark.read.text(folder).where(~is_small)
-    if large.isEmpty():
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES.of(spark)} OR {_IS_COMPRESSED}"
+    is_chosen = F.lit(True) if only is None else is_among("file_id", only)
+
+    def chosen_files(source: str) -> DataFrame:
+        files = spark.read.format(source).load(folder)
+        return files.select("*", "_metadata", file_id()).where(is_chosen)
+
+    whole = chosen_files("binaryFile")
+    small = whole.where(f"NOT ({is_large})").selectExpr("file_id", "string(content) AS text")
+    lines = explode_lines(small, "text")
+    if whole.where(is_large).isEmpty():
         return lines
-    scan = large.select(file_id(), "value", "_metadata").where(chosen)
-    return lines.unionByName(
-        number_splits(scan.select("file_id", F.expr("value AS line"), *file_order()))
-    )
+    large = chosen_files("text").where(is_large)
+    scan = large.select("file_id", F.expr("value AS line"), *file_order())
+    return lines.unionByName(number_lines(scan))
 
 
 def read_unnumbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,12 +91,12 @@ def read_unnumbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fields(
-    spark: SparkSession, folder: str, layout: Layout = STANDARD_LAYOUT, *, ordered: bool = False
+    spark: SparkSession, folder: str, log_format: LogFormat = STANDARD, *, ordered: bool = False
 ) -> DataFrame:
     """``file_id`` and the text columns ``c0``, ``c1`` and so on, without blank lines and headers.
 
-    The width is declared, because the rows are ragged. ``ordered`` adds ``file_order``.
+    ``ordered`` adds the columns of ``file_order``.
     """
-    scan = spark.read.schema(layout.schema).options(**CSV_OPTIONS).csv(folder)
+    scan = spark.read.schema(log_format.schema).options(**CSV_OPTIONS).csv(folder)
     rows = scan.where("c0 IS DISTINCT FROM 'c0'")
-    return rows.select(file_id(), *scan.columns, *(file_order() if ordered else []))
+    return rows.select(file_id(), "*", *(file_order() if ordered else []))

@@ -1,4 +1,4 @@
-"""Job outputs: CSV, ranking text and Parquet.
+"""Job outputs: CSV, ordered text and Parquet.
 
 An output is a folder in which each run writes a new numbered edition. The latest complete edition
 is the output, so a second run replaces the first in one step, a failed run changes nothing, and no
@@ -6,21 +6,34 @@ path that a caller names is ever deleted. Writers return the folder of the new e
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from raidmeter.functions.text import ranking_fields, ranking_line
 from raidmeter.sources import filesystem
-from raidmeter.sources.log_folder import file_order, number_splits
 
-# Spark's defaults would cut times to milliseconds and trim text.
-_EXACT_CSV = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-}
+
+class CsvStyle(NamedTuple):
+    """How a CSV output looks. ``single_file`` uses one task, so it suits small outputs only."""
+
+    sep: str = ","
+    header: bool = True
+    single_file: bool = False
+
+    @property
+    def options(self) -> dict[str, str | bool]:
+        """Options for reader and writer. Spark's defaults would cut times and trim text."""
+        return {
+            "sep": self.sep,
+            "header": self.header,
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False,
+            "escape": '"',
+        }
+
+
+PLAIN_CSV = CsvStyle()
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
@@ -55,53 +68,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame,
-    path: str,
-    *,
-    sep: str = ",",
-    header: bool = True,
-    order: Sequence[str] = (),
-    single_file: bool = False,
+    rows: DataFrame, path: str, style: CsvStyle = PLAIN_CSV, order: Sequence[str] = ()
 ) -> str:
-    """Write delimited files, each sorted by ``order``.
-
-    ``single_file`` sends all rows through one task, so it suits small outputs only.
-    """
-    if single_file:
+    """Write delimited files, each sorted by ``order``."""
+    if style.single_file:
         rows = rows.repartition(1)
     if order:
         rows = rows.sortWithinPartitions(*order)
-    writer = rows.write.format("csv").options(sep=sep, header=header, **_EXACT_CSV)
-    return _publish(rows.sparkSession, writer, path)
+    return _publish(rows.sparkSession, rows.write.format("csv").options(**style.options), path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str, *, sep: str = ",", header: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, style: CsvStyle = PLAIN_CSV) -> DataFrame:
     """Read what ``write_csv`` wrote last."""
-    reader = spark.read.schema(schema).options(sep=sep, header=header, **_EXACT_CSV)
+    reader = spark.read.schema(schema).options(**style.options)
     return reader.csv(current(spark, path), mode="FAILFAST")
 
 
-def write_ranking(rates: DataFrame, path: str, per: Sequence[str] = ()) -> str:
-    """Write one line ``(actor,rate)`` per row, best first when files are taken in name order.
-
-    With ``per``, each value of those columns gets a ranking of its own in a subfolder.
-    """
-    ordered = rates.orderBy(*per, F.desc_nulls_last("rate"), "actor")
-    lines = ordered.select(*per, ranking_line().alias("line"))
-    return _publish(rates.sparkSession, lines.write.format("text").partitionBy(*per), path)
-
-
-def read_rankings(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Read rankings, given by label, as ``series``, ``actor``, ``rate`` and ``position`` from 1."""
-    first, *others = (
-        spark.read.text(current(spark, path)).select(
-            F.lit(label).alias("series"), *ranking_fields("value"), "_metadata.file_name", *file_order()
-        )
-        for label, path in paths.items()
-    )
-    for other in others:
-        first = first.unionByName(other)
-    numbered = number_splits(first, ["series"], ["file_name", "split_start"])
-    return numbered.selectExpr("series", "actor", "rate", "line_no + 1 AS position")
+def write_text(rows: DataFrame, path: str, line: Column, order: Sequence[Column | str]) -> str:
+    """Write one ``line`` per row, in ``order`` when the files are taken by name."""
+    lines = rows.orderBy(*order).select(line)
+    return _publish(rows.sparkSession, lines.write.format("text"), path)

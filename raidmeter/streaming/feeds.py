@@ -1,11 +1,12 @@
 """Streams of archive rows and of log files."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.log_folder import file_id
 from raidmeter.sources.tables import SCHEMAS, read_table, table_path
 
@@ -20,23 +21,36 @@ def watch_table(
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
-    """An archive table as a stream of about ``n_batches`` batches.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    n_batches: int = 3,
+) -> DataFrame:
+    """An archive table as a stream of about ``n_batches`` batches, to backfill a live job.
 
     A batch is made of whole files, so a table with too few of them is first copied into more.
+    Passing the job's ``narrow`` spares copying what it would drop unread.
     """
     table = read_table(spark, data_dir, name)
     folder, n_files = table_path(data_dir, name), len(table.inputFiles())
     if n_files < max(n_batches, 2):
-        per_batch = max(math.ceil(table.count() / n_batches), 1)
-        per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
-        per_file = min(per_batch, max(per_core, _LEAST_ROWS_PER_FILE))
         folder = f"{new_folder(spark, 'replay')}/{name}"
-        table.write.option("maxRecordsPerFile", per_file).parquet(folder)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        n_files = _write_for_batches(narrow(table) if narrow else table, folder, n_batches)
     return watch_table(spark, folder, name, math.ceil(n_files / n_batches))
 
 
+def _write_for_batches(rows: DataFrame, folder: str, n_batches: int) -> int:
+    """Write the rows in their order, in enough files to occupy all cores in every batch."""
+    spark = rows.sparkSession
+    per_batch = max(math.ceil(rows.count() / n_batches), 1)
+    per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+    per_file = min(per_batch, max(per_core, _LEAST_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+    return len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+
+
 def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """``file_id``, ``split_start`` and ``line`` of the log files that land in ``folder``.
 

@@ -3,18 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.functions.kinds import BOTH, Rule, in_series, is_rotation_cast, suffix_series
+from raidmeter.functions.kinds import (
+    BOTH,
+    Rule,
+    in_series,
+    is_marker,
+    is_rotation_cast,
+    suffix_series,
+)
 from raidmeter.functions.units import has_realm, is_player
 from raidmeter.operators.encounters import ENCOUNTER, link_markers, markers
 from raidmeter.operators.rotations import RUN, frequent_runs
 from raidmeter.operators.sequences import SpellSequences
-from raidmeter.sources.load_tables import LoadTable, replaced
+from raidmeter.scaling.joins import same_logs_as
+from raidmeter.session import together
+from raidmeter.sources.load_tables import LoadTable, TableFolder, replaced
 from raidmeter.streaming.job import LiveJob
-from raidmeter.streaming.journal import MARKER_SCHEMA, Journal, fights
+from raidmeter.streaming.journal import MARKER_COLUMNS, MARKER_SCHEMA, Journal, fights
 
 
-def _per_fight(spark: SparkSession, path: str, fields: str) -> LoadTable:
-    return LoadTable(spark, path, f"log_id BIGINT, start_line BIGINT, {fields}", replaced(*ENCOUNTER))
+def _per_fight(tables: TableFolder, name: str, fields: str) -> LoadTable:
+    """A table in which a load restates each fight that it mentions."""
+    return tables.open(name, f"log_id BIGINT, start_line BIGINT, {fields}", replaced(*ENCOUNTER))
 
 
 class LiveEncounters(LiveJob):
@@ -23,24 +33,30 @@ class LiveEncounters(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = "boss STRING, status STRING, end_line BIGINT, duration_s BIGINT"
-        self.table = _per_fight(spark, f"{folder}/encounters", fields)
-        self._markers = LoadTable(spark, f"{folder}/markers", MARKER_SCHEMA)
+        self.table = _per_fight(self.tables, "encounters", fields)
+        self._markers = self.tables.open("markers", MARKER_SCHEMA, lookup="log_id")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        return markers(rows, "received_at")
+        return rows.where(is_marker()).select(MARKER_COLUMNS)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        self._markers.write(load, batch.hint("rebalance"))
-        active = self._markers.read_loads([load]).select("log_id")
-        known = (
-            self._markers.read_loads(self._markers.loads())
-            .join(active, "log_id", "left_semi")
-            .groupBy(*batch.columns)
-            .agg(F.expr(f"min(load) = {load} AS is_new"))
+        of_active_logs, _ = together(
+            batch.sparkSession,
+            lambda: same_logs_as(batch),
+            lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
         )
-        revised = fights(link_markers(known).where("is_new OR next.is_new"))
-        end_line = "IF(status = 'finished', end_line, NULL) AS end_line"
-        self.table.write(load, revised.selectExpr(*ENCOUNTER, "boss", "status", end_line, "duration_s"))
+        deliveries = of_active_logs(self._markers.appended())
+        known = deliveries.groupBy(deliveries.drop("load").columns).agg(
+            F.expr(f"min(load) = {load:d} AS is_new")
+        )
+        revised = fights(link_markers(known).where("is_new OR next.is_new")).selectExpr(
+            *ENCOUNTER,
+            "boss",
+            "status",
+            "IF(status = 'finished', end_line, NULL) AS end_line",
+            "duration_s",
+        )
+        self.table.write(load, revised)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -52,10 +68,9 @@ class LiveMeters(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = "series STRING, actor STRING, total BIGINT, rate DOUBLE"
-        self.table = _per_fight(spark, f"{folder}/meters", fields)
+        self.table = _per_fight(self.tables, "meters", fields)
         self._journal = Journal(
-            spark,
-            f"{folder}/journal",
+            self.tables,
             keep=in_series(Rule.SUFFIX, *BOTH) & has_realm(),
             columns=["event_type", "actor", "amount"],
             unfinished=True,
@@ -83,9 +98,9 @@ class LiveRotations(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = "actor STRING, length INT, pattern STRING, support BIGINT"
-        self.table = _per_fight(spark, f"{folder}/rotations", fields)
+        self.table = _per_fight(self.tables, "rotations", fields)
         self._journal = Journal(
-            spark, f"{folder}/journal", keep=is_rotation_cast(), columns=["event_type", "actor", "spell"]
+            self.tables, keep=is_rotation_cast(), columns=["event_type", "actor", "spell"]
         )
 
     def narrow(self, rows: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from raidmeter.sources.load_tables import TableFolder
+
 
 class LiveJob(ABC):
-    """A job whose tables and stream checkpoint all lie under ``folder``."""
+    """A job whose ``tables`` and stream checkpoint all lie under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.folder = folder
+        self.tables = TableFolder(spark, folder)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs. Spark pushes this into the source."""
+        """The rows and columns of the source that the job needs. Spark pushes this into the scan."""
         return rows
 
     @abstractmethod

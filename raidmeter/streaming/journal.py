@@ -1,26 +1,30 @@
 """Keeping events so that the fights that a load touches can be worked out again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import seconds_between
 from raidmeter.functions.kinds import is_marker
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import link_markers, markers
-from raidmeter.operators.joins import LINES, Axis, Spans
+from raidmeter.scaling.joins import join_side, same_logs_as
+from raidmeter.scaling.repeats import PAGE
+from raidmeter.scaling.scratch import measure
+from raidmeter.scaling.spans import LINES, Axis, Spans, extents, touching
 from raidmeter.session import together
-from raidmeter.sources.load_tables import LoadTable
+from raidmeter.sources.load_tables import TableFolder
 from raidmeter.sources.tables import SCHEMAS
 
+MARKER_COLUMNS = ["log_id", "line_no", "ts", "event_type", "actor", "received_at"]
 MARKER_SCHEMA = (
     "log_id BIGINT, line_no BIGINT, kind STRING, ts TIMESTAMP_NTZ, boss STRING,"
     " received_at TIMESTAMP_NTZ"
 )
 _EXTENT_SCHEMA = (
-    "log_id BIGINT, first_line_no BIGINT, last_line_no BIGINT,"
+    "log_id BIGINT, page BIGINT, first_line_no BIGINT, last_line_no BIGINT,"
     " first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ"
 )
 _NO_END = 2**63 - 1
@@ -33,10 +37,8 @@ def fights(linked: DataFrame) -> DataFrame:
     yet). ``end_line`` is the next marker's line; only finished fights have an end time and a
     duration. ``marked_at`` is when the later of the two markers was received.
     """
-    ended = linked.where("kind = 'start'").withColumn(
-        "end_ts", F.expr("IF(next.kind = 'end', next.ts, NULL)")
-    )
-    return ended.select(
+    starts = linked.where("kind = 'start'")
+    return starts.selectExpr("*", "IF(next.kind = 'end', next.ts, NULL) AS end_ts").select(
         "log_id",
         F.expr("line_no AS start_line"),
         F.expr(f"coalesce(next.line_no, {_NO_END}) AS end_line"),
@@ -62,16 +64,15 @@ class Journal:
 
     def __init__(
         self,
-        spark: SparkSession,
-        folder: str,
+        tables: TableFolder,
         keep: Column,
         columns: Sequence[str],
         axis: Axis = LINES,
         unfinished: bool = False,
     ):
-        self._events = LoadTable(spark, f"{folder}/events", SCHEMAS["combat_events"])
-        self._markers = LoadTable(spark, f"{folder}/markers", MARKER_SCHEMA)
-        self._extents = LoadTable(spark, f"{folder}/extents", _EXTENT_SCHEMA)
+        self._events = tables.open("journal/events", SCHEMAS["combat_events"], lookup="log_id")
+        self._markers = tables.open("journal/markers", MARKER_SCHEMA, lookup="log_id")
+        self._extents = tables.open("journal/extents", _EXTENT_SCHEMA, lookup="log_id")
         self._keep = keep
         self._columns = ["log_id", "line_no", *columns]
         self._axis = axis
@@ -81,45 +82,35 @@ class Journal:
 
     def narrow(self, events: DataFrame) -> DataFrame:
         """The rows and columns that ``add`` uses."""
-        needed = dict.fromkeys([*self._columns, "ts", "event_type", "actor", "received_at"])
+        needed = dict.fromkeys([*self._columns, *MARKER_COLUMNS])
         return events.where(self._keep | is_marker()).select(*needed)
 
     def add(self, batch: DataFrame, load: int) -> CombatLog:
-        """Record a load, and return the fights that it touches with all their events so far.
+        """Record a narrowed load, and return the fights that it touches with their events so far.
 
         Markers are only ever added, so a fight that a late one splits or cancels is among them.
         """
-        bins = (axis.bin(axis.point).alias(f"{axis.point}_bin") for axis in self._axes)
-        extents = self.narrow(batch).groupBy("log_id", *bins).agg(
-            F.expr("min(line_no) AS first_line_no"),
-            F.expr("max(line_no) AS last_line_no"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-        )
-        *_, known = together(
+        of_active_logs, _, _ = together(
             batch.sparkSession,
+            lambda: self._record_extents(batch, load),
             lambda: self._events.write(load, batch.where(self._keep).select(self._columns)),
-            lambda: self._extents.write(load, extents),
-            lambda: self._fights_of_active_logs(batch, load),
+            lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
         )
-        return self._with_events(self._touched(known, load))
-
-    def _fights_of_active_logs(self, batch: DataFrame, load: int) -> Spans:
-        self._markers.write(load, markers(batch, "received_at").hint("rebalance"))
-        active = self._markers.read().join(batch.select("log_id").distinct(), "log_id", "left_semi")
-        return Spans(fights(link_markers(active)))
-
-    def _touched(self, known: Spans, load: int) -> Spans:
-        arrived = self._extents.read_loads([load])
-        hit = reduce(DataFrame.unionByName, (known.overlapping(arrived, a) for a in self._axes))
-        touched = hit.select(known.table.rows.columns).distinct()
-        if not self._unfinished:
-            touched = touched.withColumn("end_line", F.expr("IF(status = 'finished', end_line, NULL)"))
-        return Spans(touched)
-
-    def _with_events(self, touched: Spans) -> CombatLog:
-        loads = self._extents.loads()
-        if len(loads) > 1:
-            holding = touched.overlapping(self._extents.read_loads(loads), self._axis)
-            loads = holding.agg(F.collect_set("load")).first()[0]
-        return CombatLog(self._events.read_loads(loads), touched)
+        touched = Spans(self._touched_fights(self._markers.read(of_active_logs), load))
+        stored = touching(touched.table.rows, of_active_logs(self._extents.appended()), self._axis)
+        pages = measure(stored.select("log_id", "page", "load"), loads="collect_set(load)")
+        events = of_active_logs(self._events.appended(pages.facts["loads"])).selectExpr("*", PAGE)
+        return CombatLog(events.join(join_side(pages), ["log_id", "page"], "left_semi"), touched)
+
+    def _record_extents(self, batch: DataFrame, load: int) -> Callable[[DataFrame], DataFrame]:
+        self._extents.write(load, extents(batch, *self._axes))
+        return same_logs_as(self._extents.appended([load]))
+
+    def _touched_fights(self, known_markers: DataFrame, load: int) -> DataFrame:
+        known = fights(link_markers(known_markers))
+        arrived = self._extents.appended([load])
+        hits = (touching(known, arrived, axis).select(known.columns) for axis in self._axes)
+        touched = reduce(DataFrame.unionByName, hits).distinct()
+        if self._unfinished:
+            return touched
+        return touched.withColumn("end_line", F.expr("IF(status = 'finished', end_line, NULL)"))

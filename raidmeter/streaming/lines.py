@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import floor_time
 from raidmeter.jobs import text_report
+from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators.parsing import parse_received_lines
 from raidmeter.operators.search import TermMatcher
-from raidmeter.sources.event_store import EventStore
-from raidmeter.sources.load_tables import LoadTable, summed
-from raidmeter.sources.log_folder import number_splits
+from raidmeter.scaling.repeats import drop_repeats
+from raidmeter.sources.event_store import EventStore, screen
+from raidmeter.sources.load_tables import summed
+from raidmeter.sources.log_folder import number_lines
 from raidmeter.streaming.job import LiveJob
 from raidmeter.streaming.seen import SeenLines
 
@@ -17,14 +19,15 @@ from raidmeter.streaming.seen import SeenLines
 class LineIngest(LiveJob):
     """Parses arriving lines into an event store, each line exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, log_format: LogFormat = STANDARD):
         super().__init__(spark, folder)
         self.store = EventStore(spark, f"{folder}/parsed")
-        self._seen = SeenLines(spark, f"{folder}/seen")
+        self._seen = SeenLines(self.tables)
+        self._format = log_format
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        parsed = parse_received_lines(self._seen.fresh(batch, load))
-        self.store.write(load, EventStore.screen(parsed).distinct())
+        parsed = parse_received_lines(self._seen.fresh(batch, load), self._format)
+        self.store.write(load, drop_repeats(screen(parsed)).drop("page"))
 
     def result(self) -> DataFrame:
         return self.store.events()
@@ -36,14 +39,15 @@ class TermCounts(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, terms: DataFrame):
         super().__init__(spark, folder)
         schema = "term_id BIGINT, hour_start TIMESTAMP_NTZ, n_lines BIGINT"
-        self.table = LoadTable(spark, f"{folder}/counts", schema, summed("term_id", "hour_start"))
-        self._seen = SeenLines(spark, f"{folder}/seen")
+        self.table = self.tables.open("counts", schema, summed("term_id", "hour_start"))
+        self._seen = SeenLines(self.tables)
         self._matcher = TermMatcher(terms)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        lines = self._seen.fresh(batch, load).withColumn("hour_start", floor_time("received_at", 3600))
-        matches = self._matcher.matches(lines, "line", ["log_id", "line_no", "hour_start"])
-        counts = matches.groupBy("term_id", "hour_start").agg(F.expr("count(*) AS n_lines"))
+        fresh = self._seen.fresh(batch, load)
+        lines = fresh.withColumn("hour_start", floor_time("received_at", 3600))
+        per_log = self._matcher.count_lines(lines, "hour_start")
+        counts = per_log.groupBy("term_id", "hour_start").agg(F.expr("sum(n_lines) AS n_lines"))
         self.table.write(load, counts)
 
     def result(self) -> DataFrame:
@@ -53,17 +57,18 @@ class TermCounts(LiveJob):
 class FileReports(LiveJob):
     """Appends a summary of the first fight of each file that ``watch_log_files`` delivers."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, log_format: LogFormat = STANDARD):
         super().__init__(spark, folder)
-        schema = (
+        self.table = self.tables.open(
+            "reports",
             "file_id BIGINT, boss STRING, duration_s BIGINT, n_actors BIGINT, damage BIGINT,"
-            " heal BIGINT"
+            " heal BIGINT",
         )
-        self.table = LoadTable(spark, f"{folder}/reports", schema)
+        self._format = log_format
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        lines = number_splits(batch.withColumn("row_id", F.monotonically_increasing_id()))
-        self.table.write(load, text_report.summaries(text_report.first_fights(lines)))
+        lines = number_lines(batch.withColumn("row_id", F.monotonically_increasing_id()))
+        self.table.write(load, text_report.summaries(text_report.first_fights(lines, self._format)))
 
     def result(self) -> DataFrame:
         return self.table.read()

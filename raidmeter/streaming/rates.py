@@ -7,8 +7,11 @@ from raidmeter.functions.clock import clock_second, second_start
 from raidmeter.functions.kinds import BOTH, DAMAGE, Rule, in_series, series_flags
 from raidmeter.functions.units import has_realm
 from raidmeter.operators.series import series_totals
-from raidmeter.scratch import checkpoint
-from raidmeter.sources.load_tables import LoadTable, replaced, summed
+from raidmeter.scaling.joins import same_logs_as
+from raidmeter.scaling.repeats import drop_repeats
+from raidmeter.scaling.scratch import checkpoint
+from raidmeter.session import together
+from raidmeter.sources.load_tables import replaced, summed
 from raidmeter.streaming.job import LiveJob
 from raidmeter.streaming.seen import SeenLines
 
@@ -20,22 +23,23 @@ class LiveTimeline(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = LoadTable(
-            spark,
-            f"{folder}/timeline",
+        self.table = self.tables.open(
+            "timeline",
             "log_id BIGINT, series STRING, second_ts TIMESTAMP_NTZ, n_events BIGINT, total BIGINT",
             summed("log_id", "series", "second_ts"),
         )
-        self._seen = SeenLines(spark, f"{folder}/seen")
+        self._seen = SeenLines(self.tables)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        counted = rows.where(in_series(Rule.CONTAINS, *BOTH))
-        return counted.select(*_AMOUNTS, *series_flags(Rule.CONTAINS))
+        return rows.where(in_series(Rule.CONTAINS, *BOTH)).select(*_AMOUNTS, "event_type")
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        events = self._seen.fresh(batch, load).distinct()
-        totals = series_totals(events, ["log_id", clock_second("ts").alias("second")])
-        self.table.write(load, totals.withColumn("second_ts", second_start("second")).drop("second"))
+        fresh = self._seen.fresh(batch, load)
+        flagged = fresh.select("log_id", "line_no", "ts", "amount", *series_flags(Rule.CONTAINS))
+        keys = ["log_id", clock_second("ts").alias("second")]
+        totals = series_totals(drop_repeats(flagged), keys)
+        timed = totals.withColumn("second_ts", second_start("second")).drop("second")
+        self.table.write(load, timed)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -46,13 +50,12 @@ class SlidingRates(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 30, step: int = 10):
         super().__init__(spark, folder)
-        self.table = LoadTable(
-            spark,
-            f"{folder}/windows",
+        self.table = self.tables.open(
+            "windows",
             "log_id BIGINT, actor STRING, window_start TIMESTAMP_NTZ, total BIGINT",
             summed("log_id", "actor", "window_start"),
         )
-        self._seen = SeenLines(spark, f"{folder}/seen")
+        self._seen = SeenLines(self.tables)
         self._seconds = seconds
         self._step = step
 
@@ -61,7 +64,7 @@ class SlidingRates(LiveJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         window = F.window("ts", f"{self._seconds} seconds", f"{self._step} seconds")
-        hits = self._seen.fresh(batch, load).distinct()
+        hits = drop_repeats(self._seen.fresh(batch, load).drop("received_at"))
         totals = hits.groupBy("log_id", "actor", window.start.alias("window_start")).agg(
             F.expr("sum(amount) AS total")
         )
@@ -80,30 +83,34 @@ class CombatSessions(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 10):
         super().__init__(spark, folder)
-        self.table = LoadTable(
-            spark,
-            f"{folder}/sessions",
+        self.table = self.tables.open(
+            "sessions",
             "log_id BIGINT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, n_events BIGINT,"
             " total BIGINT",
             replaced("log_id", "first_ts"),
+            lookup="log_id",
         )
-        self._seen = SeenLines(spark, f"{folder}/seen")
+        self._seen = SeenLines(self.tables)
         self._gap = gap
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         return rows.where(in_series(Rule.SUFFIX, DAMAGE)).select(_AMOUNTS)
 
     def apply(self, batch: DataFrame, load: int) -> None:
+        fresh, of_active_logs = together(
+            batch.sparkSession, lambda: self._seen.fresh(batch, load), lambda: same_logs_as(batch)
+        )
+        hits = drop_repeats(fresh.drop("received_at"))
         # No pause fits inside a slot of one gap, so however busy a log is, it has few pieces.
         slot = F.floor(clock_second("ts") / self._gap).alias("slot")
-        new = self._seen.fresh(batch, load).distinct().groupBy("log_id", slot).agg(
+        new = hits.groupBy("log_id", slot).agg(
             F.expr("min(ts) AS first_ts"),
             F.expr("max(ts) AS last_ts"),
             F.expr("count(*) AS n_events"),
             F.expr("sum(amount) AS total"),
         )
-        stored = self.table.read(only=batch.select("log_id").distinct())
-        pieces = checkpoint(self._with_session_start(new.unionByName(stored, allowMissingColumns=True)))
+        new_and_stored = new.unionByName(self.table.read(of_active_logs), allowMissingColumns=True)
+        pieces = checkpoint(self._with_session_start(new_and_stored))
         sessions = pieces.groupBy("log_id", F.expr("session_start AS first_ts")).agg(
             F.expr("max(last_ts) AS last_ts"),
             F.expr("sum(n_events) AS n_events"),

@@ -1,13 +1,19 @@
 """Recognising lines that are delivered again, however much later."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.functions.clock import clock_second
-from raidmeter.operators.quality import line_bitmaps
-from raidmeter.sources.load_tables import LoadTable
+from raidmeter.scaling.joins import join_side
+from raidmeter.scaling.repeats import line_bitmaps
+from raidmeter.scaling.scratch import Measured, measure
+from raidmeter.session import together
+from raidmeter.sources.load_tables import TableFolder
 
 _SCHEMA = "log_id BIGINT, word BIGINT, bits BIGINT, first_received BIGINT, last_received BIGINT"
+_PERIOD = (
+    "unix_timestamp(min(received_at)) AS first_received",
+    "unix_timestamp(max(received_at)) AS last_received",
+)
 
 
 class SeenLines:
@@ -17,34 +23,36 @@ class SeenLines:
     the record that was received in the same period; Parquet's statistics skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = LoadTable(spark, path, _SCHEMA)
+    def __init__(self, tables: TableFolder):
+        self._table = tables.open("seen", _SCHEMA, lookup="last_received")
 
     def fresh(self, batch: DataFrame, load: int) -> DataFrame:
         """Record the batch, and return its rows whose line no earlier load held.
 
         Repeats within the batch remain, so that the caller can drop them from narrower rows.
         """
-        bitmaps = line_bitmaps(
-            batch.withColumn("received", clock_second("received_at")),
-            "min(received) AS first_received",
-            "max(received) AS last_received",
+        arrived = measure(
+            line_bitmaps(batch, aggregates=_PERIOD),
+            since="coalesce(min(first_received), 0)",
+            until="coalesce(max(last_received), 0)",
         )
-        self._table.write(load, bitmaps)
-        earlier = [number for number in self._table.loads() if number < load]
-        if not earlier:
-            return batch
-        period = self._table.read_loads([load]).agg(F.min("first_received"), F.max("last_received"))
-        first, last = period.first()
-        if first is None:
-            return batch
-        seen = (
-            self._table.read_loads(earlier)
-            .where(f"last_received >= {first} AND first_received <= {last}")
-            .selectExpr("log_id AS seen_log_id", "word", "bits")
+        again, _ = together(
+            batch.sparkSession,
+            lambda: self._seen_before(arrived, load),
+            lambda: self._table.write(load, arrived.rows),
         )
+        if not again.n_rows:
+            return batch
         is_seen = F.expr(
             "log_id = seen_log_id AND shiftright(line_no, 6) = word"
-            " AND getbit(bits, int(line_no & 63)) = 1"
+            " AND getbit(seen_bits, int(line_no & 63)) = 1"
         )
-        return batch.join(seen, is_seen, "left_anti")
+        return batch.join(join_side(again), is_seen, "left_anti")
+
+    def _seen_before(self, arrived: Measured, load: int) -> Measured:
+        """The stored bitmaps that share a line with the arrived ones, which normally are few."""
+        same_period = "last_received >= {since} AND first_received <= {until}".format(**arrived.facts)
+        earlier = self._table.appended().where(f"load < {load:d} AND {same_period}")
+        seen = earlier.selectExpr("log_id", "word", "bits AS seen_bits")
+        shared = seen.join(join_side(arrived), ["log_id", "word"]).where("seen_bits & bits <> 0")
+        return measure(shared.selectExpr("log_id AS seen_log_id", "word", "seen_bits"))
