@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few helpers that run inside tasks travel with the job, so executors need no copy of the package.
+# The few helpers that run inside tasks travel with the job, so executors need not install them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,6 +13,7 @@ END_TOKEN = "ENCOUNTER_END"
 DAMAGE_TOKEN = "_DAMAGE"
 HEAL_TOKEN = "_HEAL"
 SPELL_DAMAGE_TOKEN = "SPELL_DAMAGE"
+DEATH_TOKEN = "UNIT_DOWN"
 
 
 class Series(NamedTuple):
@@ -69,6 +70,11 @@ def marker_kind() -> Column:
     return F.expr(f"IF(contains(event_type, '{START_TOKEN}'), 'start', 'end')")
 
 
+def is_death() -> Column:
+    """Whether an event says that its target went down."""
+    return F.expr(f"event_type = '{DEATH_TOKEN}'")
+
+
 def is_rotation_cast(text: str = "event_type") -> Column:
     """Whether an event is a named damage spell, of which rotations are made."""
     return F.expr(f"contains({text}, '{SPELL_DAMAGE_TOKEN}') AND spell IS NOT NULL")

@@ -12,9 +12,9 @@ from raidmeter.functions.clock import is_before
 from raidmeter.functions.kinds import is_marker
 from raidmeter.functions.units import has_realm
 from raidmeter.operators.combat_log import CombatLog
+from raidmeter.operators.sequences import SpellSequences
 from raidmeter.scaling.joins import attach, join_side
 from raidmeter.scaling.ordered import top_per_group
-from raidmeter.operators.sequences import SpellSequences
 from raidmeter.scaling.scratch import checkpoint, measure
 
 # A vector has a place for each of the commonest spells, and a few that all other spells share.
@@ -46,15 +46,18 @@ def _vectors(shares: DataFrame) -> DataFrame:
     return checkpoint(sparse.select("actor", array_to_vector(dense).alias("features")))
 
 
-def clusters(sequences: SpellSequences, k: int = 8, min_spells: int = 20, seed: int = 1) -> DataFrame:
+def clusters(
+    sequences: SpellSequences, k: int = 8, min_spells: int = 20, seed: int = 1
+) -> DataFrame:
     """Group actors by their mix of spells with k-means, and give each one's ``distance``."""
     shares = checkpoint(_shares(sequences.casts()).where(f"n_spells >= {min_spells:d}"))
     vectors = _vectors(shares)
     if vectors.isEmpty():
         assigned = vectors.selectExpr("actor", "0 AS cluster_no")
     else:
-        model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster_no").fit(vectors)
-        assigned = model.transform(vectors).select("actor", "cluster_no")
+        # The default block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="cluster_no")
+        assigned = k_means.fit(vectors).transform(vectors).select("actor", "cluster_no")
     return _distances(checkpoint(shares.join(assigned, "actor")))
 
 
@@ -88,7 +91,8 @@ def classify(log: CombatLog, labels: DataFrame, cutoff: date) -> DataFrame:
     however much they play, so one very active and wrongly labelled player cannot skew a style.
     """
     action = F.expr("coalesce(spell, event_type) AS spell")
-    vectors = _vectors(checkpoint(_shares(log.select("actor", action, where=has_realm() & ~is_marker()))))
+    actions = log.select("actor", action, where=has_realm() & ~is_marker())
+    vectors = _vectors(checkpoint(_shares(actions)))
     declared = join_side(measure(declared_styles(labels, cutoff)))
     players = vectors.join(declared, "actor", "left").fillna("unlabelled", ["fold"])
 

@@ -1,7 +1,7 @@
 """Spotting players for whom a script probably plays.
 
-A practised person can follow a rotation almost perfectly, but not to the same tenth of a second
-every time. A player is flagged only when both the order and the timing of their casts hardly vary.
+A practised person can follow a rotation almost perfectly, but not with the same gaps between
+casts. A player is flagged only when both the order and the timing of their casts hardly vary.
 A flag is a reason to look closer, not proof.
 """
 
@@ -9,54 +9,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import whole_millis
-from raidmeter.operators.sequences import SpellSequences
+from raidmeter.operators.sequences import SpellSequences, run_columns
+
+
+def _steps(sequences: SpellSequences, tolerance: float) -> DataFrame:
+    """Per actor, how often a ``context`` of spells led to a ``successor``, and how punctually."""
+    *context, successor = run_columns(sequences.max_length)
+    runs = sequences.casts().where(f"{successor} IS NOT NULL")
+    timed = runs.withColumn("gap_ms", whole_millis("next_ts - ts")).selectExpr(
+        "actor",
+        f"xxhash64({', '.join(context)}) AS context",
+        f"xxhash64({successor}) AS successor",
+        f"IF(gap_ms > 0, floor(log({1 + tolerance}D, gap_ms)), NULL) AS half_band",
+    )
+    step = ["actor", "context", "successor"]
+    # Bands overlap by half, so a steady gap near the edge of one lies in the middle of another.
+    bands = (
+        timed.selectExpr(*step, "posexplode(array(half_band, half_band + 1)) AS (copy, band)")
+        .groupBy(*step, "band")
+        .agg(F.expr("count(band) AS n_in_band"), F.expr("count_if(copy = 0) AS n"))
+    )
+    return bands.groupBy(*step).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("greatest(sum(n_in_band) DIV 2 - 1, 0) AS n_timed"),
+        F.expr("greatest(max(n_in_band) - 1, 0) AS n_on_time"),
+    )
 
 
 def regularity(
     sequences: SpellSequences,
     *,
-    tolerance_ms: int = 50,
-    min_pairs: int = 50,
+    tolerance: float = 0.04,
+    min_timed: int = 50,
     min_order: float = 0.9,
     min_timing: float = 0.8,
 ) -> DataFrame:
     """How regular each actor of the timed ``sequences`` is, and whether that ``is_scripted``.
 
-    ``order_regularity`` is the share of casts followed by that spell's usual successor.
-    ``timing_regularity`` is the share of gaps within about ``tolerance_ms`` of the usual gap for
-    their pair of spells. Both leave out the one case that defines what is usual, so that rare
-    spells do not look regular. Gaps in which the clock stood still or stepped back are not timed.
+    Of an actor's ``n_runs`` of ``max_length`` spells, ``order_regularity`` is the share that end
+    as runs with that beginning usually do. ``timing_regularity`` is the share whose first gap lies
+    within about the share ``tolerance`` of the usual one for that run. Both leave out the one case
+    that defines what is usual, so that rare runs do not look regular. Gaps in which the clock stood
+    still or stepped back are not among the ``n_timed``. ``suspicion``, the product of both shares,
+    orders the players for a closer look.
     """
-    pairs = sequences.casts().where("next_1 IS NOT NULL").select(
-        "actor", "spell", "next_1", whole_millis("next_ts - ts").alias("gap_ms")
-    )
-    # Bands overlap by half, so a steady gap near the edge of one lies in the middle of another.
-    band = f"IF(gap_ms > 0, gap_ms DIV {tolerance_ms:d}, NULL)"
-    gaps = pairs.groupBy("actor", "spell", "next_1", F.expr(f"{band} AS half_band")).count()
-    bands = (
-        gaps.selectExpr("*", "posexplode(array(half_band, half_band + 1)) AS (copy, band)")
-        .groupBy("actor", "spell", "next_1", "band")
-        .agg(F.expr("sum(count) AS n_in_band"), F.expr("sum(IF(copy = 0, count, 0)) AS n"))
-    )
-    transitions = bands.groupBy("actor", "spell", "next_1").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("coalesce(sum(n) FILTER (WHERE band IS NOT NULL) - 1, 0) AS n_timed"),
-        F.expr("coalesce(max(n_in_band) FILTER (WHERE band IS NOT NULL) - 1, 0) AS n_on_time"),
-    )
-    spells = transitions.groupBy("actor", "spell").agg(
+    steps = _steps(sequences, tolerance)
+    contexts = steps.groupBy("actor", "context").agg(
         F.expr("sum(n) AS n"),
         F.expr("max(n) AS n_usual"),
         F.expr("sum(n_timed) AS n_timed"),
         F.expr("sum(n_on_time) AS n_on_time"),
     )
-    players = spells.groupBy("actor").agg(
-        F.expr("sum(n) AS n_pairs"),
+    players = contexts.groupBy("actor").agg(
+        F.expr("sum(n) AS n_runs"),
         F.expr("sum(n_timed) AS n_timed"),
         F.expr("try_divide(sum(n_usual - 1), sum(n - 1)) AS order_regularity"),
         F.expr("try_divide(sum(n_on_time), sum(n_timed)) AS timing_regularity"),
     )
     return players.selectExpr(
         "*",
-        f"n_timed >= {min_pairs:d} AND order_regularity >= {min_order}"
+        "coalesce(order_regularity * timing_regularity, 0) AS suspicion",
+        f"n_timed >= {min_timed:d} AND order_regularity >= {min_order}"
         f" AND timing_regularity >= {min_timing} AS is_scripted",
     )

@@ -70,7 +70,8 @@ def expected_rates(rates: DataFrame, cutoff: date) -> DataFrame:
     An unseen player counts as average, and an unseen boss gets the mean level.
     """
     columns = [*ENCOUNTER, "actor", "boss", "rate"]
-    rows = checkpoint(_usable(rates).select(*columns, is_before("start_ts", cutoff).alias("is_past")))
+    is_past = is_before("start_ts", cutoff).alias("is_past")
+    rows = checkpoint(_usable(rates).select(*columns, is_past))
     past, later = rows.where("is_past"), rows.where("NOT is_past")
     mean = past.agg(F.expr("avg(ln(rate))")).first()[0]
     if mean is None:

@@ -1,10 +1,10 @@
-"""How players' actions are spread over an encounter: pauses, bursts and reactions."""
+"""How players' actions are spread over an encounter: pauses, bursts, reactions and deaths."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import micros, seconds_between, whole_millis
-from raidmeter.functions.kinds import BOTH, DAMAGE, HEAL, Rule, in_series, series_flags
+from raidmeter.functions.kinds import BOTH, DAMAGE, HEAL, Rule, in_series, is_death, series_flags
 from raidmeter.functions.units import has_realm, is_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
@@ -115,3 +115,51 @@ def heal_responses(log: CombatLog) -> DataFrame:
         F.expr("heal.actor AS healer"),
         whole_millis("heal.ts - ts").alias("wait_ms"),
     )
+
+
+def death_recaps(log: CombatLog) -> DataFrame:
+    """Each time a player went down, with the last hit on them and all they had received by then.
+
+    ``death_no`` counts from 1 per encounter and player, and ``elapsed_s`` from the start marker.
+    """
+    details = ["ts", "actor", "target_unit", "spell", "amount"]
+    events = log.by_line(
+        *details,
+        *series_flags(Rule.SUFFIX),
+        where=(in_series(Rule.SUFFIX, *BOTH) | is_death()) & has_realm("target_unit"),
+    ).where(is_player("target_unit"))
+    width = BLOCK_LINES.of(log.spark)
+    walked = accumulate_blocks(
+        events.selectExpr(
+            *ENCOUNTER,
+            "line_no",
+            "start_ts",
+            *details,
+            "is_damage",
+            "is_heal",
+            "NOT (is_damage OR is_heal) AS is_death",
+            f"(line_no - start_line) DIV {width} AS block",
+        ),
+        [*ENCOUNTER, "target_unit"],
+        ["line_no"],
+        sums={
+            "earlier_deaths": F.expr("int(is_death)"),
+            "taken": F.expr("IF(is_damage, amount, 0)"),
+            "healed": F.expr("IF(is_heal, amount, 0)"),
+        },
+        maxima={"hit": F.expr("IF(is_damage, struct(line_no, actor, spell, amount), NULL)")},
+        single_block=log.spans.longest(LINES) <= width,
+    )
+    return walked.where("is_death").select(
+        "log_id",
+        "line_no",
+        "start_line",
+        "target_unit",
+        F.expr("int(earlier_deaths + 1) AS death_no"),
+        seconds_between("start_ts", "ts").alias("elapsed_s"),
+        F.expr("hit.actor AS last_attacker"),
+        F.expr("hit.spell AS last_spell"),
+        F.expr("hit.amount AS last_amount"),
+        "taken",
+        "healed",
+    )

@@ -10,7 +10,7 @@ from raidmeter.functions.units import has_realm, is_apart_from_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
 from raidmeter.scaling.joins import attach
-from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint, measure, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = attach(lifted, least, ["child"]).selectExpr(
             "IF(parent = least, child, parent) AS child", "least AS parent"
         )
-        edges = checkpoint(merged.distinct())
+        edges = store(merged.distinct())
 
 
 def communities(log: CombatLog) -> DataFrame:
@@ -88,6 +88,31 @@ def same_fights(
     )
 
 
+def recordings(log: CombatLog) -> DataFrame:
+    """Each encounter with the fight that it is a recording of, and that fight's ``n_recordings``.
+
+    Encounters that ``same_fights`` links, directly or not, are one fight. Its least encounter names
+    it and ``is_first``, so keeping those rows counts every fight once.
+    """
+    links = same_fights(log).selectExpr(
+        "struct(other_log_id AS log_id, other_start_line AS start_line) AS child",
+        "struct(log_id, start_line) AS parent",
+    )
+    later = measure(connected_components(links))
+    copies = measure(later.rows.groupBy(F.expr("parent AS fight")).count())
+    keyed = log.encounters.selectExpr(*ENCOUNTER, "boss", "struct(log_id, start_line) AS child")
+    linked = attach(keyed, later, ["child"], "left")
+    named = linked.withColumn("fight", F.coalesce("parent", "child"))
+    return attach(named, copies, ["fight"], "left").selectExpr(
+        *ENCOUNTER,
+        "boss",
+        "fight.log_id AS first_log_id",
+        "fight.start_line AS first_start_line",
+        "coalesce(count, 0) + 1 AS n_recordings",
+        "parent IS NULL AS is_first",
+    )
+
+
 def _rarest_first(rosters: DataFrame) -> DataFrame:
     """Add each roster's ``size``, and ``n_from_here``: a player and those more common than them."""
     counted = attach(rosters, measure(rosters.groupBy("actor").count()), ["actor"])

@@ -5,8 +5,8 @@ Miller and Rosenberg, 1972) takes about twice its logarithm. Equal runs get equa
 names, and a run is named by the names of its two halves. Lengths double until nothing is frequent,
 and then each sequence appends the powers of two that still leave it a frequent run, largest first.
 
-Whole sequences, being bounded, are searched where they lie. Those that are cut into chunks go
-through the same steps as joins.
+Sequences of bounded size are searched inside the task that holds them, many at a time. Those that
+are too long for a task go through the same steps as joins.
 """
 
 from collections.abc import Iterator
@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.scaling.joins import attach, join_side
 from raidmeter.operators.rotations import MIN_SUPPORT
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences
-from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.scaling.joins import attach, join_side
+from raidmeter.scaling.limits import TASK_ROWS
+from raidmeter.scaling.scratch import checkpoint, measure, store
 
 _RESULT = [*SEQUENCE, "length", "pattern", "support", "first_pos"]
 _RARE = -1
@@ -27,13 +28,27 @@ _RARE = -1
 
 def longest_runs(sequences: SpellSequences, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Each sequence's longest frequent run of two or more; ties go to support, then position."""
-    found = _search_whole(sequences, min_support)
-    if sequences.most_chunks > 1:
-        found = found.unionByName(_search_chunked(sequences, min_support))
+    pieces = sequences.pieces.selectExpr(*SEQUENCE, "chunk", "is_whole", "casts.spell AS spells")
+    arrays = pieces.where("is_whole").select(*SEQUENCE, "spells")
+    if sequences.most_chunks == 1:
+        return _search_arrays(arrays, min_support)
+
+    cut = pieces.where("NOT is_whole")
+    sizes = cut.groupBy(*SEQUENCE).agg(F.expr("sum(size(spells)) AS n_spells"))
+    huge = measure(sizes.where(f"n_spells > {TASK_ROWS.of(pieces.sparkSession)}"))
+    rejoined = (
+        cut.join(join_side(huge), SEQUENCE, "left_anti")
+        .groupBy(*SEQUENCE)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(chunk, spells))).spells) AS spells"))
+    )
+    found = _search_arrays(arrays.unionByName(rejoined), min_support)
+    if huge.n_rows:
+        casts = sequences.casts().join(join_side(huge), SEQUENCE, "left_semi")
+        found = found.unionByName(_search_by_joins(casts, min_support))
     return found
 
 
-def _search_whole(sequences: SpellSequences, min_support: int) -> DataFrame:
+def _search_arrays(arrays: DataFrame, min_support: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spells = batch["spells"]
@@ -43,13 +58,11 @@ def _search_whole(sequences: SpellSequences, min_support: int) -> DataFrame:
                 batch = batch.append_column(name, pa.array(values, pa.int64()))
             yield batch
 
-    whole = sequences.pieces.where(f"is_whole AND size(casts) > {min_support}").selectExpr(
-        *SEQUENCE, "casts.spell AS spells"
-    )
-    schema = whole.selectExpr("*", "0L AS length", "0L AS support", "0L AS first_pos").schema
-    best = whole.mapInArrow(search, schema).where("length >= 2")
+    schema = arrays.selectExpr("*", "0L AS length", "0L AS support", "0L AS first_pos").schema
+    best = arrays.where(f"size(spells) > {min_support}").mapInArrow(search, schema)
     pattern = F.expr(f"array_join(slice(spells, int(first_pos) + 1, int(length)), '{SEPARATOR}')")
-    return best.withColumns({"pattern": pattern, "length": F.expr("int(length)")}).select(_RESULT)
+    named = best.where("length >= 2").withColumn("pattern", pattern)
+    return named.withColumn("length", F.expr("int(length)")).select(_RESULT)
 
 
 def _longest_in_arrays(
@@ -96,7 +109,7 @@ def _name_frequent(runs: DataFrame, min_support: int) -> DataFrame:
     same_run = [*SEQUENCE, "content"]
     names = runs.groupBy(*same_run).agg(F.expr("min(pos) AS name"), F.expr("count(*) AS support"))
     frequent = measure(names.where(f"support >= {min_support}"))
-    return checkpoint(attach(runs, frequent, same_run).drop("content"))
+    return store(attach(runs, frequent, same_run).drop("content"))
 
 
 def _extend(heads: DataFrame, tails: DataFrame, min_support: int) -> DataFrame:
@@ -109,8 +122,8 @@ def _extend(heads: DataFrame, tails: DataFrame, min_support: int) -> DataFrame:
     return _name_frequent(checkpoint(joined), min_support)
 
 
-def _search_chunked(sequences: SpellSequences, min_support: int) -> DataFrame:
-    casts = checkpoint(sequences.casts().where("NOT is_whole").select(*SEQUENCE, "pos", "spell"))
+def _search_by_joins(casts: DataFrame, min_support: int) -> DataFrame:
+    casts = store(casts.select(*SEQUENCE, "pos", "spell"))
     singles = casts.selectExpr(*SEQUENCE, "pos", "1 AS length", "spell AS content")
     powers = [_name_frequent(singles, min_support)]
     while not (doubled := _extend(powers[-1], powers[-1], min_support)).isEmpty():
@@ -120,7 +133,7 @@ def _search_chunked(sequences: SpellSequences, min_support: int) -> DataFrame:
     for power in reversed(powers):
         options = runs.unionByName(_extend(runs, power, min_support)).unionByName(power)
         reached = measure(options.groupBy(*SEQUENCE).agg(F.expr("max(length) AS length")))
-        runs = checkpoint(attach(options, reached, [*SEQUENCE, "length"]))
+        runs = store(attach(options, reached, [*SEQUENCE, "length"]))
 
     best = (
         runs.where("length >= 2")

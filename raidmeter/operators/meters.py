@@ -9,9 +9,9 @@ from raidmeter.functions.kinds import BOTH, Rule, Series, in_series, series_flag
 from raidmeter.functions.units import has_realm, is_apart_from_boss, is_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.scaling.ordered import top_per_group
-from raidmeter.operators.search import TermMatcher
+from raidmeter.operators.search import watched_actors
 from raidmeter.operators.series import series_totals, side_by_side
+from raidmeter.scaling.ordered import top_per_group
 
 # Over the whole encounter, not the player's active time; null for an encounter of no seconds.
 RATE = "try_divide(total, duration_s) AS rate"
@@ -90,17 +90,11 @@ def pooled_rates(log: CombatLog, watched: DataFrame, min_events: int = 2) -> Dat
         "actor", "amount", *series_flags(Rule.CONTAINS), where=in_series(Rule.CONTAINS, *BOTH)
     )
     units = series_totals(events, [*ENCOUNTER, "duration_s", "actor"])
-    fragments = watched.where("fragment <> ''").selectExpr(
-        "watch_id AS term_id", "lower(fragment) AS term"
-    )
-    named = units.selectExpr("*", "lower(actor) AS name")
-    matches = TermMatcher(fragments).matches(named, "name")
-    pooled = matches.groupBy(*ENCOUNTER, "duration_s", "term_id", "series").agg(
+    matches = watched_actors(units, watched)
+    pooled = matches.groupBy(*ENCOUNTER, "duration_s", "watch_id", "series").agg(
         F.expr("sum(n_events) AS n_events"), F.expr("sum(total) AS total")
     )
-    return pooled.where(f"n_events >= {min_events:d}").selectExpr(
-        *ENCOUNTER, "term_id AS watch_id", "series", "n_events", "total", RATE
-    )
+    return pooled.where(f"n_events >= {min_events:d}").selectExpr("* EXCEPT (duration_s)", RATE)
 
 
 def spell_shares(log: CombatLog) -> DataFrame:

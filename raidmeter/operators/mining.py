@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import DAMAGE, Rule, in_series
 from raidmeter.operators.combat_log import CombatLog
-from raidmeter.scaling.joins import attach
 from raidmeter.operators.rotations import MIN_SUPPORT
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences
+from raidmeter.scaling.joins import attach
 from raidmeter.scaling.scratch import checkpoint, measure
 
 SET_SEPARATOR = " + "
@@ -109,7 +109,8 @@ def gapped_patterns(sequences: SpellSequences, threshold: Threshold = COMMON) ->
 def spells_used(log: CombatLog) -> DataFrame:
     """The distinct damage spells of each unit, the boss included, in each encounter by time."""
     named = in_series(Rule.CONTAINS, DAMAGE) & F.expr("actor IS NOT NULL AND spell IS NOT NULL")
-    return log.by_time("actor", "spell", where=named, once=False).select(*SEQUENCE, "spell").distinct()
+    casts = log.by_time("actor", "spell", where=named, once=False)
+    return casts.select(*SEQUENCE, "spell").distinct()
 
 
 def _common_sets(used: DataFrame, threshold: Threshold, max_size: int) -> tuple[DataFrame, int]:

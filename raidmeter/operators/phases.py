@@ -9,13 +9,13 @@ huge hit is not taken for a new pace. Only nearby seconds matter, so any encount
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raidmeter.scaling.limits import BLOCK_SECONDS
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.scaling.ordered import accumulate_blocks, with_margins
 from raidmeter.operators.timelines import fits_one_block, gapless_timelines
+from raidmeter.scaling.limits import BLOCK_SECONDS
+from raidmeter.scaling.ordered import accumulate_blocks, with_margins
 
-# The least noise assumed, as a share of the level, so that a tiny step in a flat series is no phase.
+# The least noise assumed, as a share of the level, so that a tiny step in a flat line is no phase.
 _NOISE_FLOOR = 0.05
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.scaling.ordered import top_per_group
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences, run_columns
+from raidmeter.scaling.joins import attach
+from raidmeter.scaling.ordered import top_per_group
+from raidmeter.scaling.scratch import measure
 
 # A run of two to five spells is frequent if it occurs more than five times.
 LENGTHS = (2, 3, 4, 5)
@@ -63,15 +65,15 @@ def occurrences(
     sequences: SpellSequences, lengths: Sequence[int] = LENGTHS, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """The rows of ``SpellSequences.runs`` whose run is frequent in its sequence."""
-    in_chunk = F.count("*").over(Window.partitionBy(*RUN, "chunk"))
-    runs = _candidate_runs(sequences, lengths, min_support).withColumn("n_in_chunk", in_chunk)
-    certain = runs.where(f"n_in_chunk >= {min_support}")
+    runs = _candidate_runs(sequences, lengths, min_support)
+    support = F.count("*").over(Window.partitionBy(*RUN, "chunk"))
+    counted = runs.where("is_whole").withColumn("support", support)
+    found = counted.where(f"support >= {min_support:d}").drop("support")
     if sequences.most_chunks == 1:
-        return certain
-    # These are few per chunk and run, so no run can crowd one task of the join.
-    doubtful = runs.where(f"n_in_chunk < {min_support} AND NOT is_whole")
-    frequent = frequent_runs(sequences, lengths, min_support).hint("merge")
-    return certain.unionByName(doubtful.join(frequent, RUN, "left_semi"))
+        return found
+    cut = runs.where("NOT is_whole")
+    frequent = measure(_count_frequent(cut, RUN, min_support))
+    return found.unionByName(attach(cut, frequent, RUN, "left_semi"))
 
 
 def longest_lengths(sequences: SpellSequences) -> DataFrame:

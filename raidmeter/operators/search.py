@@ -60,3 +60,15 @@ def count_mentions(lines: DataFrame, terms: DataFrame) -> DataFrame:
         F.expr("sum(n_lines) AS n_lines"), F.expr("count(*) AS n_logs")
     )
     return terms.join(counts, "term_id", "left").fillna(0, ["n_lines", "n_logs"])
+
+
+def watched_actors(rows: DataFrame, watched: DataFrame) -> DataFrame:
+    """Each row once for each ``watch_id`` whose ``fragment`` its actor contains, in any case.
+
+    An empty fragment matches nobody.
+    """
+    fragments = watched.where("fragment <> ''").selectExpr(
+        "watch_id AS term_id", "lower(fragment) AS term"
+    )
+    matches = TermMatcher(fragments).matches(rows.selectExpr("*", "lower(actor) AS name"), "name")
+    return matches.selectExpr(*rows.columns, "term_id AS watch_id")

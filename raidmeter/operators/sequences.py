@@ -15,9 +15,8 @@ from raidmeter.functions.kinds import is_rotation_cast
 from raidmeter.functions.units import is_apart_from_boss
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.scaling.joins import join_side
 from raidmeter.scaling.limits import BLOCK_LINES
-from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint
 from raidmeter.scaling.spans import LINES
 
 SEQUENCE = [*ENCOUNTER, "actor"]
@@ -107,7 +106,8 @@ class SpellSequences:
             (F.sum("size").over(in_order) - F.col("size")).alias("first_pos"),
             F.slice(following, 1, reach).alias("ahead"),
         )
-        stitched = self.pieces.join(join_side(measure(seams)), [*SEQUENCE, "chunk"], "left")
+        # This join also partitions the rows by chunk while they are still packed.
+        stitched = self.pieces.join(seams.hint("merge"), [*SEQUENCE, "chunk"], "left")
         return stitched.selectExpr(
             *self.pieces.columns,
             "coalesce(first_pos, 0) AS first_pos",

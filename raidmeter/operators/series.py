@@ -24,7 +24,7 @@ def side_by_side(
 
 
 def stack(totals: DataFrame, series: Sequence[Series] = BOTH) -> DataFrame:
-    """Turn side-by-side totals into ``series``, ``n_events`` and ``total``, where there are events."""
+    """Turn side-by-side totals into ``series``, ``n_events`` and ``total``, if there are events."""
     stacked_away = ", ".join(f"n_{one.name}, {one.name}" for one in series)
     values = ", ".join(f"'{one.label}', n_{one.name}, {one.name}" for one in series)
     return totals.selectExpr(

@@ -10,6 +10,8 @@ from raidmeter.functions.units import is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.sequences import SpellSequences
 
+_MERGERS = 256
+
 
 def active_players(log: CombatLog, precision_bits: int = 14) -> DataFrame:
     """Distinct players per boss and week, and per boss with a null week, by HyperLogLog.
@@ -18,7 +20,8 @@ def active_players(log: CombatLog, precision_bits: int = 14) -> DataFrame:
     sketches, so the events are read once.
     """
     events = log.by_line("actor", once=False).where(is_player() & F.expr("boss IS NOT NULL"))
-    weeks = events.groupBy("boss", F.expr("trunc(CAST(start_ts AS DATE), 'WEEK') AS week_start")).agg(
+    week_start = F.expr("trunc(CAST(start_ts AS DATE), 'WEEK') AS week_start")
+    weeks = events.groupBy("boss", week_start).agg(
         F.hll_sketch_agg("actor", precision_bits).alias("sketch")
     )
     return (
@@ -29,9 +32,10 @@ def active_players(log: CombatLog, precision_bits: int = 14) -> DataFrame:
 
 
 def amount_quantiles(log: CombatLog, accuracy: int = 1_000) -> DataFrame:
-    """The median, 90th and 99th percentile of each spell's amounts, within ``1 / accuracy`` in rank."""
+    """Three percentiles of each spell's amounts, each within ``1 / accuracy`` in rank."""
     counted = in_series(Rule.SUFFIX, *BOTH) & F.expr("spell IS NOT NULL AND amount IS NOT NULL")
-    spells = log.select(suffix_series(), "spell", "amount", where=counted).groupBy("series", "spell").agg(
+    events = log.select(suffix_series(), "spell", "amount", where=counted)
+    spells = events.groupBy("series", "spell").agg(
         F.expr("count(*) AS n_events"),
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("at"),
     )
@@ -46,17 +50,15 @@ def heavy_runs(sequences: SpellSequences, share: float = 0.001) -> DataFrame:
     """
     cut = 0.75 * share
     most_reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    runs = sequences.runs([sequences.max_length], min_size=sequences.max_length)
     # Sketches merge in two steps, so that the last task does not receive one from every other.
-    partial = (
-        sequences.runs([sequences.max_length], min_size=sequences.max_length)
-        .withColumn("merger", F.spark_partition_id() % 256)
-        .groupBy("merger")
-        .agg(
-            F.expr("count(*) AS n_runs"),
-            F.expr(f"approx_top_k_accumulate(pattern, {tracked}) AS sketch"),
-        )
+    spread = runs.withColumn("merger", F.spark_partition_id() % _MERGERS)
+    partial = spread.groupBy("length", "merger").agg(
+        F.expr("count(*) AS n_runs"),
+        F.expr(f"approx_top_k_accumulate(pattern, {tracked}) AS sketch"),
     )
-    merged = partial.agg(
+    # Without a grouping key, the merge would fail on an empty partition.
+    merged = partial.groupBy("length").agg(
         F.expr("sum(n_runs) AS n_runs"),
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
     )

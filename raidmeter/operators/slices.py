@@ -28,7 +28,7 @@ def events_by_line(log: CombatLog) -> DataFrame:
 def preview(log: CombatLog, n: int = 20) -> DataFrame:
     """The first ``n`` events of each encounter, by time and then by line.
 
-    Each task first picks its own earliest lines, so only those are shuffled and checked for repeats.
+    Each task picks its own earliest lines, so only those are shuffled and checked for repeats.
     """
     order = ["ts", "line_no"]
     events = log.by_time(*_DETAILS, once=False).select(*ENCOUNTER, *order, *_DETAILS)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.units import realm
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.scaling.joins import attach
 from raidmeter.scaling.ordered import accumulate, top_per_group, with_ranks
 from raidmeter.scaling.scratch import measure
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import clock_second, second_start
 from raidmeter.functions.kinds import BOTH, DAMAGE, Rule, Series, in_series, series_flags
-from raidmeter.scaling.limits import BLOCK_SECONDS
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
-from raidmeter.scaling.spans import TIME
-from raidmeter.scaling.ordered import accumulate_blocks, with_margins, with_ranks
 from raidmeter.operators.series import side_by_side, stack
+from raidmeter.scaling.limits import BLOCK_SECONDS
+from raidmeter.scaling.ordered import accumulate_blocks, with_margins, with_ranks
+from raidmeter.scaling.spans import TIME
 
 
 def _second_totals(
@@ -97,7 +97,8 @@ def smoothed_timelines(log: CombatLog, seconds: int = 10) -> DataFrame:
     blocks = with_margins(
         gapless_timelines(log), "elapsed_s", BLOCK_SECONDS.of(log.spark), before=seconds - 1
     )
-    recent = Window.partitionBy(*ENCOUNTER, "block").orderBy("elapsed_s").rowsBetween(1 - seconds, 0)
+    in_time = Window.partitionBy(*ENCOUNTER, "block").orderBy("elapsed_s")
+    recent = in_time.rowsBetween(1 - seconds, 0)
     averaged = blocks.withColumns({f"{name}_avg": F.avg(name).over(recent) for name in names})
     summed = accumulate_blocks(
         averaged.where("is_own"),

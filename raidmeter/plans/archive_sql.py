@@ -19,7 +19,8 @@ dated AS (
     SELECT log_id, line_no, line, f[1] AS field_0,
            try_cast(({year}) || yearless AS TIMESTAMP) AS ts,
            head.event_type AS event_type, f[3] AS actor, f[7] AS target_unit, f[11] AS spell,
-           CASE WHEN regexp_full_match(f[26], '[+-]?\d+') THEN try_cast(f[26] AS BIGINT) END AS amount
+           CASE WHEN regexp_full_match(f[26], '[+-]?\d+')
+                THEN try_cast(f[26] AS BIGINT) END AS amount
     FROM heads
 ),
 ev AS (SELECT * FROM dated WHERE ts IS NOT NULL)
@@ -40,7 +41,7 @@ file_lines AS (
     SELECT * EXCLUDE (parts), generate_subscripts(parts, 1) - 1 AS line_no, unnest(parts) AS line
     FROM (
         SELECT file_id, log_id, recorded_by, uploaded_at,
-               regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)\z', ''), '\r\n|\r|\n') AS parts
+               regexp_split_to_array(regexp_replace(body, '(\r\n?|\n)\z', ''), '\r\n?|\n') AS parts
         FROM texts
     )
 ),
@@ -54,9 +55,11 @@ FROM markers WHERE kind = 'start' AND next_kind = 'end'
 """
 
 _FIRST_MARKERS = """
-SELECT log_id, s.line_no AS start_line, e.line_no AS end_line, s.boss, s.ts AS start_ts, e.ts AS end_ts
+SELECT log_id, s.line_no AS start_line, e.line_no AS end_line,
+       s.boss, s.ts AS start_ts, e.ts AS end_ts
 FROM (SELECT DISTINCT ON (log_id) * FROM markers WHERE kind = 'start' ORDER BY {order}) s
-JOIN (SELECT DISTINCT ON (log_id) * FROM markers WHERE kind = 'end' ORDER BY {order}) e USING (log_id)
+JOIN (SELECT DISTINCT ON (log_id) * FROM markers WHERE kind = 'end' ORDER BY {order}) e
+  USING (log_id)
 """
 FIRST_ENCOUNTER_BY_LINE = _FIRST_MARKERS.format(order="line_no") + "WHERE s.line_no < e.line_no"
 FIRST_ENCOUNTER_BY_TIME = _FIRST_MARKERS.format(order="ts, boss NULLS LAST")
@@ -112,12 +115,14 @@ points AS (
     )
 ),
 casts AS (
-    SELECT *, row_number() OVER w - 1 AS pos, list(spell) OVER (w ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS ahead
+    SELECT *, row_number() OVER w - 1 AS pos,
+           list(spell) OVER (w ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS ahead
     FROM ({casts})
     WINDOW w AS (PARTITION BY log_id, start_line, actor ORDER BY line_no)
 ),
 sequences AS (
-    SELECT log_id, start_line, actor, boss, list(spell ORDER BY pos) AS spells FROM casts GROUP BY ALL
+    SELECT log_id, start_line, actor, boss, list(spell ORDER BY pos) AS spells
+    FROM casts GROUP BY ALL
 ),
 runs AS (
     SELECT * EXCLUDE (ahead), ahead[1:length] AS spells, array_to_string(spells, ' > ') AS pattern
@@ -154,7 +159,9 @@ def over_lines(select: str, year: str = YEAR_FROM_FIRST_LINE) -> str:
     return _statement(f"{lines}, {_PARSING.format(year=year)}", select)
 
 
-def over_files(select: str, encounters: str = FIRST_ENCOUNTER_BY_LINE, casts: str = ACTORS_CASTS) -> str:
-    """A full statement in which they describe ``log_files``, with each ``file_id`` as a ``log_id``."""
+def over_files(
+    select: str, encounters: str = FIRST_ENCOUNTER_BY_LINE, casts: str = ACTORS_CASTS
+) -> str:
+    """A full statement in which they describe ``log_files``, each file being a log."""
     parsing = _PARSING.format(year=YEAR_FROM_FIRST_LINE)
     return _statement(f"{_FILE_LINES}, {parsing}", select, encounters, casts)

@@ -19,9 +19,11 @@ from raidmeter.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (files, lines, encounters, meters, timelines, rotations, standings, live, estimates)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (files, lines, encounters, meters, timelines, rotations, standings, live, estimates)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__
 }

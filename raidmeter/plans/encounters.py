@@ -53,6 +53,11 @@ def same_fight_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.same_fights(collected_log(spark, data_dir))
 
 
+def fight_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every encounter with the first recording of the same fight, to count each fight once."""
+    return groups.recordings(collected_log(spark, data_dir))
+
+
 def raid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of players who fight together, directly or through others."""
     return groups.communities(collected_log(spark, data_dir))

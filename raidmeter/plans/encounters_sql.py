@@ -3,7 +3,8 @@
 from raidmeter.plans.archive_sql import FIRST_ENCOUNTER_BY_LINE, over_events
 
 ENCOUNTER_MARKERS = over_events("""
-SELECT m.log_id, line_no, kind, ts, m.boss, coalesce(opened.end_line, closed.start_line) AS partner_line
+SELECT m.log_id, line_no, kind, ts, m.boss,
+       coalesce(opened.end_line, closed.start_line) AS partner_line
 FROM markers m
 LEFT JOIN enc opened ON opened.log_id = m.log_id AND opened.start_line = line_no
 LEFT JOIN enc closed ON closed.log_id = m.log_id AND closed.end_line = line_no
@@ -19,7 +20,8 @@ FROM enc
 
 FIRST_ENCOUNTER = over_events(f"""
 SELECT log_id, start_line, end_line, boss,
-       date_diff('second', date_trunc('second', start_ts), date_trunc('second', end_ts)) AS duration_s
+       date_diff('second', date_trunc('second', start_ts), date_trunc('second', end_ts))
+           AS duration_s
 FROM ({FIRST_ENCOUNTER_BY_LINE})
 """)
 
@@ -33,7 +35,8 @@ WINDOW w AS (PARTITION BY log_id, boss ORDER BY start_line)
 """)
 
 SLICE_BY_TIME = over_events("""
-SELECT log_id, start_line, line_no, boss, ts, event_type, actor, spell, amount, is_player FROM by_time
+SELECT log_id, start_line, line_no, boss, ts, event_type, actor, spell, amount, is_player
+FROM by_time
 """)
 
 SLICE_BY_LINE = over_events("""
@@ -67,12 +70,32 @@ FROM rosters a JOIN rosters b
 WHERE overlap >= 0.5
 """)
 
+FIGHT_RECORDINGS = over_events(f"""
+WITH RECURSIVE links AS (
+    SELECT unnest([log_id, other_log_id]) AS from_log, unnest([other_log_id, log_id]) AS to_log,
+           unnest([start_line, other_start_line]) AS from_line,
+           unnest([other_start_line, start_line]) AS to_line
+    FROM ({SAME_FIGHT_MATCHES})
+),
+reached AS (
+    SELECT log_id, start_line, boss, log_id AS first_log_id, start_line AS first_start_line FROM enc
+    UNION
+    SELECT log_id, start_line, boss, to_log, to_line
+    FROM reached JOIN links ON from_log = first_log_id AND from_line = first_start_line
+)
+SELECT DISTINCT ON (log_id, start_line) *,
+       count(*) OVER (PARTITION BY log_id, start_line) AS n_recordings,
+       log_id = first_log_id AND start_line = first_start_line AS is_first
+FROM reached ORDER BY first_log_id, first_start_line
+""")
+
 RAID_GROUPS = over_events("""
 WITH RECURSIVE members AS (
     SELECT DISTINCT log_id, start_line, actor FROM apart_from_boss WHERE contains(actor, '-')
 ),
 links AS (
-    SELECT DISTINCT a.actor, b.actor AS other FROM members a JOIN members b USING (log_id, start_line)
+    SELECT DISTINCT a.actor, b.actor AS other
+    FROM members a JOIN members b USING (log_id, start_line)
 ),
 reached AS (
     SELECT DISTINCT actor, actor AS origin FROM members

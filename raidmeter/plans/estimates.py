@@ -65,5 +65,5 @@ def expected_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scripted_play_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regular each player's order and timing are, flagged where a script is likely."""
-    sequences = SpellSequences(collected_log(spark, data_dir), has_realm(), max_length=2, timed=True)
-    return scripted_play.regularity(sequences)
+    log = collected_log(spark, data_dir)
+    return scripted_play.regularity(SpellSequences(log, has_realm(), max_length=4, timed=True))

@@ -10,7 +10,8 @@ FROM fields WHERE trim(line, ' ') <> '' AND f[1] IS DISTINCT FROM 'c0'
 """)
 
 MATCHING_LINES = over_files("""
-SELECT file_id, line_no, line FROM file_lines WHERE recorded_by <> '' AND contains(line, recorded_by)
+SELECT file_id, line_no, line FROM file_lines
+WHERE recorded_by <> '' AND contains(line, recorded_by)
 """)
 
 CSV_LOG_REPORT = over_files(
@@ -48,7 +49,8 @@ TEXT_LOG_ROTATION = over_files(
 
 INGEST_LOG_FILES = over_files("""
 SELECT file_id, count(ts) AS n_events, count(line_no) - count(ts) AS n_rejected,
-       min(ts) AS first_ts, max(ts) AS last_ts, sum(amount) FILTER (ts IS NOT NULL)::BIGINT AS total_amount
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       sum(amount) FILTER (ts IS NOT NULL)::BIGINT AS total_amount
 FROM log_files LEFT JOIN dated ON file_id = dated.log_id
 GROUP BY file_id
 """)

@@ -85,7 +85,8 @@ LEFT JOIN (
     FROM boards GROUP BY ALL
 ) USING (log_id, start_line)
 LEFT JOIN (
-    SELECT log_id, start_line, max(total) AS peak_damage FROM points WHERE series = 'Damage' GROUP BY ALL
+    SELECT log_id, start_line, max(total) AS peak_damage
+    FROM points WHERE series = 'Damage' GROUP BY ALL
 ) USING (log_id, start_line)
 LEFT JOIN (
     SELECT log_id, start_line, max(length) AS longest FROM frequent GROUP BY ALL

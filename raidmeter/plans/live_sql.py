@@ -36,7 +36,8 @@ GROUP BY ALL
 
 STREAM_COMBAT_SESSIONS = over_events("""
 WITH hits AS (
-    SELECT *, ts - lag(ts) OVER (PARTITION BY log_id ORDER BY ts) > INTERVAL 10 SECONDS AS after_pause
+    SELECT *,
+           ts - lag(ts) OVER (PARTITION BY log_id ORDER BY ts) > INTERVAL 10 SECONDS AS after_pause
     FROM ev WHERE ends_with(event_type, '_DAMAGE')
 )
 SELECT log_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_events,
@@ -50,7 +51,8 @@ GROUP BY log_id, n_pauses
 
 STREAM_ENCOUNTERS = over_events("""
 SELECT m.log_id, line_no AS start_line, m.boss,
-       CASE next_kind WHEN 'end' THEN 'finished' WHEN 'start' THEN 'abandoned' ELSE 'open' END AS status,
+       CASE next_kind WHEN 'end' THEN 'finished' WHEN 'start' THEN 'abandoned' ELSE 'open' END
+           AS status,
        end_line, duration_s
 FROM markers m LEFT JOIN enc ON enc.log_id = m.log_id AND enc.start_line = line_no
 WHERE kind = 'start'

@@ -68,6 +68,11 @@ def heal_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.heal_responses(collected_log(spark, data_dir))
 
 
+def death_recaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why players went down: the last hit on them, and the damage and healing up to then."""
+    return activity.death_recaps(collected_log(spark, data_dir))
+
+
 def incremental_meter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored damage meters month by month, as late rows revise them, and return them."""
     stored = DamageMeters(spark, new_folder(spark, "damage-meters"))

@@ -40,7 +40,9 @@ WITH best AS (
     )
     ORDER BY total DESC, actor
 ),
-pairs AS (SELECT DISTINCT ON (log_id, start_line) * FROM occurrences WHERE length = 2 ORDER BY line_no)
+pairs AS (
+    SELECT DISTINCT ON (log_id, start_line) * FROM occurrences WHERE length = 2 ORDER BY line_no
+)
 SELECT log_id, start_line, d.actor AS top_damager, d.total AS top_damage,
        h.actor AS top_healer, h.total AS top_heal, p.actor AS pair_actor, p.pattern AS pair_pattern
 FROM enc
@@ -50,7 +52,8 @@ LEFT JOIN pairs p USING (log_id, start_line)
 """)
 
 SPELL_BREAKDOWN = over_events("""
-SELECT *, total / nullif(sum(total) OVER (PARTITION BY log_id, start_line, series, actor), 0) AS share
+SELECT *,
+       total / nullif(sum(total) OVER (PARTITION BY log_id, start_line, series, actor), 0) AS share
 FROM (
     SELECT log_id, start_line, series, actor, spell, count(*) AS n_events,
            sum(amount)::BIGINT AS total, max(amount) AS max_amount
@@ -110,10 +113,32 @@ FROM hits hit ASOF LEFT JOIN heals heal
  AND hit.target_unit = heal.target_unit AND hit.line_no < heal.line_no
 """)
 
+DEATH_RECAPS = over_events("""
+WITH deaths AS (
+    SELECT *, row_number() OVER (PARTITION BY log_id, start_line, target_unit ORDER BY line_no) AS n
+    FROM by_line
+    WHERE event_type = 'UNIT_DOWN'
+      AND contains(target_unit, '-') AND target_unit IS DISTINCT FROM boss
+),
+received AS (SELECT * FROM by_line JOIN kinds ON ends_with(event_type, token))
+SELECT d.log_id, d.line_no, d.start_line, d.target_unit, n::INT AS death_no,
+       date_diff('second', date_trunc('second', d.start_ts), date_trunc('second', d.ts))
+           AS elapsed_s,
+       last(r.actor ORDER BY r.line_no) FILTER (series = 'Damage') AS last_attacker,
+       last(r.spell ORDER BY r.line_no) FILTER (series = 'Damage') AS last_spell,
+       last(r.amount ORDER BY r.line_no) FILTER (series = 'Damage') AS last_amount,
+       coalesce(sum(r.amount) FILTER (series = 'Damage'), 0)::BIGINT AS taken,
+       coalesce(sum(r.amount) FILTER (series = 'Heal'), 0)::BIGINT AS healed
+FROM deaths d LEFT JOIN received r
+  ON r.log_id = d.log_id AND r.start_line = d.start_line
+ AND r.target_unit = d.target_unit AND r.line_no < d.line_no
+GROUP BY ALL
+""")
+
 INCREMENTAL_METER_REFRESH = over_events("""
 SELECT e.log_id, start_line, e.actor, count(*) AS n_events, sum(e.amount)::BIGINT AS total,
-       date_trunc('month', max(greatest(e.received_at, opening.received_at, closing.received_at)))::DATE
-           AS last_load
+       date_trunc('month', max(greatest(e.received_at, opening.received_at, closing.received_at)))
+           ::DATE AS last_load
 FROM by_time e
 JOIN ev opening ON opening.log_id = e.log_id AND opening.line_no = start_line
 JOIN ev closing ON closing.log_id = e.log_id AND closing.line_no = end_line

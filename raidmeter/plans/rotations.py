@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from raidmeter.functions.kinds import DAMAGE
 from raidmeter.functions.units import has_realm
 from raidmeter.operators import mining, rotations
+from raidmeter.operators.encounters import ENCOUNTER
 from raidmeter.operators.headlines import coverage_with_rates
 from raidmeter.operators.longest_runs import longest_runs
 from raidmeter.operators.meters import player_rates
+from raidmeter.operators.search import watched_actors
 from raidmeter.operators.sequences import SEQUENCE, SpellSequences, run_columns
 from raidmeter.plans.archive import collected_log
+from raidmeter.sources.tables import read_table
 
 
 def spell_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +21,12 @@ def spell_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return casts.select(*SEQUENCE, "pos", "line_no", *run_columns(5))
 
 
+def spell_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of two to five consecutive spells, frequent or not, for mining by other rules."""
+    runs = SpellSequences(collected_log(spark, data_dir)).runs(rotations.LENGTHS)
+    return runs.select(*SEQUENCE, "pos", "length", "line_no", "pattern")
+
+
 def frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor's rotation: the runs of two to five spells that occur more than five times."""
     runs = rotations.frequent_runs(SpellSequences(collected_log(spark, data_dir)))
@@ -52,7 +61,8 @@ def rotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spell_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each player, which spell follows which and how often, over all their encounters."""
-    return rotations.transitions(SpellSequences(collected_log(spark, data_dir), has_realm(), max_length=2))
+    sequences = SpellSequences(collected_log(spark, data_dir), has_realm(), max_length=2)
+    return rotations.transitions(sequences)
 
 
 def opening_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +81,13 @@ def distinct_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.spells_used(collected_log(spark, data_dir))
 
 
+def watched_name_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct damage spells behind each watched name's pooled rate in an encounter."""
+    watched = read_table(spark, data_dir, "watched_names")
+    matches = watched_actors(distinct_spells(spark, data_dir), watched)
+    return matches.select(*ENCOUNTER, "watch_id", "spell").distinct()
+
+
 def gapped_spell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spell orders that a twentieth of all sequences share, whatever comes in between."""
     return mining.gapped_patterns(SpellSequences(collected_log(spark, data_dir)))

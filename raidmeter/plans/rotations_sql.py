@@ -8,6 +8,10 @@ SELECT log_id, start_line, actor, pos, line_no, spell,
 FROM casts
 """)
 
+SPELL_NGRAMS = over_events(
+    "SELECT log_id, start_line, actor, pos, length, line_no, pattern FROM runs"
+)
+
 FREQUENT_SEQUENCES = over_events("SELECT * FROM frequent")
 
 PATTERN_OCCURRENCES = over_events(
@@ -26,12 +30,14 @@ FROM sequences LEFT JOIN (
 
 UNBOUNDED_ROTATION = over_events("""
 WITH RECURSIVE grown AS (
-    SELECT log_id, start_line, actor, pos, length, pattern, support FROM occurrences WHERE length = 2
+    SELECT log_id, start_line, actor, pos, length, pattern, support
+    FROM occurrences WHERE length = 2
     UNION ALL
     SELECT * FROM (
         SELECT *, count(*) OVER (PARTITION BY log_id, start_line, actor, longer) AS support
         FROM (
-            SELECT log_id, start_line, actor, grown.pos, length + 1, pattern || ' > ' || spell AS longer
+            SELECT log_id, start_line, actor, grown.pos, length + 1,
+                   pattern || ' > ' || spell AS longer
             FROM grown JOIN casts USING (log_id, start_line, actor)
             WHERE casts.pos = grown.pos + length
         )
@@ -66,7 +72,8 @@ marked AS (
     WHERE contains(actor, '-')
 )
 SELECT log_id, start_line, actor, count(*) AS n_spells, count(hit) AS n_covered,
-       count(hit) / count(*) AS coverage, count(*) FILTER (hit IS NULL AND after_hit) AS n_breaks, rate
+       count(hit) / count(*) AS coverage,
+       count(*) FILTER (hit IS NULL AND after_hit) AS n_breaks, rate
 FROM marked LEFT JOIN {_DAMAGE_RATES} USING (log_id, start_line, actor)
 GROUP BY ALL
 """)
@@ -110,6 +117,12 @@ WHERE contains(lower(event_type), '_damage') AND actor IS NOT NULL AND spell IS
 
 DISTINCT_SPELLS = over_events(_SPELLS_USED)
 
+WATCHED_NAME_SPELLS = over_events(f"""
+SELECT DISTINCT log_id, start_line, watch_id, spell
+FROM ({_SPELLS_USED})
+JOIN watched_names ON fragment <> '' AND contains(lower(actor), lower(fragment))
+""")
+
 # Grows the lists of spells that enough owners in ``items`` hold at rising places.
 _GROWN_LISTS = """
 owners AS (SELECT DISTINCT log_id, start_line, actor FROM items),
@@ -138,7 +151,9 @@ FROM common WHERE len(spells) > 1
 """)
 
 _COMMON_SETS = f"""
-WITH RECURSIVE items AS (SELECT *, dense_rank() OVER (ORDER BY spell) AS place FROM ({_SPELLS_USED})),
+WITH RECURSIVE items AS (
+    SELECT *, dense_rank() OVER (ORDER BY spell) AS place FROM ({_SPELLS_USED})
+),
 {_GROWN_LISTS}
 """
 

@@ -12,7 +12,7 @@ from raidmeter.scaling.scratch import new_folder
 
 
 def overall_ranking_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the damage and healing rankings of all players as text, and return them as read back."""
+    """Write all players' damage and healing rankings as text, and return them as read back."""
     output_dir = new_folder(spark, "rankings")
     ranking_export.run(collected_log(spark, data_dir), output_dir)
     return ranking_export.read(spark, output_dir)

@@ -32,8 +32,8 @@ FROM rated
 PLAYER_PROGRESS = over_events("""
 SELECT *, best_before IS NULL OR rate > best_before AS is_record
 FROM (
-    SELECT log_id, start_line, actor, boss, start_ts, (row_number() OVER w)::INT AS attempt_no, rate,
-           lag(rate) OVER w AS previous_rate,
+    SELECT log_id, start_line, actor, boss, start_ts, (row_number() OVER w)::INT AS attempt_no,
+           rate, lag(rate) OVER w AS previous_rate,
            max(rate) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
     FROM rated WHERE series = 'Damage'
     WINDOW w AS (PARTITION BY actor, boss ORDER BY start_ts, log_id, start_line)
@@ -50,7 +50,8 @@ GROUP BY CUBE (boss, realm) HAVING count(*) > 0
 
 _STRENGTH_PASS = """
 levels_{n} AS MATERIALIZED (
-    SELECT boss, avg(y - strength) AS level FROM logs JOIN strengths_{before} USING (actor) GROUP BY boss
+    SELECT boss, avg(y - strength) AS level
+    FROM logs JOIN strengths_{before} USING (actor) GROUP BY boss
 ),
 strengths_{n} AS MATERIALIZED (
     SELECT actor, count(*) AS n_encounters, sum(y - level) / (count(*) + 1) AS strength

@@ -42,7 +42,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for large tables that later steps read only in part."""
+    """Like ``checkpoint``, but as Parquet: for large tables that later steps read only in part.
+
+    Loops must use this too. A checkpoint inherits the optimizer's size estimate, which every join
+    multiplies, until after some passes planning takes longer than the work.
+    """
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'table')}/rows"
     rows.write.parquet(path)

@@ -40,6 +40,8 @@ class EventStore:
 
         ``finished`` has the ``log_id`` of each log that is complete with this load.
         """
+        if load <= self.last_load():
+            return
         routed = screened.selectExpr("*", "IF(reason IS NULL, 'events', 'quarantine') AS table")
         if finished is not None:
             listed = finished.selectExpr("log_id", "'finished' AS table")

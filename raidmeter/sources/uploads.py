@@ -40,7 +40,7 @@ def write_log_files(uploads: DataFrame, folder: str) -> None:
 
 
 def in_upload_order(uploads: DataFrame, n_periods: int = 3) -> Iterator[DataFrame]:
-    """A backlog of uploads, oldest first, in up to ``n_periods`` equal periods of ``uploaded_at``."""
+    """A backlog of uploads, oldest first, in up to ``n_periods`` equal periods of time."""
     second = clock_second("uploaded_at")
     first, last = uploads.agg(F.min(second), F.max(second)).first()
     if first is not None:

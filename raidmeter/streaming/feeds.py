@@ -5,19 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.log_folder import file_id
-from raidmeter.sources.tables import SCHEMAS, read_table, table_path
+from raidmeter.sources.tables import read_table, table_path
 
 _LEAST_ROWS_PER_FILE = 10_000
 
 
 def watch_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, with the schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the Parquet files that land in ``folder``."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -36,9 +37,10 @@ def replay_table(
     table = read_table(spark, data_dir, name)
     folder, n_files = table_path(data_dir, name), len(table.inputFiles())
     if n_files < max(n_batches, 2):
+        table = narrow(table) if narrow else table
         folder = f"{new_folder(spark, 'replay')}/{name}"
-        n_files = _write_for_batches(narrow(table) if narrow else table, folder, n_batches)
-    return watch_table(spark, folder, name, math.ceil(n_files / n_batches))
+        n_files = _write_for_batches(table, folder, n_batches)
+    return watch_table(spark, folder, table.schema, math.ceil(n_files / n_batches))
 
 
 def _write_for_batches(rows: DataFrame, folder: str, n_batches: int) -> int:

@@ -16,7 +16,7 @@ class LiveJob(ABC):
         self.tables = TableFolder(spark, folder)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows and columns of the source that the job needs. Spark pushes this into the scan."""
+        """The source's rows and columns that the job needs. Narrowing twice changes nothing."""
         return rows
 
     @abstractmethod

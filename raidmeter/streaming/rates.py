@@ -15,7 +15,8 @@ from raidmeter.sources.load_tables import replaced, summed
 from raidmeter.streaming.job import LiveJob
 from raidmeter.streaming.seen import SeenLines
 
-_AMOUNTS = ["log_id", "line_no", "received_at", "ts", "amount"]
+_AMOUNTS = ["log_id", "line_no", "ts", "amount"]
+_READ = [*_AMOUNTS, "event_type", "received_at"]
 
 
 class LiveTimeline(LiveJob):
@@ -31,11 +32,11 @@ class LiveTimeline(LiveJob):
         self._seen = SeenLines(self.tables)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        return rows.where(in_series(Rule.CONTAINS, *BOTH)).select(*_AMOUNTS, "event_type")
+        return rows.where(in_series(Rule.CONTAINS, *BOTH)).select(_READ)
 
     def apply(self, batch: DataFrame, load: int) -> None:
         fresh = self._seen.fresh(batch, load)
-        flagged = fresh.select("log_id", "line_no", "ts", "amount", *series_flags(Rule.CONTAINS))
+        flagged = fresh.select(*_AMOUNTS, *series_flags(Rule.CONTAINS))
         keys = ["log_id", clock_second("ts").alias("second")]
         totals = series_totals(drop_repeats(flagged), keys)
         timed = totals.withColumn("second_ts", second_start("second")).drop("second")
@@ -60,11 +61,11 @@ class SlidingRates(LiveJob):
         self._step = step
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        return rows.where(in_series(Rule.SUFFIX, DAMAGE) & has_realm()).select(*_AMOUNTS, "actor")
+        return rows.where(in_series(Rule.SUFFIX, DAMAGE) & has_realm()).select(*_READ, "actor")
 
     def apply(self, batch: DataFrame, load: int) -> None:
         window = F.window("ts", f"{self._seconds} seconds", f"{self._step} seconds")
-        hits = drop_repeats(self._seen.fresh(batch, load).drop("received_at"))
+        hits = drop_repeats(self._seen.fresh(batch, load).select(*_AMOUNTS, "actor"))
         totals = hits.groupBy("log_id", "actor", window.start.alias("window_start")).agg(
             F.expr("sum(amount) AS total")
         )
@@ -94,13 +95,13 @@ class CombatSessions(LiveJob):
         self._gap = gap
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        return rows.where(in_series(Rule.SUFFIX, DAMAGE)).select(_AMOUNTS)
+        return rows.where(in_series(Rule.SUFFIX, DAMAGE)).select(_READ)
 
     def apply(self, batch: DataFrame, load: int) -> None:
         fresh, of_active_logs = together(
             batch.sparkSession, lambda: self._seen.fresh(batch, load), lambda: same_logs_as(batch)
         )
-        hits = drop_repeats(fresh.drop("received_at"))
+        hits = drop_repeats(fresh.select(_AMOUNTS))
         # No pause fits inside a slot of one gap, so however busy a log is, it has few pieces.
         slot = F.floor(clock_second("ts") / self._gap).alias("slot")
         new = hits.groupBy("log_id", slot).agg(

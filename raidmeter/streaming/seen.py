@@ -51,7 +51,8 @@ class SeenLines:
 
     def _seen_before(self, arrived: Measured, load: int) -> Measured:
         """The stored bitmaps that share a line with the arrived ones, which normally are few."""
-        same_period = "last_received >= {since} AND first_received <= {until}".format(**arrived.facts)
+        since, until = arrived.facts["since"], arrived.facts["until"]
+        same_period = f"last_received >= {since} AND first_received <= {until}"
         earlier = self._table.appended().where(f"load < {load:d} AND {same_period}")
         seen = earlier.selectExpr("log_id", "word", "bits AS seen_bits")
         shared = seen.join(join_side(arrived), ["log_id", "word"]).where("seen_bits & bits <> 0")
