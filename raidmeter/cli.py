@@ -87,7 +87,7 @@ def _list_recorders(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _run_live(job: LiveJob, stream: DataFrame, args: Namespace) -> None:
-    job.start(stream, args.every).awaitTermination()
+    job.run(stream, args.every)
     if args.compact:
         print(*job.tables.compact(), sep="\n")
 

@@ -39,7 +39,7 @@ class Rule(Enum):
 
 _TESTS = {
     Rule.SUFFIX: "endswith(event_type, '{token}')",
-    Rule.CONTAINS: "event_type RLIKE '(?i){token}'",
+    Rule.CONTAINS: "contains(lower(event_type), lower('{token}'))",
     Rule.LINE: "contains(line, '{token}')",
 }
 

@@ -15,6 +15,9 @@ from raidmeter.scaling.spans import LINES
 PLAYER = [*ENCOUNTER, "actor"]
 _MICROS = 1_000_000
 
+# A second can hold any number of hits, so blocks of hits are as short as their overlap allows.
+_WINDOWS_PER_BLOCK = 30
+
 
 def active_time(log: CombatLog) -> DataFrame:
     """The seconds in which each player did anything, their share, and the longest pause.
@@ -59,7 +62,8 @@ def best_bursts(log: CombatLog, seconds: int = 10) -> DataFrame:
         F.expr("sum(amount) AS damage"), F.expr("count(*) AS hits")
     )
     reach = seconds * _MICROS - 1
-    blocks = with_margins(moments, "elapsed", BLOCK_SECONDS.of(log.spark) * _MICROS, after=reach)
+    width = min(BLOCK_SECONDS.of(log.spark), _WINDOWS_PER_BLOCK * seconds) * _MICROS
+    blocks = with_margins(moments, "elapsed", width, after=reach)
 
     # The difference of two growing frames costs the same however many hits a window holds.
     in_time = Window.partitionBy(*PLAYER, "block").orderBy("elapsed")

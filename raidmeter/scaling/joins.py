@@ -44,11 +44,8 @@ def same_logs_as(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     A few logs become a filter, with which Parquet skips the others unread. Many are joined.
     """
-    logs = rows.select("log_id").distinct()
-    limit = INLINE_IDS.of(rows.sparkSession)
-    ids = [row.log_id for row in logs.orderBy("log_id").take(limit + 1)]
-    if len(ids) <= limit:
-        is_listed = is_among("log_id", ids)
-        return lambda table: table.where(is_listed)
-    many = join_side(measure(logs))
-    return lambda table: table.join(many, "log_id", "left_semi")
+    logs = measure(rows.select("log_id").distinct())
+    if logs.n_rows > INLINE_IDS.of(rows.sparkSession):
+        return lambda table: table.join(join_side(logs), "log_id", "left_semi")
+    is_listed = is_among("log_id", [row.log_id for row in logs.rows.collect()])
+    return lambda table: table.where(is_listed)

@@ -23,7 +23,7 @@ class Limit(NamedTuple):
 BLOCK_LINES = Limit("spark.raidmeter.blockLines", 65_536)
 
 # Most seconds of one encounter that are sorted together.
-BLOCK_SECONDS = Limit("spark.raidmeter.blockSeconds", 1_800)
+BLOCK_SECONDS = Limit("spark.raidmeter.blockSeconds", 21_600)
 
 # Most rows with one key that are left to a single task.
 TASK_ROWS = Limit("spark.raidmeter.taskRows", 500_000)
@@ -38,4 +38,4 @@ WHOLE_FILE_BYTES = Limit("spark.raidmeter.wholeFileBytes", 16 * 1024 * 1024)
 INLINE_TERMS = Limit("spark.raidmeter.inlineTerms", 256)
 
 # Most log ids that are pushed into a scan as a filter instead of being joined.
-INLINE_IDS = Limit("spark.raidmeter.inlineIds", 5_000)
+INLINE_IDS = Limit("spark.raidmeter.inlineIds", 256)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from raidmeter.scaling.limits import BROADCAST_BYTES, TASK_ROWS
 from raidmeter.sources import filesystem
 
+_OBSERVATION_WAIT_S = 1.0
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -92,8 +95,17 @@ class Measured:
 def measure(rows: DataFrame, **facts: str) -> Measured:
     """Checkpoint ``rows``, taking their size and the SQL aggregates ``facts`` in the same pass."""
     aggregates = {"n_rows": "count(*)", "n_bytes": f"sum({row_bytes(rows)})", **facts}
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     observation = Observation()
-    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
     stored = checkpoint(rows.observe(observation, *columns))
-    seen = observation.get
+    seen = _if_delivered(observation) or stored.agg(*columns).first().asDict()
     return Measured(stored, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
+
+
+def _if_delivered(observation: Observation) -> dict[str, Any] | None:
+    """The observed values, unless they are late: a busy listener bus may even drop them."""
+    delivered = []
+    waiter = Thread(target=lambda: delivered.append(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_WAIT_S)
+    return delivered[0] if delivered else None

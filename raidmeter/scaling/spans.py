@@ -71,7 +71,7 @@ def touching(
     A long span uses a level of wider bins, so that none is copied more than a few hundred times.
     """
     level = f"least(int(log2({axis.n_bins}) / {_LEVEL_BITS}), {top_level}) AS level"
-    leveled = spans.where(f"{axis.low} <= {axis.high}").selectExpr("*", level)
+    leveled = spans.where(f"{axis.low} < {axis.high}").selectExpr("*", level)
     probes = ranges.selectExpr("*", f"explode(sequence(0, {top_level})) AS level").selectExpr(
         "*", f"{axis.bin(f'first_{axis.point}', 'level')} AS bin"
     )
@@ -127,7 +127,7 @@ class Spans:
         """The spans as one side of a join, and the equality that brings an event to its own."""
         spans = self.table.rows
         if self._fits_broadcast(axis):
-            binned = spans.where(f"{axis.low} <= {axis.high}").selectExpr("*", axis.bins())
+            binned = spans.where(f"{axis.low} < {axis.high}").selectExpr("*", axis.bins())
             keyed, event_key = binned.hint("broadcast"), axis.bin(axis.point)
         else:
             top_level = int(math.log2((self.longest(axis) >> axis.bin_bits) + 1) / _LEVEL_BITS)

@@ -1,7 +1,8 @@
 """Sessions, and running several Spark actions at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Look up files with one task per core. Spark would start one for every file of a batch."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from raidmeter.operators.parsing import EVENT_COLUMNS, rejection_reason
 from raidmeter.sources import filesystem
-from raidmeter.sources.load_tables import read_folders
+from raidmeter.sources.load_tables import is_repeat, read_folders
 
 _EVENT_FIELDS = (
     "ts TIMESTAMP_NTZ, event_type STRING, actor STRING, target_unit STRING, spell STRING,"
@@ -40,7 +40,7 @@ class EventStore:
 
         ``finished`` has the ``log_id`` of each log that is complete with this load.
         """
-        if load <= self.last_load():
+        if is_repeat(load, self.last_load()):
             return
         routed = screened.selectExpr("*", "IF(reason IS NULL, 'events', 'quarantine') AS table")
         if finished is not None:

@@ -10,7 +10,7 @@ _NUMBERED = re.compile(r".*/[a-z]+-(\d+)-[0-9a-f]+")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

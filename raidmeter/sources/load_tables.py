@@ -1,7 +1,7 @@
 """Parquet tables that are kept up to date load by load.
 
 A load writes only its changes, to a folder of its own, and counts once that folder is complete.
-Writing a finished load again does nothing. So a job can stop anywhere and simply be run again,
+Writing the last load again does nothing. So a job can stop anywhere and simply be run again,
 and readers never see half a load. Reading folds the changes into the table's present rows.
 """
 
@@ -23,6 +23,16 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders)
 
 
+def is_repeat(load: int, last_load: int) -> bool:
+    """Whether a load is the last finished one again, as happens after a stop.
+
+    An earlier one means that the numbering has started anew, and skipping it would lose its rows.
+    """
+    if load < last_load:
+        raise ValueError(f"load {load} comes after load {last_load}; was a checkpoint lost?")
+    return load == last_load
+
+
 def summed(*keys: str) -> Fold:
     """For loads that hold increments: all other columns add up per key."""
 
@@ -72,7 +82,7 @@ class LoadTable:
 
         ``deleted`` holds keys whose earlier rows are to go even if ``rows`` has none for them.
         """
-        if load <= self.last_load():
+        if is_repeat(load, self.last_load()):
             return
         if deleted is not None:
             deletions = deleted.selectExpr("*", "true AS is_deletion")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from raidmeter.scaling.scratch import new_folder
@@ -14,12 +15,16 @@ from raidmeter.sources.tables import read_table, table_path
 _LEAST_ROWS_PER_FILE = 10_000
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default, Spark would ignore a file that lands with a modification time over a week old.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_table(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay_table(
@@ -58,7 +63,7 @@ def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int = 100
 
     A file always arrives whole, in a single batch.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    lines = _reader(spark, files_per_batch).text(folder)
     return lines.select(
         file_id(), F.expr("_metadata.file_block_start AS split_start"), F.expr("value AS line")
     )

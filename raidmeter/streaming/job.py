@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from raidmeter.session import few_listing_tasks
 from raidmeter.sources.load_tables import TableFolder
 
 
@@ -38,7 +39,8 @@ class LiveJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process whatever has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Like ``start``, but wait for the end and return the result."""
+        with few_listing_tasks(stream.sparkSession):
+            self.start(stream, every).awaitTermination()
         return self.result()

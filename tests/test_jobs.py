@@ -190,3 +190,10 @@ def test_compaction_changes_no_rows(spark, tmp_path, fold, expected):
     assert rows_of(table.read(), "key", "value") == expected
     assert [Path(folder).name[:11] for folder in unread] == ["load-000000", "load-000001"]
     assert not any(Path(old).name in path for old in unread for path in table.read().inputFiles())
+
+
+def test_load_numbers_that_start_anew_are_refused(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), "id BIGINT")
+    table.write(5, spark.range(1))
+    with pytest.raises(ValueError, match="load 0 comes after load 5"):
+        table.write(0, spark.range(1))

@@ -120,6 +120,13 @@ def test_the_classifier_learns_from_the_latest_early_labels_only(spark):
     ]
 
 
+@pytest.mark.parametrize("style", ["brawler", None])
+def test_the_classifier_copes_with_one_style_or_none(spark, style):
+    log = combat_log(spark, casting("AB", "A-R"), casting("XY", "B-R"))
+    labels = frame(spark, [("A-R", style, at(0))], SCHEMAS["player_labels"])
+    assert rows_of(play_styles.classify(log, labels, NEW_YEAR), "predicted") == [(style,)] * 2
+
+
 def test_expected_rates_beat_the_overall_mean(spark, large_dir):
     usable = "FROM rated WHERE series = 'Damage' AND rate > 0"
     ((overall,),) = sql_rows(large_dir, over_events(f"SELECT avg(ln(rate)) {usable} AND {IS_PAST}"))

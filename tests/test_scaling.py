@@ -1,10 +1,12 @@
 """The balanced joins and windows against plain Python, on data with one very common key."""
 
 import random
+import time
 from collections import Counter
 from itertools import accumulate as running
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from raidmeter.operators.groups import connected_components
@@ -141,6 +143,13 @@ def test_long_chains_become_stars(spark):
     )
 
 
+def test_a_table_is_measured_even_if_its_observation_never_arrives(spark, monkeypatch):
+    observed = measure(spark.range(5), top="max(id)")
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(60)))
+    counted = measure(spark.range(5), top="max(id)")
+    assert (counted.n_rows, counted.n_bytes, counted.facts) == (5, observed.n_bytes, {"top": 4})
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) == folder

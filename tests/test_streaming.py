@@ -1,5 +1,6 @@
 """The live jobs under shuffled arrival, stops in mid-batch and compaction."""
 
+import os
 import random
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -81,16 +82,16 @@ def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, odd_dir,
     random.Random(2).shuffle(rows)
     landing, folder = Landing(spark, tmp_path, case.source), str(tmp_path / "job")
 
-    case.job(spark, folder).catch_up(landing.deliver(rows[0::3]))
+    case.job(spark, folder).run(landing.deliver(rows[0::3]))
     stream = landing.deliver(rows[1::3] + rows[:200])
     with stopping_at(f"{case.table_to_stop_in}/load-"):
-        case.job(spark, folder).catch_up(stream)
+        case.job(spark, folder).run(stream)
     job = case.job(spark, folder)
-    job.catch_up(stream)
+    job.run(stream)
     # A stop just before Spark notes a batch as done makes it deliver that batch again.
     job.apply(job.narrow(frame(spark, rows[1::3] + rows[:200], SCHEMAS[case.source])), 1)
     assert job.tables.compact()
-    result = job.catch_up(landing.deliver(rows[2::3] + rows[-200:]))
+    result = job.run(landing.deliver(rows[2::3] + rows[-200:]))
 
     columns, expected = run_sql(odd_dir, case.statement)
     assert_same_rows(rows_of(result, *columns), expected)
@@ -102,7 +103,7 @@ def states(
     """The job's result, without ``log_id``, after each batch of the log's line numbers."""
     rows = event_rows(log)
     return [
-        rows_of(job.catch_up(landing.deliver([rows[line_no] for line_no in batch])).drop("log_id"))
+        rows_of(job.run(landing.deliver([rows[line_no] for line_no in batch])).drop("log_id"))
         for batch in batches
     ]
 
@@ -154,20 +155,21 @@ def test_a_batch_restates_only_the_fights_that_it_touches(spark, landing, tmp_pa
     assert set(pq.read_table(second_load)["start_line"].to_pylist()) == {3}
 
 
-def test_each_file_is_reported_once(spark, tmp_path):
+def test_each_file_is_reported_once_however_old_it_is(spark, tmp_path):
     job = FileReports(spark, str(tmp_path / "job"))
     logs = write_logs(tmp_path / "logs", {1: casting("AB"), 2: ["no markers"]})
-    job.catch_up(watch_log_files(spark, logs))
+    job.run(watch_log_files(spark, logs))
     write_logs(tmp_path / "logs", {3: casting("ABC")})
+    os.utime(tmp_path / "logs" / "3.log", (10**9, 10**9))
     with stopping_at("reports/load-"):
-        job.catch_up(watch_log_files(spark, logs))
-    reports = job.catch_up(watch_log_files(spark, logs))
+        job.run(watch_log_files(spark, logs))
+    reports = job.run(watch_log_files(spark, logs))
     assert rows_of(reports) == [(1, "Warden", 3, 1, 200, None), (3, "Warden", 4, 1, 300, None)]
 
 
 def test_a_replay_has_several_batches_and_every_line_lands_in_one_place(spark, odd_dir, tmp_path):
     job = LineIngest(spark, str(tmp_path))
-    events = job.catch_up(replay_table(spark, odd_dir, "log_lines"))
+    events = job.run(replay_table(spark, odd_dir, "log_lines"))
     stored = [row[:2] for table in (events, job.store.quarantine()) for row in rows_of(table)]
     assert job.store.last_load() == 2
     assert sorted(stored) == sorted({row[:2] for row in odd_archive.tables()["log_lines"]})
