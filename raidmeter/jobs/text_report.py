@@ -7,7 +7,6 @@ for its tokens anywhere in the raw line.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.functions.text import mentions
 from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import first_encounters_by_line
@@ -22,10 +21,19 @@ from raidmeter.sources import outputs
 from raidmeter.sources.log_folder import read_lines
 
 
-def first_fights(lines: DataFrame, log_format: LogFormat = STANDARD) -> CombatLog:
-    """Parse numbered lines, each file as its own log, and bound each one's first fight."""
+def first_fights(
+    lines: DataFrame, log_format: LogFormat = STANDARD, recorders: DataFrame | None = None
+) -> CombatLog:
+    """Parse numbered lines, each file as its own log, and bound each one's first fight.
+
+    With ``recorders`` (``file_id``, ``recorded_by``), each fight also names its file's player.
+    """
     events = parse_events(lines.withColumnRenamed("file_id", "log_id"), log_format)
-    return CombatLog(events, first_encounters_by_line(events), repeats=False)
+    fights = first_encounters_by_line(events)
+    if recorders is not None:
+        players = recorders.selectExpr("file_id AS log_id", "recorded_by")
+        fights = fights.join(players.hint("merge"), "log_id", "left")
+    return CombatLog(events, fights, repeats=False)
 
 
 def totals(spark: SparkSession, input_dir: str, log_format: LogFormat = STANDARD) -> DataFrame:
@@ -39,8 +47,9 @@ def rotations(
     """The frequent runs among the spell lines that name each file's player, in any field.
 
     ``recorders`` has ``file_id`` and ``recorded_by``. ``longest`` is the file's greatest length.
+    The files have been read when this returns.
     """
-    return _rotations(_recorded_fights(spark, input_dir, recorders, log_format))
+    return _rotations(first_fights(read_lines(spark, input_dir), log_format, recorders))
 
 
 def run(
@@ -53,7 +62,7 @@ def run(
     csv: outputs.CsvStyle = outputs.PLAIN_CSV,
 ) -> None:
     """Write both the ``totals`` and the ``rotations`` to ``output_dir`` as CSV."""
-    log = _recorded_fights(spark, input_dir, recorders, log_format)
+    log = first_fights(read_lines(spark, input_dir), log_format, recorders)
     outputs.write_csv(_totals(log), f"{output_dir}/totals", csv, ["file_id", "series", "actor"])
     outputs.write_csv(_rotations(log), f"{output_dir}/rotations", csv, ["file_id", "length"])
 
@@ -66,14 +75,6 @@ def summaries(log: CombatLog) -> DataFrame:
     )
 
 
-def _recorded_fights(
-    spark: SparkSession, input_dir: str, recorders: DataFrame, log_format: LogFormat
-) -> CombatLog:
-    players = measure(recorders.select("file_id", "recorded_by"))
-    lines = attach(read_lines(spark, input_dir), players, ["file_id"], "left")
-    return first_fights(lines, log_format)
-
-
 def _totals(log: CombatLog) -> DataFrame:
     fight = ["boss", "start_line", "end_line", "duration_s"]
     units = stack(unit_totals(log))
@@ -81,7 +82,7 @@ def _totals(log: CombatLog) -> DataFrame:
 
 
 def _rotations(log: CombatLog) -> DataFrame:
-    sequences = SpellSequences(log, mentions("recorded_by"), owner="recorded_by", text="line")
+    sequences = SpellSequences(log, mentioning="recorded_by")
     runs = checkpoint(
         frequent_runs(sequences).selectExpr(
             "log_id AS file_id", "length", "pattern", "support", "first_pos"

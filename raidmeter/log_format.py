@@ -9,9 +9,9 @@ from typing import NamedTuple
 # Heads are first read in this year, in which every day of the calendar exists.
 LEAP_YEAR = 2000
 
-# Nothing is trimmed, a backslash is plain text, and rows may be ragged. Of a line cut off just after
-# an opening quote, the parser keeps that quote, which is therefore read as null. The two sizes are
-# allocated anew for every file, so greater ones slow down the reading of small logs.
+# Nothing is trimmed, a backslash is plain text, and rows may be ragged. Of a line cut off just
+# after an opening quote, the parser keeps that quote, which is therefore read as null. Both sizes
+# are allocated anew for every file, so greater ones slow down the reading of small logs.
 CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "escape": '"',

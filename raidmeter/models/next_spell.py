@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from raidmeter.functions.clock import is_before
 from raidmeter.operators.sequences import SEQUENCE, SpellSequences
 from raidmeter.scaling.joins import attach
-from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import measure, store
 
 _SITUATION = ["actor", "last_but_one", "last"]
 _CONTEXTS = (
@@ -68,6 +68,6 @@ def predict(model: DataFrame, steps: DataFrame) -> DataFrame:
 
 def next_spells(sequences: SpellSequences, cutoff: date) -> DataFrame:
     """Train on the encounters that start before ``cutoff``, and predict the casts of the others."""
-    steps = checkpoint(_steps(sequences, cutoff))
+    steps = store(_steps(sequences, cutoff))
     predictions = predict(train(steps.where("is_past")), steps.where("NOT is_past AND pos > 0"))
     return predictions.select(*SEQUENCE, "pos", "spell", "predicted")

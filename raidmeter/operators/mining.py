@@ -15,7 +15,7 @@ from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.rotations import MIN_SUPPORT
 from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences
 from raidmeter.scaling.joins import attach
-from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.scaling.scratch import checkpoint, measure, store
 
 SET_SEPARATOR = " + "
 
@@ -119,7 +119,7 @@ def _common_sets(used: DataFrame, threshold: Threshold, max_size: int) -> tuple[
     A basket is mined as a sequence of one itemset. FP-growth would find the same sets, but it
     cannot stop at a size, so a large common set would cost it all its subsets.
     """
-    used = checkpoint(used)
+    used = store(used)
     total = used.select(SEQUENCE).distinct().count()
     needed = threshold.among(total)
     common = measure(used.groupBy("spell").count().where(f"count >= {needed}"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import is_rotation_cast
+from raidmeter.functions.text import mentions
 from raidmeter.functions.units import is_apart_from_boss
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
@@ -31,9 +32,11 @@ def run_columns(length: int) -> list[str]:
 class SpellSequences:
     """The sequences of every actor apart from the boss and its namesakes.
 
-    ``where`` narrows the events that are used, and ``max_length`` is the longest run that will be
-    asked for. ``owner`` is the column that decides whose sequence a cast belongs to, and ``text``
-    the one in which the spell damage token is looked for. ``timed`` keeps each cast's ``ts``.
+    ``where`` narrows the events that are used, ``max_length`` is the longest run that will be asked
+    for, and ``timed`` keeps each cast's ``ts``.
+
+    ``mentioning`` names a column of the encounter table. With it, an encounter has one sequence,
+    under that name: the spells of all raw lines that hold both it and the spell damage token.
     """
 
     def __init__(
@@ -42,15 +45,15 @@ class SpellSequences:
         where: Column | None = None,
         *,
         max_length: int = 5,
-        owner: str = "actor",
-        text: str = "event_type",
         timed: bool = False,
+        mentioning: str | None = None,
     ):
+        is_cast = is_rotation_cast("line" if mentioning else "event_type")
         self.max_length = max_length
         self._log = log
-        self._where = is_rotation_cast(text) if where is None else is_rotation_cast(text) & where
-        self._owner = owner
+        self._where = is_cast if where is None else is_cast & where
         self._fields = ["spell", "ts"] if timed else ["spell"]
+        self._mentioning = mentioning
         self._width = BLOCK_LINES.of(log.spark)
 
     @property
@@ -74,13 +77,19 @@ class SpellSequences:
             )
         )
 
+    def _unordered_casts(self) -> DataFrame:
+        raw = ["line"] if self._mentioning else []
+        events = self._log.by_line("actor", *self._fields, *raw, where=self._where, once=False)
+        casts = events.where(is_apart_from_boss())
+        if not self._mentioning:
+            return casts
+        return casts.where(mentions(self._mentioning)).withColumn("actor", F.col(self._mentioning))
+
     def _group_casts(self, chunk: str, is_whole: str) -> DataFrame:
-        columns = dict.fromkeys(["actor", self._owner, *self._fields])
-        casts = self._log.by_line(*columns, where=self._where, once=False)
         cast = f"struct(line_no, {', '.join(self._fields)})"
         return (
-            casts.where(is_apart_from_boss())
-            .groupBy(*ENCOUNTER, F.expr(f"{self._owner} AS actor"), F.expr(f"{chunk} AS chunk"))
+            self._unordered_casts()
+            .groupBy(*SEQUENCE, F.expr(f"{chunk} AS chunk"))
             .agg(
                 F.expr(f"sort_array(collect_set({cast})) AS casts"),
                 F.expr(f"{is_whole} AS is_whole"),

@@ -129,7 +129,7 @@ def boss_profiles(log: CombatLog, seconds: int = 10) -> DataFrame:
         f"double(max(damage) FILTER (WHERE n_below <= {middle}))"
         for middle in ("(n_all - 1) DIV 2", "n_all DIV 2")
     )
-    ranked = with_ranks(sums.drop(*ENCOUNTER), ["boss", "bucket_s"], "damage")
+    ranked = with_ranks(sums, ["boss", "bucket_s"], "damage")
     return ranked.groupBy("boss", "bucket_s").agg(
         F.expr("count(*) AS n_encounters"),
         F.expr("avg(damage) AS mean_damage"),

@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.parsing import parse_events
-from raidmeter.scaling.scratch import new_folder
+from raidmeter.scaling.scratch import temporary_folder
+from raidmeter.sources.filesystem import TemporaryFolder
 from raidmeter.sources.tables import read_table
 from raidmeter.sources.uploads import write_log_files
 
@@ -19,8 +20,8 @@ def shipped_log(spark: SparkSession, data_dir: str) -> CombatLog:
     return CombatLog(parse_events(read_table(spark, data_dir, "log_lines")))
 
 
-def upload_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new scratch folder that holds every upload of ``log_files`` as a file."""
-    folder = new_folder(spark, "uploads")
-    write_log_files(read_table(spark, data_dir, "log_files"), folder)
+def upload_folder(spark: SparkSession, data_dir: str) -> TemporaryFolder:
+    """A scratch folder that holds every upload of ``log_files`` as a file."""
+    folder = temporary_folder(spark, "uploads")
+    write_log_files(read_table(spark, data_dir, "log_files"), folder.path)
     return folder

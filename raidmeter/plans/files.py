@@ -14,12 +14,12 @@ from raidmeter.sources.uploads import in_upload_order
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file with its position, on which all work by line order depends."""
-    return log_folder.read_lines(spark, upload_folder(spark, data_dir))
+    return log_folder.read_lines(spark, upload_folder(spark, data_dir).path)
 
 
 def csv_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files as a table of text columns ``c0`` to ``c25``, for fields that no job interprets."""
-    return log_folder.read_fields(spark, upload_folder(spark, data_dir))
+    return log_folder.read_fields(spark, upload_folder(spark, data_dir).path)
 
 
 def matching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,31 +33,34 @@ def csv_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the CSV report: the players of each file's earliest fight, ranked in both series."""
     recorders = read_table(spark, data_dir, "log_files")
     output_dir = new_folder(spark, "csv-report")
-    return csv_report.run(spark, upload_folder(spark, data_dir), output_dir, recorders)
+    return csv_report.run(spark, upload_folder(spark, data_dir).path, output_dir, recorders)
 
 
 def csv_log_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the timelines of each file's earliest fight as CSV, and return them as read back."""
     output_dir = new_folder(spark, "timelines")
-    fights = csv_report.read_first_fights(spark, upload_folder(spark, data_dir))
+    with upload_folder(spark, data_dir) as uploads:
+        fights = csv_report.read_first_fights(spark, uploads)
     csv_report.write_timelines(fights, output_dir)
     return csv_report.read_timelines(spark, output_dir)
 
 
 def text_log_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's damage and healing in each file's first fight, by the whole-line rule."""
-    return text_report.totals(spark, upload_folder(spark, data_dir))
+    return text_report.totals(spark, upload_folder(spark, data_dir).path)
 
 
 def text_log_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spell runs that each file's recorder repeats in its first fight."""
     recorders = read_table(spark, data_dir, "log_files")
-    return text_report.rotations(spark, upload_folder(spark, data_dir), recorders)
+    with upload_folder(spark, data_dir) as uploads:
+        return text_report.rotations(spark, uploads, recorders)
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into an event table and a quarantine, and account for each file's lines."""
-    event_store = ingest.run(spark, upload_folder(spark, data_dir), new_folder(spark, "ingest"))
+    with upload_folder(spark, data_dir) as uploads:
+        event_store = ingest.run(spark, uploads, new_folder(spark, "ingest"))
     return ingest.account(event_store, read_table(spark, data_dir, "log_files"))
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raidmeter.scaling.scratch import new_folder
+from raidmeter.scaling.scratch import new_folder, temporary_folder
 from raidmeter.sources.tables import read_table
 from raidmeter.sources.uploads import in_upload_order, write_log_files
-from raidmeter.streaming.feeds import replay_table, watch_log_files
+from raidmeter.streaming.feeds import watch_log_files
 from raidmeter.streaming.fights import LiveEncounters, LiveMeters, LiveRotations
 from raidmeter.streaming.lines import FileReports, LineIngest, TermCounts
 from raidmeter.streaming.rates import CombatSessions, LiveTimeline, SlidingRates
@@ -14,16 +14,16 @@ from raidmeter.streaming.rates import CombatSessions, LiveTimeline, SlidingRates
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines parsed on arrival into an event table, each exactly once."""
     job = LineIngest(spark, new_folder(spark, "live-ingest"))
-    return job.run(replay_table(spark, data_dir, "log_lines", job.narrow)).drop("target_unit")
+    return job.replay(data_dir, "log_lines").drop("target_unit")
 
 
 def stream_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A report on the first fight of each upload, made as it lands in a watched folder."""
-    watched = new_folder(spark, "uploads")
     job = FileReports(spark, new_folder(spark, "live-reports"))
-    for uploads in in_upload_order(read_table(spark, data_dir, "log_files")):
-        write_log_files(uploads, watched)
-        job.run(watch_log_files(spark, watched))
+    with temporary_folder(spark, "uploads") as watched:
+        for uploads in in_upload_order(read_table(spark, data_dir, "log_files")):
+            write_log_files(uploads, watched)
+            job.run(watch_log_files(spark, watched))
     return job.result()
 
 
@@ -31,40 +31,40 @@ def stream_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the arriving lines that mention each search term."""
     terms = read_table(spark, data_dir, "search_terms")
     job = TermCounts(spark, new_folder(spark, "live-counts"), terms)
-    return job.run(replay_table(spark, data_dir, "log_lines", job.narrow))
+    return job.replay(data_dir, "log_lines")
 
 
 def stream_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log's damage and healing per second, corrected as late rows arrive."""
     job = LiveTimeline(spark, new_folder(spark, "live-timeline"))
-    return job.run(replay_table(spark, data_dir, "combat_events", job.narrow))
+    return job.replay(data_dir, "combat_events")
 
 
 def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's damage per second over 30 seconds, refreshed every 10."""
     job = SlidingRates(spark, new_folder(spark, "live-rates"))
-    return job.run(replay_table(spark, data_dir, "combat_events", job.narrow))
+    return job.replay(data_dir, "combat_events")
 
 
 def stream_combat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of combat told from pauses in damage, which works for logs without markers too."""
     job = CombatSessions(spark, new_folder(spark, "live-sessions"))
-    return job.run(replay_table(spark, data_dir, "combat_events", job.narrow))
+    return job.replay(data_dir, "combat_events")
 
 
 def stream_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fights are open, finished or abandoned, although markers arrive out of order."""
     job = LiveEncounters(spark, new_folder(spark, "live-encounters"))
-    return job.run(replay_table(spark, data_dir, "combat_events", job.narrow))
+    return job.replay(data_dir, "combat_events")
 
 
 def stream_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage and healing meters for every fight, including those still in progress."""
     job = LiveMeters(spark, new_folder(spark, "live-meters"))
-    return job.run(replay_table(spark, data_dir, "combat_events", job.narrow))
+    return job.replay(data_dir, "combat_events")
 
 
 def stream_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's frequent spell runs, revised as late casts take their place in the order."""
     job = LiveRotations(spark, new_folder(spark, "live-rotations"))
-    return job.run(replay_table(spark, data_dir, "combat_events", job.narrow))
+    return job.replay(data_dir, "combat_events")

@@ -43,7 +43,7 @@ WITH hits AS (
 SELECT log_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_events,
        sum(amount)::BIGINT AS total
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY log_id ORDER BY ts) AS n_pauses
+    SELECT *, sum(IF(after_pause, 1, 0)) OVER (PARTITION BY log_id ORDER BY ts) AS n_pauses
     FROM hits
 )
 GROUP BY log_id, n_pauses

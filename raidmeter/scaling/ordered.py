@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raidmeter.scaling.joins import attach, join_side
-from raidmeter.scaling.scratch import Measured, checkpoint, measure, store
+from raidmeter.scaling.scratch import Measured, measure, store
 
 Values = Mapping[str, Column]
 
@@ -86,7 +86,7 @@ def accumulate_blocks(
     a struct that begins with the order columns is the latest earlier value.
 
     ``rows`` has non-null keys and a ``block`` column that never falls along ``order``. They are
-    checkpointed and read twice, unless ``single_block`` vouches that no group has several blocks.
+    stored and read twice, unless ``single_block`` vouches that no group has several blocks.
     """
     sums, maxima = sums or {}, maxima or {}
     values = {**sums, **maxima}
@@ -98,7 +98,7 @@ def accumulate_blocks(
     if single_block:
         return rows.withColumns(local).drop("block")
 
-    rows = checkpoint(rows)
+    rows = store(rows)
     totals = rows.groupBy(*keys, "block").agg(
         *(fold(values[name]).alias(name) for name, fold in folds.items())
     )

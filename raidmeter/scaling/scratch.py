@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from threading import Thread
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from raidmeter.scaling.limits import BROADCAST_BYTES, TASK_ROWS
-from raidmeter.sources import filesystem
+from raidmeter.sources.filesystem import TemporaryFolder
 
 _OBSERVATION_WAIT_S = 1.0
 
@@ -31,11 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """Make a folder inside the shared one, for use in a ``with`` block."""
+    return TemporaryFolder(spark, shared_folder(spark), purpose)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder inside the shared one that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, path)
-    return path
+    return temporary_folder(spark, purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -32,13 +32,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name, at ``path``.
+
+    It is removed when the application ends or, if it is used in one, when its ``with`` block does.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *exception: object) -> None:
+        self._system.delete(self._location, True)
 
 
 def numbered_folder(parent: str, kind: str, number: int) -> str:

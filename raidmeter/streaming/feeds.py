@@ -1,14 +1,15 @@
 """Streams of archive rows and of log files."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from raidmeter.scaling.scratch import new_folder
+from raidmeter.scaling.scratch import temporary_folder
 from raidmeter.sources.log_folder import file_id
 from raidmeter.sources.tables import read_table, table_path
 
@@ -27,25 +28,27 @@ def watch_table(
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
+@contextmanager
 def replay_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
     narrow: Callable[[DataFrame], DataFrame] | None = None,
     n_batches: int = 3,
-) -> DataFrame:
-    """An archive table as a stream of about ``n_batches`` batches, to backfill a live job.
+) -> Iterator[DataFrame]:
+    """An archive table as a stream of about ``n_batches`` batches, to try a live job on.
 
     A batch is made of whole files, so a table with too few of them is first copied into more.
     Passing the job's ``narrow`` spares copying what it would drop unread.
     """
     table = read_table(spark, data_dir, name)
     folder, n_files = table_path(data_dir, name), len(table.inputFiles())
-    if n_files < max(n_batches, 2):
-        table = narrow(table) if narrow else table
-        folder = f"{new_folder(spark, 'replay')}/{name}"
-        n_files = _write_for_batches(table, folder, n_batches)
-    return watch_table(spark, folder, table.schema, math.ceil(n_files / n_batches))
+    with temporary_folder(spark, "replay") as scratch:
+        if n_files < max(n_batches, 2):
+            table = narrow(table) if narrow else table
+            folder = f"{scratch}/{name}"
+            n_files = _write_for_batches(table, folder, n_batches)
+        yield watch_table(spark, folder, table.schema, math.ceil(n_files / n_batches))
 
 
 def _write_for_batches(rows: DataFrame, folder: str, n_batches: int) -> int:

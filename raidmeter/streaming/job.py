@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from raidmeter.session import few_listing_tasks
 from raidmeter.sources.load_tables import TableFolder
+from raidmeter.streaming.feeds import replay_table
 
 
 class LiveJob(ABC):
     """A job whose ``tables`` and stream checkpoint all lie under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.tables = TableFolder(spark, folder)
 
@@ -44,3 +46,8 @@ class LiveJob(ABC):
         with few_listing_tasks(stream.sparkSession):
             self.start(stream, every).awaitTermination()
         return self.result()
+
+    def replay(self, data_dir: str, table: str) -> DataFrame:
+        """Run a new job over a whole archive table, in several batches, and return the result."""
+        with replay_table(self.spark, data_dir, table, self.narrow) as stream:
+            return self.run(stream)

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import DAMAGE, HEAL
-from raidmeter.functions.text import mentions
 from raidmeter.log_format import LogFormat
 from raidmeter.operators import encounters, meters, mining, search, slices, timelines
 from raidmeter.operators.combat_log import CombatLog
@@ -131,7 +130,7 @@ def test_a_sequence_by_whole_lines_includes_spells_cast_on_the_player(log):
         casts = sequences.casts().where("actor = 'Ana-Realm'")
         return [spell for _, spell in rows_of(casts, "pos", "spell")]
 
-    named = CombatLog(log.events.withColumn("player", F.lit("Ana-Realm")), log.spans)
-    by_line = SpellSequences(named, mentions("player"), owner="player", text="line")
+    named = CombatLog(log.events, log.encounters.withColumn("player", F.lit("Ana-Realm")))
+    by_line = SpellSequences(named, mentioning="player")
     assert spells(SpellSequences(log)) == ["Strike", "Strike", "Strike", "Cleave"]
     assert spells(by_line) == ["Strike", "Strike", "Bite", "Strike", "Cleave"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raidmeter.plans import live_sql
 from raidmeter.sources.tables import SCHEMAS
-from raidmeter.streaming.feeds import replay_table, watch_log_files, watch_table
+from raidmeter.streaming.feeds import watch_log_files, watch_table
 from raidmeter.streaming.fights import LiveEncounters, LiveMeters, LiveRotations
 from raidmeter.streaming.job import LiveJob
 from raidmeter.streaming.lines import FileReports, LineIngest, TermCounts
@@ -169,7 +169,18 @@ def test_each_file_is_reported_once_however_old_it_is(spark, tmp_path):
 
 def test_a_replay_has_several_batches_and_every_line_lands_in_one_place(spark, odd_dir, tmp_path):
     job = LineIngest(spark, str(tmp_path))
-    events = job.run(replay_table(spark, odd_dir, "log_lines"))
+    events = job.replay(odd_dir, "log_lines")
     stored = [row[:2] for table in (events, job.store.quarantine()) for row in rows_of(table)]
     assert job.store.last_load() == 2
     assert sorted(stored) == sorted({row[:2] for row in odd_archive.tables()["log_lines"]})
+
+
+def test_a_table_of_many_files_is_replayed_in_place_and_left_as_it_is(spark, tmp_path):
+    table = tmp_path / "combat_events.parquet"
+    table.mkdir()
+    for row in event_rows([hit(0)] * 6):
+        pq.write_table(arrow_table([row], SCHEMAS["combat_events"]), table / f"{row[1]}.parquet")
+    job = LiveTimeline(spark, str(tmp_path / "job"))
+    assert rows_of(job.replay(str(tmp_path), "combat_events")) == [(1, "Damage", at(0), 6, 600)]
+    assert job.table.last_load() == 2
+    assert len(list(table.iterdir())) == 6
