@@ -5,41 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raidmeter.functions.clock import clock_second
+from raidmeter.functions.clock import clock_second, floor_time
 from raidmeter.functions.units import has_realm, is_apart_from_boss, is_player
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
+from raidmeter.scaling.components import connected_components
 from raidmeter.scaling.joins import attach
-from raidmeter.scaling.scratch import checkpoint, measure, store
+from raidmeter.scaling.scratch import checkpoint, measure
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire ``edges`` (``child``, ``parent``) until each child's parent is its component's least.
-
-    Every parent must be less than its child. This is the large-star, small-star method of Kiveris
-    and others (2014), which needs about a logarithmic number of passes even on long chains.
-    """
-    edges = checkpoint(edges.distinct())
-    while True:
-        nodes = measure(
-            edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, above)")
-            .groupBy("node")
-            .agg(F.expr("min(above) AS least"), F.expr("count(*) AS degree"))
-            .where("least IS NOT NULL AND degree > 1")
-            .selectExpr("node AS parent", "least")
-        )
-        if nodes.n_rows == 0:
-            return edges
-        lifted = checkpoint(
-            attach(edges, nodes, ["parent"], "left").selectExpr(
-                "child", "coalesce(least, parent) AS parent"
-            )
-        )
-        least = measure(lifted.groupBy("child").agg(F.expr("min(parent) AS least")))
-        merged = attach(lifted, least, ["child"]).selectExpr(
-            "IF(parent = least, child, parent) AS child", "least AS parent"
-        )
-        edges = store(merged.distinct())
+# Two recordings of one fight start at most this many seconds apart and share this much of a roster.
+CLOCK_TOLERANCE_S = 5
+MIN_OVERLAP = Fraction(1, 2)
 
 
 def communities(log: CombatLog) -> DataFrame:
@@ -51,18 +27,12 @@ def communities(log: CombatLog) -> DataFrame:
     hub = F.min("actor").over(Window.partitionBy(*ENCOUNTER))
     members = events.select(*ENCOUNTER, "actor").distinct()
     links = checkpoint(members.select(F.expr("actor AS child"), hub.alias("parent")).distinct())
-    stars = connected_components(links.where("parent < child"))
-    named = checkpoint(
-        stars.unionByName(links.where("parent = child"))
-        .groupBy(F.expr("child AS actor"))
-        .agg(F.expr("min(parent) AS group_name"))
-    )
-    sizes = measure(named.groupBy("group_name").agg(F.expr("count(*) AS group_size")))
-    return attach(named, sizes, ["group_name"]).select("actor", "group_name", "group_size")
+    groups = _groups(links.where("parent = child").select("child"), links.where("parent < child"))
+    return groups.selectExpr("child AS actor", "root AS group_name", "size AS group_size")
 
 
 def same_fights(
-    log: CombatLog, seconds: int = 5, min_overlap: Fraction = Fraction(1, 2)
+    log: CombatLog, seconds: int = CLOCK_TOLERANCE_S, min_overlap: Fraction = MIN_OVERLAP
 ) -> DataFrame:
     """Pairs of encounters in different logs with one boss, close starts and similar rosters.
 
@@ -70,47 +40,74 @@ def same_fights(
     Srikant, 2007). Only encounters that do are compared, so a busy boss, or a name that appears
     in most fights, does not pair everything with everything.
     """
-    events = log.by_line("actor", once=False).where(is_player() & F.expr("boss IS NOT NULL"))
-    rosters = checkpoint(events.select(*ENCOUNTER, "boss", "start_ts", "actor").distinct())
-    candidates = _candidate_pairs(_rarest_first(rosters), seconds, min_overlap)
-
-    ours = rosters.select(*ENCOUNTER, "actor")
-    theirs = rosters.selectExpr("log_id AS other_log_id", "start_line AS other_start_line", "actor")
-    shared = (
-        candidates.join(ours.hint("merge"), ENCOUNTER)
-        .join(theirs.hint("merge"), theirs.columns)
-        .groupBy(*candidates.columns)
-        .agg(F.expr("count(*) AS n_shared"))
-    )
-    numerator, denominator = min_overlap.as_integer_ratio()
-    return shared.where(f"n_shared * {denominator} >= (sizes - n_shared) * {numerator}").selectExpr(
-        "* EXCEPT (sizes)", "n_shared / (sizes - n_shared) AS overlap"
-    )
+    rosters = _rosters(log)
+    candidates = _candidate_pairs(rosters, seconds, min_overlap).where("log_id < other_log_id")
+    return _similar_pairs(candidates, rosters, min_overlap)
 
 
-def recordings(log: CombatLog) -> DataFrame:
+def recordings(
+    log: CombatLog, seconds: int = CLOCK_TOLERANCE_S, min_overlap: Fraction = MIN_OVERLAP
+) -> DataFrame:
     """Each encounter with the fight that it is a recording of, and that fight's ``n_recordings``.
 
-    Encounters that ``same_fights`` links, directly or not, are one fight. Its least encounter names
-    it and ``is_first``, so keeping those rows counts every fight once.
+    Encounters that match as in ``same_fights``, in any logs and directly or not, are one fight. Its
+    least encounter names it and ``is_first``, so keeping those rows counts every fight once.
     """
-    links = same_fights(log).selectExpr(
+    rosters = _rosters(log)
+    copies = checkpoint(_copies(rosters, seconds))
+    outermost = copies.where("encounter IN (earliest, latest)").hint("merge")
+    compared = checkpoint(rosters.join(outermost, ENCOUNTER, "left_semi"))
+    pairs = _similar_pairs(_candidate_pairs(compared, seconds, min_overlap), compared, min_overlap)
+    matched = pairs.selectExpr(
         "struct(other_log_id AS log_id, other_start_line AS start_line) AS child",
         "struct(log_id, start_line) AS parent",
     )
-    later = measure(connected_components(links))
-    copies = measure(later.rows.groupBy(F.expr("parent AS fight")).count())
-    keyed = log.encounters.selectExpr(*ENCOUNTER, "boss", "struct(log_id, start_line) AS child")
-    linked = attach(keyed, later, ["child"], "left")
-    named = linked.withColumn("fight", F.coalesce("parent", "child"))
-    return attach(named, copies, ["fight"], "left").selectExpr(
-        *ENCOUNTER,
-        "boss",
-        "fight.log_id AS first_log_id",
-        "fight.start_line AS first_start_line",
-        "coalesce(count, 0) + 1 AS n_recordings",
-        "parent IS NULL AS is_first",
+    copied = copies.where("encounter <> earliest").selectExpr(
+        "greatest(encounter, earliest) AS child", "least(encounter, earliest) AS parent"
+    )
+    encounters = log.encounters.selectExpr("struct(log_id, start_line) AS child")
+    return _groups(encounters, matched.unionByName(copied)).selectExpr(
+        "child.*",
+        "root.log_id AS first_log_id",
+        "root.start_line AS first_start_line",
+        "size AS n_recordings",
+        "child = root AS is_first",
+    )
+
+
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``child`` with its component's ``root`` and ``size``. ``nodes`` holds every root."""
+    rooted = connected_components(links).unionByName(nodes.selectExpr("child", "child AS parent"))
+    named = checkpoint(rooted.groupBy("child").agg(F.expr("min(parent) AS root")))
+    sizes = measure(named.groupBy("root").agg(F.expr("count(*) AS size")))
+    return attach(named, sizes, ["root"])
+
+
+def _rosters(log: CombatLog) -> DataFrame:
+    """One row for each player of each encounter with a named boss."""
+    events = log.by_line("actor", where=has_realm(), once=False)
+    players = events.where(is_player() & F.expr("boss IS NOT NULL"))
+    return checkpoint(players.select(*ENCOUNTER, "boss", "start_ts", "actor").distinct())
+
+
+def _copies(rosters: DataFrame, seconds: int) -> DataFrame:
+    """Each ``encounter`` with the ``earliest`` and ``latest`` of its boss, roster and time slot.
+
+    These all match, and whatever matches one of them also matches the earliest or the latest. So
+    however often a fight was recorded, its copies need not be paired with one another.
+    """
+    slot = floor_time("start_ts", seconds) if seconds else F.col("start_ts")
+    fights = rosters.groupBy(*ENCOUNTER, "boss", "start_ts").agg(
+        F.expr("struct(log_id, start_line) AS encounter"),
+        F.expr("bit_xor(xxhash64(actor)) AS roster"),
+        slot.alias("slot"),
+    )
+    alike = ["boss", "roster", "slot"]
+    ends = fights.groupBy(*alike).agg(
+        F.expr("min(struct(start_ts, encounter)).encounter AS earliest"),
+        F.expr("max(struct(start_ts, encounter)).encounter AS latest"),
     )
+    return attach(fights, measure(ends), alike)
 
 
 def _rarest_first(rosters: DataFrame) -> DataFrame:
@@ -125,22 +122,22 @@ def _rarest_first(rosters: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(members: DataFrame, seconds: int, min_overlap: Fraction) -> DataFrame:
-    """Pairs of encounters that share a player early enough in both to reach the overlap."""
+def _candidate_pairs(rosters: DataFrame, seconds: int, min_overlap: Fraction) -> DataFrame:
+    """Pairs of encounters that share a player rare enough in both to reach the overlap."""
     numerator, denominator = min_overlap.as_integer_ratio()
     fight = "struct(log_id, start_line, start_ts, size)"
-    slotted = members.withColumn("second", clock_second("start_ts"))
+    members = _rarest_first(rosters).withColumn("second", clock_second("start_ts"))
     slot = f"second DIV {max(seconds, 1)}"
-    larger = slotted.where(f"n_from_here * {denominator} >= size * {numerator}").selectExpr(
+    larger = members.where(f"n_from_here * {denominator} >= size * {numerator}").selectExpr(
         "boss", "actor", f"{slot} AS slot", f"{fight} AS larger"
     )
-    smaller = slotted.where(
+    smaller = members.where(
         f"n_from_here * {denominator + numerator} >= size * {2 * numerator}"
     ).selectExpr(
         "boss", "actor", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot", f"{fight} AS smaller"
     )
     pairs = larger.join(smaller.hint("merge"), ["boss", "actor", "slot"]).where(
-        "smaller.size <= larger.size AND smaller.log_id <> larger.log_id"
+        "smaller.size <= larger.size AND smaller <> larger"
         f" AND abs(smaller.start_ts - larger.start_ts) <= INTERVAL {seconds:d} SECONDS"
     )
     return pairs.selectExpr(
@@ -151,3 +148,19 @@ def _candidate_pairs(members: DataFrame, seconds: int, min_overlap: Fraction) ->
         "boss",
         "smaller.size + larger.size AS sizes",
     ).distinct()
+
+
+def _similar_pairs(candidates: DataFrame, rosters: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """The candidates that do reach the overlap, with ``n_shared`` and ``overlap``."""
+    ours = rosters.select(*ENCOUNTER, "actor")
+    theirs = rosters.selectExpr("log_id AS other_log_id", "start_line AS other_start_line", "actor")
+    shared = (
+        candidates.join(ours.hint("merge"), ENCOUNTER)
+        .join(theirs.hint("merge"), theirs.columns)
+        .groupBy(*candidates.columns)
+        .agg(F.expr("count(*) AS n_shared"))
+    )
+    numerator, denominator = min_overlap.as_integer_ratio()
+    return shared.where(f"n_shared * {denominator} >= (sizes - n_shared) * {numerator}").selectExpr(
+        "* EXCEPT (sizes)", "n_shared / (sizes - n_shared) AS overlap"
+    )

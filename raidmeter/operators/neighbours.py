@@ -9,6 +9,8 @@ players with the fewest habits. Nobody who shares exactly that subset can be mor
 few, so the best neighbours are found exactly, with work that is linear in the number of players.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +25,16 @@ MOST_HABITS = 20
 # A player with more habits than this is scattered: they follow no rotation, and have too many
 # subsets to be filed under.
 MOST_HABITS_BY_SUBSET = 10
+_IS_SCATTERED = f"size > {MOST_HABITS_BY_SUBSET}"
+
 
-# A subset's id is the exclusive or of its habits' ids, so their order does not matter.
-_EVERY_SUBSET = """aggregate(
-    habits,
-    array(named_struct('subset', 0L, 'n_shared', 0)),
-    (known, habit) -> concat(known, transform(known, smaller ->
-        named_struct('subset', smaller.subset ^ habit, 'n_shared', smaller.n_shared + 1))))"""
+def _every_subset(ids: str) -> str:
+    """SQL for one row per ``subset`` of ``n_shared`` ids, named by their exclusive or."""
+    return f"""inline(aggregate(
+        {ids},
+        array(named_struct('subset', 0L, 'n_shared', 0)),
+        (known, id) -> concat(known, transform(known, smaller ->
+            named_struct('subset', smaller.subset ^ id, 'n_shared', smaller.n_shared + 1)))))"""
 
 
 def habits(transition_counts: DataFrame) -> DataFrame:
@@ -44,57 +49,67 @@ def habits(transition_counts: DataFrame) -> DataFrame:
 
 
 def nearest_players(players: DataFrame, k: int = 5) -> DataFrame:
-    """For each row of ``habits``, the ``k`` most similar others, with their ``similarity``."""
-    sized = measure(players.selectExpr("actor", "habits", "size(habits) AS size"), most="max(size)")
-    if (sized.facts["most"] or 0) <= MOST_HABITS_BY_SUBSET:
-        pairs = _pairs_by_subset(sized.rows, k)
-    else:
-        by_subset, by_rare_habit = together(
-            players.sparkSession,
-            lambda: _pairs_by_subset(sized.rows.where(f"size <= {MOST_HABITS_BY_SUBSET}"), k),
-            lambda: _pairs_by_rare_habit(sized.rows, k),
-        )
-        pairs = by_subset.unionByName(by_rare_habit)
+    """For each row of ``habits``, the ``k`` most similar others, with their ``similarity``.
+
+    Of the players with the very same habits, ``k + 1`` stand for all. The rest need look no further
+    than these twins.
+    """
+    players = checkpoint(players.selectExpr("actor", "habits", "size(habits) AS size"))
+    examples = measure(
+        top_per_group(players, ["habits"], ["actor"], k + 1).drop("rank"), most="max(size)"
+    )
+    searches = [
+        partial(_twins, players, examples.rows),
+        partial(_pairs_by_subset, examples.rows.where(f"NOT ({_IS_SCATTERED})"), k),
+    ]
+    if (examples.facts["most"] or 0) > MOST_HABITS_BY_SUBSET:
+        searches.append(partial(_pairs_by_rare_habits, examples.rows))
+    pairs = reduce(DataFrame.unionByName, together(players.sparkSession, *searches))
     similar = (
-        pairs.selectExpr("*", "n_shared / (size + neighbour_size - n_shared) AS similarity")
-        .where("actor <> neighbour AND similarity >= 0.5")
+        pairs.where("actor <> neighbour AND similarity >= 0.5")
         .groupBy("actor", "neighbour")
         .agg(F.expr("max(similarity) AS similarity"))
     )
     return top_per_group(similar, ["actor"], [F.desc("similarity"), "neighbour"], k).drop("rank")
 
 
+def _twins(players: DataFrame, examples: DataFrame) -> DataFrame:
+    offered = measure(examples.selectExpr("habits", "actor AS neighbour"))
+    return attach(players, offered, ["habits"]).selectExpr("actor", "neighbour", "1D AS similarity")
+
+
 def _pairs_by_subset(players: DataFrame, k: int) -> DataFrame:
-    subsets = players.selectExpr("actor", "size", f"inline({_EVERY_SUBSET})")
+    subsets = players.selectExpr("actor", "size", _every_subset("habits"))
     filed = subsets.where("n_shared * 2 >= size")
     closest = top_per_group(filed, ["subset"], ["size", "actor"], k + 1).selectExpr(
         "subset", "actor AS neighbour", "size AS neighbour_size"
     )
-    return attach(filed, measure(closest), ["subset"]).drop("subset")
+    return attach(filed, measure(closest), ["subset"]).selectExpr(
+        "actor", "neighbour", "n_shared / (size + neighbour_size - n_shared) AS similarity"
+    )
 
 
-def _pairs_by_rare_habit(players: DataFrame, k: int) -> DataFrame:
-    """The pairs with a scattered player. Similar players share a habit in their rarer halves.
+def _pairs_by_rare_habits(players: DataFrame) -> DataFrame:
+    """The pairs with a scattered player, by prefix filtering (Wang, Li and Feng, 2012).
 
-    Players with the very same habits are interchangeable, so a few of them stand for all.
+    Such a pair shares so many habits that three of them lie among the rarest of both players.
     """
-    in_reach = players.where(f"size * 2 > {MOST_HABITS_BY_SUBSET}")
-    single = in_reach.selectExpr("*", "explode(habits) AS habit")
+    least_shared = f"greatest((size + 1) DIV 2, {MOST_HABITS_BY_SUBSET // 2 + 1})"
+    single = players.where(f"size >= {least_shared}").selectExpr("*", "explode(habits) AS habit")
     counted = attach(single, measure(single.groupBy("habit").count()), ["habit"])
-    by_rarity = top_per_group(counted, ["actor"], ["count", "habit"], None)
-    rare = checkpoint(by_rarity.where("rank <= size DIV 2 + 1").drop("count", "rank"))
-
-    is_scattered = f"size > {MOST_HABITS_BY_SUBSET}"
-    offered = top_per_group(rare, ["habits", "habit"], ["actor"], k + 1).selectExpr(
-        "habit", f"{is_scattered} AS is_scattered", "actor AS neighbour", "habits AS their_habits"
+    by_rarity = "sort_array(collect_list(struct(count, habit))).habit"
+    prefixes = counted.groupBy(*players.columns).agg(
+        F.expr(f"slice({by_rarity}, 1, int(size - {least_shared} + 3)) AS rarest")
+    )
+    filed = checkpoint(prefixes).selectExpr("*", _every_subset("rarest")).where("n_shared = 3")
+    offered = filed.selectExpr(
+        "subset", f"{_IS_SCATTERED} AS is_scattered", "actor AS neighbour", "habits AS theirs"
     )
-    seeking = rare.selectExpr(
-        "*", f"explode(IF({is_scattered}, array(true, false), array(true))) AS is_scattered"
+    seeking = filed.selectExpr(
+        "*", f"explode(IF({_IS_SCATTERED}, array(true, false), array(true))) AS is_scattered"
     )
-    return attach(seeking, measure(offered), ["habit", "is_scattered"]).selectExpr(
+    return attach(seeking, measure(offered), ["subset", "is_scattered"]).selectExpr(
         "actor",
-        "size",
         "neighbour",
-        "size(their_habits) AS neighbour_size",
-        "size(array_intersect(habits, their_habits)) AS n_shared",
+        "size(array_intersect(habits, theirs)) / size(array_union(habits, theirs)) AS similarity",
     )

@@ -56,7 +56,7 @@ SELECT log_id, line_no, row_number() OVER (ORDER BY ts, log_id, line_no) AS posi
 FROM ev
 """)
 
-SAME_FIGHT_MATCHES = over_events("""
+_MATCHING_ENCOUNTERS = """
 WITH rosters AS (
     SELECT log_id, start_line, boss, start_ts, list(DISTINCT actor) AS players
     FROM by_line WHERE is_player GROUP BY ALL
@@ -65,23 +65,22 @@ SELECT a.log_id, a.start_line, b.log_id AS other_log_id, b.start_line AS other_s
        len(list_intersect(a.players, b.players)) AS n_shared,
        n_shared / (len(a.players) + len(b.players) - n_shared) AS overlap
 FROM rosters a JOIN rosters b
-  ON a.boss = b.boss AND a.log_id < b.log_id
+  ON a.boss = b.boss
  AND b.start_ts BETWEEN a.start_ts - INTERVAL 5 SECONDS AND a.start_ts + INTERVAL 5 SECONDS
 WHERE overlap >= 0.5
-""")
+"""
+
+SAME_FIGHT_MATCHES = over_events(
+    f"SELECT * FROM ({_MATCHING_ENCOUNTERS}) WHERE log_id < other_log_id"
+)
 
 FIGHT_RECORDINGS = over_events(f"""
-WITH RECURSIVE links AS (
-    SELECT unnest([log_id, other_log_id]) AS from_log, unnest([other_log_id, log_id]) AS to_log,
-           unnest([start_line, other_start_line]) AS from_line,
-           unnest([other_start_line, start_line]) AS to_line
-    FROM ({SAME_FIGHT_MATCHES})
-),
+WITH RECURSIVE links AS MATERIALIZED ({_MATCHING_ENCOUNTERS}),
 reached AS (
-    SELECT log_id, start_line, boss, log_id AS first_log_id, start_line AS first_start_line FROM enc
+    SELECT log_id, start_line, log_id AS first_log_id, start_line AS first_start_line FROM enc
     UNION
-    SELECT log_id, start_line, boss, to_log, to_line
-    FROM reached JOIN links ON from_log = first_log_id AND from_line = first_start_line
+    SELECT reached.log_id, reached.start_line, other_log_id, other_start_line
+    FROM reached JOIN links ON links.log_id = first_log_id AND links.start_line = first_start_line
 )
 SELECT DISTINCT ON (log_id, start_line) *,
        count(*) OVER (PARTITION BY log_id, start_line) AS n_recordings,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from raidmeter.operators import activity, encounters, meters, slices, timelines
+from raidmeter.operators import activity, encounters, groups, meters, slices, timelines
 from tests.support import Event, at, combat_log, end, heal, hit, rows_of, start
 
 
@@ -87,3 +87,22 @@ def test_a_death_recap_names_the_last_hit_and_sums_what_came_before(spark):
         (1, 1, None, None, None, 0, 0),
         (2, 5, "Wolf", "Bite", 5, 75, 100),
     ]
+
+
+def recording(seconds: float, players: str) -> list[Event]:
+    return [start(seconds), *(hit(seconds, f"{player}-Realm") for player in players), end(99)]
+
+
+def test_fights_match_up_to_five_seconds_apart_and_from_half_a_roster(spark):
+    logs = [(0, "AB"), (5, "ABCD"), (-5.001, "AB"), (1, "AXY")]
+    matches = groups.same_fights(combat_log(spark, *(recording(*log) for log in logs)))
+    assert rows_of(matches, "log_id", "other_log_id", "n_shared", "overlap") == [(1, 2, 2, 0.5)]
+
+
+def test_recordings_are_linked_through_many_copies(spark):
+    copies = [recording(tenths / 10, "ABC") for tenths in range(50)]
+    log = combat_log(spark, recording(9.9, "AB"), *copies, recording(-5, "BC"), recording(15, "AB"))
+    assert rows_of(groups.recordings(log), "log_id", "first_log_id", "n_recordings") == [
+        *((log_id, 1, 52) for log_id in range(1, 53)),
+        (53, 53, 1),
+    ]

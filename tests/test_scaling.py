@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from raidmeter.operators.groups import connected_components
 from raidmeter.scaling import ordered
+from raidmeter.scaling.components import connected_components
 from raidmeter.scaling.joins import attach, same_logs_as
 from raidmeter.scaling.repeats import drop_repeats
 from raidmeter.scaling.scratch import measure, shared_folder, store
