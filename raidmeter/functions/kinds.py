@@ -37,9 +37,10 @@ class Rule(Enum):
     LINE = "line"  # the raw line contains it anywhere; used by unit totals
 
 
+# The plain test under CONTAINS settles most rows before the slower pattern is tried.
 _TESTS = {
     Rule.SUFFIX: "endswith(event_type, '{token}')",
-    Rule.CONTAINS: "contains(lower(event_type), lower('{token}'))",
+    Rule.CONTAINS: "contains(event_type, '{token}') OR event_type RLIKE '(?i){token}'",
     Rule.LINE: "contains(line, '{token}')",
 }
 

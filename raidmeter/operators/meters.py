@@ -32,7 +32,10 @@ def player_rates(log: CombatLog, series: Sequence[Series] = BOTH) -> DataFrame:
 def leaderboards(
     log: CombatLog, series: Sequence[Series] = BOTH, top: int | None = None
 ) -> DataFrame:
-    """The players of each encounter and series, ranked by rate and then by name."""
+    """The players of each encounter and series, ranked by rate and then by name.
+
+    Only one row per player is sorted, however many events the encounter has.
+    """
     rates = player_rates(log, series).select(
         *ENCOUNTER, "series", "actor", "boss", "duration_s", "total", "rate"
     )

@@ -105,11 +105,16 @@ class LoadTable:
         """Merge all loads into one folder, and return the folders that are no longer read."""
         last = self.last_load()
         if len(self._needed()) > 1:
-            folded = self.read().selectExpr("*", f"{last:d}L AS load")
-            self._store("base", last, folded if self._fold else self.appended())
+            self._store("base", last, self._merged(last))
         folders = [*self._folders("base").values(), *self._folders("load").values()]
         return sorted(set(folders) - set(self._needed()))
 
+    def _merged(self, last: int) -> DataFrame:
+        if self._fold:
+            return self.read().selectExpr("*", f"{last:d}L AS load")
+        # Neighbouring loads share a file, so that reading some loads still skips the others.
+        return self.appended().repartitionByRange("load", self._lookup or "load")
+
     def _folders(self, kind: str) -> dict[int, str]:
         return filesystem.complete_folders(self._spark, self._path, kind)
 

@@ -71,16 +71,15 @@ def read_lines(spark: SparkSession, folder: str, only: Iterable[int] | None = No
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES.of(spark)} OR {_IS_COMPRESSED}"
     is_chosen = F.lit(True) if only is None else is_among("file_id", only)
 
-    def chosen_files(source: str) -> DataFrame:
-        files = spark.read.format(source).load(folder)
-        return files.select("*", "_metadata", file_id()).where(is_chosen)
-
-    whole = chosen_files("binaryFile")
-    small = whole.where(f"NOT ({is_large})").selectExpr("file_id", "string(content) AS text")
-    lines = explode_lines(small, "text")
-    if whole.where(is_large).isEmpty():
+    def chosen_files(*, whole: bool) -> DataFrame:
+        files = spark.read.text(folder, wholetext=whole)
+        return files.select("value", "_metadata", file_id()).where(is_chosen)
+
+    small = chosen_files(whole=True).where(f"NOT ({is_large})")
+    large = chosen_files(whole=False).where(is_large)
+    lines = explode_lines(small.select("file_id", "value"), "value")
+    if large.isEmpty():
         return lines
-    large = chosen_files("text").where(is_large)
     scan = large.select("file_id", F.expr("value AS line"), *file_order())
     return lines.unionByName(number_lines(scan))
 

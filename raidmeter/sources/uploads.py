@@ -19,7 +19,8 @@ def write_log_files(uploads: DataFrame, folder: str) -> None:
 
     The tasks write the files themselves, since Spark's text writer can neither name a file nor
     leave its last line as it is. A file gets its name only when it is complete, so the folder can
-    be watched while this runs, and a task that is run again does no harm.
+    be watched while this runs, and a task that is run again does no harm. They use PyArrow, which
+    must be able to reach the folder; for HDFS it needs ``libhdfs``.
     """
     spark = uploads.sparkSession
     filesystem.make_folder(spark, folder)

@@ -58,9 +58,6 @@ class LiveEncounters(LiveJob):
         )
         self.table.write(load, revised)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class LiveMeters(LiveJob):
     """Each player's damage and healing in every fight; the rate follows when it is finished."""
@@ -88,9 +85,6 @@ class LiveMeters(LiveJob):
         )
         self.table.write(load, meters, deleted=touched.encounters.select(ENCOUNTER))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class LiveRotations(LiveJob):
     """Each actor's frequent spell runs in every finished fight."""
@@ -110,6 +104,3 @@ class LiveRotations(LiveJob):
         touched = self._journal.add(batch, load)
         runs = frequent_runs(SpellSequences(touched)).select(*RUN, "support")
         self.table.write(load, runs, deleted=touched.encounters.select(ENCOUNTER))
-
-    def result(self) -> DataFrame:
-        return self.table.read()

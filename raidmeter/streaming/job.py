@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from raidmeter.session import few_listing_tasks
-from raidmeter.sources.load_tables import TableFolder
+from raidmeter.sources.load_tables import LoadTable, TableFolder
 from raidmeter.streaming.feeds import replay_table
 
 
 class LiveJob(ABC):
-    """A job whose ``tables`` and stream checkpoint all lie under ``folder``."""
+    """A job that keeps ``table`` up to date. All that it stores lies under ``folder``."""
+
+    table: LoadTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -26,9 +28,9 @@ class LiveJob(ABC):
     def apply(self, batch: DataFrame, load: int) -> None:
         """Fold a narrowed batch into the tables. After a stop, the same call is made again."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as it stands."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until nothing new is left."""

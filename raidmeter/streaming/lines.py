@@ -50,9 +50,6 @@ class TermCounts(LiveJob):
         counts = per_log.groupBy("term_id", "hour_start").agg(F.expr("sum(n_lines) AS n_lines"))
         self.table.write(load, counts)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class FileReports(LiveJob):
     """Appends a summary of the first fight of each file that ``watch_log_files`` delivers."""
@@ -69,6 +66,3 @@ class FileReports(LiveJob):
     def apply(self, batch: DataFrame, load: int) -> None:
         lines = number_lines(batch.withColumn("row_id", F.monotonically_increasing_id()))
         self.table.write(load, text_report.summaries(text_report.first_fights(lines, self._format)))
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -42,9 +42,6 @@ class LiveTimeline(LiveJob):
         timed = totals.withColumn("second_ts", second_start("second")).drop("second")
         self.table.write(load, timed)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class SlidingRates(LiveJob):
     """Each player's damage per second in windows of ``seconds`` that start every ``step``."""
@@ -102,7 +99,7 @@ class CombatSessions(LiveJob):
             batch.sparkSession, lambda: self._seen.fresh(batch, load), lambda: same_logs_as(batch)
         )
         hits = drop_repeats(fresh.select(_AMOUNTS))
-        # No pause fits inside a slot of one gap, so however busy a log is, it has few pieces.
+        # No pause fits inside a slot of one gap, so even the busiest log needs one piece per slot.
         slot = F.floor(clock_second("ts") / self._gap).alias("slot")
         new = hits.groupBy("log_id", slot).agg(
             F.expr("min(ts) AS first_ts"),
@@ -126,12 +123,10 @@ class CombatSessions(LiveJob):
         )
 
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
+        """A piece opens a session unless an earlier one reaches to within a gap of it."""
         in_time = Window.partitionBy("log_id").orderBy("first_ts")
         reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.expr(f"IF(first_ts - reached <= INTERVAL {self._gap} SECONDS, NULL, first_ts)")
         return pieces.withColumn("reached", reached).withColumn(
             "session_start", F.max(opening).over(in_time)
         )
-
-    def result(self) -> DataFrame:
-        return self.table.read()

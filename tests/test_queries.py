@@ -7,6 +7,7 @@ from importlib import import_module
 import pytest
 from pyspark.sql import SparkSession
 
+from raidmeter.plans import estimates
 from raidmeter.plans.catalog import QUERIES
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -18,11 +19,11 @@ SETTINGS = {
     "empty": ("spark", "empty_dir"),
 }
 
-STATED_MODULES = ("files", "lines", "encounters", "meters", "timelines", "rotations", "standings")
+MODULES = sorted({query.__module__ for query in QUERIES.values()} - {estimates.__name__})
 STATEMENTS = {
     name.lower(): statement
-    for module in (*STATED_MODULES, "live")
-    for name, statement in vars(import_module(f"raidmeter.plans.{module}_sql")).items()
+    for module in MODULES
+    for name, statement in vars(import_module(f"{module}_sql")).items()
     if name.lower() in QUERIES
 }
 UNSTATED = [name for name in QUERIES if name not in STATEMENTS]
