@@ -126,7 +126,7 @@ def _common_sets(used: DataFrame, threshold: Threshold, max_size: int) -> tuple[
     baskets = attach(used, common, ["spell"], "left").groupBy(*SEQUENCE).agg(
         F.expr("array(collect_list(IF(count IS NULL, NULL, spell))) AS sequence")
     )
-    sets = _prefix_span(baskets, total, needed, max_size)
+    sets = _prefix_span(checkpoint(baskets), total, needed, max_size)
     return sets.withColumn("spells", F.sort_array("spells")), total
 
 

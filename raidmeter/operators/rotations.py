@@ -22,12 +22,6 @@ MIN_SUPPORT = 6
 RUN = [*SEQUENCE, "length", "pattern"]
 
 
-def _candidate_runs(
-    sequences: SpellSequences, lengths: Sequence[int], min_support: int
-) -> DataFrame:
-    return sequences.runs(lengths, min_size=min_support + min(lengths) - 1)
-
-
 def _count_frequent(
     runs: DataFrame, keys: Sequence[str], min_support: int, **minima: str
 ) -> DataFrame:
@@ -57,7 +51,7 @@ def frequent_runs(
 
     ``carry`` names columns of the encounter to keep.
     """
-    runs = _candidate_runs(sequences, lengths, min_support)
+    runs = sequences.runs(lengths, min_support)
     return _count_frequent(runs, [*RUN, *carry], min_support, first_pos="pos", first_line="line_no")
 
 
@@ -65,7 +59,7 @@ def occurrences(
     sequences: SpellSequences, lengths: Sequence[int] = LENGTHS, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """The rows of ``SpellSequences.runs`` whose run is frequent in its sequence."""
-    runs = _candidate_runs(sequences, lengths, min_support)
+    runs = sequences.runs(lengths, min_support)
     support = F.count("*").over(Window.partitionBy(*RUN, "chunk"))
     counted = runs.where("is_whole").withColumn("support", support)
     found = counted.where(f"support >= {min_support:d}").drop("support")
@@ -94,7 +88,7 @@ def maximal_runs(sequences: SpellSequences) -> DataFrame:
     """
     last_spell = f"elt(length, {', '.join(run_columns(max(LENGTHS)))})"
     frequent = _count_frequent(
-        _candidate_runs(sequences, LENGTHS, MIN_SUPPORT),
+        sequences.runs(LENGTHS, MIN_SUPPORT),
         RUN,
         MIN_SUPPORT,
         first_chars=f"length(spell) + {len(SEPARATOR)}",

@@ -127,32 +127,60 @@ class SpellSequences:
         """``n_spells`` of each sequence."""
         return self.pieces.groupBy(*SEQUENCE).agg(F.expr("sum(size(casts)) AS n_spells"))
 
-    def casts(self, min_size: int = 1) -> DataFrame:
+    def casts(self) -> DataFrame:
         """One row per cast: ``pos``, ``line_no``, ``spell``, and ``next_1`` and so on after it.
 
-        Timed sequences add ``ts`` and ``next_ts``. Sequences below ``min_size`` may be left out.
+        Timed sequences add ``ts`` and ``next_ts``.
         """
-        shifted = {f"next_{step}": ("spell", step) for step in range(1, self.max_length)}
-        if "ts" in self._fields:
-            shifted["next_ts"] = ("ts", 1)
-        shared = [*SEQUENCE, "chunk", "is_whole", "boss", "start_ts"]
-        own = ["line_no", *self._fields]
-        arrays = self.chunks.where(f"size(casts) >= {min_size} OR NOT is_whole").selectExpr(
-            *shared,
-            "sequence(first_pos, first_pos + size(casts) - 1) AS pos",
-            *(f"casts.{field} AS {field}" for field in own),
-            *(
-                f"slice(concat(casts.{field}, ahead.{field}), {step + 1}, size(casts)) AS {name}"
-                for name, (field, step) in shifted.items()
-            ),
-        )
-        return arrays.select(*shared, F.inline(F.arrays_zip("pos", *own, *shifted)))
+        return self._unpack(self._with_successors())
 
-    def runs(self, lengths: Sequence[int], min_size: int = 1) -> DataFrame:
-        """Each cast once per complete run that starts with it, with ``length`` and ``pattern``."""
+    def runs(self, lengths: Sequence[int], min_support: int = 1) -> DataFrame:
+        """Each cast once per complete run that starts with it, with ``length`` and ``pattern``.
+
+        Runs that occur less than ``min_support`` times in their sequence may be left out.
+        """
         if not 1 <= min(lengths) <= max(lengths) <= self.max_length:
             raise ValueError(f"run lengths must lie between 1 and {self.max_length}")
+        chunks = self._with_successors()
+        if min_support > 1 and min(lengths) > 1:
+            chunks = _unlink_rare_pairs(chunks, min_support)
         glue = f" || '{SEPARATOR}' || "
         patterns = ", ".join(f"{length}, {glue.join(run_columns(length))}" for length in lengths)
         stacked = f"stack({len(lengths)}, {patterns}) AS (length, pattern)"
-        return self.casts(min_size).selectExpr("*", stacked).where("pattern IS NOT NULL")
+        return self._unpack(chunks).selectExpr("*", stacked).where("pattern IS NOT NULL")
+
+    def _with_successors(self) -> DataFrame:
+        successors = "slice(concat(casts.spell, ahead.spell), 2, size(casts) + size(ahead))"
+        return self.chunks.selectExpr("*", f"{successors} AS successors")
+
+    def _unpack(self, chunks: DataFrame) -> DataFrame:
+        arrays = {"pos": "sequence(first_pos, first_pos + size(casts) - 1)"}
+        for field in ("line_no", *self._fields):
+            arrays[field] = f"casts.{field}"
+        for step in range(1, self.max_length):
+            arrays[f"next_{step}"] = f"slice(successors, {step}, size(casts))"
+        if "ts" in self._fields:
+            arrays["next_ts"] = "slice(concat(casts.ts, ahead.ts), 2, size(casts))"
+        shared = [*SEQUENCE, "chunk", "is_whole", "boss", "start_ts"]
+        packed = chunks.selectExpr(*shared, *(f"{sql} AS {name}" for name, sql in arrays.items()))
+        return packed.selectExpr(*shared, f"inline(arrays_zip({', '.join(arrays)}))")
+
+
+def _unlink_rare_pairs(chunks: DataFrame, min_support: int) -> DataFrame:
+    """Make a successor null where a whole sequence has that pair too seldom.
+
+    A run is at most as frequent as its rarest pair, so this spares counting most distinct runs.
+    Pairs are compared by hash, which can only ever keep too many.
+    """
+    paired = chunks.selectExpr(
+        "*",
+        "zip_with(casts.spell, successors, (spell, next) -> xxhash64(spell, next)) AS pairs",
+        "sort_array(pairs) AS sorted",
+    )
+    repeated = f"filter(sorted, (pair, i) -> pair = get(sorted, i + {min_support - 1}))"
+    # As a plain column, this would be moved into the lambda below and computed for every cast.
+    counted = paired.selectExpr("*", f"explode(array(array_distinct({repeated}))) AS repeated")
+    kept = "(pair, next) -> IF(array_contains(repeated, pair), next, NULL)"
+    return counted.where("size(repeated) > 0 OR NOT is_whole").withColumn(
+        "successors", F.expr(f"IF(is_whole, zip_with(pairs, successors, {kept}), successors)")
+    )

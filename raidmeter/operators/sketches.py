@@ -50,7 +50,7 @@ def heavy_runs(sequences: SpellSequences, share: float = 0.001) -> DataFrame:
     """
     cut = 0.75 * share
     most_reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    runs = sequences.runs([sequences.max_length], min_size=sequences.max_length)
+    runs = sequences.runs([sequences.max_length])
     # Sketches merge in two steps, so that the last task does not receive one from every other.
     spread = runs.withColumn("merger", F.spark_partition_id() % _MERGERS)
     partial = spread.groupBy("length", "merger").agg(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from raidmeter.scaling.limits import INLINE_IDS, TASK_ROWS
 from raidmeter.scaling.scratch import Measured, measure
 
+# A function that keeps some of a table's rows or columns.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def join_side(table: Measured) -> DataFrame:
     """The table, marked to be broadcast if it is small enough and to be shuffled if not."""
@@ -39,7 +42,7 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
-def same_logs_as(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def same_logs_as(rows: DataFrame) -> Narrowing:
     """A function that narrows any table to the logs that occur in ``rows``.
 
     A few logs become a filter, with which Parquet skips the others unread. Many are joined.

@@ -43,13 +43,13 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, width: int
         "inline(transform(items, (item, i) ->"
         " named_struct('item', item, 'previous', get(items, i - 1), 'next', get(items, i + 1))))",
     )
-    inner_block = F.expr("IF(previous IS NULL OR next IS NULL, NULL, block)")
-    edges = Window.partitionBy(*keys, inner_block).orderBy(f"item.{order}")
-    return linked.select(
+    inner_block = "IF(previous IS NULL OR next IS NULL, NULL, block)"
+    edges = f"PARTITION BY {', '.join(keys)}, {inner_block} ORDER BY item.{order}"
+    return linked.selectExpr(
         *keys,
         "item.*",
-        F.coalesce("previous", F.lag("item").over(edges)).alias("previous"),
-        F.coalesce("next", F.lead("item").over(edges)).alias("next"),
+        f"coalesce(previous, lag(item) OVER ({edges})) AS previous",
+        f"coalesce(next, lead(item) OVER ({edges})) AS next",
     )
 
 

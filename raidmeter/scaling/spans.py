@@ -119,6 +119,11 @@ class Spans:
         left_over = events.selectExpr("*", PAGE).join(spans, is_near & within, "left_anti")
         return drop_repeats(left_over.drop("page"))
 
+    def touching(self, ranges: DataFrame, axis: Axis) -> DataFrame:
+        """``touching`` for these spans, with no more levels than the longest of them needs."""
+        top_level = int(math.log2((self.longest(axis) >> axis.bin_bits) + 1) / _LEVEL_BITS)
+        return touching(self.table.rows, ranges, axis, top_level)
+
     def _fits_broadcast(self, axis: Axis) -> bool:
         binned_bytes = self.table.facts[f"{axis.point}_bytes"] or 0
         return binned_bytes <= BROADCAST_BYTES.of(self.table.rows.sparkSession)
@@ -130,8 +135,7 @@ class Spans:
             binned = spans.where(f"{axis.low} < {axis.high}").selectExpr("*", axis.bins())
             keyed, event_key = binned.hint("broadcast"), axis.bin(axis.point)
         else:
-            top_level = int(math.log2((self.longest(axis) >> axis.bin_bits) + 1) / _LEVEL_BITS)
-            pages = touching(spans, extents(events, axis), axis, top_level)
+            pages = self.touching(extents(events, axis), axis)
             routed = pages.selectExpr(*spans.columns, "page AS bin").distinct()
             keyed, event_key = routed.hint("merge"), "page"
         renamed = keyed.withColumnsRenamed({"log_id": "span_log_id", "bin": "span_key"})

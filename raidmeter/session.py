@@ -7,13 +7,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The library works in any session. These settings clear away unused checkpoints, build plans
-# faster, and let the batches of a live job share their generated code.
+# The library works in any session. These settings only make it tidier and quicker.
 SETTINGS = {
+    # Remove checkpoints that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Build plans without recording the Python line behind every column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of a live job share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Logs are small files, so give each task more of them.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
 }
 

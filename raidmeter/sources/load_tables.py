@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.scaling.joins import is_among
+from raidmeter.scaling.joins import Narrowing, is_among
 from raidmeter.sources import filesystem
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -89,7 +89,7 @@ class LoadTable:
             rows = rows.unionByName(deletions, allowMissingColumns=True)
         self._store("load", load, rows.selectExpr("*", f"{load:d}L AS load"))
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The table's rows. ``narrow`` may pick some of its keys before anything is folded."""
         changes = self._stored()
         if narrow:

@@ -58,11 +58,6 @@ def explode_lines(files: DataFrame, text: str) -> DataFrame:
     return lines.where("pos < size - 1 OR line <> ''").select(*others, "line_no", "line")
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Replace the ``file_order`` of a scan by ``line_no``, from 0 for each ``file_id``."""
-    return number_parts(scan, ["file_id"], ["split_start"]).withColumnRenamed("row_no", "line_no")
-
-
 def read_lines(spark: SparkSession, folder: str, only: Iterable[int] | None = None) -> DataFrame:
     """``file_id``, ``line_no`` and ``line`` for every line of every file, or of ``only`` these ids.
 
@@ -81,7 +76,8 @@ def read_lines(spark: SparkSession, folder: str, only: Iterable[int] | None = No
     if large.isEmpty():
         return lines
     scan = large.select("file_id", F.expr("value AS line"), *file_order())
-    return lines.unionByName(number_lines(scan))
+    numbered = number_parts(scan, ["file_id"], ["split_start"])
+    return lines.unionByName(numbered.withColumnRenamed("row_no", "line_no"))
 
 
 def read_unnumbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams of archive rows and of log files."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from raidmeter.scaling.joins import Narrowing
 from raidmeter.scaling.scratch import temporary_folder
 from raidmeter.sources.log_folder import file_id
 from raidmeter.sources.tables import read_table, table_path
@@ -33,7 +34,7 @@ def replay_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    narrow: Narrowing | None = None,
     n_batches: int = 3,
 ) -> Iterator[DataFrame]:
     """An archive table as a stream of about ``n_batches`` batches, to try a live job on.
@@ -70,3 +71,14 @@ def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int = 100
     return lines.select(
         file_id(), F.expr("_metadata.file_block_start AS split_start"), F.expr("value AS line")
     )
+
+
+def in_file_order(batch: DataFrame) -> DataFrame:
+    """A batch of ``watch_log_files`` with a ``line_no`` that orders each file's lines, with gaps.
+
+    It is a row's place in its task, raised by a million for each byte before its split. That keeps
+    the splits of a file apart without counting their lines.
+    """
+    place_in_task = f"monotonically_increasing_id() % {2**33}"
+    line_no = f"split_start * 1000000 + {place_in_task} AS line_no"
+    return batch.selectExpr("file_id", line_no, "line")

@@ -1,6 +1,6 @@
 """Keeping events so that the fights that a load touches can be worked out again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,9 @@ from raidmeter.functions.clock import seconds_between
 from raidmeter.functions.kinds import is_marker
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import link_markers, markers
-from raidmeter.scaling.joins import join_side, same_logs_as
+from raidmeter.scaling.joins import Narrowing, join_side, same_logs_as
 from raidmeter.scaling.repeats import PAGE
-from raidmeter.scaling.scratch import measure
+from raidmeter.scaling.scratch import Measured, measure
 from raidmeter.scaling.spans import LINES, Axis, Spans, extents, touching
 from raidmeter.session import together
 from raidmeter.sources.load_tables import TableFolder
@@ -90,21 +90,26 @@ class Journal:
 
         Markers are only ever added, so a fight that a late one splits or cancels is among them.
         """
-        of_active_logs, _, _ = together(
+        (touched, pages, of_active_logs), _ = together(
             batch.sparkSession,
-            lambda: self._record_extents(batch, load),
+            lambda: self._locate(batch, load),
             lambda: self._events.write(load, batch.where(self._keep).select(self._columns)),
-            lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
         )
-        touched = Spans(self._touched_fights(self._markers.read(of_active_logs), load))
-        stored = touching(touched.table.rows, of_active_logs(self._extents.appended()), self._axis)
-        pages = measure(stored.select("log_id", "page", "load"), loads="collect_set(load)")
         events = of_active_logs(self._events.appended(pages.facts["loads"])).selectExpr("*", PAGE)
         return CombatLog(events.join(join_side(pages), ["log_id", "page"], "left_semi"), touched)
 
-    def _record_extents(self, batch: DataFrame, load: int) -> Callable[[DataFrame], DataFrame]:
-        self._extents.write(load, extents(batch, *self._axes))
-        return same_logs_as(self._extents.appended([load]))
+    def _locate(self, batch: DataFrame, load: int) -> tuple[Spans, Measured, Narrowing]:
+        """Index a load, and find the fights that it touches, their pages, and its logs."""
+        of_active_logs, _, _ = together(
+            batch.sparkSession,
+            lambda: same_logs_as(batch),
+            lambda: self._extents.write(load, extents(batch, *self._axes)),
+            lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
+        )
+        touched = Spans(self._touched_fights(self._markers.read(of_active_logs), load))
+        stored = touched.touching(of_active_logs(self._extents.appended()), self._axis)
+        pages = measure(stored.select("log_id", "page", "load"), loads="collect_set(load)")
+        return touched, pages, of_active_logs
 
     def _touched_fights(self, known_markers: DataFrame, load: int) -> DataFrame:
         known = fights(link_markers(known_markers))

@@ -11,7 +11,7 @@ from raidmeter.operators.search import TermMatcher
 from raidmeter.scaling.repeats import drop_repeats
 from raidmeter.sources.event_store import EventStore, screen
 from raidmeter.sources.load_tables import summed
-from raidmeter.sources.log_folder import number_lines
+from raidmeter.streaming.feeds import in_file_order
 from raidmeter.streaming.job import LiveJob
 from raidmeter.streaming.seen import SeenLines
 
@@ -64,5 +64,5 @@ class FileReports(LiveJob):
         self._format = log_format
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        lines = number_lines(batch.withColumn("row_id", F.monotonically_increasing_id()))
+        lines = in_file_order(batch)
         self.table.write(load, text_report.summaries(text_report.first_fights(lines, self._format)))
