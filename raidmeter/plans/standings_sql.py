@@ -25,7 +25,8 @@ QUALIFY rank <= 100
 RATE_PERCENTILES = over_events("""
 SELECT log_id, start_line, series, actor, boss, rate,
        count(*) OVER (PARTITION BY boss, series) AS n_peers,
-       100 * percent_rank() OVER (PARTITION BY boss, series ORDER BY rate) AS percentile
+       100 * (rank() OVER (PARTITION BY boss, series ORDER BY rate) - 1) / greatest(n_peers - 1, 1)
+           AS percentile
 FROM rated
 """)
 

@@ -43,7 +43,8 @@ def results(request) -> Iterator[dict[tuple[str, str], Future]]:
     for item in selected:
         setting, name = item.callspec.params["setting"], item.callspec.params["name"]
         spark, data_dir = map(request.getfixturevalue, SETTINGS[setting])
-        futures[setting, name] = pool.submit(_run, spark, data_dir, name)
+        if (setting, name) not in futures:
+            futures[setting, name] = pool.submit(_run, spark, data_dir, name)
     yield futures
     pool.shutdown(cancel_futures=True)
 
@@ -59,6 +60,14 @@ def test_query_gives_what_its_statement_gives(request, results, setting, name):
     assert rows or setting == "empty"
 
 
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("setting", ["empty"])
+def test_query_is_documented_with_its_purpose_and_columns(request, results, setting, name):
+    columns, _ = results[setting, name].result()
+    entry = f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(columns)} |"
+    assert entry in (request.config.rootpath / "docs" / "queries.md").read_text("utf-8")
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 @pytest.mark.parametrize("setting", ["odd", "odd-tight", "empty"])
 def test_estimate_has_rows_exactly_if_the_archive_has(results, setting, name):
