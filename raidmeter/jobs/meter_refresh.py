@@ -9,11 +9,12 @@ from raidmeter.functions.kinds import DAMAGE, Rule, in_series
 from raidmeter.functions.units import has_realm, is_player
 from raidmeter.operators.encounters import ENCOUNTER
 from raidmeter.scaling.spans import TIME
-from raidmeter.sources.load_tables import TableFolder, replaced
-from raidmeter.streaming.journal import Journal
+from raidmeter.sources.load_tables import TableFolder
+from raidmeter.streaming.journal import Journal, latest_pages, revised_fights
 
 _SCHEMA = (
-    "log_id BIGINT, start_line BIGINT, actor STRING, n_events BIGINT, total BIGINT, last_load DATE"
+    "log_id BIGINT, start_line BIGINT, page BIGINT, actor STRING, n_events BIGINT, total BIGINT,"
+    " last_load DATE"
 )
 
 
@@ -26,12 +27,13 @@ class DamageMeters:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = TableFolder(spark, folder)
-        self.table = self.tables.open("meters", _SCHEMA, replaced(*ENCOUNTER))
+        self.table = self.tables.open("meters", _SCHEMA, latest_pages)
         self._journal = Journal(
             self.tables,
             keep=in_series(Rule.SUFFIX, DAMAGE) & has_realm(),
             columns=["ts", "actor", "amount", "received_at"],
             axis=TIME,
+            by_page=True,
         )
 
     def last_month(self) -> date | None:
@@ -60,11 +62,20 @@ class DamageMeters:
         rows = (
             touched.by_time("actor", "amount", "received_at")
             .where(is_player())
-            .groupBy(*ENCOUNTER, "actor")
+            .groupBy(*ENCOUNTER, "page", "actor")
             .agg(
                 F.expr("count(*) AS n_events"),
                 F.expr("sum(amount) AS total"),
                 F.expr(f"{_month('max(greatest(received_at, marked_at))')} AS last_load"),
             )
         )
-        self.table.write(load, rows, deleted=touched.encounters.select(ENCOUNTER))
+        self.table.write(load, rows, deleted=revised_fights(touched))
+
+    def result(self) -> DataFrame:
+        """Each player's stored damage per encounter, with the month that last changed it."""
+        pages = self.table.read()
+        return pages.groupBy(*ENCOUNTER, "actor").agg(
+            F.expr("sum(n_events) AS n_events"),
+            F.expr("sum(total) AS total"),
+            F.expr("max(last_load) AS last_load"),
+        )

@@ -77,4 +77,4 @@ def incremental_meter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored damage meters month by month, as late rows revise them, and return them."""
     stored = DamageMeters(spark, new_folder(spark, "damage-meters"))
     stored.refresh(read_table(spark, data_dir, "combat_events"))
-    return stored.table.read()
+    return stored.result()

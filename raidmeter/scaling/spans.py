@@ -6,6 +6,7 @@ to the bins that it covers, and an event meets only the spans in its own bin.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,12 +55,12 @@ LINES = Axis("line_no", "start_line", "end_line", "bigint", bin_bits=PAGE_BITS)
 TIME = Axis("ts", "start_ts", "end_ts", "unix_timestamp", bin_bits=7)
 
 
-def extents(events: DataFrame, *axes: Axis) -> DataFrame:
+def extents(events: DataFrame, *axes: Axis, aggregates: Sequence[Column] = ()) -> DataFrame:
     """Where events lie: ``first_<point>`` and ``last_<point>`` per log, page and finest bin."""
     bins = [F.expr(f"{axis.bin(axis.point)} AS {axis.point}_bin") for axis in axes]
     firsts = [F.expr(f"min({axis.point}) AS first_{axis.point}") for axis in axes]
     lasts = [F.expr(f"max({axis.point}) AS last_{axis.point}") for axis in axes]
-    ranges = events.groupBy("log_id", F.expr(PAGE), *bins).agg(*firsts, *lasts)
+    ranges = events.groupBy("log_id", F.expr(PAGE), *bins).agg(*firsts, *lasts, *aggregates)
     return ranges.drop(*(f"{axis.point}_bin" for axis in axes))
 
 

@@ -17,14 +17,18 @@ from raidmeter.operators.rotations import RUN, frequent_runs
 from raidmeter.operators.sequences import SpellSequences
 from raidmeter.scaling.joins import same_logs_as
 from raidmeter.session import together
-from raidmeter.sources.load_tables import LoadTable, TableFolder, replaced
+from raidmeter.sources.load_tables import replaced
 from raidmeter.streaming.job import LiveJob
-from raidmeter.streaming.journal import MARKER_COLUMNS, MARKER_SCHEMA, Journal, fights
-
+from raidmeter.streaming.journal import (
+    MARKER_COLUMNS,
+    MARKER_SCHEMA,
+    Journal,
+    fights,
+    latest_pages,
+    revised_fights,
+)
 
-def _per_fight(tables: TableFolder, name: str, fields: str) -> LoadTable:
-    """A table in which a load restates each fight that it mentions."""
-    return tables.open(name, f"log_id BIGINT, start_line BIGINT, {fields}", replaced(*ENCOUNTER))
+_FIGHT = "log_id BIGINT, start_line BIGINT"
 
 
 class LiveEncounters(LiveJob):
@@ -32,8 +36,8 @@ class LiveEncounters(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fields = "boss STRING, status STRING, end_line BIGINT, duration_s BIGINT"
-        self.table = _per_fight(self.tables, "encounters", fields)
+        schema = f"{_FIGHT}, boss STRING, status STRING, end_line BIGINT, duration_s BIGINT"
+        self.table = self.tables.open("encounters", schema, replaced(*ENCOUNTER))
         self._markers = self.tables.open("markers", MARKER_SCHEMA, lookup="log_id")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -64,13 +68,14 @@ class LiveMeters(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fields = "series STRING, actor STRING, total BIGINT, rate DOUBLE"
-        self.table = _per_fight(self.tables, "meters", fields)
+        fields = "page BIGINT, series STRING, actor STRING, duration_s BIGINT, total BIGINT"
+        self.table = self.tables.open("meters", f"{_FIGHT}, {fields}", latest_pages)
         self._journal = Journal(
             self.tables,
             keep=in_series(Rule.SUFFIX, *BOTH) & has_realm(),
             columns=["event_type", "actor", "amount"],
             unfinished=True,
+            by_page=True,
         )
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -79,11 +84,17 @@ class LiveMeters(LiveJob):
     def apply(self, batch: DataFrame, load: int) -> None:
         touched = self._journal.add(batch, load)
         events = touched.by_line(suffix_series(), "actor", "amount").where(is_player())
-        meters = events.groupBy(*ENCOUNTER, "series", "actor").agg(
-            F.expr("sum(amount) AS total"),
-            F.expr("try_divide(sum(amount), greatest(max(duration_s), 0)) AS rate"),
+        meters = events.groupBy(*ENCOUNTER, "page", "series", "actor", "duration_s").agg(
+            F.expr("sum(amount) AS total")
+        )
+        self.table.write(load, meters, deleted=revised_fights(touched))
+
+    def result(self) -> DataFrame:
+        pages = self.table.read()
+        return pages.groupBy(*ENCOUNTER, "series", "actor").agg(
+            F.expr("sum(total) AS total"),
+            F.expr("try_divide(sum(total), greatest(max(duration_s), 0)) AS rate"),
         )
-        self.table.write(load, meters, deleted=touched.encounters.select(ENCOUNTER))
 
 
 class LiveRotations(LiveJob):
@@ -91,8 +102,8 @@ class LiveRotations(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fields = "actor STRING, length INT, pattern STRING, support BIGINT"
-        self.table = _per_fight(self.tables, "rotations", fields)
+        schema = f"{_FIGHT}, actor STRING, length INT, pattern STRING, support BIGINT"
+        self.table = self.tables.open("rotations", schema, replaced(*ENCOUNTER))
         self._journal = Journal(
             self.tables, keep=is_rotation_cast(), columns=["event_type", "actor", "spell"]
         )
@@ -103,4 +114,4 @@ class LiveRotations(LiveJob):
     def apply(self, batch: DataFrame, load: int) -> None:
         touched = self._journal.add(batch, load)
         runs = frequent_runs(SpellSequences(touched)).select(*RUN, "support")
-        self.table.write(load, runs, deleted=touched.encounters.select(ENCOUNTER))
+        self.table.write(load, runs, deleted=revised_fights(touched))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from raidmeter.functions.clock import seconds_between
 from raidmeter.functions.kinds import is_marker
 from raidmeter.operators.combat_log import CombatLog
-from raidmeter.operators.encounters import link_markers, markers
+from raidmeter.operators.encounters import ENCOUNTER, link_markers, markers
 from raidmeter.scaling.joins import Narrowing, join_side, same_logs_as
 from raidmeter.scaling.repeats import PAGE
 from raidmeter.scaling.scratch import Measured, measure
 from raidmeter.scaling.spans import LINES, Axis, Spans, extents, touching
 from raidmeter.session import together
-from raidmeter.sources.load_tables import TableFolder
+from raidmeter.sources.load_tables import TableFolder, replaced
 from raidmeter.sources.tables import SCHEMAS
 
 MARKER_COLUMNS = ["log_id", "line_no", "ts", "event_type", "actor", "received_at"]
@@ -25,7 +25,7 @@ MARKER_SCHEMA = (
 )
 _EXTENT_SCHEMA = (
     "log_id BIGINT, page BIGINT, first_line_no BIGINT, last_line_no BIGINT,"
-    " first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ"
+    " first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, has_marker BOOLEAN"
 )
 _NO_END = 2**63 - 1
 
@@ -54,12 +54,28 @@ def fights(linked: DataFrame) -> DataFrame:
     )
 
 
+def latest_pages(changes: DataFrame) -> DataFrame:
+    """The fold of a table that is restated per fight and ``page``, and cleared per fight."""
+    deletions = changes.where("is_deletion").groupBy(*ENCOUNTER)
+    cleared = deletions.agg(F.expr("max(load) AS cleared_in"))
+    pages = replaced(*ENCOUNTER, "page")(changes).join(cleared, ENCOUNTER, "left")
+    return pages.where("cleared_in IS NULL OR load >= cleared_in").drop("cleared_in")
+
+
+def revised_fights(touched: CombatLog) -> DataFrame:
+    """The keys of the touched fights that come with all their events, whose old rows must go."""
+    return touched.encounters.where("is_revised").select(ENCOUNTER)
+
+
 class Journal:
     """The markers, the events that pass ``keep``, and which stretches of which logs each load held.
 
     Those stretches tell which fights a load touches, and which earlier loads hold events of these
     fights; no other load is read. ``axis`` is how events are assigned to fights. Unless
     ``unfinished`` is set, a fight has events only once it is finished.
+
+    Results that add up can set ``by_page``. A fight whose markers stay as they are then comes with
+    only the pages that got new rows, so a long fight is not read again with every load.
     """
 
     def __init__(
@@ -67,8 +83,10 @@ class Journal:
         tables: TableFolder,
         keep: Column,
         columns: Sequence[str],
+        *,
         axis: Axis = LINES,
         unfinished: bool = False,
+        by_page: bool = False,
     ):
         self._events = tables.open("journal/events", SCHEMAS["combat_events"], lookup="log_id")
         self._markers = tables.open("journal/markers", MARKER_SCHEMA, lookup="log_id")
@@ -79,6 +97,7 @@ class Journal:
         # A new marker is placed by its line, however events are.
         self._axes = list(dict.fromkeys([LINES, axis]))
         self._unfinished = unfinished
+        self._by_page = by_page
 
     def narrow(self, events: DataFrame) -> DataFrame:
         """The rows and columns that ``add`` uses."""
@@ -100,22 +119,27 @@ class Journal:
 
     def _locate(self, batch: DataFrame, load: int) -> tuple[Spans, Measured, Narrowing]:
         """Index a load, and find the fights that it touches, their pages, and its logs."""
+        has_marker = F.bool_or(is_marker()).alias("has_marker")
         of_active_logs, _, _ = together(
             batch.sparkSession,
             lambda: same_logs_as(batch),
-            lambda: self._extents.write(load, extents(batch, *self._axes)),
+            lambda: self._extents.write(load, extents(batch, *self._axes, aggregates=[has_marker])),
             lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
         )
         touched = Spans(self._touched_fights(self._markers.read(of_active_logs), load))
         stored = touched.touching(of_active_logs(self._extents.appended()), self._axis)
+        if self._by_page:
+            is_due = f"bool_or(is_revised OR load = {load:d}) OVER (PARTITION BY log_id, page)"
+            stored = stored.selectExpr("*", f"{is_due} AS is_due").where("is_due")
         pages = measure(stored.select("log_id", "page", "load"), loads="collect_set(load)")
         return touched, pages, of_active_logs
 
     def _touched_fights(self, known_markers: DataFrame, load: int) -> DataFrame:
         known = fights(link_markers(known_markers))
         arrived = self._extents.appended([load])
-        hits = (touching(known, arrived, axis).select(known.columns) for axis in self._axes)
-        touched = reduce(DataFrame.unionByName, hits).distinct()
+        hits = reduce(DataFrame.union, (touching(known, arrived, axis) for axis in self._axes))
+        is_revised = F.bool_or("has_marker") if self._by_page else F.lit(True)
+        touched = hits.groupBy(known.columns).agg(is_revised.alias("is_revised"))
         if self._unfinished:
             return touched
         return touched.withColumn("end_line", F.expr("IF(status = 'finished', end_line, NULL)"))

@@ -102,7 +102,7 @@ def test_the_loading_jobs(spark, archive, logs, out):
     events = EventStore(spark, f"{out}/store", "file_id").events()
     assert rows_of(events.where("line_no = 1"), "actor", "spell") == [("A", "Ana-Realm")]
     assert rows_of(MergedLogs(spark, f"{out}/merged").lines(), "line") == [("a",), ("b",)]
-    assert rows_of(DamageMeters(spark, f"{out}/meters").table.read(), "total") == [(700,)]
+    assert rows_of(DamageMeters(spark, f"{out}/meters").result(), "total") == [(700,)]
 
 
 def test_the_archive_reports(spark, archive, out):

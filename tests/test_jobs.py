@@ -160,7 +160,7 @@ def test_late_rows_complete_change_and_cancel_stored_meters(spark, tmp_path):
         meters = DamageMeters(spark, str(tmp_path))
         meters.refresh(events, until=date(2024, until_month, 1))
         assert meters.last_month() == date(2024, until_month - 1, 1)
-        return rows_of(meters.table.read(), "start_line", "total", "last_load")
+        return rows_of(meters.result(), "start_line", "total", "last_load")
 
     assert refreshed(2) == []
     assert refreshed(3) == [(0, 100, date(2024, 2, 1))]

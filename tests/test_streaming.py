@@ -155,6 +155,21 @@ def test_a_batch_restates_only_the_fights_that_it_touches(spark, landing, tmp_pa
     assert set(pq.read_table(second_load)["start_line"].to_pylist()) == {3}
 
 
+def test_a_long_fight_is_restated_page_by_page_until_a_marker_changes_it(either_spark, tmp_path):
+    job = LiveMeters(either_spark, str(tmp_path / "job"))
+    log = [start(0), *[hit(1, amount=1)] * 1_499, end(10), *[hit(11, amount=1)] * 1_600]
+    late, ending = [1_100, 3_100], [1_500]
+    on_time = sorted(set(range(len(log))) - {*late, *ending, 5})
+    assert states(job, Landing(either_spark, tmp_path), log, on_time, late, ending, [5, 6]) == [
+        [(0, "Damage", "Ana-Realm", 3_096, None)],
+        [(0, "Damage", "Ana-Realm", 3_098, None)],
+        [(0, "Damage", "Ana-Realm", 1_498, 149.8)],
+        [(0, "Damage", "Ana-Realm", 1_499, 149.9)],
+    ]
+    (second_load,) = (tmp_path / "job" / "meters").glob("load-000001-*")
+    assert sorted(pq.read_table(second_load)["page"].to_pylist()) == [1, 3]
+
+
 def test_each_file_is_reported_once_however_old_it_is(spark, tmp_path):
     job = FileReports(spark, str(tmp_path / "job"))
     logs = write_logs(tmp_path / "logs", {1: casting("AB"), 2: ["no markers"]})
