@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job, and one that runs any query by name."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -61,6 +62,7 @@ _ARGUMENTS = {
         "help": "leave out this day's month and later ones; by default, the present month",
     },
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--compact-every": {"type": int, "help": "merge the stored loads after this many batches"},
     "--compact": {
         "action": "store_true",
         "help": "afterwards, merge the stored loads and print the folders that may be removed",
@@ -68,7 +70,7 @@ _ARGUMENTS = {
 }
 _FORMAT = ("--year", "--fields")
 _CSV = ("--sep", "--no-header", "--single-file")
-_LIVE = ("--every", "--compact")
+_LIVE = ("--every", "--compact-every", "--compact")
 
 
 def _log_format(args: Namespace) -> LogFormat:
@@ -87,7 +89,7 @@ def _list_recorders(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _run_live(job: LiveJob, stream: DataFrame, args: Namespace) -> None:
-    job.run(stream, args.every)
+    job.run(stream, args.every, args.compact_every)
     if args.compact:
         print(*job.tables.compact(), sep="\n")
 
@@ -153,6 +155,7 @@ def _refresh_meters(spark: SparkSession, args: Namespace) -> None:
     meters = DamageMeters(spark, args.output)
     until = (args.until or date.today()).replace(day=1)
     meters.refresh(read_table(spark, args.archive, "combat_events"), until)
+    print(f"last month loaded: {meters.last_month()}", file=sys.stderr)
     if args.compact:
         print(*meters.tables.compact(), sep="\n")
 

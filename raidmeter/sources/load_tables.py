@@ -154,5 +154,5 @@ class TableFolder:
         return table
 
     def compact(self) -> list[str]:
-        """Compact every table, between two runs, and return the folders that may be removed."""
+        """Compact every table, between two loads, and return the folders that may be removed."""
         return [folder for table in self._tables for folder in table.compact()]

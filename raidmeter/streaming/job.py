@@ -32,21 +32,34 @@ class LiveJob(ABC):
         """The stored result as it stands."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or without one until nothing new is left."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, compact_every: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"``, or without one until nothing new is left.
+
+        ``compact_every`` batches, the tables are rewritten, so that reads need few folders.
+        """
+
+        def on_batch(batch: DataFrame, load: int) -> None:
+            self.apply(batch, load)
+            if compact_every and (load + 1) % compact_every == 0:
+                self.tables.compact()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.narrow(stream)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+    def run(
+        self, stream: DataFrame, every: str | None = None, compact_every: int | None = None
+    ) -> DataFrame:
         """Like ``start``, but wait for the end and return the result."""
         with few_listing_tasks(stream.sparkSession):
-            self.start(stream, every).awaitTermination()
+            self.start(stream, every, compact_every).awaitTermination()
         return self.result()
 
     def replay(self, data_dir: str, table: str) -> DataFrame:

@@ -45,11 +45,11 @@ class Landing:
         self._schema = SCHEMAS[table]
         self._folder.mkdir()
 
-    def deliver(self, rows: Sequence[tuple]) -> DataFrame:
+    def deliver(self, rows: Sequence[tuple], files_per_batch: int = 100) -> DataFrame:
         """Let the rows land, and return the stream of the folder."""
         number = len(list(self._folder.iterdir()))
         pq.write_table(arrow_table(rows, self._schema), self._folder / f"{number}.parquet")
-        return watch_table(self._spark, str(self._folder), self._schema)
+        return watch_table(self._spark, str(self._folder), self._schema, files_per_batch)
 
 
 def term_counts(spark: SparkSession, folder: str) -> TermCounts:
@@ -170,6 +170,20 @@ def test_a_long_fight_is_restated_page_by_page_until_a_marker_changes_it(either_
     assert sorted(pq.read_table(second_load)["page"].to_pylist()) == [1, 3]
 
 
+def test_a_running_job_compacts_between_batches(spark, landing, tmp_path):
+    job = LiveRotations(spark, str(tmp_path / "job"))
+    rows = event_rows(casting("A" * 7))
+    for part in (rows[:3], rows[3:6], rows[5:]):
+        stream = landing.deliver(part, files_per_batch=1)
+    query = job.start(stream, every="1 second", compact_every=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "pattern", "support") == [("A > A", 6)]
+    assert list((tmp_path / "job" / "journal" / "events").glob("base-000001-*"))
+
+
 def test_each_file_is_reported_once_however_old_it_is(spark, tmp_path):
     job = FileReports(spark, str(tmp_path / "job"))
     logs = write_logs(tmp_path / "logs", {1: casting("AB"), 2: ["no markers"]})
