@@ -1,9 +1,9 @@
 """Scoring documents for toxicity, and pointing at the offending words.
 
 Labels are given for whole documents, so labels for words are derived first: a small set of words
-is chosen that explains the toxic documents and hardly occurs in clean ones. A conditional random
-field learns to tag such words from their spelling and their neighbours. A document's score is a
-logistic function of its highest marginal and of its expected number of toxic words.
+and stems is chosen that explains the toxic documents and hardly occurs in clean ones. A conditional
+random field learns to tag such words from their spelling and their neighbours. A document's score
+is a logistic function of its highest marginal and of how many words have a high one.
 """
 
 import unicodedata
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from raidmeter.llm.staging import staged
 from raidmeter.scaling.joins import is_among, join_side
 from raidmeter.scaling.scratch import measure
 
+_STEM_CHARS = (4, 5, 7)
 _FEATURE_BITS = 22
 _N_FEATURES = 1 << _FEATURE_BITS
 _SCORES = "doc_id BIGINT, score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
@@ -57,26 +59,28 @@ class _Words:
         self.rows = row_of(self.offsets, self.starts)
         self.begins = is_new(self.rows)
         self._hasher = SliceHasher(codes)
-        self.hashes = self._hasher(self.starts, self.ends)
+
+    def spellings(self) -> np.ndarray:
+        """A row with the hash of each word, and one for each length of stem."""
+        stem_ends = (np.minimum(self.starts + n_chars, self.ends) for n_chars in _STEM_CHARS)
+        return np.array([self._hasher(self.starts, ends) for ends in (self.ends, *stem_ends)])
 
     def features(self) -> np.ndarray:
-        """The word (twice, to outvote a collision), its stem, its ending and the word before."""
-        kinds = [
-            self.hashes,
-            self.hashes << _FEATURE_BITS,
-            self._hasher(self.starts, np.minimum(self.starts + 5, self.ends)),
-            self._hasher(np.maximum(self.ends - 3, self.starts), self.ends),
-            np.roll(self.hashes, 1) * ~self.begins,
-        ]
+        """The word (twice, to outvote a collision), its stems and the word before it."""
+        word, *stems = self.spellings()
+        kinds = [word, word << _FEATURE_BITS, *stems, np.roll(word, 1) * ~self.begins]
         slots = [(hashes >> (64 - _FEATURE_BITS)) + kind for kind, hashes in enumerate(kinds)]
         return np.array(slots, np.int32) & (_N_FEATURES - 1)
 
     def evidence(self, marginals: np.ndarray) -> np.ndarray:
-        """Per text: 1, its highest marginal and the logarithm of one more than their sum."""
+        """Per text: 1, its highest marginal, and the sum of their squares on a logarithmic scale.
+
+        Unsquared, the tiny marginals of a long, clean text would add up to a toxic word.
+        """
         highest = np.zeros(len(self.offsets) - 1)
         np.maximum.at(highest, self.rows, marginals)
-        expected = np.bincount(self.rows, marginals, len(highest))
-        return np.column_stack([np.ones(len(highest)), highest, np.log1p(expected)])
+        squares = np.bincount(self.rows, marginals**2, len(highest))
+        return np.column_stack([np.ones(len(highest)), highest, np.log1p(squares)])
 
     def spans(self, is_tagged: np.ndarray) -> pa.Array:
         """Per text: the character offsets of each run of tagged words."""
@@ -99,11 +103,13 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
-    Words are counted in all labelled documents. A word is a cue if at least ``min_support`` toxic
-    documents have it and they make up ``min_precision`` of all that do. The model is fitted to the
-    ``max_cues`` commonest cues on a sample: at most ``max_examples`` whole documents, half of each
-    class, with ``max_chars`` in all. Null and contradictory labels are ignored. Without cues, every
-    document gets about the toxic share of the labels as its score, and under 0.5 without labels.
+    Words and stems are counted in all labelled documents. One is a cue if at least ``min_support``
+    toxic documents have it and they make up ``min_precision`` of all that do. The model is fitted
+    to the ``max_cues`` commonest cues on a sample: at most ``max_examples`` whole documents, half
+    of each class, with ``max_chars`` in all.
+
+    Null and contradictory labels are ignored. Without cues, every document gets about the toxic
+    share of the labels as its score, and under 0.5 without labels.
     """
     docs = documents(docs)
     present = agreed_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -154,8 +160,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _word_counts(batches: Batches) -> Batches:
     for batch in in_chunks(batches, "text", 2 << 20):
         words = _Words(batch["text"].to_pylist())
-        labels = batch["label"].cast(pa.int64()).take(words.rows)
-        uses = pa.table({"word": words.hashes, "row": words.rows, "label": labels})
+        spellings = words.spellings()
+        is_own = np.vstack([words.rows >= 0, spellings[1:] != spellings[0]])
+        rows = words.rows[is_own.nonzero()[1]]
+        labels = batch["label"].cast(pa.int64()).take(rows)
+        uses = pa.table({"word": spellings[is_own], "row": rows, "label": labels})
         once_each = uses.group_by(uses.column_names, use_threads=False).aggregate([])
         by_word = once_each.group_by("word", use_threads=False)
         counts = by_word.aggregate([("label", "sum"), ("label", "count")])
@@ -182,23 +191,30 @@ def _sample(
 def _word_tags(words: _Words, is_toxic: np.ndarray, cues: pa.Table, min_support: int) -> np.ndarray:
     """Tag, in toxic texts, the cues that a greedy cover of those texts needs.
 
-    The rare words of a much-copied toxic text are cues too, by accident. So a text counts half as
-    much for each chosen cue that it has, and a cue is chosen only if it still explains enough.
+    The rare words of a much-copied toxic text are cues too, by accident. So a text counts less
+    with each chosen cue that it has, and a cue is chosen only if it still explains enough.
     """
     hashes, precision = cues["word"].to_numpy(), cues["precision"].to_numpy()
-    is_use = np.isin(words.hashes, hashes) & is_toxic[words.rows]
-    uses = [np.searchsorted(hashes, words.hashes[is_use]), words.rows[is_use]]
+    spellings = words.spellings()
+    is_use = _is_in(spellings, hashes) & is_toxic[words.rows]
+    uses = [np.searchsorted(hashes, spellings[is_use]), words.rows[is_use.nonzero()[1]]]
     cue_no, rows = np.unique(uses, axis=1)
-    unexplained, chosen = np.ones(len(is_toxic)), []
+    n_explanations, chosen = np.zeros(len(is_toxic)), []
     while len(rows):
-        gains = np.bincount(cue_no, unexplained[rows], len(hashes)) * precision**2
+        gains = np.bincount(cue_no, 1 / (1 + n_explanations[rows]), len(hashes)) * precision**2
         if gains.max() <= min_support - 1:
             break
         chosen.append(hashes[gains.argmax()])
         is_best = cue_no == gains.argmax()
-        unexplained[rows[is_best]] /= 2
+        n_explanations[rows[is_best]] += 1
         cue_no, rows = cue_no[~is_best], rows[~is_best]
-    return is_use & np.isin(words.hashes, np.array(chosen, np.int64))
+    return (is_use & _is_in(spellings, np.array(chosen, np.int64))).any(axis=0)
+
+
+def _is_in(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a hash table, which needs neither its time nor its memory."""
+    found = pc.is_in(hashes.ravel(), pa.array(wanted))
+    return found.to_numpy(zero_copy_only=False).reshape(hashes.shape)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
