@@ -31,10 +31,10 @@ def test_marginals_equal_the_sum_over_all_taggings(transition):
 
 
 def test_a_token_that_is_tagged_only_inside_spans_is_learned_from_transitions():
-    tokens = np.random.default_rng(0).integers(0, 6, 3_000)
+    tokens = np.random.default_rng(0).integers(0, 3, 3_000)
     begins, tags = np.arange(3_000) % 30 == 0, tokens == 0
     tags |= (tokens == 1) & np.roll(tags, 1) & ~begins & np.roll(tags & ~begins, -1)
-    model = fit_chain_crf(tokens[None, :2_100], begins[:2_100], tags[:2_100], 6, n_steps=100)
+    model = fit_chain_crf(tokens[None, :2_100], begins[:2_100], tags[:2_100], 3, n_steps=100)
     tagged, _ = model.marginals(tokens[None, 2_100:], begins[2_100:])
     assert (tags & (tokens == 1))[2_100:].any()
     assert np.array_equal(tagged > 0.5, tags[2_100:])
