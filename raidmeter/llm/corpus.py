@@ -39,6 +39,11 @@ def documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts)
 
 
+def join_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a narrow table of at most one row per ``doc_id``, by hash so that no text is sorted."""
+    return docs.join(notes.hint("shuffle_hash"), "doc_id", how)
+
+
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and a boolean ``label``. Nulls are ignored, as are labels that disagree."""
     return (

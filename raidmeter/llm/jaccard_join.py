@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.llm.corpus import ascii_lower, documents, let, words_of
+from raidmeter.llm.corpus import ascii_lower, documents, join_notes, let, words_of
 from raidmeter.llm.linking import linked_groups
 from raidmeter.llm.staging import stage, staged
 
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     docs = documents(docs)
     sizes = _sizes(_shingled(docs, shingle_words), similarity)
-    linkable = docs.join(sizes.where("may_link"), "doc_id", "left_semi")
+    linkable = join_notes(docs, sizes.where("may_link"), "left_semi")
     described = _described(_shingled(linkable, shingle_words), similarity, n_random_orders)
     with staged(described) as sets:
         firsts = sets.groupBy("digest").agg(F.expr("min(doc_id) AS id"))
