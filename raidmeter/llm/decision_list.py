@@ -87,7 +87,7 @@ def _grow(examples: Examples, is_target: np.ndarray, rows: np.ndarray) -> Rule:
             for feature, values in examples.items()
             for above in (False, True)
         )
-        gain, _, condition = max(cuts)
+        gain, condition = max(cuts)
         if gain <= 0:
             break
         rule += (condition,)
@@ -97,21 +97,25 @@ def _grow(examples: Examples, is_target: np.ndarray, rows: np.ndarray) -> Rule:
 
 def _best_cut(
     feature: str, above: bool, values: np.ndarray, is_target: np.ndarray
-) -> tuple[float, float, Condition]:
-    """The condition of greatest FOIL gain, after that gain and the relative gap that it cuts."""
+) -> tuple[float, Condition]:
+    """The greatest FOIL gain of a condition on one feature, and that condition.
+
+    A cut through a wide gap counts up to double, as it is the likeliest to hold on unseen rows.
+    """
     levels, level_no = np.unique(values, return_inverse=True)
     if len(levels) == 1:
-        return 0.0, 0.0, Condition(feature, above, float(levels[0]))
+        return 0.0, Condition(feature, above, float(levels[0]))
     n_rows = np.cumsum(np.bincount(level_no))[:-1]
     n_targets = np.cumsum(np.bincount(level_no, is_target))[:-1]
     if above:
         n_rows, n_targets = len(values) - n_rows, is_target.sum() - n_targets
     gains = n_targets * np.log2(np.maximum(n_targets, 1) / n_rows / is_target.mean())
+    gains *= 1 + np.diff(levels) / (np.abs(levels[1:]) + np.abs(levels[:-1]))
     low, high = levels[gains.argmax() :][:2]
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(2, 18))
     threshold = next(value for value in rounded if abs(value - middle) <= (high - low) / 4)
-    return gains.max(), (high - low) / (abs(high) + abs(low)), Condition(feature, above, threshold)
+    return gains.max(), Condition(feature, above, threshold)
 
 
 def _prune(rule: Rule, examples: Examples, is_target: np.ndarray, rows: np.ndarray) -> Rule:
