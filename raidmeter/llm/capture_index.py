@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raidmeter.llm.batches import Batches, is_new
-from raidmeter.llm.staging import staged
+from raidmeter.llm.staging import join_summary, staged
 from raidmeter.scaling.ordered import number_parts
 
 _KEY = ["url_key", "timestamp", "page_id"]
@@ -64,7 +64,7 @@ def capture_histories(index: DataFrame) -> DataFrame:
     histories = index.groupBy("url_key").agg(
         F.expr("min(position) AS oldest"), F.expr("count(*) AS n_captures")
     )
-    numbered = index.join(histories, "url_key")
+    numbered = join_summary(index, histories, "url_key")
     return numbered.withColumn("capture_no", F.expr("position - oldest + 1")).drop("oldest")
 
 

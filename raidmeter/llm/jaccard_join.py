@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from raidmeter.llm.corpus import ascii_lower, documents, join_notes, let, words_of
 from raidmeter.llm.linking import linked_groups
-from raidmeter.llm.staging import stage, staged
+from raidmeter.llm.staging import join_summary, stage, staged
 
 # The share of the hash range that is counted, as a multiple of a prefix's share of its set.
 _COUNTED_PER_PREFIX = Fraction(8, 5)
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     described = _described(_shingled(linkable, shingle_words), similarity, n_random_orders)
     with staged(described) as sets:
         firsts = sets.groupBy("digest").agg(F.expr("min(doc_id) AS id"))
-        copies = stage(sets.join(firsts, "digest").select("doc_id", "id"))
+        copies = stage(join_summary(sets, firsts, "digest").select("doc_id", "id"))
         distinct = sets.join(copies.where("doc_id = id"), "doc_id", "left_semi")
         with staged(_rarest_prefixes(distinct, similarity)) as members:
             reachable = _suffices("least(a.n_left, b.n_left)", "a.size + b.size", similarity)
@@ -116,7 +116,7 @@ def _rarest_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     shared = postings.groupBy("shingle").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1")
     n_in_prefix = f"int(greatest({_prefix_size(similarity)} - (size - size(shared)), 0))"
     return (
-        postings.join(shared, "shingle")
+        join_summary(postings, shared, "shingle")
         .groupBy("doc_id", "size")
         .agg(F.expr("sort_array(collect_list(struct(n_sets, shingle))).shingle AS shared"))
         .selectExpr("*", "size(shared) AS n_shared", f"slice(shared, 1, {n_in_prefix}) AS prefix")

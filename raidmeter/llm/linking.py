@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.llm.staging import stage
+from raidmeter.llm.staging import join_summary, stage
 from raidmeter.scaling.components import connected_components
 
 # A function that keeps the pairs of ids, ``a`` and ``b``, that really link.
@@ -58,7 +58,7 @@ def linked_groups(members: DataFrame, may_link: str, verify: Verify, tile: int =
 
 def _pivot_pairs(members: DataFrame, priority: str) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.expr(f"min_by(item, ({priority}, item.id)) AS a"))
-    return members.selectExpr("bucket", "item AS b").join(pivots, "bucket")
+    return join_summary(members.selectExpr("bucket", "item AS b"), pivots, "bucket")
 
 
 def _unsettled(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def _unsettled(members: DataFrame, edges: DataFrame) -> DataFrame:
         )
         .where("n_strays > 0 AND n_members > 2")
     )
-    return placed.join(buckets, "bucket").withColumn("is_stray", F.expr("group_id != largest"))
+    is_stray = F.expr("group_id != largest")
+    return join_summary(placed, buckets, "bucket").withColumn("is_stray", is_stray)
 
 
 def _stray_pairs(unsettled: DataFrame, tile: int) -> DataFrame:

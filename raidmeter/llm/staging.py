@@ -36,3 +36,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, but the table goes with the ``with`` block, so stage what is made from it."""
     with temporary_folder(rows.sparkSession, "stage") as folder:
         yield write_table(rows, f"{folder}/rows")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be very common, to an aggregate over that key.
+
+    Spark splits the rows of a hot key among tasks only if both sides of the join come straight
+    from a shuffle, so the aggregate is stored first.
+    """
+    return rows.join(stage(summary).hint("shuffle_hash"), key, how)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from raidmeter.llm.batches import Batches, in_chunks
 from raidmeter.llm.corpus import one_row_per_id
-from raidmeter.llm.staging import staged
+from raidmeter.llm.staging import join_summary, staged
 from raidmeter.llm.task_files import (
     TaskFolder,
     new_file_name,
@@ -81,7 +81,7 @@ def write_archives(
     digest = "unhex(sha2(payload, 256)) AS digest"
     with staged(large.selectExpr("struct(page_id, url, time) AS page", digest)) as digests:
         originals = digests.groupBy("digest").agg(F.expr("min(page) AS original"))
-        copies = digests.join(originals, "digest").where("page.page_id != original.page_id")
+        copies = join_summary(digests, originals, "digest").where("page != original")
         revisits = measure(copies.select("page.page_id", "original"))
     records = pages.join(join_side(revisits), "page_id", "left")
     write = partial(_write_archives, target, archive_bytes)
