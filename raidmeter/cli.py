@@ -9,7 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.jobs import archive_report, csv_report, ingest, ranking_export, text_report
+from raidmeter.jobs import (
+    archive_report,
+    csv_report,
+    ingest,
+    merge_recordings,
+    ranking_audit,
+    ranking_export,
+    split_logs,
+    text_report,
+)
 from raidmeter.jobs.merge_uploads import MergedLogs
 from raidmeter.jobs.meter_refresh import DamageMeters
 from raidmeter.log_format import STANDARD, LogFormat
@@ -46,6 +55,7 @@ _ARGUMENTS = {
     "--csv": {"action": "store_true", "help": "write CSV rather than Parquet"},
     "--player": {"default": "", "help": "name of the player who recorded the logs"},
     "--text": {"default": "b", "help": "further text whose lines are counted"},
+    "--factor": {"type": int, "default": 100, "help": "most plausible multiple of the median"},
     "--sep": {"default": ",", "help": "separator in CSV outputs"},
     "--no-header": {"action": "store_true", "help": "write CSV without a header"},
     "--single-file": {"action": "store_true", "help": "write each CSV output as one file"},
@@ -106,7 +116,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _csv_report(spark: SparkSession, args: Namespace) -> None:
-    """Write line counts, rankings and timelines for each log file's earliest fight."""
+    """Write line counts, a preview, rankings and timelines for each log file's earliest fight."""
     csv_report.run(
         spark,
         args.logs,
@@ -142,6 +152,22 @@ def _rankings(spark: SparkSession, args: Namespace) -> None:
     ranking_export.run(collected_log(spark, args.archive), args.output)
 
 
+def _audit_rankings(spark: SparkSession, args: Namespace) -> None:
+    """Set implausibly large amounts aside, and write the leaderboard entries that they inflate."""
+    inflated = ranking_audit.run(collected_log(spark, args.archive), args.output, args.factor)
+    outputs.write_parquet(inflated, f"{args.output}/entries")
+
+
+def _split_logs(spark: SparkSession, args: Namespace) -> None:
+    """Write each encounter of the archive's raw lines as a log file of its own."""
+    split_logs.run(read_table(spark, args.archive, "log_lines"), args.output, _log_format(args))
+
+
+def _merge_recordings(spark: SparkSession, args: Namespace) -> None:
+    """Merge all recordings of each fight into one stored list of events."""
+    merge_recordings.run(collected_log(spark, args.archive), args.output)
+
+
 def _merge_uploads(spark: SparkSession, args: Namespace) -> None:
     """Merge the archive's uploads into one stored copy of each log."""
     merged = MergedLogs(spark, args.output)
@@ -153,8 +179,7 @@ def _merge_uploads(spark: SparkSession, args: Namespace) -> None:
 def _refresh_meters(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored damage meters up to the last complete month."""
     meters = DamageMeters(spark, args.output)
-    until = (args.until or date.today()).replace(day=1)
-    meters.refresh(read_table(spark, args.archive, "combat_events"), until)
+    meters.refresh(read_table(spark, args.archive, "combat_events"), args.until or date.today())
     print(f"last month loaded: {meters.last_month()}", file=sys.stderr)
     if args.compact:
         print(*meters.tables.compact(), sep="\n")
@@ -191,6 +216,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "ingest": (_ingest, ["logs", "output", *_FORMAT]),
     "archive-report": (_archive_report, ["archive", "output", *_FORMAT]),
     "rankings": (_rankings, ["archive", "output"]),
+    "audit-rankings": (_audit_rankings, ["archive", "output", "--factor"]),
+    "split-logs": (_split_logs, ["archive", "output", *_FORMAT]),
+    "merge-recordings": (_merge_recordings, ["archive", "output"]),
     "merge-uploads": (_merge_uploads, ["archive", "output", "--compact"]),
     "refresh-meters": (_refresh_meters, ["archive", "output", "--until", "--compact"]),
     "watch-events": (_watch_events, ["job", "landing", "output", *_LIVE]),

@@ -14,6 +14,8 @@ DAMAGE_TOKEN = "_DAMAGE"
 HEAL_TOKEN = "_HEAL"
 SPELL_DAMAGE_TOKEN = "SPELL_DAMAGE"
 DEATH_TOKEN = "UNIT_DOWN"
+AURA_GAINED = "AURA_GAINED"
+AURA_LOST = "AURA_LOST"
 
 
 class Series(NamedTuple):
@@ -55,6 +57,13 @@ def series_flags(rule: Rule, series: Sequence[Series] = BOTH) -> list[Column]:
     return [in_series(rule, one).alias(f"is_{one.name}") for one in series]
 
 
+def only_tokens(text: str) -> Column:
+    """The tokens that a text holds: a few bytes, in which whole-line rules find the same."""
+    tokens = START_TOKEN, END_TOKEN, DAMAGE_TOKEN, HEAL_TOKEN, SPELL_DAMAGE_TOKEN
+    held = (f"IF(contains({text}, '{token}'), '{token}', NULL)" for token in tokens)
+    return F.expr(f"concat_ws(',', {', '.join(held)})")
+
+
 def suffix_series() -> Column:
     """The ``series`` label under the suffix rule, by which no event is in both."""
     damage, heal = (in_series(Rule.SUFFIX, one) for one in BOTH)

@@ -31,12 +31,16 @@ def run(lines: DataFrame, output_dir: str, log_format: LogFormat = STANDARD) ->
     """Store the events, the quarantine and the result ``TABLES``, and return their overview.
 
     A folder holds the report of one input. What is complete there is kept, so running again after
-    a stop writes only what is missing.
+    a stop writes only what is missing. Other lines, or a format that reads them differently, are
+    refused with a ``ValueError``.
     """
     spark = lines.sparkSession
     event_store = EventStore(spark, f"{output_dir}/parsed")
+    screened = screen(parse_lines(lines, log_format))
     if event_store.last_load() < 0:
-        event_store.write(0, drop_repeats(screen(parse_lines(lines, log_format))).drop("page"))
+        event_store.write(0, drop_repeats(screened).drop("page"))
+    elif not event_store.holds_exactly(screened):
+        raise ValueError(f"{output_dir} holds the report of another input; choose a new folder")
     log = CombatLog(event_store.events(), repeats=False)
     missing = [
         partial(outputs.write_parquet, compute(log), f"{output_dir}/{name}")

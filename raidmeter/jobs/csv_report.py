@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import BOTH, Series
 from raidmeter.functions.text import mentions, ranking_line
+from raidmeter.jobs import ranking_export
 from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators import parsing
 from raidmeter.operators.combat_log import CombatLog
@@ -14,12 +15,18 @@ from raidmeter.operators.encounters import first_encounters_by_time, with_minute
 from raidmeter.operators.meters import leaderboards
 from raidmeter.operators.timelines import stacked_timelines
 from raidmeter.operators.views import register_views
-from raidmeter.scaling.joins import attach
+from raidmeter.scaling.joins import attach_in_parts
+from raidmeter.scaling.ordered import accumulate, top_per_group
 from raidmeter.scaling.scratch import checkpoint, measure, store
 from raidmeter.session import together
 from raidmeter.sources import log_folder, outputs
 
 TIMELINE_SCHEMA = "file_id BIGINT, second_ts TIMESTAMP_NTZ, offset_s BIGINT, total BIGINT"
+INDEX_SCHEMA = "series STRING, file_id BIGINT, first_line BIGINT, n_lines BIGINT"
+PREVIEW_SCHEMA = (
+    "file_id BIGINT, position INT, ts TIMESTAMP_NTZ, event_type STRING, actor STRING,"
+    " spell STRING, amount BIGINT"
+)
 
 
 def read_first_fights(
@@ -33,7 +40,7 @@ def read_first_fights(
         {"file_id": "log_id", "split_start": "block", "row_id": "line_no"}
     )
     typed = store(parsing.type_fields(fields, log_format).drop("head"))
-    events = parsing.with_year(typed, typed, log_format.year).where("ts IS NOT NULL")
+    events = parsing.dated_events(typed, log_format)
     return CombatLog(events, first_encounters_by_time(events), repeats=False)
 
 
@@ -49,9 +56,10 @@ def run(
 ) -> DataFrame:
     """Write the whole report to ``output_dir`` and return the rankings of both series.
 
-    The outputs are ``line_counts``, ``fights``, and a ``_ranking`` and a ``_timeline`` for each of
-    ``damage`` and ``heal``. ``recorders`` (``file_id``, ``recorded_by``) and ``text`` say what the
-    line counts look for. The log stays available to SQL in the views named ``csv_log_*``.
+    The outputs are ``line_counts``, ``fights``, ``preview``, ``ranking_index``, and a ``_ranking``
+    and a ``_timeline`` for each of ``damage`` and ``heal``. ``recorders`` (``file_id``,
+    ``recorded_by``) and ``text`` say what the line counts look for. The log stays available to SQL
+    in the views named ``csv_log_*``.
     """
     lines = log_folder.read_unnumbered_lines(spark, input_dir)
 
@@ -64,9 +72,10 @@ def run(
         fights = with_minutes(log.encounters).selectExpr(
             "log_id AS file_id", "boss", "duration_s", "minutes", "seconds"
         )
-        rankings, _, _ = together(
+        rankings, *_ = together(
             spark,
-            lambda: write_rankings(log, output_dir),
+            lambda: write_rankings(log, output_dir, csv),
+            lambda: write_preview(log, output_dir, csv),
             lambda: write_timelines(log, output_dir, csv),
             lambda: outputs.write_csv(fights, f"{output_dir}/fights", csv),
         )
@@ -78,35 +87,80 @@ def run(
 
 def count_lines(lines: DataFrame, recorders: DataFrame, text: str) -> DataFrame:
     """Per file, the lines that name its recorder and the lines that contain ``text``."""
+
+    def count(named: DataFrame) -> DataFrame:
+        return named.groupBy("file_id").agg(
+            F.count_if(mentions("recorded_by")).alias("n_with_recorder"),
+            F.count_if(F.contains("line", F.lit(text))).alias("n_with_text"),
+        )
+
     known = measure(recorders.select("file_id", "recorded_by"))
-    named = attach(lines, known, ["file_id"], "left")
-    with_empty_files = named.unionByName(known.rows, allowMissingColumns=True)
-    return with_empty_files.groupBy("file_id").agg(
-        F.count_if(mentions("recorded_by")).alias("n_with_recorder"),
-        F.count_if(F.contains("line", F.lit(text))).alias("n_with_text"),
-    )
+    counts = attach_in_parts(lines, known, "file_id", count)
+    return counts.join(known.rows.select("file_id"), "file_id", "full").fillna(0)
 
 
 def _per_file(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumnRenamed("log_id", "file_id").drop("start_line"))
 
 
-def write_rankings(log: CombatLog, output_dir: str) -> DataFrame:
+def write_rankings(
+    log: CombatLog, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
+) -> DataFrame:
     """Write each series' ``(actor,rate)`` lines, best first per file, and return both as a table.
 
-    A line ``# <file_id>`` heads each file's part; a text file for each would not scale.
+    A text file for each log would not scale. Instead ``ranking_index`` gives each one's first line,
+    counted from 1 through the ranking's files in name order, and its number of lines.
     """
     rankings = _per_file(leaderboards(log))
-    line = F.concat(F.expr(r"IF(rank = 1, '# ' || file_id || '\n', '')"), ranking_line())
 
     def write(series: Series) -> None:
         rows = rankings.where(F.col("series") == series.label)
-        outputs.write_text(rows, f"{output_dir}/{series.name}_ranking", line, ["file_id", "rank"])
+        path = f"{output_dir}/{series.name}_ranking"
+        outputs.write_text(rows, path, ranking_line(), ["file_id", "rank"])
 
-    together(log.spark, *(partial(write, series) for series in BOTH))
+    def write_index() -> None:
+        sizes = measure(rankings.groupBy("series", "file_id").agg(F.expr("count(*) AS n_lines")))
+        placed = accumulate(sizes, ["series"], ["file_id"], sums={"n_before": F.col("n_lines")})
+        index = placed.selectExpr("series", "file_id", "n_before + 1 AS first_line", "n_lines")
+        outputs.write_csv(index, f"{output_dir}/ranking_index", csv, ["series", "file_id"])
+
+    together(log.spark, write_index, *(partial(write, series) for series in BOTH))
     return rankings
 
 
+def read_rankings(
+    spark: SparkSession, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
+) -> DataFrame:
+    """Read both written rankings back as ``file_id``, ``series``, ``rank``, ``actor``, ``rate``."""
+    index = outputs.read_csv(spark, f"{output_dir}/ranking_index", INDEX_SCHEMA, csv)
+    ranks = index.selectExpr("*", "explode(sequence(1, int(n_lines))) AS rank")
+    placed = ranks.withColumn("position", F.expr("first_line + rank - 1"))
+    lines = placed.join(ranking_export.read(spark, output_dir), ["series", "position"])
+    return lines.select("file_id", "series", "rank", "actor", "rate")
+
+
+def write_preview(
+    log: CombatLog, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV, n: int = 20
+) -> None:
+    """Write the first ``n`` events of each fight, by time and then by their other values."""
+    shown = ["ts", "event_type", "actor", "spell", "amount"]
+    order = [F.asc_nulls_last(name) for name in shown]
+    firsts = top_per_group(log.by_time(*shown[1:]), ["log_id"], order, n)
+    rows = firsts.selectExpr("log_id AS file_id", "rank AS position", *shown)
+    outputs.write_csv(rows, f"{output_dir}/preview", csv, ["file_id", "position"])
+
+
+def read_fight_sheet(
+    spark: SparkSession, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
+) -> DataFrame:
+    """Read both written rankings and the preview back, as the sections of one table."""
+    rankings = read_rankings(spark, output_dir, csv)
+    preview = outputs.read_csv(spark, f"{output_dir}/preview", PREVIEW_SCHEMA, csv)
+    return rankings.withColumnsRenamed({"series": "section", "rank": "position"}).unionByName(
+        preview.withColumn("section", F.lit("Preview")), allowMissingColumns=True
+    )
+
+
 def write_timelines(
     log: CombatLog, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
 ) -> None:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators.parsing import parse_lines
-from raidmeter.scaling.scratch import checkpoint
+from raidmeter.scaling.ordered import with_position
+from raidmeter.scaling.scratch import store
+from raidmeter.session import few_listing_tasks
 from raidmeter.sources.event_store import EventStore, screen
 from raidmeter.sources.log_folder import list_files, read_lines
 
@@ -20,20 +22,21 @@ def run(
 ) -> EventStore:
     """Load the files that the store does not hold yet; the others are not even opened.
 
-    Each load is stored whole or not at all, so a stopped run loses at most the load it was in.
+    The folder is listed once, into a manifest from which each load takes its paths. A load is
+    stored whole or not at all, so a stopped run loses at most the one it was in.
     """
     event_store = EventStore(spark, output_dir, key="file_id")
     new_files = list_files(spark, input_dir).join(event_store.finished(), "file_id", "left_anti")
-    pending = checkpoint(new_files.selectExpr("file_id AS log_id").hint("rebalance"))
-    while ids := [row.log_id for row in pending.orderBy("log_id").take(files_per_load)]:
-        in_this_load = F.col("log_id") <= ids[-1]
-        lines = read_lines(spark, input_dir, only=ids).withColumnRenamed("file_id", "log_id")
+    manifest = store(with_position(new_files, ["file_id"]))
+    for n_done in range(0, manifest.count(), files_per_load):
+        files = manifest.where(F.col("position").between(n_done + 1, n_done + files_per_load))
+        with few_listing_tasks(spark):
+            lines = read_lines(spark, [row.path for row in files.select("path").collect()])
         event_store.write(
             event_store.last_load() + 1,
-            screen(parse_lines(lines, log_format)),
-            finished=pending.where(in_this_load),
+            screen(parse_lines(lines.withColumnRenamed("file_id", "log_id"), log_format)),
+            finished=files.selectExpr("file_id AS log_id"),
         )
-        pending = pending.where(~in_this_load)
     return event_store
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.scaling.joins import same_logs_as
 from raidmeter.scaling.ordered import top_per_group
+from raidmeter.scaling.tails import Tails
 from raidmeter.sources.load_tables import LoadTable
 from raidmeter.sources.log_folder import explode_lines
 
@@ -21,11 +21,11 @@ class MergedLogs:
     """A stored table with the best known version of every line of every log."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = LoadTable(spark, path, _SCHEMA, _best_versions, lookup="log_id")
+        self.table = LoadTable(spark, path, _SCHEMA, _best_versions, lookup=["log_id"])
 
     def load(self, uploads: DataFrame) -> None:
         """Store the lines that are new or beat the stored version; nothing else is rewritten."""
-        stored = self.table.read(same_logs_as(uploads))
+        stored = self.table.read(Tails.whole(uploads).of)
         offered = explode_lines(
             uploads.select("log_id", "file_id", "uploaded_at", "file_text"), "file_text"
         )

@@ -33,7 +33,6 @@ class DamageMeters:
             keep=in_series(Rule.SUFFIX, DAMAGE) & has_realm(),
             columns=["ts", "actor", "amount", "received_at"],
             axis=TIME,
-            by_page=True,
         )
 
     def last_month(self) -> date | None:
@@ -44,11 +43,13 @@ class DamageMeters:
     def refresh(self, events: DataFrame, until: date | None = None) -> None:
         """Load, oldest first, every month of ``received_at`` after the last that is done.
 
-        A month is loaded once. Pass the first day of one that is still filling as ``until``.
+        A month is loaded once, so it must be complete. That of ``until`` and later ones are left
+        out; by default the latest month with any rows is, since it may still be filling.
         """
-        months = events.selectExpr(_month("received_at")).distinct().collect()
-        for (month,) in sorted(months):
-            if until is None or month < until:
+        received = events.selectExpr(_month("received_at")).distinct()
+        months = sorted(month for (month,) in received.collect())
+        for month in months:
+            if month < (until or months[-1]).replace(day=1):
                 self.load(events, month)
 
     def load(self, events: DataFrame, month: date) -> None:

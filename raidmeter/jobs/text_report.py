@@ -4,40 +4,67 @@ Unlike the CSV report it goes by line order rather than by time, counts non-play
 for its tokens anywhere in the raw line.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raidmeter.functions.kinds import BOTH
+from raidmeter.functions.text import mentions
 from raidmeter.log_format import STANDARD, LogFormat
+from raidmeter.operators import parsing
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import first_encounters_by_line
 from raidmeter.operators.meters import unit_totals
-from raidmeter.operators.parsing import parse_events
-from raidmeter.operators.rotations import frequent_runs
+from raidmeter.operators.rotations import LENGTHS, frequent_runs
 from raidmeter.operators.sequences import SpellSequences
 from raidmeter.operators.series import stack
-from raidmeter.scaling.joins import attach
+from raidmeter.scaling.joins import attach, attach_in_parts
 from raidmeter.scaling.scratch import checkpoint, measure
+from raidmeter.session import together
 from raidmeter.sources import outputs
 from raidmeter.sources.log_folder import read_lines
 
+SCHEMAS = {
+    "fights": "file_id BIGINT, start_line BIGINT, end_line BIGINT, boss STRING, duration_s BIGINT",
+    "totals": (
+        "file_id BIGINT, series STRING, actor STRING, boss STRING, start_line BIGINT,"
+        " end_line BIGINT, duration_s BIGINT, total BIGINT"
+    ),
+    "rotations": (
+        "file_id BIGINT, length INT, pattern STRING, support BIGINT, first_pos BIGINT, longest INT"
+    ),
+    "sequences": "file_id BIGINT, n_spells BIGINT, longest INT",
+}
+
 
 def first_fights(
     lines: DataFrame, log_format: LogFormat = STANDARD, recorders: DataFrame | None = None
 ) -> CombatLog:
-    """Parse numbered lines, each file as its own log, and bound each one's first fight.
+    """Parse numbered lines once, each file as its own log, and bound each one's first fight.
 
-    With ``recorders`` (``file_id``, ``recorded_by``), each fight also names its file's player.
+    With ``recorders`` (``file_id``, ``recorded_by``), events whose line names their file's player
+    have that name as ``recorded_by``.
     """
-    events = parse_events(lines.withColumnRenamed("file_id", "log_id"), log_format)
-    fights = first_encounters_by_line(events)
-    if recorders is not None:
-        players = recorders.selectExpr("file_id AS log_id", "recorded_by")
-        fights = fights.join(players.hint("merge"), "log_id", "left")
-    return CombatLog(events, fights, repeats=False)
+
+    def as_logs(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("file_id", "log_id")
+
+    def parse(named: DataFrame) -> DataFrame:
+        player = F.when(mentions("recorded_by"), F.col("recorded_by"))
+        return parsing.undated_events(as_logs(named).withColumn("recorded_by", player), log_format)
+
+    if recorders is None:
+        events = parsing.stored_events(as_logs(lines), log_format)
+    else:
+        known = measure(recorders.select("file_id", "recorded_by"))
+        events = parsing.dated_events(attach_in_parts(lines, known, "file_id", parse), log_format)
+    return CombatLog(events, first_encounters_by_line(events), repeats=False)
 
 
 def totals(spark: SparkSession, input_dir: str, log_format: LogFormat = STANDARD) -> DataFrame:
-    """Each unit's damage and healing in the first fight of each file."""
+    """Each unit's damage and healing in the first fight of each file, which is read at once."""
     return _totals(first_fights(read_lines(spark, input_dir), log_format))
 
 
@@ -49,7 +76,8 @@ def rotations(
     ``recorders`` has ``file_id`` and ``recorded_by``. ``longest`` is the file's greatest length.
     The files have been read when this returns.
     """
-    return _rotations(first_fights(read_lines(spark, input_dir), log_format, recorders))
+    log = first_fights(read_lines(spark, input_dir), log_format, recorders)
+    return _with_longest(_runs(log, LENGTHS))
 
 
 def run(
@@ -61,10 +89,57 @@ def run(
     log_format: LogFormat = STANDARD,
     csv: outputs.CsvStyle = outputs.PLAIN_CSV,
 ) -> None:
-    """Write both the ``totals`` and the ``rotations`` to ``output_dir`` as CSV."""
+    """Write the outputs of ``SCHEMAS`` to ``output_dir`` as CSV.
+
+    ``fights`` and ``sequences`` have a row for every fight, even one in which nothing happened.
+    """
     log = first_fights(read_lines(spark, input_dir), log_format, recorders)
-    outputs.write_csv(_totals(log), f"{output_dir}/totals", csv, ["file_id", "series", "actor"])
-    outputs.write_csv(_rotations(log), f"{output_dir}/rotations", csv, ["file_id", "length"])
+    fights = log.encounters.selectExpr(
+        "log_id AS file_id", "start_line", "end_line", "boss", "duration_s"
+    )
+    runs = _runs(log, [0, *LENGTHS])
+    sizes = runs.groupBy("file_id").agg(
+        F.expr("min_by(support, length) AS n_spells"), F.expr("max(length) AS longest")
+    )
+
+    def write(name: str, rows: DataFrame, *order: str) -> None:
+        outputs.write_csv(rows, f"{output_dir}/{name}", csv, ["file_id", *order])
+
+    sequences = fights.select("file_id").join(sizes, "file_id", "left").fillna(0)
+    together(
+        spark,
+        partial(write, "fights", fights),
+        partial(write, "totals", _totals(log), "series", "actor"),
+        partial(write, "rotations", _with_longest(runs.where("length > 0")), "length"),
+        partial(write, "sequences", sequences),
+    )
+
+
+def overview(
+    files: DataFrame, output_dir: str, csv: outputs.CsvStyle = outputs.PLAIN_CSV
+) -> DataFrame:
+    """For each ``file_id`` of ``files``, the headline figures of the written report."""
+    fights, unit_rows, runs, sequences = (
+        outputs.read_csv(files.sparkSession, f"{output_dir}/{name}", schema, csv)
+        for name, schema in SCHEMAS.items()
+    )
+    top = "min(struct(~total, actor, total)) FILTER (WHERE series = '{0.label}') AS {0.name}"
+    counted = unit_rows.where("total IS NOT NULL")
+    best = counted.groupBy("file_id").agg(*(F.expr(top.format(series)) for series in BOTH))
+    pairs = runs.where("length = 2").groupBy("file_id").agg(
+        F.expr("min_by(pattern, first_pos) AS pair_pattern"), F.expr("min(first_pos) AS pair_pos")
+    )
+    leaders = best.selectExpr(
+        "file_id",
+        "damage.actor AS top_damager",
+        "damage.total AS top_damage",
+        "heal.actor AS top_healer",
+        "heal.total AS top_heal",
+    )
+    rows = files.select("file_id")
+    for part in (fights, leaders, sequences, pairs):
+        rows = rows.join(part, "file_id", "left")
+    return rows
 
 
 def summaries(log: CombatLog) -> DataFrame:
@@ -81,12 +156,12 @@ def _totals(log: CombatLog) -> DataFrame:
     return units.selectExpr("log_id AS file_id", "series", "actor", *fight, "total")
 
 
-def _rotations(log: CombatLog) -> DataFrame:
-    sequences = SpellSequences(log, mentioning="recorded_by")
-    runs = checkpoint(
-        frequent_runs(sequences).selectExpr(
-            "log_id AS file_id", "length", "pattern", "support", "first_pos"
-        )
-    )
+def _runs(log: CombatLog, lengths: Sequence[int]) -> DataFrame:
+    runs = frequent_runs(SpellSequences(log, caster="recorded_by"), lengths)
+    kept = runs.selectExpr("log_id AS file_id", "length", "pattern", "support", "first_pos")
+    return checkpoint(kept)
+
+
+def _with_longest(runs: DataFrame) -> DataFrame:
     longest = measure(runs.groupBy("file_id").agg(F.expr("max(length) AS longest")))
     return attach(runs, longest, ["file_id"])

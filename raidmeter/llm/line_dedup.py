@@ -13,12 +13,14 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.llm.corpus import documents, let, words_of
+from raidmeter.llm.corpus import documents, join_notes, let, words_of
 from raidmeter.llm.linking import linked_groups
-from raidmeter.llm.staging import stage, staged
+from raidmeter.llm.staging import join_summary, stage, staged
 
 _LINES = r"split(text, '\n')"
 _WORDS = words_of("lower(line)", r"r'[\p{L}\p{N}\p{M}]+'")
+_LANES = f"{0x0001_0001_0001_0001}L"
+_LANDMARK_CHARS = 16
 
 
 def remove_repeated_lines(
@@ -54,7 +56,7 @@ def remove_repeated_lines(
 
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     shortened = let("lines", _LINES, rf"array_join({kept}, '\n')")
-    return docs.join(removed, "doc_id", "left").selectExpr(
+    return join_notes(docs, removed, "left").selectExpr(
         "doc_id",
         f"IF(removed IS NULL, text, {shortened}) AS text",
         r"octet_length(text) - octet_length(replace(text, '\n')) + 1L AS n_lines",
@@ -65,36 +67,31 @@ def remove_repeated_lines(
 def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """Each line with a word: its place, and the digest, length and SimHash of its form.
 
-    Every distinct word votes with the bits of its hash. One sum counts the votes for two bits, in
-    its lower and its upper half.
+    Every distinct word votes with the bits of its hash. One sum counts the votes for four bits, in
+    lanes of 16. A line with too many words for those is counted bit by bit, and casts one vote.
     """
-    words = (
-        docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
-        .selectExpr("doc_id", "line_no", f"{_WORDS} AS words")
-        .selectExpr("*", "concat_ws(' ', words) AS form")
-        .selectExpr(
-            "doc_id",
-            "line_no",
-            "xxhash64(0, form) AS digest_low",
-            "xxhash64(1, form) AS digest_high",
-            "length(form) AS n_chars",
-            "words",
-        )
+    has_majority = "2 * size(filter(hashes, bits -> getbit(bits, bit) = 1)) > size(hashes)"
+    add_bit = f"(found, bit) -> found | shiftleft(bigint({has_majority}), bit)"
+    votes = f"IF(size(hashes) < {1 << 15}, hashes, array(aggregate(sequence(0, 63), 0L, {add_bit})))"
+    hashes = "array_distinct(transform(words, word -> xxhash64(word)))"
+    fields = (
+        "named_struct('digest_low', xxhash64(0, form), 'digest_high', xxhash64(1, form),"
+        f" 'n_chars', length(form), 'votes', {let('hashes', hashes, votes)})"
     )
-    line = words.columns[:-1]
-    votes = (
-        words.selectExpr(*line, "explode(array_distinct(words)) AS word")
-        .selectExpr(*line, "xxhash64(word) AS bits")
+    described = let("words", _WORDS, let("form", "concat_ws(' ', words)", fields))
+    line = "doc_id", "line_no", "digest_low", "digest_high", "n_chars"
+    # The head start is such that just a majority sets the second highest bit of its lane.
+    head_start = F.expr(f"{_LANES} * ({(1 << 14) - 1} - count(*) DIV 2) AS head_start")
+    sums = (F.expr(f"sum((bits >> {bit}) & {_LANES}) AS sum{bit}") for bit in range(16))
+    won = (f"((((sum{bit} + head_start) >> 14) & {_LANES}) << {bit})" for bit in range(16))
+    return (
+        docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
+        .selectExpr("doc_id", "line_no", f"inline(array({described}))")
+        .selectExpr(*line, "explode(votes) AS bits")
         .groupBy(*line)
-        .agg(
-            F.expr("count(*) DIV 2 AS half"),
-            *(F.expr(f"sum((bits >> {bit}) & {1 << 32 | 1}L) AS votes{bit}") for bit in range(32)),
-        )
+        .agg(head_start, *sums)
+        .selectExpr(*line, f"{' | '.join(won)} AS simhash")
     )
-    # Half the words less the votes is negative for a majority, so its sign is the bit.
-    lower = (f"((half - (votes{bit} & {(1 << 32) - 1}L)) >>> 63 << {bit})" for bit in range(32))
-    upper = (f"((half - (votes{bit} >> 32)) >>> 63 << {32 + bit})" for bit in range(32))
-    return votes.selectExpr(*line, f"({' | '.join(lower)}) | ({' | '.join(upper)}) AS simhash")
 
 
 def block_masks(max_distance: int, n_blocks: int) -> list[int]:
@@ -116,7 +113,7 @@ def _shared_buckets(forms: DataFrame, masks: list[int]) -> DataFrame:
     keys = ", ".join(f"xxhash64({number}, simhash & {mask}L)" for number, mask in enumerate(masks))
     members = forms.selectExpr("id.*", "n_chars", f"explode(array({keys})) AS bucket")
     shared = members.groupBy("bucket").count().where("count > 1")
-    return members.join(shared, "bucket", "left_semi").selectExpr(
+    return join_summary(members, shared, "bucket", "left_semi").selectExpr(
         "bucket",
         "struct(struct(doc_id, line_no) AS id, n_chars) AS item",
         "xxhash64(bucket, doc_id, line_no) AS priority",
@@ -128,7 +125,7 @@ def _spelled_out(members: DataFrame, docs: DataFrame) -> DataFrame:
     listed = F.expr("collect_set(line_no) AS numbers")
     wanted = members.select("item.id.*").groupBy("doc_id").agg(listed)
     picked = let("lines", _LINES, "transform(numbers, i -> struct(i, lines[i]))")
-    lines = docs.join(wanted, "doc_id").selectExpr("doc_id", f"inline({picked}) AS (line_no, line)")
+    lines = join_notes(docs, wanted).selectExpr("doc_id", f"inline({picked}) AS (line_no, line)")
     return lines.selectExpr("struct(doc_id, line_no) AS id", f"concat_ws(' ', {_WORDS}) AS form")
 
 
@@ -136,24 +133,31 @@ def _allowed_edits(n_chars: str, min_similarity: float) -> str:
     return f"int({n_chars} * (1 - {min_similarity:.6f}BD))"
 
 
-def _shared_end(side: str, a: str, b: str) -> str:
-    """SQL that finds by bisection how many characters agree on the ``left`` or the ``right``."""
-    longer = "n + (1 << power)"
-    agrees = f"{longer} <= shorter AND {side}({a}, {longer}) = {side}({b}, {longer})"
-    powers = "sequence(int(log2(shorter + 1)), 0, -1)"
-    found = f"aggregate({powers}, 0, (n, power) -> IF({agrees}, {longer}, n))"
-    return let("shorter", f"least(length({a}), length({b}))", found)
+def _edits_by_pieces(a: str, b: str) -> str:
+    """SQL for an upper bound of the edit distance, which is close and cheap for near copies.
+
+    One text is cut at even steps, and the other wherever the same characters follow. Editing piece
+    by piece is one way to edit the whole, however well the cuts correspond.
+    """
+    steps = f"sequence(1, length({a}), 2 * int(sqrt(length({a}))) + 1)"
+    located = f"named_struct('x', x, 'y', instr({b}, substr({a}, x, {_LANDMARK_CHARS})))"
+    ends = f"named_struct('x', 1, 'y', 1), named_struct('x', length({a}) + 1, 'y', length({b}) + 1)"
+    cuts = f"concat(filter(transform({steps}, x -> {located}), cut -> cut.y > 0), array({ends}))"
+
+    def pieces(text: str, places: str) -> str:
+        piece = f"substr({text}, at[i - 1], at[i] - at[i - 1])"
+        return let("at", places, f"transform(sequence(1, size(at) - 1), i -> {piece})")
+
+    both = f"{pieces(a, 'sort_array(cuts.x)')}, {pieces(b, 'sort_array(cuts.y)')}"
+    distances = f"zip_with({both}, (x, y) -> IF(x = y, 0, levenshtein(x, y)))"
+    return let("cuts", cuts, f"aggregate({distances}, 0, (total, edits) -> total + edits)")
 
 
 def _verified(spellings: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
-    """The pairs within their allowed edits. Equal ends cost none, so only the middle is aligned."""
+    """The pairs within their allowed edits. Only those that a bound leaves open are aligned."""
     for side in "ba":
         pairs = pairs.join(spellings.selectExpr(f"id AS {side}", f"form AS of_{side}"), side)
     n_edits = _allowed_edits("greatest(length(of_a), length(of_b))", min_similarity)
-    middles = ", ".join(f"left(rest.{side}, length(rest.{side}) - tail)" for side in "xy")
-    close = let(
-        "tail", _shared_end("right", "rest.x", "rest.y"), f"levenshtein({middles}, {n_edits}) >= 0"
-    )
-    rests = "named_struct('x', substr(of_a, head + 1), 'y', substr(of_b, head + 1))"
-    close = let("head", _shared_end("left", "of_a", "of_b"), let("rest", rests, close))
-    return pairs.where(close).select("a", "b")
+    is_close = f"levenshtein(of_a, of_b, {n_edits}) >= 0"
+    is_surely_close = f"{_edits_by_pieces('of_a', 'of_b')} <= {n_edits}"
+    return pairs.where(f"{is_surely_close} OR {is_close}").select("a", "b")

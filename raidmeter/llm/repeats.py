@@ -11,12 +11,13 @@ would multiply the corpus by their length, so they travel in bulk:
    ``Matcher`` finds out which windows have a twin. Identical contexts are sent once, with a count.
 4. Windows without a twin are *cleared*. What remains of the suspects is removed.
 
-An anchor that is too common for one task is split up: its windows are dealt out one by one, under
-their 128-bit digests.
+The contexts of an anchor that is too common for one task are winnowed again with longer grams,
+which tell more of them apart. At the latest, a gram is a whole window and has a single context.
 """
 
 from abc import ABC, abstractmethod
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from raidmeter.llm.batches import (
     Batches,
@@ -39,16 +39,19 @@ from raidmeter.llm.batches import (
     row_of,
     span_column,
 )
-from raidmeter.llm.corpus import documents
-from raidmeter.llm.staging import stage, staged
+from raidmeter.llm.corpus import documents, join_notes
+from raidmeter.llm.staging import join_summary, stage, staged
+from raidmeter.scaling.joins import join_side
+from raidmeter.scaling.scratch import measure
 
 # A context lists its windows in one byte each: the offset, plus this bit if a twin is known.
 HAS_TWIN = 128
 
+_SHRINK_STRETCHES_BY = 8
 _BLOCK_UNITS = 1 << 17
 _PLACE = "doc_id BIGINT, first INT"
 _STRETCHES = f"{_PLACE}, count INT, anchor BIGINT, weight INT"
-_CONTEXTS = f"{_PLACE}, anchor BIGINT, crowded BOOLEAN, context BINARY, entries BINARY"
+_CONTEXTS = f"{_PLACE}, anchor BIGINT, context BINARY, entries BINARY"
 _RESULT = (
     "doc_id BIGINT, kept BINARY, n_units BIGINT, n_removed BIGINT,"
     " spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
@@ -69,6 +72,11 @@ class Units(NamedTuple):
         bounds = bounds - bounds[0]
         return hasher(bounds[:-size], bounds[size:])
 
+    def texts(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The bytes between each pair of units."""
+        data, edges = self.data.tobytes(), zip(self.bounds[starts], self.bounds[stops])
+        return pa.array([data[start:end] for start, end in edges], pa.binary())
+
 
 class Matcher(ABC):
     """How texts are cut into units, and how windows with the same anchor are compared."""
@@ -96,58 +104,59 @@ class Matcher(ABC):
 def remove_repeats(docs: DataFrame, matcher: Matcher, crowd: int) -> DataFrame:
     """Per document: the ``kept`` bytes, ``n_units``, ``n_removed`` and the removed ``spans``.
 
-    ``crowd`` is the most stretches of one anchor that are left to one task. It changes the plan,
+    ``crowd`` is the most contexts of one anchor that are left to one task. It changes the plan,
     never the result.
     """
     docs = documents(docs)
     with staged(docs.mapInArrow(partial(_stretches, matcher), _STRETCHES)) as stretches:
         shared = stretches.groupBy("anchor").agg(F.expr("sum(weight) AS n")).where("n > 1")
-        suspect = f"struct(first, count, anchor, n > {crowd:d} AS crowded)"
-        listed = F.expr(f"sort_array(collect_list({suspect})) AS suspects")
-        suspects = stage(stretches.join(shared, "anchor").groupBy("doc_id").agg(listed))
+        listed = F.expr("sort_array(collect_list(struct(first, count, anchor))) AS suspects")
+        suspects = stage(join_summary(stretches, shared, "anchor").groupBy("doc_id").agg(listed))
 
-    # The place matters only for a context without copies, where these minima give it.
-    place = F.expr("min(doc_id) AS doc_id"), F.expr("min(first) AS first")
-    distinct = (
-        docs.join(suspects, "doc_id")
-        .mapInArrow(partial(_contexts, matcher), _CONTEXTS)
-        .groupBy("anchor", "crowded", "context", "entries")
-        .agg(F.expr("count(*) > 1 AS copied"), *place)
-    )
-    with staged(distinct) as contexts:
-        matched = (
-            contexts.where("NOT crowded")
+    contexts = join_notes(docs, suspects).mapInArrow(partial(_contexts, matcher), _CONTEXTS)
+    with ExitStack() as tables:
+        cleared = stage(
+            _uncrowded(contexts, matcher, crowd, tables)
             .repartition("anchor")
             .sortWithinPartitions("anchor")
             .mapInArrow(partial(_cleared, matcher), f"{_PLACE}, count INT")
+            .groupBy("doc_id")
+            .agg(F.expr("collect_list(struct(first, count)) AS cleared"))
         )
-        dealt_out = (
-            contexts.where("crowded")
-            .mapInArrow(partial(_digests, matcher), f"{_PLACE}, digest BINARY, n INT")
-            .groupBy("digest")
-            .agg(F.expr("sum(n) AS n"), *place)
-            .where("n = 1")
-            .selectExpr("doc_id", "first", "1 AS count")
-        )
-        listed = F.expr("collect_list(struct(first, count)) AS cleared")
-        cleared = stage(matched.union(dealt_out).groupBy("doc_id").agg(listed))
 
-    judged = docs.join(suspects, "doc_id", "left").join(cleared, "doc_id", "left")
+    judged = join_notes(join_notes(docs, suspects, "left"), cleared, "left")
     return judged.mapInArrow(partial(_remainders, matcher), _RESULT)
 
 
-def _winnow(matcher: Matcher, units: Units) -> tuple[np.ndarray, np.ndarray]:
+def _uncrowded(contexts: DataFrame, matcher: Matcher, crowd: int, tables: ExitStack) -> DataFrame:
+    """The distinct contexts, marked if ``copied``, split until no anchor has over ``crowd``."""
+    # The place matters only for a context without copies, where these minima give it.
+    facts = "count(*) > 1 AS copied", "min(doc_id) AS doc_id", "min(first) AS first"
+    settled, n_grams = [], matcher.n_grams
+    while True:
+        collapsed = contexts.groupBy("anchor", "context", "entries").agg(*map(F.expr, facts))
+        distinct = tables.enter_context(staged(collapsed))
+        crowded = measure(distinct.groupBy("anchor").count().where(f"count > {crowd:d}"))
+        if n_grams == 1 or not crowded.n_rows:
+            return reduce(DataFrame.union, settled, distinct)
+        settled.append(distinct.join(join_side(crowded), "anchor", "left_anti"))
+        n_grams = max(n_grams // _SHRINK_STRETCHES_BY, 1)
+        unsettled = distinct.join(join_side(crowded), "anchor", "left_semi")
+        contexts = unsettled.mapInArrow(partial(_split_contexts, matcher, n_grams), _CONTEXTS)
+
+
+def _winnow(units: Units, length: int, n_grams: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's anchor, and the windows whose anchor leaves but is there again in the next.
 
     Only such an echo lets a stretch hold two equal windows of its own.
     """
-    n_windows = max(units.offsets[-1] - matcher.length + 1, 0)
+    n_windows = max(units.offsets[-1] - length + 1, 0)
     anchors, leaves = np.empty(n_windows, np.int64), np.empty(n_windows, bool)
     for start in range(0, n_windows, _BLOCK_UNITS):
         stop = min(start + _BLOCK_UNITS, n_windows)
-        least = hashes = units.gram_hashes(matcher.gram, start, stop + matcher.length - 1)
+        least = hashes = units.gram_hashes(length - n_grams + 1, start, stop + length - 1)
         width = 1
-        while step := min(width, matcher.n_grams - width):
+        while step := min(width, n_grams - width):
             least, width = np.minimum(least[:-step], least[step:]), width + step
         anchors[start:stop], leaves[start:stop] = least, least == hashes[: len(least)]
     return anchors, np.flatnonzero(leaves[:-1] & (anchors[:-1] == anchors[1:]))
@@ -156,7 +165,7 @@ def _winnow(matcher: Matcher, units: Units) -> tuple[np.ndarray, np.ndarray]:
 def _stretches(matcher: Matcher, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "text"):
         units = matcher.units(batch["text"])
-        anchors, echoes = _winnow(matcher, units)
+        anchors, echoes = _winnow(units, matcher.length, matcher.n_grams)
         cuts = np.union1d(np.flatnonzero(is_new(anchors)), units.offsets)
         rows = row_of(units.offsets, cuts[:-1])
         stops = np.minimum(cuts[1:], units.offsets[rows + 1] - matcher.length + 1)
@@ -189,12 +198,10 @@ def _contexts(matcher: Matcher, batches: Batches) -> Batches:
         units = matcher.units(batch["text"])
         rows, first, count = _listed(batch["suspects"], units)
         entries, suspects = matcher.entries(units, first, count), batch["suspects"].flatten()
-        data, ends = units.data.tobytes(), units.bounds[first + count + matcher.length - 1]
-        contexts = [data[start:end] for start, end in zip(units.bounds[first], ends)]
         columns = {
             "doc_id": batch["doc_id"].take(rows),
-            **{name: suspects.field(name) for name in ("first", "anchor", "crowded")},
-            "context": pa.array(contexts, pa.binary()),
+            **{name: suspects.field(name) for name in ("first", "anchor")},
+            "context": units.texts(first, first + count + matcher.length - 1),
             "entries": entries,
         }
         yield pa.record_batch(columns).filter(pc.greater(pc.binary_length(entries), 0))
@@ -231,18 +238,26 @@ def _cleared(matcher: Matcher, batches: Batches) -> Batches:
         )
 
 
-def _digests(matcher: Matcher, batches: Batches) -> Batches:
+def _split_contexts(matcher: Matcher, n_grams: int, batches: Batches) -> Batches:
+    """Divide each context's windows by their least of ``n_grams`` grams, keeping their order."""
     for batch in in_chunks(batches, "context", 1 << 19):
         units = matcher.units(batch["context"])
         rows, offsets, has_twin = _windows(batch)
-        data, windows = units.data.tobytes(), units.offsets[rows] + offsets
-        edges = zip(units.bounds[windows].tolist(), units.bounds[windows + matcher.length].tolist())
+        anchors = _winnow(units, matcher.length, n_grams)[0][units.offsets[rows] + offsets]
+        order = np.lexsort((anchors, rows))
+        anchors, offsets, has_twin = anchors[order], offsets[order], has_twin[order]
+        heads = np.flatnonzero(is_new(rows) | is_new(anchors))
+        edges, rows = np.append(heads, len(order)), rows[heads]
+        first, last = np.minimum.reduceat(offsets, heads), np.maximum.reduceat(offsets, heads)
+        entries = offsets - np.repeat(first, np.diff(edges)) + HAS_TWIN * has_twin
+        origins = units.offsets[rows]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
-                "first": batch["first"].to_numpy()[rows] + offsets,
-                "digest": [xxh3_128_digest(data[start:end]) for start, end in edges],
-                "n": 1 + has_twin.astype(np.int32),
+                "first": batch["first"].to_numpy()[rows] + first,
+                "anchor": anchors[heads],
+                "context": units.texts(origins + first, origins + last + matcher.length),
+                "entries": binary_column(entries.astype(np.uint8), edges),
             }
         )
 

@@ -9,13 +9,15 @@ from typing import NamedTuple
 # Heads are first read in this year, in which every day of the calendar exists.
 LEAP_YEAR = 2000
 
+# The most fields that the CSV parser takes. Longer lines first lose the fields that are not in use.
+PARSER_FIELDS = 10_000
+
 # Nothing is trimmed, a backslash is plain text, and rows may be ragged. Of a line cut off just
-# after an opening quote, the parser keeps that quote, which is therefore read as null. Both sizes
-# are allocated anew for every file, so greater ones slow down the reading of small logs.
+# after an opening quote, the parser keeps that quote, which is therefore read as null.
 CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "escape": '"',
-    "maxColumns": "100000",
+    "maxColumns": str(PARSER_FIELDS),
     "inputBufferSize": "65536",
     "nullValue": '"',
     "emptyValue": '"',

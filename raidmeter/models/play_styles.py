@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from raidmeter.functions.clock import is_before
 from raidmeter.functions.kinds import is_marker
@@ -14,12 +15,8 @@ from raidmeter.functions.units import has_realm
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.sequences import SpellSequences
 from raidmeter.scaling.joins import attach, join_side
-from raidmeter.scaling.ordered import top_per_group
-from raidmeter.scaling.scratch import checkpoint, measure
-
-# A vector has a place for each of the commonest spells, and a few that all other spells share.
-_OWN_PLACES = 512
-_SHARED_PLACES = 32
+from raidmeter.scaling.ordered import top_per_group, with_position
+from raidmeter.scaling.scratch import Measured, checkpoint, measure, new_folder
 
 
 def _shares(casts: DataFrame) -> DataFrame:
@@ -29,21 +26,25 @@ def _shares(casts: DataFrame) -> DataFrame:
     return totals.selectExpr("actor", "n_spells", "spell", "count / n_spells AS share")
 
 
+def _numbered(rows: DataFrame, column: str) -> Measured:
+    """The distinct values of a column, each with its ``number`` from 0."""
+    ordered = with_position(rows.select(column).distinct(), [column])
+    return measure(ordered.selectExpr(column, "int(position - 1) AS number"))
+
+
 def _vectors(shares: DataFrame) -> DataFrame:
-    """Each actor's shares as ``features``, whose size does not grow with the number of spells."""
-    usage = shares.groupBy("spell").agg(F.expr("count(*) AS n_actors"))
-    commonest = [row.spell for row in usage.orderBy(F.desc("n_actors"), "spell").take(_OWN_PLACES)]
-    own = F.array_position(F.lit(commonest).cast("array<string>"), F.col("spell"))
-    shared = F.expr(f"{len(commonest) + 1} + pmod(xxhash64(spell), {_SHARED_PLACES})")
-    places = shares.groupBy("actor", F.when(own > 0, own).otherwise(shared).alias("place")).agg(
-        F.expr("sum(share) AS share")
-    )
-    sparse = places.groupBy("actor").agg(
-        F.expr("map_from_entries(collect_list(struct(place, share))) AS shares")
-    )
-    size = len(commonest) + _SHARED_PLACES
-    dense = F.expr(f"transform(sequence(1L, {size}L), place -> coalesce(shares[place], 0D))")
-    return checkpoint(sparse.select("actor", array_to_vector(dense).alias("features")))
+    """Each actor's shares as sparse ``features``, in which every spell has a place of its own.
+
+    No SQL function makes a sparse vector, so its fields are written and read back as one.
+    """
+    spark, spells = shares.sparkSession, _numbered(shares, "spell")
+    listed = F.expr("sort_array(collect_list(struct(number, share))) AS used")
+    fields = f"0Y AS type, {spells.n_rows} AS size, used.number AS indices, used.share AS values"
+    profiles = attach(shares, spells, ["spell"]).groupBy("actor").agg(listed)
+    path = f"{new_folder(spark, 'vectors')}/rows"
+    profiles.selectExpr("actor", f"struct({fields}) AS features").write.parquet(path)
+    schema = StructType().add("actor", "string").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)
 
 
 def clusters(
@@ -97,11 +98,12 @@ def classify(log: CombatLog, labels: DataFrame, cutoff: date) -> DataFrame:
     players = vectors.join(declared, "actor", "left").fillna("unlabelled", ["fold"])
 
     training = players.where("fold = 'train'")
-    styles = sorted(row.label for row in training.select("label").distinct().collect())
-    if not styles:
+    styles = _numbered(training, "label")
+    if not styles.n_rows:
         return players.selectExpr("actor", "label", "fold", "CAST(NULL AS STRING) AS predicted")
-    known = F.lit(styles)
-    numbered = training.withColumn("style_no", F.array_position(known, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="style_no", smoothing=0.01).fit(numbered)
-    predicted = F.get(known, F.expr("int(prediction)")).alias("predicted")
-    return model.transform(players).select("actor", "label", "fold", predicted)
+    model = NaiveBayes(labelCol="number", smoothing=0.01).fit(attach(training, styles, ["label"]))
+    guesses = model.transform(players).selectExpr(
+        "actor", "label AS declared", "fold", "int(prediction) AS number"
+    )
+    named = attach(guesses, styles, ["number"])
+    return named.selectExpr("actor", "declared AS label", "fold", "label AS predicted")

@@ -59,13 +59,14 @@ class CombatLog:
         Clocks can step back, so an event can fall into several encounters.
         """
         events = self._narrow(("ts", *columns), where)
-        return self.spans.inside(events, TIME, once=once and self._repeats)
+        return self.spans.inside(events, TIME, once=once, repeats=self._repeats)
 
     def by_line(
         self, *columns: Column | str, where: Column | None = None, once: bool = True
     ) -> DataFrame:
         """Events under the encounter whose marker lines they lie between."""
-        return self.spans.inside(self._narrow(columns, where), LINES, once=once and self._repeats)
+        events = self._narrow(columns, where)
+        return self.spans.inside(events, LINES, once=once, repeats=self._repeats)
 
     def outside(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """Events whose line belongs to no encounter."""

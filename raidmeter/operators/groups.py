@@ -41,8 +41,7 @@ def same_fights(
     in most fights, does not pair everything with everything.
     """
     rosters = _rosters(log)
-    candidates = _candidate_pairs(rosters, seconds, min_overlap).where("log_id < other_log_id")
-    return _similar_pairs(candidates, rosters, min_overlap)
+    return _similar_pairs(_candidate_pairs(rosters, seconds, min_overlap), rosters, min_overlap)
 
 
 def recordings(
@@ -50,19 +49,19 @@ def recordings(
 ) -> DataFrame:
     """Each encounter with the fight that it is a recording of, and that fight's ``n_recordings``.
 
-    Encounters that match as in ``same_fights``, in any logs and directly or not, are one fight. Its
+    Encounters that match as in ``same_fights``, directly or through others, are one fight. Its
     least encounter names it and ``is_first``, so keeping those rows counts every fight once.
     """
     rosters = _rosters(log)
     copies = checkpoint(_copies(rosters, seconds))
-    outermost = copies.where("encounter IN (earliest, latest)").hint("merge")
+    outermost = copies.where("is_outermost").hint("merge")
     compared = checkpoint(rosters.join(outermost, ENCOUNTER, "left_semi"))
     pairs = _similar_pairs(_candidate_pairs(compared, seconds, min_overlap), compared, min_overlap)
     matched = pairs.selectExpr(
         "struct(other_log_id AS log_id, other_start_line AS start_line) AS child",
         "struct(log_id, start_line) AS parent",
     )
-    copied = copies.where("encounter <> earliest").selectExpr(
+    copied = copies.where("is_shared AND encounter <> earliest").selectExpr(
         "greatest(encounter, earliest) AS child", "least(encounter, earliest) AS parent"
     )
     encounters = log.encounters.selectExpr("struct(log_id, start_line) AS child")
@@ -91,10 +90,12 @@ def _rosters(log: CombatLog) -> DataFrame:
 
 
 def _copies(rosters: DataFrame, seconds: int) -> DataFrame:
-    """Each ``encounter`` with the ``earliest`` and ``latest`` of its boss, roster and time slot.
+    """Each ``encounter`` with the ``earliest`` of its boss, roster and time slot.
 
-    These all match, and whatever matches one of them also matches the earliest or the latest. So
-    however often a fight was recorded, its copies need not be paired with one another.
+    If that group ``is_shared`` by several logs, it is one fight. Whatever matches a member then
+    also matches one that ``is_outermost``: the earliest or the latest, or, as no log matches
+    itself, those of the remaining logs. So however often a fight was recorded, its copies need not
+    be paired with one another. In a group from one log, all are outermost.
     """
     slot = floor_time("start_ts", seconds) if seconds else F.col("start_ts")
     fights = rosters.groupBy(*ENCOUNTER, "boss", "start_ts").agg(
@@ -107,7 +108,15 @@ def _copies(rosters: DataFrame, seconds: int) -> DataFrame:
         F.expr("min(struct(start_ts, encounter)).encounter AS earliest"),
         F.expr("max(struct(start_ts, encounter)).encounter AS latest"),
     )
-    return attach(fights, measure(ends), alike)
+    apart_from = "IF(log_id = {}.log_id, NULL, struct(start_ts, encounter))"
+    all_ends = attach(fights, measure(ends), alike).groupBy(ends.columns).agg(
+        F.expr(f"min({apart_from.format('earliest')}).encounter AS next_earliest"),
+        F.expr(f"max({apart_from.format('latest')}).encounter AS next_latest"),
+    )
+    is_end = "encounter IN (earliest, latest, next_earliest, next_latest)"
+    return attach(fights, measure(all_ends), alike).selectExpr(
+        "*", "next_latest IS NOT NULL AS is_shared", f"NOT is_shared OR {is_end} AS is_outermost"
+    )
 
 
 def _rarest_first(rosters: DataFrame) -> DataFrame:
@@ -123,10 +132,10 @@ def _rarest_first(rosters: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(rosters: DataFrame, seconds: int, min_overlap: Fraction) -> DataFrame:
-    """Pairs of encounters that share a player rare enough in both to reach the overlap."""
+    """Pairs from different logs that share a player rare enough in both to reach the overlap."""
     numerator, denominator = min_overlap.as_integer_ratio()
     fight = "struct(log_id, start_line, start_ts, size)"
-    members = _rarest_first(rosters).withColumn("second", clock_second("start_ts"))
+    members = checkpoint(_rarest_first(rosters).withColumn("second", clock_second("start_ts")))
     slot = f"second DIV {max(seconds, 1)}"
     larger = members.where(f"n_from_here * {denominator} >= size * {numerator}").selectExpr(
         "boss", "actor", f"{slot} AS slot", f"{fight} AS larger"
@@ -136,8 +145,8 @@ def _candidate_pairs(rosters: DataFrame, seconds: int, min_overlap: Fraction) ->
     ).selectExpr(
         "boss", "actor", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot", f"{fight} AS smaller"
     )
-    pairs = larger.join(smaller.hint("merge"), ["boss", "actor", "slot"]).where(
-        "smaller.size <= larger.size AND smaller <> larger"
+    pairs = attach(larger, measure(smaller), ["boss", "actor", "slot"]).where(
+        "smaller.size <= larger.size AND smaller.log_id <> larger.log_id"
         f" AND abs(smaller.start_ts - larger.start_ts) <= INTERVAL {seconds:d} SECONDS"
     )
     return pairs.selectExpr(

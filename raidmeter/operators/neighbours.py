@@ -27,6 +27,11 @@ MOST_HABITS = 20
 MOST_HABITS_BY_SUBSET = 10
 _IS_SCATTERED = f"size > {MOST_HABITS_BY_SUBSET}"
 
+# Pairs with a scattered player are found approximately, in buckets of these sizes and depths.
+_N_ORDERS = 32
+_DEPTHS = (2, 3, 5, 8)
+_PER_BUCKET = 3
+
 
 def _every_subset(ids: str) -> str:
     """SQL for one row per ``subset`` of ``n_shared`` ids, named by their exclusive or."""
@@ -63,7 +68,7 @@ def nearest_players(players: DataFrame, k: int = 5) -> DataFrame:
         partial(_pairs_by_subset, examples.rows.where(f"NOT ({_IS_SCATTERED})"), k),
     ]
     if (examples.facts["most"] or 0) > MOST_HABITS_BY_SUBSET:
-        searches.append(partial(_pairs_by_rare_habits, examples.rows))
+        searches.append(partial(_pairs_by_bands, examples.rows))
     pairs = reduce(DataFrame.unionByName, together(players.sparkSession, *searches))
     similar = (
         pairs.where("actor <> neighbour AND similarity >= 0.5")
@@ -89,26 +94,29 @@ def _pairs_by_subset(players: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _pairs_by_rare_habits(players: DataFrame) -> DataFrame:
-    """The pairs with a scattered player, by prefix filtering (Wang, Li and Feng, 2012).
+def banded_candidates(players: DataFrame) -> DataFrame:
+    """Each player with a few others from each of their min-hash buckets, a bounded number in all.
 
-    Such a pair shares so many habits that three of them lie among the rarest of both players.
+    A bucket holds the players who have the same first few habits under one random order. Shallow
+    buckets find the neighbours of a loner, and deep ones the closest in a crowd.
     """
-    least_shared = f"greatest((size + 1) DIV 2, {MOST_HABITS_BY_SUBSET // 2 + 1})"
-    single = players.where(f"size >= {least_shared}").selectExpr("*", "explode(habits) AS habit")
-    counted = attach(single, measure(single.groupBy("habit").count()), ["habit"])
-    by_rarity = "sort_array(collect_list(struct(count, habit))).habit"
-    prefixes = counted.groupBy(*players.columns).agg(
-        F.expr(f"slice({by_rarity}, 1, int(size - {least_shared} + 3)) AS rarest")
-    )
-    filed = checkpoint(prefixes).selectExpr("*", _every_subset("rarest")).where("n_shared = 3")
-    offered = filed.selectExpr(
-        "subset", f"{_IS_SCATTERED} AS is_scattered", "actor AS neighbour", "habits AS theirs"
+    firsts = "sort_array(transform(habits, habit -> xxhash64(order_no, habit)))"
+    buckets = ", ".join(f"xxhash64(slice(firsts, 1, {depth}))" for depth in _DEPTHS)
+    filed = (
+        players.where(f"2 * size > {MOST_HABITS_BY_SUBSET}")
+        .selectExpr("actor", "habits", f"explode(sequence(1, {_N_ORDERS})) AS order_no")
+        .selectExpr("actor", "habits", f"{firsts} AS firsts")
+        .selectExpr("actor", "habits", f"explode(array({buckets})) AS bucket")
     )
-    seeking = filed.selectExpr(
-        "*", f"explode(IF({_IS_SCATTERED}, array(true, false), array(true))) AS is_scattered"
+    at_random = [F.xxhash64("bucket", "actor"), "actor"]
+    offered = top_per_group(filed, ["bucket"], at_random, _PER_BUCKET).selectExpr(
+        "bucket", "actor AS neighbour", "habits AS theirs"
     )
-    return attach(seeking, measure(offered), ["subset", "is_scattered"]).selectExpr(
+    return attach(filed, measure(offered), ["bucket"])
+
+
+def _pairs_by_bands(players: DataFrame) -> DataFrame:
+    return banded_candidates(players).selectExpr(
         "actor",
         "neighbour",
         "size(array_intersect(habits, theirs)) / size(array_union(habits, theirs)) AS similarity",

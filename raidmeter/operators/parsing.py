@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import in_year
-from raidmeter.log_format import CSV_OPTIONS, LEAP_YEAR, STANDARD, LogFormat
+from raidmeter.functions.kinds import only_tokens
+from raidmeter.log_format import CSV_OPTIONS, LEAP_YEAR, PARSER_FIELDS, STANDARD, LogFormat
 from raidmeter.scaling.joins import join_side
 from raidmeter.scaling.limits import BLOCK_LINES
-from raidmeter.scaling.scratch import measure
+from raidmeter.scaling.scratch import measure, store
 
 EVENT_COLUMNS = ["ts", "event_type", "actor", "target_unit", "spell", "amount"]
 
+_FIELD = '(?:"[^"]*+"?)*+[^,]*+'
 _STAMP = r"\d{1,2}/\d{1,2} \d\d:\d\d:\d\d\.\d{3}"
 _STAMP_OF_HEAD = rf"^({_STAMP})  +[^ ]"
 _STAMP_OF_LINE = rf'^(?:(?={_STAMP}  +[^ ,])|"(?={_STAMP}  +[^ "]))({_STAMP})'
@@ -28,7 +30,9 @@ def _unpack(fields: Column) -> Column:
 
 def split_fields(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Add the fields of ``line`` as ``c0``, ``c1`` and so on. Missing and empty ones are null."""
-    return lines.select("*", _unpack(F.from_csv("line", log_format.schema, CSV_OPTIONS)))
+    in_use = F.regexp_extract("line", f"^{_FIELD}(?:,{_FIELD}){{0,{len(log_format.fields)}}}+", 0)
+    line = F.when(F.octet_length("line") < PARSER_FIELDS, F.col("line")).otherwise(in_use)
+    return lines.select("*", _unpack(F.from_csv(line, log_format.schema, CSV_OPTIONS)))
 
 
 def type_fields(fields: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
@@ -110,6 +114,23 @@ def parse_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFram
     return parse_lines(lines, log_format).where("ts IS NOT NULL").drop("head")
 
 
+def stored_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
+    """``parse_events`` for callers that make several passes: the text is read and parsed once."""
+    return dated_events(store(undated_events(lines, log_format)), log_format)
+
+
+def undated_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
+    """The lines with a valid head as narrow rows, whose ``line`` keeps only its tokens."""
+    blocked = lines.selectExpr("*", f"line_no DIV {BLOCK_LINES.of(lines.sparkSession)} AS block")
+    typed = type_fields(split_fields(blocked, log_format), log_format)
+    return typed.where("leap_ts IS NOT NULL").withColumn("line", only_tokens("line")).drop("head")
+
+
+def dated_events(undated: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
+    """Give stored ``undated_events`` their year, and keep those whose date exists in it."""
+    return with_year(undated, undated, log_format.year).where("ts IS NOT NULL")
+
+
 def rejection_reason() -> Column:
     """Why a parsed line is no event, as the column ``reason``; null if it is one."""
     return F.expr(

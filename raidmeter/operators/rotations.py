@@ -28,17 +28,18 @@ def _count_frequent(
     """The frequent ones among ``runs``, with ``support`` and the least of each of ``minima``.
 
     Runs are first counted where their chunk already lies, and the rare ones of whole sequences
-    go no further.
+    go no further. The empty run always counts as frequent.
     """
+    is_frequent = f"support >= {min_support:d} OR length = 0"
     per_chunk = runs.groupBy(*keys, "chunk", "is_whole").agg(
         F.expr("count(*) AS support"),
         *(F.expr(f"min({value}) AS {name}") for name, value in minima.items()),
     )
-    undecided = per_chunk.where(f"support >= {min_support:d} OR NOT is_whole")
+    undecided = per_chunk.where(f"{is_frequent} OR NOT is_whole")
     totals = undecided.groupBy(*keys).agg(
         F.expr("sum(support) AS support"), *(F.expr(f"min({name}) AS {name}") for name in minima)
     )
-    return totals.where(f"support >= {min_support:d}")
+    return totals.where(is_frequent)
 
 
 def frequent_runs(
@@ -61,23 +62,26 @@ def occurrences(
     """The rows of ``SpellSequences.runs`` whose run is frequent in its sequence."""
     runs = sequences.runs(lengths, min_support)
     support = F.count("*").over(Window.partitionBy(*RUN, "chunk"))
-    counted = runs.where("is_whole").withColumn("support", support)
-    found = counted.where(f"support >= {min_support:d}").drop("support")
+    counted = runs.where("is_whole OR length = 0").withColumn("support", support)
+    found = counted.where(f"support >= {min_support:d} OR length = 0").drop("support")
     if sequences.most_chunks == 1:
         return found
-    cut = runs.where("NOT is_whole")
+    cut = runs.where("NOT is_whole AND length > 0")
     frequent = measure(_count_frequent(cut, RUN, min_support))
     return found.unionByName(attach(cut, frequent, RUN, "left_semi"))
 
 
 def longest_lengths(sequences: SpellSequences) -> DataFrame:
     """Per sequence, the ``longest`` frequent length and its ``n_patterns``; 0 if there is none."""
-    per_length = frequent_runs(sequences).groupBy(*SEQUENCE, "length").count()
-    best = per_length.groupBy(*SEQUENCE).agg(
-        F.expr("max(length) AS longest"), F.expr("max_by(count, length) AS n_patterns")
+    runs = frequent_runs(sequences, [0, *LENGTHS])
+    per_length = runs.groupBy(*SEQUENCE, "length").agg(
+        F.expr("count_if(length > 0) AS n_patterns"), F.expr("sum(support) AS support")
+    )
+    return per_length.groupBy(*SEQUENCE).agg(
+        F.expr("min_by(support, length) AS n_spells"),
+        F.expr("max(length) AS longest"),
+        F.expr("max_by(n_patterns, length) AS n_patterns"),
     )
-    sized = sequences.sizes().join(best.hint("merge"), SEQUENCE, "left")
-    return sized.fillna(0, ["longest", "n_patterns"])
 
 
 def maximal_runs(sequences: SpellSequences) -> DataFrame:
@@ -110,21 +114,25 @@ def coverage(sequences: SpellSequences, length: int = 3) -> DataFrame:
     Every occurrence marks its own positions and the one after it. A marked position that nothing
     covers therefore ends a covered stretch, and stretches can be counted without sorting.
     """
-    marks = occurrences(sequences, [length]).selectExpr(
-        *SEQUENCE, f"posexplode(sequence(pos, pos + {length})) AS (step, pos)"
+    marks = occurrences(sequences, [0, length]).selectExpr(
+        *SEQUENCE, "length", "posexplode(sequence(pos, pos + length)) AS (step, pos)"
+    )
+    positions = marks.groupBy(*SEQUENCE, "pos").agg(
+        F.expr("bool_or(length = 0) AS is_cast"),
+        F.expr("bool_or(step < length) FILTER (WHERE length > 0) AS is_covered"),
     )
-    positions = marks.groupBy(*SEQUENCE, "pos").agg(F.expr(f"min(step) < {length} AS is_covered"))
     covered = positions.groupBy(*SEQUENCE).agg(
+        F.expr("count_if(is_cast) AS n_spells"),
         F.expr("count_if(is_covered) AS n_covered"),
         F.expr("count_if(NOT is_covered) AS n_stretches"),
-        F.expr("min(pos) AS first_pos"),
-        F.expr("max(pos) AS end_pos"),
+        F.expr("min(pos) FILTER (WHERE is_covered) AS first_pos"),
+        F.expr("max(pos) FILTER (WHERE NOT is_covered) AS end_pos"),
     )
-    return sequences.sizes().join(covered.hint("merge"), SEQUENCE, "left").selectExpr(
+    return covered.selectExpr(
         *SEQUENCE,
         "n_spells",
-        "coalesce(n_covered, 0) AS n_covered",
-        "coalesce(n_covered, 0) / n_spells AS coverage",
+        "n_covered",
+        "n_covered / n_spells AS coverage",
         "coalesce(n_stretches - 1 + int(first_pos > 0) + int(end_pos < n_spells), 1) AS n_breaks",
     )
 

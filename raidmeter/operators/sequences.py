@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import is_rotation_cast
-from raidmeter.functions.text import mentions
 from raidmeter.functions.units import is_apart_from_boss
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
@@ -35,8 +34,8 @@ class SpellSequences:
     ``where`` narrows the events that are used, ``max_length`` is the longest run that will be asked
     for, and ``timed`` keeps each cast's ``ts``.
 
-    ``mentioning`` names a column of the encounter table. With it, an encounter has one sequence,
-    under that name: the spells of all raw lines that hold both it and the spell damage token.
+    ``caster`` names a column of the events that says whose cast each line is, whoever its actor.
+    With it, the spell damage token may stand anywhere in the raw line.
     """
 
     def __init__(
@@ -46,14 +45,14 @@ class SpellSequences:
         *,
         max_length: int = 5,
         timed: bool = False,
-        mentioning: str | None = None,
+        caster: str | None = None,
     ):
-        is_cast = is_rotation_cast("line" if mentioning else "event_type")
+        is_cast = is_rotation_cast("line" if caster else "event_type")
         self.max_length = max_length
         self._log = log
         self._where = is_cast if where is None else is_cast & where
         self._fields = ["spell", "ts"] if timed else ["spell"]
-        self._mentioning = mentioning
+        self._caster = caster
         self._width = BLOCK_LINES.of(log.spark)
 
     @property
@@ -78,12 +77,15 @@ class SpellSequences:
         )
 
     def _unordered_casts(self) -> DataFrame:
-        raw = ["line"] if self._mentioning else []
-        events = self._log.by_line("actor", *self._fields, *raw, where=self._where, once=False)
-        casts = events.where(is_apart_from_boss())
-        if not self._mentioning:
-            return casts
-        return casts.where(mentions(self._mentioning)).withColumn("actor", F.col(self._mentioning))
+        caster = F.col(self._caster or "actor")
+        events = self._log.by_line(
+            "actor",
+            caster.alias("caster"),
+            *self._fields,
+            where=self._where & caster.isNotNull(),
+            once=False,
+        )
+        return events.where(is_apart_from_boss()).withColumn("actor", F.col("caster"))
 
     def _group_casts(self, chunk: str, is_whole: str) -> DataFrame:
         cast = f"struct(line_no, {', '.join(self._fields)})"
@@ -123,10 +125,6 @@ class SpellSequences:
             "coalesce(ahead, slice(casts, 1, 0)) AS ahead",
         )
 
-    def sizes(self) -> DataFrame:
-        """``n_spells`` of each sequence."""
-        return self.pieces.groupBy(*SEQUENCE).agg(F.expr("sum(size(casts)) AS n_spells"))
-
     def casts(self) -> DataFrame:
         """One row per cast: ``pos``, ``line_no``, ``spell``, and ``next_1`` and so on after it.
 
@@ -137,16 +135,20 @@ class SpellSequences:
     def runs(self, lengths: Sequence[int], min_support: int = 1) -> DataFrame:
         """Each cast once per complete run that starts with it, with ``length`` and ``pattern``.
 
-        Runs that occur less than ``min_support`` times in their sequence may be left out.
+        Runs that occur less than ``min_support`` times in their sequence may be left out. The empty
+        run, of length 0, never is: it starts with every cast, and so counts them in the same pass.
         """
-        if not 1 <= min(lengths) <= max(lengths) <= self.max_length:
-            raise ValueError(f"run lengths must lie between 1 and {self.max_length}")
+        if not 0 <= min(lengths) <= max(lengths) <= self.max_length:
+            raise ValueError(f"run lengths must lie between 0 and {self.max_length}")
         chunks = self._with_successors()
-        if min_support > 1 and min(lengths) > 1:
+        if min_support > 1 and 1 not in lengths:
             chunks = _unlink_rare_pairs(chunks, min_support)
+            if 0 not in lengths:
+                chunks = chunks.where("size(repeated) > 0 OR repeated IS NULL")
         glue = f" || '{SEPARATOR}' || "
-        patterns = ", ".join(f"{length}, {glue.join(run_columns(length))}" for length in lengths)
-        stacked = f"stack({len(lengths)}, {patterns}) AS (length, pattern)"
+        joined = {length: glue.join(run_columns(length)) if length else "''" for length in lengths}
+        patterns = ", ".join(f"{length}, {pattern}" for length, pattern in joined.items())
+        stacked = f"stack({len(joined)}, {patterns}) AS (length, pattern)"
         return self._unpack(chunks).selectExpr("*", stacked).where("pattern IS NOT NULL")
 
     def _with_successors(self) -> DataFrame:
@@ -170,17 +172,19 @@ def _unlink_rare_pairs(chunks: DataFrame, min_support: int) -> DataFrame:
     """Make a successor null where a whole sequence has that pair too seldom.
 
     A run is at most as frequent as its rarest pair, so this spares counting most distinct runs.
-    Pairs are compared by hash, which can only ever keep too many.
+    Pairs are compared by hash, which can only ever keep too many. The frequent ones are added as
+    ``repeated``, which is null where nothing may be left out: in parts of sequences, and where a
+    name holds the separator's sign, since different pairs may then read the same.
     """
     paired = chunks.selectExpr(
         "*",
         "zip_with(casts.spell, successors, (spell, next) -> xxhash64(spell, next)) AS pairs",
         "sort_array(pairs) AS sorted",
     )
-    repeated = f"filter(sorted, (pair, i) -> pair = get(sorted, i + {min_support - 1}))"
+    is_plain = f"is_whole AND NOT contains(concat_ws('', casts.spell), '{SEPARATOR.strip()}')"
+    frequent = f"filter(sorted, (pair, i) -> pair = get(sorted, i + {min_support - 1}))"
     # As a plain column, this would be moved into the lambda below and computed for every cast.
-    counted = paired.selectExpr("*", f"explode(array(array_distinct({repeated}))) AS repeated")
-    kept = "(pair, next) -> IF(array_contains(repeated, pair), next, NULL)"
-    return counted.where("size(repeated) > 0 OR NOT is_whole").withColumn(
-        "successors", F.expr(f"IF(is_whole, zip_with(pairs, successors, {kept}), successors)")
-    )
+    repeated = f"explode(array(IF({is_plain}, array_distinct({frequent}), NULL))) AS repeated"
+    kept = "(pair, next) -> IF(repeated IS NULL OR array_contains(repeated, pair), next, NULL)"
+    counted = paired.selectExpr("*", repeated)
+    return counted.withColumn("successors", F.expr(f"zip_with(pairs, successors, {kept})"))

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from raidmeter.operators.combat_log import CombatLog
-from raidmeter.operators.parsing import parse_events
+from raidmeter.operators.parsing import parse_events, stored_events
 from raidmeter.scaling.scratch import temporary_folder
 from raidmeter.sources.filesystem import TemporaryFolder
 from raidmeter.sources.tables import read_table
@@ -20,6 +20,11 @@ def shipped_log(spark: SparkSession, data_dir: str) -> CombatLog:
     return CombatLog(parse_events(read_table(spark, data_dir, "log_lines")))
 
 
+def stored_shipped_log(spark: SparkSession, data_dir: str) -> CombatLog:
+    """``shipped_log`` for work on encounters, which takes several passes: it is parsed once."""
+    return CombatLog(stored_events(read_table(spark, data_dir, "log_lines").drop("received_at")))
+
+
 def upload_folder(spark: SparkSession, data_dir: str) -> TemporaryFolder:
     """A scratch folder that holds every upload of ``log_files`` as a file."""
     folder = temporary_folder(spark, "uploads")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raidmeter.jobs import merge_recordings
 from raidmeter.operators import encounters, groups, slices
 from raidmeter.plans.archive import collected_log
+from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.tables import read_table
 
 
@@ -58,6 +60,13 @@ def fight_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.recordings(collected_log(spark, data_dir))
 
 
+def merge_fight_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each fight's events once, filled in from all its recordings, and total them."""
+    output_dir = new_folder(spark, "merged-fights")
+    merge_recordings.run(collected_log(spark, data_dir), output_dir)
+    return merge_recordings.overview(spark, output_dir)
+
+
 def raid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of players who fight together, directly or through others."""
     return groups.communities(collected_log(spark, data_dir))

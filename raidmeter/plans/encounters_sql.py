@@ -65,7 +65,7 @@ SELECT a.log_id, a.start_line, b.log_id AS other_log_id, b.start_line AS other_s
        len(list_intersect(a.players, b.players)) AS n_shared,
        n_shared / (len(a.players) + len(b.players) - n_shared) AS overlap
 FROM rosters a JOIN rosters b
-  ON a.boss = b.boss
+  ON a.boss = b.boss AND a.log_id <> b.log_id
  AND b.start_ts BETWEEN a.start_ts - INTERVAL 5 SECONDS AND a.start_ts + INTERVAL 5 SECONDS
 WHERE overlap >= 0.5
 """
@@ -74,7 +74,7 @@ SAME_FIGHT_MATCHES = over_events(
     f"SELECT * FROM ({_MATCHING_ENCOUNTERS}) WHERE log_id < other_log_id"
 )
 
-FIGHT_RECORDINGS = over_events(f"""
+_RECORDINGS = f"""
 WITH RECURSIVE links AS MATERIALIZED ({_MATCHING_ENCOUNTERS}),
 reached AS (
     SELECT log_id, start_line, log_id AS first_log_id, start_line AS first_start_line FROM enc
@@ -86,6 +86,27 @@ SELECT DISTINCT ON (log_id, start_line) *,
        count(*) OVER (PARTITION BY log_id, start_line) AS n_recordings,
        log_id = first_log_id AND start_line = first_start_line AS is_first
 FROM reached ORDER BY first_log_id, first_start_line
+"""
+
+FIGHT_RECORDINGS = over_events(_RECORDINGS)
+
+MERGE_FIGHT_RECORDINGS = over_events(f"""
+WITH recordings AS MATERIALIZED ({_RECORDINGS}),
+numbered AS (
+    SELECT first_log_id, first_start_line, n_recordings, event_type, actor, target_unit, spell,
+           amount, epoch_us(ts) - epoch_us(start_ts) AS elapsed,
+           row_number() OVER (
+               PARTITION BY log_id, start_line, ts, event_type, actor, target_unit, spell, amount
+           ) AS copy_no
+    FROM by_line JOIN recordings USING (log_id, start_line)
+),
+merged AS (SELECT *, count(*) AS n_witnesses FROM numbered GROUP BY ALL)
+SELECT log_id, start_line, n_recordings, count(copy_no) AS n_events,
+       count(*) FILTER (n_witnesses = n_recordings) AS n_confirmed,
+       sum(amount) FILTER (ends_with(event_type, '_DAMAGE'))::BIGINT AS damage,
+       sum(amount) FILTER (ends_with(event_type, '_HEAL'))::BIGINT AS heal
+FROM recordings LEFT JOIN merged USING (first_log_id, first_start_line, n_recordings)
+WHERE is_first GROUP BY log_id, start_line, n_recordings
 """)
 
 RAID_GROUPS = over_events("""

@@ -7,6 +7,7 @@ from raidmeter.jobs import csv_report, ingest, text_report
 from raidmeter.jobs.merge_uploads import MergedLogs
 from raidmeter.plans.archive import upload_folder
 from raidmeter.scaling.scratch import new_folder
+from raidmeter.session import together
 from raidmeter.sources import log_folder
 from raidmeter.sources.tables import read_table
 from raidmeter.sources.uploads import in_upload_order
@@ -36,6 +37,19 @@ def csv_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_report.run(spark, upload_folder(spark, data_dir).path, output_dir, recorders)
 
 
+def csv_log_fight_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a preview and both rankings of each file's earliest fight, and read them back."""
+    output_dir = new_folder(spark, "fight-sheets")
+    with upload_folder(spark, data_dir) as uploads:
+        fights = csv_report.read_first_fights(spark, uploads)
+    together(
+        spark,
+        lambda: csv_report.write_rankings(fights, output_dir),
+        lambda: csv_report.write_preview(fights, output_dir),
+    )
+    return csv_report.read_fight_sheet(spark, output_dir)
+
+
 def csv_log_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the timelines of each file's earliest fight as CSV, and return them as read back."""
     output_dir = new_folder(spark, "timelines")
@@ -47,7 +61,8 @@ def csv_log_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_log_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's damage and healing in each file's first fight, by the whole-line rule."""
-    return text_report.totals(spark, upload_folder(spark, data_dir).path)
+    with upload_folder(spark, data_dir) as uploads:
+        return text_report.totals(spark, uploads)
 
 
 def text_log_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +72,14 @@ def text_log_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
         return text_report.rotations(spark, uploads, recorders)
 
 
+def text_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the text report: each file's first fight, its top units and its recorder's rotation."""
+    files, output_dir = read_table(spark, data_dir, "log_files"), new_folder(spark, "text-report")
+    with upload_folder(spark, data_dir) as uploads:
+        text_report.run(spark, uploads, output_dir, files)
+    return text_report.overview(files, output_dir)
+
+
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into an event table and a quarantine, and account for each file's lines."""
     with upload_folder(spark, data_dir) as uploads:

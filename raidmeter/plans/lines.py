@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raidmeter.jobs import archive_report
+from raidmeter.jobs import archive_report, split_logs
 from raidmeter.operators import meters, quality, search, views
 from raidmeter.operators.parsing import EVENT_COLUMNS, parse_lines
-from raidmeter.plans.archive import shipped_log
+from raidmeter.plans.archive import shipped_log, stored_shipped_log
 from raidmeter.scaling.scratch import new_folder
 from raidmeter.sources.tables import read_table
 
@@ -43,13 +43,14 @@ def kind_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage and healing of every unit but the boss in every encounter, by the whole-line rule."""
-    return meters.unit_totals(shipped_log(spark, data_dir)).drop("boss", "end_line", "duration_s")
+    totals = meters.unit_totals(stored_shipped_log(spark, data_dir))
+    return totals.drop("boss", "end_line", "duration_s")
 
 
 def sql_views_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logs as the views ``shipped_*``, and ask them which events each boss sees."""
     lines = read_table(spark, data_dir, "log_lines")
-    views.register_views(lines, shipped_log(spark, data_dir), "shipped")
+    views.register_views(lines, stored_shipped_log(spark, data_dir), "shipped")
     return views.event_mix(spark, "shipped")
 
 
@@ -57,3 +58,10 @@ def all_encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every result table for every encounter, and return one overview row for each."""
     lines = read_table(spark, data_dir, "log_lines")
     return archive_report.run(lines, new_folder(spark, "archive-report"))
+
+
+def split_logs_by_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each encounter's raw lines as a log file of its own, and return them as read back."""
+    output_dir = new_folder(spark, "encounter-logs")
+    split_logs.run(read_table(spark, data_dir, "log_lines"), output_dir)
+    return split_logs.read(spark, output_dir)

@@ -92,3 +92,11 @@ LEFT JOIN (
     SELECT log_id, start_line, max(length) AS longest FROM frequent GROUP BY ALL
 ) USING (log_id, start_line)
 """)
+
+SPLIT_LOGS_BY_ENCOUNTER = over_lines("""
+SELECT log_id, start_line,
+       row_number() OVER (PARTITION BY log_id, start_line ORDER BY line_no) - 1 AS position,
+       translate(line, chr(13) || chr(10), '  ') AS line
+FROM lines JOIN enc USING (log_id)
+WHERE line_no BETWEEN start_line AND end_line AND line IS NOT NULL
+""")

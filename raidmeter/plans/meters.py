@@ -1,10 +1,12 @@
 """Queries about what each player or unit did in each encounter."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from raidmeter.functions.kinds import DAMAGE, HEAL
 from raidmeter.jobs.meter_refresh import DamageMeters
-from raidmeter.operators import activity, meters
+from raidmeter.operators import activity, auras, meters
 from raidmeter.operators.headlines import headlines
 from raidmeter.plans.archive import collected_log
 from raidmeter.scaling.scratch import new_folder
@@ -73,8 +75,13 @@ def death_recaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.death_recaps(collected_log(spark, data_dir))
 
 
+def aura_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long, and for what share of each encounter, each unit had each aura."""
+    return auras.uptimes(collected_log(spark, data_dir))
+
+
 def incremental_meter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored damage meters month by month, as late rows revise them, and return them."""
     stored = DamageMeters(spark, new_folder(spark, "damage-meters"))
-    stored.refresh(read_table(spark, data_dir, "combat_events"))
+    stored.refresh(read_table(spark, data_dir, "combat_events"), until=date.max)
     return stored.result()

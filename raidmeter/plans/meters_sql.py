@@ -145,3 +145,22 @@ JOIN ev closing ON closing.log_id = e.log_id AND closing.line_no = end_line
 WHERE is_player AND ends_with(e.event_type, '_DAMAGE')
 GROUP BY ALL
 """)
+
+AURA_UPTIME = over_events("""
+WITH states AS (
+    SELECT log_id, target_unit AS unit, spell AS aura, event_type, ts AS since,
+           lead(ts) OVER (PARTITION BY log_id, target_unit, spell ORDER BY ts, line_no) AS until
+    FROM ev WHERE event_type IN ('AURA_GAINED', 'AURA_LOST') AND spell IS NOT NULL
+),
+units AS (
+    SELECT DISTINCT log_id, start_line, start_ts, end_ts, unnest([actor, target_unit]) AS unit
+    FROM by_time
+),
+held AS (
+    SELECT *, epoch_us(least(until, end_ts)) - epoch_us(greatest(since, start_ts)) AS micros
+    FROM units JOIN states USING (log_id, unit) WHERE event_type = 'AURA_GAINED' AND micros > 0
+)
+SELECT log_id, start_line, unit, aura, (sum(micros) // 1000)::BIGINT AS uptime_ms,
+       sum(micros) / (epoch_us(end_ts) - epoch_us(start_ts)) AS share
+FROM held GROUP BY log_id, start_line, unit, aura, start_ts, end_ts
+""")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raidmeter.functions.kinds import DAMAGE
 from raidmeter.jobs import ranking_export
+from raidmeter.jobs.ranking_audit import run as audit_rankings
 from raidmeter.models import strength
 from raidmeter.operators import standings
 from raidmeter.operators.meters import player_rates
@@ -18,6 +19,11 @@ def overall_ranking_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_export.read(spark, output_dir)
 
 
+def ranking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard entries that implausibly large amounts inflate, and their ranks without."""
+    return audit_rankings(collected_log(spark, data_dir), new_folder(spark, "audit"))
+
+
 def boss_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best players against each boss, for damage and for healing."""
     return standings.top_players(player_rates(collected_log(spark, data_dir)))

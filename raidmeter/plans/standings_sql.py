@@ -68,3 +68,23 @@ strengths_0 AS (SELECT DISTINCT actor, 0 AS strength FROM logs),
 {", ".join(_STRENGTH_PASS.format(n=n, before=n - 1) for n in range(1, 11))}
 SELECT actor, n_encounters, exp(strength) AS rating FROM strengths_10
 """)
+
+RANKING_AUDIT = over_events("""
+WITH implausible AS (
+    SELECT log_id, line_no, series FROM ev JOIN kinds ON ends_with(event_type, token)
+    WHERE amount > 0
+    QUALIFY amount > 100::HUGEINT * quantile_disc(amount, 0.5) OVER (PARTITION BY event_type, spell)
+),
+excess AS (
+    SELECT log_id, start_line, series, actor, count(*) AS n_implausible, sum(amount) AS surplus
+    FROM by_time JOIN implausible USING (log_id, line_no) GROUP BY ALL
+)
+SELECT log_id, start_line, series, actor, total, rank, n_implausible,
+       (total - coalesce(surplus, 0))::BIGINT AS clean_total,
+       (row_number() OVER (
+           PARTITION BY log_id, start_line, series
+           ORDER BY clean_total / nullif(duration_s, 0) DESC NULLS LAST, actor
+       ))::INT AS clean_rank
+FROM boards LEFT JOIN excess USING (log_id, start_line, series, actor)
+QUALIFY n_implausible > 0
+""")

@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.scaling.limits import INLINE_IDS, TASK_ROWS
-from raidmeter.scaling.scratch import Measured, measure
+from raidmeter.scaling.limits import BROADCAST_BYTES, TASK_ROWS
+from raidmeter.scaling.scratch import Measured, measure, new_folder
 
 # A function that keeps some of a table's rows or columns.
 Narrowing = Callable[[DataFrame], DataFrame]
 
+_LEAST_PART_BYTES = 4_096
+
 
 def join_side(table: Measured) -> DataFrame:
     """The table, marked to be broadcast if it is small enough and to be shuffled if not."""
@@ -36,19 +38,25 @@ def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "i
     return joined.drop("n_salts", "salt")
 
 
+def attach_in_parts(rows: DataFrame, lookup: Measured, key: str, shrink: Narrowing) -> DataFrame:
+    """Left-join bulky ``rows`` to a lookup and ``shrink`` them, without ever shuffling them.
+
+    The lookup is cut by a hash of ``key`` into parts that can be broadcast, and each part's rows
+    are shrunk and stored before the next. That takes a single pass if a filter on the key skips
+    the other rows unread, as one on ``file_id`` does.
+    """
+    spark = rows.sparkSession
+    n_parts = int(lookup.n_bytes // max(BROADCAST_BYTES.of(spark), _LEAST_PART_BYTES)) + 1
+    folder = new_folder(spark, "parts")
+    for part in range(n_parts):
+        in_part = f"pmod(xxhash64({key}), {n_parts}) = {part}" if n_parts > 1 else "true"
+        joined = rows.where(in_part).join(F.broadcast(lookup.rows.where(in_part)), key, "left")
+        shrunk = shrink(joined)
+        shrunk.write.mode("append").parquet(folder)
+    return spark.read.schema(shrunk.schema).parquet(folder)
+
+
 def is_among(column: str, numbers: Iterable[int]) -> Column:
     """Like ``isin`` for integers, but built in a single call to the JVM however many they are."""
     listed = ", ".join(f"{number:d}L" for number in numbers)
     return F.expr(f"{column} IN ({listed})" if listed else "false")
-
-
-def same_logs_as(rows: DataFrame) -> Narrowing:
-    """A function that narrows any table to the logs that occur in ``rows``.
-
-    A few logs become a filter, with which Parquet skips the others unread. Many are joined.
-    """
-    logs = measure(rows.select("log_id").distinct())
-    if logs.n_rows > INLINE_IDS.of(rows.sparkSession):
-        return lambda table: table.join(join_side(logs), "log_id", "left_semi")
-    is_listed = is_among("log_id", [row.log_id for row in logs.rows.collect()])
-    return lambda table: table.where(is_listed)

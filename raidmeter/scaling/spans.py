@@ -100,12 +100,12 @@ class Spans:
         """The greatest distance between a span's bounds, in lines or in seconds."""
         return max(int(self.table.facts[f"{axis.point}_longest"] or 0), 0)
 
-    def inside(self, events: DataFrame, axis: Axis, *, once: bool) -> DataFrame:
+    def inside(self, events: DataFrame, axis: Axis, *, once: bool, repeats: bool) -> DataFrame:
         """Each event with the columns of each span whose bounds it lies strictly between.
 
-        ``once`` drops repeated lines; without it they may or may not remain.
+        If the events may have ``repeats``, ``once`` drops them; without it they may remain.
         """
-        if once or not self._fits_broadcast(axis):
+        if repeats and (once or not self._fits_broadcast(axis)):
             paged = drop_repeats(events)
         else:
             paged = events.selectExpr("*", PAGE)

@@ -1,9 +1,10 @@
 """Where parsed lines are kept: a table of typed events and a quarantine for all other lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from raidmeter.operators.parsing import EVENT_COLUMNS, rejection_reason
+from raidmeter.scaling.repeats import drop_repeats
 from raidmeter.sources import filesystem
 from raidmeter.sources.load_tables import is_repeat, read_folders
 
@@ -19,6 +20,13 @@ def screen(parsed: DataFrame) -> DataFrame:
     return parsed.select("log_id", "line_no", *EVENT_COLUMNS, rejection_reason(), raw)
 
 
+def _fingerprint(screened: DataFrame) -> Row:
+    """The number of distinct lines, and a hash of all that is stored of them."""
+    content = f"IF(reason IS NULL, xxhash64({', '.join(EVENT_COLUMNS)}), xxhash64(reason, line))"
+    hashed = drop_repeats(screened.selectExpr("log_id", "line_no", f"{content} AS content"))
+    return hashed.selectExpr("count(*)", "bit_xor(xxhash64(log_id, line_no, content))").first()
+
+
 class EventStore:
     """The event table, the quarantine and the list of finished logs, with ``key`` as their id.
 
@@ -63,6 +71,11 @@ class EventStore:
         """The ids of the logs that are stored in full."""
         return self._read("finished", f"{self._key} BIGINT")
 
+    def holds_exactly(self, screened: DataFrame) -> bool:
+        """Whether the store holds these screened lines, which may repeat, and no others."""
+        stored = self.events().unionByName(self.quarantine(), allowMissingColumns=True)
+        return _fingerprint(stored.withColumnRenamed(self._key, "log_id")) == _fingerprint(screened)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         loads = filesystem.complete_folders(self._spark, self._path, "load").values()
         folders = (f"{load}/table={table}" for load in loads)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def without_wildcards(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)
@@ -32,6 +38,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file hold this text."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 class TemporaryFolder:
     """A new folder with a random name, at ``path``.
 
@@ -68,8 +81,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def complete_folders(spark: SparkSession, parent: str, kind: str) -> dict[int, str]:
     """The completely written folders of a kind, by ascending number."""
-    literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    system, pattern = _resolve(spark, f"{literal_parent}/{kind}-*/{_DONE}")
+    system, pattern = _resolve(spark, f"{without_wildcards(parent)}/{kind}-*/{_DONE}")
     folders = [found.getPath().getParent().toString() for found in system.globStatus(pattern) or []]
     matches = filter(None, map(_NUMBERED.fullmatch, folders))
     return dict(sorted((int(match[1]), match[0]) for match in matches))

@@ -56,7 +56,7 @@ def replaced(*keys: str) -> Fold:
 class LoadTable:
     """A table at ``path``, with one writer at a time. Without a ``fold``, loads are appended.
 
-    Files are sorted by the column ``lookup``, if given, so that a filter on it skips most of them.
+    Files are sorted by the columns ``lookup``, so that a filter on those skips most of their rows.
     """
 
     def __init__(
@@ -65,7 +65,7 @@ class LoadTable:
         path: str,
         schema: str,
         fold: Fold | None = None,
-        lookup: str | None = None,
+        lookup: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
@@ -111,9 +111,10 @@ class LoadTable:
 
     def _merged(self, last: int) -> DataFrame:
         if self._fold:
-            return self.read().selectExpr("*", f"{last:d}L AS load")
+            rows = self.read().selectExpr("*", f"{last:d}L AS load")
+            return rows.repartitionByRange(*self._lookup) if self._lookup else rows
         # Neighbouring loads share a file, so that reading some loads still skips the others.
-        return self.appended().repartitionByRange("load", self._lookup or "load")
+        return self.appended().repartitionByRange("load", *self._lookup)
 
     def _folders(self, kind: str) -> dict[int, str]:
         return filesystem.complete_folders(self._spark, self._path, kind)
@@ -133,7 +134,7 @@ class LoadTable:
 
     def _store(self, kind: str, load: int, rows: DataFrame) -> None:
         folder = filesystem.numbered_folder(self._path, kind, load)
-        (rows.sortWithinPartitions(self._lookup) if self._lookup else rows).write.parquet(folder)
+        (rows.sortWithinPartitions(*self._lookup) if self._lookup else rows).write.parquet(folder)
         filesystem.mark_complete(self._spark, folder)
 
 
@@ -146,7 +147,7 @@ class TableFolder:
         self._tables: list[LoadTable] = []
 
     def open(
-        self, name: str, schema: str, fold: Fold | None = None, lookup: str | None = None
+        self, name: str, schema: str, fold: Fold | None = None, lookup: Sequence[str] = ()
     ) -> LoadTable:
         """The table of this name, which is empty until its first load."""
         table = LoadTable(self._spark, f"{self._folder}/{name}", schema, fold, lookup)

@@ -4,16 +4,17 @@ A file named ``<number>.log`` has that number as its ``file_id``. Any other gets
 path; ``list_files`` shows which is which.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidmeter.functions.text import split_at_line_ends
-from raidmeter.log_format import CSV_OPTIONS, STANDARD, LogFormat
-from raidmeter.scaling.joins import is_among
+from raidmeter.log_format import STANDARD, LogFormat
+from raidmeter.operators.parsing import split_fields
 from raidmeter.scaling.limits import WHOLE_FILE_BYTES
 from raidmeter.scaling.ordered import number_parts
+from raidmeter.sources.filesystem import without_wildcards
 
 SUFFIX = ".log"
 
@@ -58,20 +59,19 @@ def explode_lines(files: DataFrame, text: str) -> DataFrame:
     return lines.where("pos < size - 1 OR line <> ''").select(*others, "line_no", "line")
 
 
-def read_lines(spark: SparkSession, folder: str, only: Iterable[int] | None = None) -> DataFrame:
-    """``file_id``, ``line_no`` and ``line`` for every line of every file, or of ``only`` these ids.
+def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """``file_id``, ``line_no`` and ``line`` for every line of a folder, or of a list of files.
 
     A small file is read in one piece, which numbers it for free. A large one is read in parallel.
     """
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES.of(spark)} OR {_IS_COMPRESSED}"
-    is_chosen = F.lit(True) if only is None else is_among("file_id", only)
+    paths = [source] if isinstance(source, str) else list(map(without_wildcards, source))
 
-    def chosen_files(*, whole: bool) -> DataFrame:
-        files = spark.read.text(folder, wholetext=whole)
-        return files.select("value", "_metadata", file_id()).where(is_chosen)
+    def files(*, whole: bool) -> DataFrame:
+        return spark.read.text(paths, wholetext=whole).select("value", "_metadata", file_id())
 
-    small = chosen_files(whole=True).where(f"NOT ({is_large})")
-    large = chosen_files(whole=False).where(is_large)
+    small = files(whole=True).where(f"NOT ({is_large})")
+    large = files(whole=False).where(is_large)
     lines = explode_lines(small.select("file_id", "value"), "value")
     if large.isEmpty():
         return lines
@@ -90,8 +90,10 @@ def read_fields(
 ) -> DataFrame:
     """``file_id`` and the text columns ``c0``, ``c1`` and so on, without blank lines and headers.
 
-    ``ordered`` adds the columns of ``file_order``.
+    ``ordered`` adds the columns of ``file_order``. The CSV parser is given one line at a time,
+    because as a file reader it would fail on a line with too many fields.
     """
-    scan = spark.read.schema(log_format.schema).options(**CSV_OPTIONS).csv(folder)
-    rows = scan.where("c0 IS DISTINCT FROM 'c0'")
-    return rows.select(file_id(), "*", *(file_order() if ordered else []))
+    order = file_order() if ordered else []
+    filled = spark.read.text(folder).where(r"value RLIKE r'[^\x00-\x20]'")
+    lines = filled.select(file_id(), *order, F.expr("value AS line"))
+    return split_fields(lines, log_format).where("c0 IS DISTINCT FROM 'c0'").drop("line")

@@ -2,7 +2,8 @@
 
 An output is a folder in which each run writes a new numbered edition. The latest complete edition
 is the output, so a second run replaces the first in one step, a failed run changes nothing, and no
-path that a caller names is ever deleted. Writers return the folder of the new edition.
+path that a caller names is ever deleted. Writers return the folder of the new edition, and for
+other tools the file ``_CURRENT`` in the output holds that folder's name.
 """
 
 from collections.abc import Sequence
@@ -54,6 +55,7 @@ def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
     folder = filesystem.numbered_folder(path, "edition", number)
     writer.save(folder)
     filesystem.mark_complete(spark, folder)
+    filesystem.write_note(spark, f"{path}/_CURRENT", folder.rpartition("/")[2])
     return folder
 
 
@@ -88,3 +90,9 @@ def write_text(rows: DataFrame, path: str, line: Column, order: Sequence[Column
     """Write one ``line`` per row, in ``order`` when the files are taken by name."""
     lines = rows.orderBy(*order).select(line)
     return _publish(rows.sparkSession, lines.write.format("text"), path)
+
+
+def write_text_per_key(rows: DataFrame, path: str, keys: Sequence[str], order: str) -> str:
+    """Write each key's ``line`` column, in ``order``, to one file in a folder named after it."""
+    lines = rows.repartition(*keys).sortWithinPartitions(*keys, order).select(*keys, "line")
+    return _publish(rows.sparkSession, lines.write.format("text").partitionBy(*keys), path)

@@ -1,6 +1,6 @@
 """Live jobs over fights, whose bounds can still change when a marker arrives late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raidmeter.functions.kinds import (
@@ -11,25 +11,32 @@ from raidmeter.functions.kinds import (
     is_rotation_cast,
     suffix_series,
 )
-from raidmeter.functions.units import has_realm, is_player
+from raidmeter.functions.units import has_realm, is_apart_from_boss, is_player
+from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER, link_markers, markers
-from raidmeter.operators.rotations import RUN, frequent_runs
-from raidmeter.operators.sequences import SpellSequences
-from raidmeter.scaling.joins import same_logs_as
+from raidmeter.operators.rotations import LENGTHS, MIN_SUPPORT, RUN, frequent_runs
+from raidmeter.operators.sequences import SEPARATOR, SEQUENCE, SpellSequences
+from raidmeter.scaling.repeats import PAGE_BITS
+from raidmeter.scaling.spans import LINES
 from raidmeter.session import together
 from raidmeter.sources.load_tables import replaced
 from raidmeter.streaming.job import LiveJob
 from raidmeter.streaming.journal import (
+    BY_LINE,
     MARKER_COLUMNS,
     MARKER_SCHEMA,
     Journal,
     fights,
+    from_last_marker,
     latest_pages,
     revised_fights,
 )
 
 _FIGHT = "log_id BIGINT, start_line BIGINT"
 
+# The most casts that a run has on one side of a cut.
+_REACH = max(LENGTHS) - 1
+
 
 class LiveEncounters(LiveJob):
     """Whether each start marker's fight is open, finished or abandoned."""
@@ -38,18 +45,18 @@ class LiveEncounters(LiveJob):
         super().__init__(spark, folder)
         schema = f"{_FIGHT}, boss STRING, status STRING, end_line BIGINT, duration_s BIGINT"
         self.table = self.tables.open("encounters", schema, replaced(*ENCOUNTER))
-        self._markers = self.tables.open("markers", MARKER_SCHEMA, lookup="log_id")
+        self._markers = self.tables.open("markers", MARKER_SCHEMA, lookup=BY_LINE)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_marker()).select(MARKER_COLUMNS)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        of_active_logs, _ = together(
+        tails, _ = together(
             batch.sparkSession,
-            lambda: same_logs_as(batch),
+            lambda: from_last_marker(batch, self._markers),
             lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
         )
-        deliveries = of_active_logs(self._markers.appended())
+        deliveries = tails.of(self._markers.appended())
         known = deliveries.groupBy(deliveries.drop("load").columns).agg(
             F.expr(f"min(load) = {load:d} AS is_new")
         )
@@ -75,7 +82,6 @@ class LiveMeters(LiveJob):
             keep=in_series(Rule.SUFFIX, *BOTH) & has_realm(),
             columns=["event_type", "actor", "amount"],
             unfinished=True,
-            by_page=True,
         )
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -98,14 +104,29 @@ class LiveMeters(LiveJob):
 
 
 class LiveRotations(LiveJob):
-    """Each actor's frequent spell runs in every finished fight."""
+    """Each actor's frequent spell runs in every finished fight.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Of a fight that fits into ``block_pages`` pages of lines, just those runs are stored. A longer
+    one is stored block by block: the counts of all runs within the block, and a row with its first
+    and last casts for the runs across its edges. A late cast then costs only its own block. Keep
+    ``block_pages`` the same for as long as the folder is in use.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, block_pages: int = 64):
         super().__init__(spark, folder)
-        schema = f"{_FIGHT}, actor STRING, length INT, pattern STRING, support BIGINT"
-        self.table = self.tables.open("rotations", schema, replaced(*ENCOUNTER))
+        schema = (
+            f"{_FIGHT}, page BIGINT, actor STRING, length INT, pattern STRING, support BIGINT,"
+            " head ARRAY<STRING>, tail ARRAY<STRING>"
+        )
+        self.table = self.tables.open("rotations", schema, latest_pages)
+        self._block_pages = block_pages
+        self._block_lines = block_pages << PAGE_BITS
         self._journal = Journal(
-            self.tables, keep=is_rotation_cast(), columns=["event_type", "actor", "spell"]
+            self.tables,
+            keep=is_rotation_cast(),
+            columns=["event_type", "actor", "spell"],
+            block_pages=block_pages,
+            whole_lines=self._block_lines,
         )
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -113,5 +134,52 @@ class LiveRotations(LiveJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         touched = self._journal.add(batch, load)
-        runs = frequent_runs(SpellSequences(touched)).select(*RUN, "support")
-        self.table.write(load, runs, deleted=revised_fights(touched))
+        if touched.spans.longest(LINES) <= self._block_lines:
+            rows = _whole_fights(touched)
+        else:
+            is_long = F.expr(f"end_line - start_line > {self._block_lines}")
+            short = CombatLog(touched.events, touched.encounters.where(~is_long))
+            casts = touched.by_line("actor", "spell").where(is_long & is_apart_from_boss())
+            rows = _whole_fights(short).unionByName(self._blocks(casts), allowMissingColumns=True)
+        self.table.write(load, rows, deleted=revised_fights(touched))
+
+    def result(self) -> DataFrame:
+        rows = self.table.read()
+        following = Window.partitionBy(*SEQUENCE).orderBy("page").rowsBetween(1, _REACH)
+        ahead = F.slice(F.flatten(F.collect_list("head").over(following)), 1, _REACH)
+        edges = rows.where("head IS NOT NULL").select(
+            *SEQUENCE, F.size("tail").alias("cut"), F.concat("tail", ahead).alias("spells")
+        )
+        across = _runs(edges).where("pos < cut AND pos + length > cut").selectExpr(*RUN, "1L")
+        counts = rows.where("head IS NULL").select(*RUN, "support").union(across)
+        totals = counts.groupBy(RUN).agg(F.expr("sum(support) AS support"))
+        return totals.where(f"support >= {MIN_SUPPORT}")
+
+    def _blocks(self, casts: DataFrame) -> DataFrame:
+        """The stored rows of long fights. A block is named after its first ``page``."""
+        first_page = F.expr(f"page - pmod(page, {self._block_pages:d}) AS page")
+        blocks = casts.groupBy(*SEQUENCE, first_page).agg(
+            F.expr("sort_array(collect_list(struct(line_no, spell))).spell AS spells")
+        )
+        edges = blocks.selectExpr(
+            *SEQUENCE,
+            "page",
+            f"slice(spells, 1, {_REACH}) AS head",
+            f"slice(spells, -least(size(spells), {_REACH}), {_REACH}) AS tail",
+        )
+        within = _runs(blocks).groupBy(*RUN, "page").agg(F.expr("count(*) AS support"))
+        return within.unionByName(edges, allowMissingColumns=True)
+
+
+def _whole_fights(log: CombatLog) -> DataFrame:
+    return frequent_runs(SpellSequences(log)).selectExpr(*RUN, "support", "0L AS page")
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    """Replace the array ``spells`` by a row with ``pos``, ``length`` and ``pattern`` per run."""
+    run = f"pos, length, array_join(slice(spells, pos + 1, length), '{SEPARATOR}') AS pattern"
+    lengths = rows.selectExpr("*", f"explode(array{LENGTHS}) AS length")
+    return lengths.where("size(spells) >= length").selectExpr(
+        "* EXCEPT (spells, length)",
+        f"inline(transform(sequence(0, size(spells) - length), pos -> struct({run})))",
+    )

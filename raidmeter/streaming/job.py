@@ -41,7 +41,10 @@ class LiveJob(ABC):
         """
 
         def on_batch(batch: DataFrame, load: int) -> None:
-            self.apply(batch, load)
+            try:
+                self.apply(batch.persist(), load)
+            finally:
+                batch.unpersist()
             if compact_every and (load + 1) % compact_every == 0:
                 self.tables.compact()
 

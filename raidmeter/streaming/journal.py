@@ -10,12 +10,14 @@ from raidmeter.functions.clock import seconds_between
 from raidmeter.functions.kinds import is_marker
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER, link_markers, markers
-from raidmeter.scaling.joins import Narrowing, join_side, same_logs_as
+from raidmeter.scaling.joins import join_side
+from raidmeter.scaling.limits import BLOCK_LINES
 from raidmeter.scaling.repeats import PAGE
 from raidmeter.scaling.scratch import Measured, measure
 from raidmeter.scaling.spans import LINES, Axis, Spans, extents, touching
+from raidmeter.scaling.tails import FROM_THE_START, Tails
 from raidmeter.session import together
-from raidmeter.sources.load_tables import TableFolder, replaced
+from raidmeter.sources.load_tables import LoadTable, TableFolder, replaced
 from raidmeter.sources.tables import SCHEMAS
 
 MARKER_COLUMNS = ["log_id", "line_no", "ts", "event_type", "actor", "received_at"]
@@ -27,6 +29,7 @@ _EXTENT_SCHEMA = (
     "log_id BIGINT, page BIGINT, first_line_no BIGINT, last_line_no BIGINT,"
     " first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, has_marker BOOLEAN"
 )
+BY_LINE = ["log_id", "line_no"]
 _NO_END = 2**63 - 1
 
 
@@ -54,6 +57,22 @@ def fights(linked: DataFrame) -> DataFrame:
     )
 
 
+def from_last_marker(batch: DataFrame, stored_markers: LoadTable) -> Tails:
+    """Tails of the batch's logs that hold all of every fight in which one of its lines can lie.
+
+    They begin one block of lines before the batch. Only a log without a marker there is read whole.
+    """
+    reach = BLOCK_LINES.of(batch.sparkSession)
+    since = f"IF(min(line_no) > {reach}, min(line_no) - {reach}, {FROM_THE_START}) AS since"
+    tails = Tails(batch.groupBy("log_id").agg(F.expr(since)))
+    if not tails.wanted.facts["n_cut"]:
+        return tails
+    nearby = stored_markers.read(tails.of).join(join_side(tails.wanted), "log_id")
+    found = nearby.where(f"line_no BETWEEN since AND since + {reach - 1}").select("log_id", "since")
+    logs = tails.wanted.rows.select("log_id").join(found.distinct(), "log_id", "left")
+    return Tails(logs.withColumn("since", F.expr(f"coalesce(since, {FROM_THE_START})")))
+
+
 def latest_pages(changes: DataFrame) -> DataFrame:
     """The fold of a table that is restated per fight and ``page``, and cleared per fight."""
     deletions = changes.where("is_deletion").groupBy(*ENCOUNTER)
@@ -74,8 +93,9 @@ class Journal:
     fights; no other load is read. ``axis`` is how events are assigned to fights. Unless
     ``unfinished`` is set, a fight has events only once it is finished.
 
-    Results that add up can set ``by_page``. A fight whose markers stay as they are then comes with
-    only the pages that got new rows, so a long fight is not read again with every load.
+    A fight whose markers stay as they are comes with only the blocks of ``block_pages`` pages that
+    got new rows, so a long fight is not read again with every load. Others, and those of at most
+    ``whole_lines`` lines, come whole and are marked ``is_revised``.
     """
 
     def __init__(
@@ -86,18 +106,20 @@ class Journal:
         *,
         axis: Axis = LINES,
         unfinished: bool = False,
-        by_page: bool = False,
+        block_pages: int = 1,
+        whole_lines: int = 0,
     ):
-        self._events = tables.open("journal/events", SCHEMAS["combat_events"], lookup="log_id")
-        self._markers = tables.open("journal/markers", MARKER_SCHEMA, lookup="log_id")
-        self._extents = tables.open("journal/extents", _EXTENT_SCHEMA, lookup="log_id")
+        self._events = tables.open("journal/events", SCHEMAS["combat_events"], lookup=BY_LINE)
+        self._markers = tables.open("journal/markers", MARKER_SCHEMA, lookup=BY_LINE)
+        self._extents = tables.open("journal/extents", _EXTENT_SCHEMA, lookup=["log_id", "page"])
         self._keep = keep
         self._columns = ["log_id", "line_no", *columns]
         self._axis = axis
         # A new marker is placed by its line, however events are.
         self._axes = list(dict.fromkeys([LINES, axis]))
         self._unfinished = unfinished
-        self._by_page = by_page
+        self._block_pages = block_pages
+        self._whole_lines = whole_lines
 
     def narrow(self, events: DataFrame) -> DataFrame:
         """The rows and columns that ``add`` uses."""
@@ -109,37 +131,41 @@ class Journal:
 
         Markers are only ever added, so a fight that a late one splits or cancels is among them.
         """
-        (touched, pages, of_active_logs), _ = together(
+        (touched, pages, tails), _ = together(
             batch.sparkSession,
             lambda: self._locate(batch, load),
             lambda: self._events.write(load, batch.where(self._keep).select(self._columns)),
         )
-        events = of_active_logs(self._events.appended(pages.facts["loads"])).selectExpr("*", PAGE)
+        events = tails.of(self._events.appended(pages.facts["loads"])).selectExpr("*", PAGE)
         return CombatLog(events.join(join_side(pages), ["log_id", "page"], "left_semi"), touched)
 
-    def _locate(self, batch: DataFrame, load: int) -> tuple[Spans, Measured, Narrowing]:
-        """Index a load, and find the fights that it touches, their pages, and its logs."""
+    def _locate(self, batch: DataFrame, load: int) -> tuple[Spans, Measured, Tails]:
+        """Index a load, and find the fights that it touches, their pages, and where they lie."""
         has_marker = F.bool_or(is_marker()).alias("has_marker")
-        of_active_logs, _, _ = together(
+        tails, _, _ = together(
             batch.sparkSession,
-            lambda: same_logs_as(batch),
+            lambda: self._tails(batch),
             lambda: self._extents.write(load, extents(batch, *self._axes, aggregates=[has_marker])),
             lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
         )
-        touched = Spans(self._touched_fights(self._markers.read(of_active_logs), load))
-        stored = touched.touching(of_active_logs(self._extents.appended()), self._axis)
-        if self._by_page:
-            is_due = f"bool_or(is_revised OR load = {load:d}) OVER (PARTITION BY log_id, page)"
-            stored = stored.selectExpr("*", f"{is_due} AS is_due").where("is_due")
-        pages = measure(stored.select("log_id", "page", "load"), loads="collect_set(load)")
-        return touched, pages, of_active_logs
+        touched = Spans(self._touched_fights(self._markers.read(tails.of), load))
+        stored = touched.touching(tails.of(self._extents.appended(), "last_line_no"), self._axis)
+        block = f"log_id, page - pmod(page, {self._block_pages:d})"
+        is_due = f"bool_or(is_revised OR load = {load:d}) OVER (PARTITION BY {block})"
+        due = stored.selectExpr("*", f"{is_due} AS is_due").where("is_due")
+        pages = measure(due.select("log_id", "page", "load"), loads="collect_set(load)")
+        return touched, pages, tails
+
+    def _tails(self, batch: DataFrame) -> Tails:
+        # Clocks step back, so by time an event can belong to a fight anywhere in its log.
+        return from_last_marker(batch, self._markers) if self._axis == LINES else Tails.whole(batch)
 
     def _touched_fights(self, known_markers: DataFrame, load: int) -> DataFrame:
         known = fights(link_markers(known_markers))
         arrived = self._extents.appended([load])
         hits = reduce(DataFrame.union, (touching(known, arrived, axis) for axis in self._axes))
-        is_revised = F.bool_or("has_marker") if self._by_page else F.lit(True)
-        touched = hits.groupBy(known.columns).agg(is_revised.alias("is_revised"))
+        is_revised = f"bool_or(has_marker) OR end_line <= start_line + {self._whole_lines:d}"
+        touched = hits.groupBy(known.columns).agg(F.expr(f"{is_revised} AS is_revised"))
         if self._unfinished:
             return touched
         return touched.withColumn("end_line", F.expr("IF(status = 'finished', end_line, NULL)"))

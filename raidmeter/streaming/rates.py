@@ -1,15 +1,18 @@
 """Live jobs that need no markers: timelines, sliding rates and combat sessions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidmeter.functions.clock import clock_second, second_start
 from raidmeter.functions.kinds import BOTH, DAMAGE, Rule, in_series, series_flags
 from raidmeter.functions.units import has_realm
 from raidmeter.operators.series import series_totals
-from raidmeter.scaling.joins import same_logs_as
+from raidmeter.scaling.ordered import accumulate
 from raidmeter.scaling.repeats import drop_repeats
-from raidmeter.scaling.scratch import checkpoint
+from raidmeter.scaling.scratch import measure
+from raidmeter.scaling.tails import Tails
 from raidmeter.session import together
 from raidmeter.sources.load_tables import replaced, summed
 from raidmeter.streaming.job import LiveJob
@@ -75,8 +78,8 @@ class SlidingRates(LiveJob):
 class CombatSessions(LiveJob):
     """Stretches of combat: damage without a pause of more than ``gap`` seconds.
 
-    Only sessions are kept, not their events. New damage extends or joins the stored sessions of
-    its log, and the sessions that it absorbs are deleted.
+    Only sessions are kept, not their events. New damage extends or joins the stored sessions that
+    end no more than a gap before it, and the sessions that it absorbs are deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 10):
@@ -84,9 +87,9 @@ class CombatSessions(LiveJob):
         self.table = self.tables.open(
             "sessions",
             "log_id BIGINT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, n_events BIGINT,"
-            " total BIGINT",
+            " total BIGINT, last_second BIGINT",
             replaced("log_id", "first_ts"),
-            lookup="log_id",
+            lookup=["log_id", "last_second"],
         )
         self._seen = SeenLines(self.tables)
         self._gap = gap
@@ -95,8 +98,11 @@ class CombatSessions(LiveJob):
         return rows.where(in_series(Rule.SUFFIX, DAMAGE)).select(_READ)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        fresh, of_active_logs = together(
-            batch.sparkSession, lambda: self._seen.fresh(batch, load), lambda: same_logs_as(batch)
+        since = (F.min(clock_second("ts")) - self._gap).alias("since")
+        fresh, tails = together(
+            batch.sparkSession,
+            lambda: self._seen.fresh(batch, load),
+            lambda: Tails(batch.groupBy("log_id").agg(since)),
         )
         hits = drop_repeats(fresh.select(_AMOUNTS))
         # No pause fits inside a slot of one gap, so even the busiest log needs one piece per slot.
@@ -107,8 +113,9 @@ class CombatSessions(LiveJob):
             F.expr("count(*) AS n_events"),
             F.expr("sum(amount) AS total"),
         )
-        new_and_stored = new.unionByName(self.table.read(of_active_logs), allowMissingColumns=True)
-        pieces = checkpoint(self._with_session_start(new_and_stored))
+        # A session only ever ends later, so this cannot find an old version without the newer.
+        stored = self.table.read(lambda rows: tails.of(rows, "last_second")).drop("last_second")
+        pieces = self._with_session_start(new.unionByName(stored, allowMissingColumns=True))
         sessions = pieces.groupBy("log_id", F.expr("session_start AS first_ts")).agg(
             F.expr("max(last_ts) AS last_ts"),
             F.expr("sum(n_events) AS n_events"),
@@ -116,17 +123,22 @@ class CombatSessions(LiveJob):
             F.expr("count(slot) > 0 AS is_changed"),
         )
         absorbed = pieces.where("slot IS NULL AND first_ts > session_start")
+        # Parquet can skip rows by an integer, but not by a timestamp without a zone.
+        last_second = clock_second("last_ts").alias("last_second")
         self.table.write(
             load,
-            sessions.where("is_changed").drop("is_changed"),
-            deleted=absorbed.select("log_id", "first_ts"),
+            sessions.where("is_changed").select("*", last_second).drop("is_changed"),
+            deleted=absorbed.select("log_id", "first_ts", last_second),
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("last_second")
+
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
         """A piece opens a session unless an earlier one reaches to within a gap of it."""
-        in_time = Window.partitionBy("log_id").orderBy("first_ts")
-        reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        table = measure(pieces)
+        linked = accumulate(table, ["log_id"], ["first_ts"], maxima={"reached": F.col("last_ts")})
         opening = F.expr(f"IF(first_ts - reached <= INTERVAL {self._gap} SECONDS, NULL, first_ts)")
-        return pieces.withColumn("reached", reached).withColumn(
-            "session_start", F.max(opening).over(in_time)
-        )
+        marked = replace(table, rows=linked.withColumn("opening", opening))
+        opened = accumulate(marked, ["log_id"], ["first_ts", "reached"], maxima={"opened": opening})
+        return opened.withColumn("session_start", F.coalesce("opening", "opened"))

@@ -24,7 +24,7 @@ class SeenLines:
     """
 
     def __init__(self, tables: TableFolder):
-        self._table = tables.open("seen", _SCHEMA, lookup="last_received")
+        self._table = tables.open("seen", _SCHEMA, lookup=["last_received"])
 
     def fresh(self, batch: DataFrame, load: int) -> DataFrame:
         """Record the batch, and return its rows whose line no earlier load held.

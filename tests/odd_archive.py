@@ -21,7 +21,7 @@ _OTHER_TYPES = [
     "spell_heal",
     "SELFHEAL",
     "LEECH_HEAL_DAMAGE",
-    "SPELL_CAST",
+    "AURA_GAINED",
     "UNIT_DOWN",
 ]
 _AMOUNTS = [None, 0, -40, 100, 100, 100, 250, 777, 2_000_000_000]

@@ -123,3 +123,12 @@ def test_the_live_jobs(spark, archive, logs, out, tmp_path):
     assert LineIngest(spark, f"{out}/lines").result().count() == len(FIGHT)
     assert rows_of(TermCounts(spark, f"{out}/terms", terms).result(), "n_lines") == [(7,)]
     assert rows_of(FileReports(spark, f"{out}/files").result(), "damage") == [(700,)]
+
+
+def test_the_auditing_splitting_and_merging_jobs(spark, archive, out):
+    main(["audit-rankings", archive, out])
+    main(["split-logs", archive, f"{out}/logs"])
+    main(["merge-recordings", archive, out])
+    assert outputs.read_parquet(spark, f"{out}/entries").isEmpty()
+    assert len(list(Path(out, "logs").glob("*/log_id=1/start_line=0/part-*"))) == 1
+    assert outputs.read_parquet(spark, f"{out}/events").count() == 7

@@ -106,3 +106,13 @@ def test_recordings_are_linked_through_many_copies(spark):
         *((log_id, 1, 52) for log_id in range(1, 53)),
         (53, 53, 1),
     ]
+
+
+def test_attempts_in_one_log_are_one_fight_only_through_another_log(spark):
+    def n_recordings(*logs: list[Event]) -> list[tuple]:
+        return rows_of(groups.recordings(combat_log(spark, *logs)), "n_recordings")
+
+    assert n_recordings(recording(0, "AB") + recording(1, "AB") + recording(2, "ABC")) == [(1,)] * 3
+    # Of three copies, only the middle one is in a log that the last attempt can match.
+    attempts = recording(0, "AB") + recording(4, "AB") + recording(6, "ABC")
+    assert n_recordings(attempts, recording(2, "AB")) == [(4,)] * 4

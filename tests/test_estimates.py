@@ -101,3 +101,22 @@ def test_neighbours_of_scattered_and_of_identical_players(either_spark):
     schema = "actor STRING, spell STRING, next_spell STRING, n_pairs BIGINT"
     players = neighbours.habits(frame(either_spark, transitions, schema))
     assert_best_neighbours(rows_of(neighbours.nearest_players(players)), transitions)
+
+
+def test_scattered_players_get_close_to_their_best_from_linearly_many_candidates(spark):
+    rng = random.Random(4)
+    habit_sets = [set(rng.sample(range(24), 12)) for _ in range(1_000)]
+    rows = [(f"P{player}", sorted(habits)) for player, habits in enumerate(habit_sets)]
+    half, players = (spark.createDataFrame(part, ["actor", "habits"]) for part in (rows[:500], rows))
+    fewer, more = (
+        neighbours.banded_candidates(some.selectExpr("*", "12 AS size")).count()
+        for some in (half, players)
+    )
+    assert more < 2.3 * fewer
+
+    best = 0
+    for ours in habit_sets:
+        similarities = sorted(len(ours & theirs) / len(ours | theirs) for theirs in habit_sets)
+        best += sum(similarity for similarity in similarities[-6:-1] if similarity >= 0.5)
+    found = rows_of(neighbours.nearest_players(players))
+    assert sum(similarity for *_, similarity in found) >= 0.97 * best

@@ -4,24 +4,29 @@ from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from raidmeter.jobs import archive_report, csv_report, ingest, ranking_export
+from raidmeter.jobs import archive_report, csv_report, ingest, ranking_export, text_report
 from raidmeter.jobs.merge_uploads import MergedLogs
 from raidmeter.jobs.meter_refresh import DamageMeters
+from raidmeter.log_format import LogFormat
 from raidmeter.plans.lines_sql import ALL_ENCOUNTER_REPORT
 from raidmeter.sources import outputs
 from raidmeter.sources.event_store import EventStore
 from raidmeter.sources.load_tables import LoadTable, replaced, summed
+from raidmeter.sources.log_folder import read_fields
 from raidmeter.sources.tables import SCHEMAS, read_table
 from tests.support import (
     at,
+    casting,
     combat_log,
     end,
     frame,
     heal,
     hit,
     output_lines,
+    render,
     rows_of,
     sql_rows,
     start,
@@ -43,19 +48,43 @@ def test_the_csv_report_writes_every_output(spark, tmp_path):
         return output_lines(spark, tmp_path / name)
 
     assert written("damage_ranking") == [
-        "# 1",
         "(Ana-Realm,20.0)",
         "(Bo-Realm,10.0)",
-        "# 2",
         "(Di, the Tall-Realm,null)",
     ]
-    assert written("heal_ranking") == ["# 1", f"(Cy-Realm,{100 / 65})"]
+    assert written("heal_ranking") == [f"(Cy-Realm,{100 / 65})"]
+    assert sorted(written("ranking_index")) == ["Damage,1,1,2", "Damage,2,3,1", "Heal,1,1,1"]
+    assert min(written("preview")) == "1,1,2000-12-16T20:00:01.000000,SPELL_HEAL,Cy-Realm,Mend,100"
     assert sorted(written("fights")) == ["1,Warden,65,1,5", "2,Warden,10,0,10"]
     assert sorted(written("line_counts")) == ["1,1,0", "2,0,0", "3,0,1", "4,0,0"]
     assert written("heal_timeline") == ["1,2000-12-16T20:00:01.000000,-2,100"]
     assert rows_of(spark.sql("SELECT sum(amount) FROM csv_log_encounter_events")) == [(2050,)]
 
 
+def test_the_text_report_keeps_fights_in_which_nothing_happened(spark, tmp_path):
+    logs = write_logs(tmp_path / "logs", {1: casting("BAAAAAAA"), 2: casting(""), 3: [hit(1)]})
+    files = frame(spark, enumerate(["Ana"] * 3, 1), "file_id BIGINT, recorded_by STRING")
+    text_report.run(spark, logs, str(tmp_path), files)
+    assert rows_of(text_report.overview(files, str(tmp_path))) == [
+        (1, 0, 9, "Warden", 9, "Ana-Realm", 800, None, None, 8, 2, "A > A", 1),
+        (2, 0, 1, "Warden", 1, None, None, None, None, 0, 0, None, None),
+        (3, *[None] * 12),
+    ]
+
+
+def test_lines_of_any_width_stop_no_job(spark, tmp_path):
+    # Made-up damage: a line of only commas, and an event with as many fields too many.
+    commas = "," * 100_001
+    wide_event = render(hit(1, "Di, the Tall-Realm")) + commas
+    logs = write_logs(tmp_path / "logs", {1: [start(0), commas, wide_event, end(10)]})
+    assert read_fields(spark, logs).count() == 4
+    assert rows_of(text_report.totals(spark, logs), "actor", "total") == [("Di, the Tall-Realm", 100)]
+    rankings = csv_report.write_rankings(csv_report.read_first_fights(spark, logs), str(tmp_path))
+    assert rows_of(rankings, "rate") == [(10.0,)]
+    store = ingest.run(spark, logs, str(tmp_path / "store"))
+    assert rows_of(store.quarantine()) == [(1, 1, "malformed head", commas)]
+
+
 def test_timelines_read_back_unchanged_and_a_second_run_replaces_them(spark, tmp_path):
     for logs, style in (
         ({1: FIGHT, 9: FIGHT}, outputs.PLAIN_CSV),
@@ -96,8 +125,14 @@ def test_a_stopped_write_leaves_the_output_and_its_neighbours_as_they_were(spark
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_other_tools_find_the_current_edition_by_a_fixed_name(spark, tmp_path):
+    for n_rows in (3, 4):
+        outputs.write_parquet(spark.range(n_rows), str(tmp_path))
+    assert len(pq.read_table(tmp_path / (tmp_path / "_CURRENT").read_text())) == 4
+
+
 def test_ingest_resumes_and_loads_each_file_once(spark, tmp_path):
-    logs, target = tmp_path / "logs", str(tmp_path / "store")
+    logs, target = tmp_path / "raid logs", str(tmp_path / "store")
     write_logs(logs, {1: ["c0,c1", hit(1)], 2: ["", "junk"], 3: [hit(1), hit(1)]})
     with stopping_at("load-000001"):
         ingest.run(spark, str(logs), target, files_per_load=2)
@@ -139,12 +174,32 @@ def test_the_archive_report_writes_only_what_a_stop_left_missing(spark, odd_dir,
     overview = archive_report.run(lines, str(tmp_path))
 
     assert rows_of(overview) == sql_rows(odd_dir, ALL_ENCOUNTER_REPORT)
-    attempts = {path.name: len(list(path.iterdir())) for path in tmp_path.iterdir()}
+    attempts = {path.name: len(list(path.glob("*-*"))) for path in tmp_path.iterdir()}
     assert attempts == {**dict.fromkeys(["parsed", *archive_report.TABLES], 1), "timelines": 2}
     store = EventStore(spark, str(tmp_path / "parsed"))
     assert store.events().count() + store.quarantine().count() == lines.distinct().count()
 
 
+def test_the_archive_report_refuses_another_input_or_format(spark, tmp_path):
+    rows = [(1, line_no, render(event), at(0)) for line_no, event in enumerate(FIGHT)]
+    lines = frame(spark, rows, SCHEMAS["log_lines"])
+    archive_report.run(lines, str(tmp_path))
+    with pytest.raises(ValueError, match="another input"):
+        archive_report.run(lines.where("line_no != 2"), str(tmp_path))
+    with pytest.raises(ValueError, match="another input"):
+        archive_report.run(lines, str(tmp_path), LogFormat(year=2023))
+
+
+def test_by_default_the_month_that_is_still_filling_is_not_sealed(spark, tmp_path):
+    arrivals = [(0, start(0), 1), (1, hit(1, amount=10), 1), (9, end(9), 1)]
+    arrivals += [(2, hit(2, amount=5), 1), (10, hit(20), 2)]
+    rows = [(1, line_no, *event, datetime(2024, month, 9)) for line_no, event, month in arrivals]
+    meters = DamageMeters(spark, str(tmp_path))
+    for n_rows in (3, 5):
+        meters.refresh(frame(spark, rows[:n_rows], SCHEMAS["combat_events"]))
+    assert rows_of(meters.result(), "total") == [(15,)]
+
+
 def test_late_rows_complete_change_and_cancel_stored_meters(spark, tmp_path):
     arrivals = [
         (0, start(0), 1),

@@ -69,7 +69,7 @@ def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     write_logs(tmp_path, {1: ["a"], 2: ["b"]})
     # Made up to be unreadable, so that opening it would fail.
     (tmp_path / "broken.gz").write_text("not compressed at all")
-    assert rows_of(read_lines(spark, str(tmp_path), only=[2])) == [(2, 0, "b")]
+    assert rows_of(read_lines(spark, [str(tmp_path / "2.log")])) == [(2, 0, "b")]
 
 
 def test_an_unclosed_quote_ends_with_its_line(spark, tmp_path):

@@ -90,6 +90,14 @@ def test_clusters_are_tight_and_their_distances_exact(spark, large_dir):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_rare_spells_tell_styles_apart_however_many_common_ones_there_are(spark):
+    common = [f"Common {number}" for number in range(600)]
+    logs = [casting(common + [f"Rare {n % 8}"] * 600, f"P{n % 8}-Realm {n}") for n in range(32)]
+    result = play_styles.clusters(SpellSequences(combat_log(spark, *logs)))
+    assert len(set(rows_of(result, "cluster_no"))) == 8
+    assert max(rows_of(result, "distance")) < (1e-6,)
+
+
 def test_the_classifier_beats_guessing_on_held_out_labels(spark, large_dir):
     rows = rows_of(estimates.play_style_classifier(spark, large_dir))
     commonest = mode(label for _, label, fold, _ in rows if fold == "train")

@@ -130,7 +130,7 @@ def test_a_sequence_by_whole_lines_includes_spells_cast_on_the_player(log):
         casts = sequences.casts().where("actor = 'Ana-Realm'")
         return [spell for _, spell in rows_of(casts, "pos", "spell")]
 
-    named = CombatLog(log.events, log.encounters.withColumn("player", F.lit("Ana-Realm")))
-    by_line = SpellSequences(named, mentioning="player")
+    player = F.when(F.col("line").contains("Ana-Realm"), "Ana-Realm")
+    by_line = SpellSequences(CombatLog(log.events.withColumn("player", player)), caster="player")
     assert spells(SpellSequences(log)) == ["Strike", "Strike", "Strike", "Cleave"]
     assert spells(by_line) == ["Strike", "Strike", "Bite", "Strike", "Cleave"]

@@ -1,10 +1,12 @@
 """Properties of the physical plans on which scaling depends."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
+from raidmeter.operators import parsing
 from raidmeter.plans.catalog import QUERIES
 
 CORE_QUERIES = [
@@ -53,3 +55,16 @@ def test_the_leaderboard_reads_only_the_rows_and_columns_that_it_needs(spark, od
     assert "StringEndsWith(event_type,_DAMAGE)" in filters and "StringContains(actor,-)" in filters
     columns = re.findall(r"(\w+):", schema)
     assert columns == ["log_id", "line_no", "ts", "event_type", "actor", "amount"]
+
+
+@pytest.mark.parametrize("name", ["actor_totals", "sql_views_event_mix", "text_log_totals"])
+def test_raw_text_is_parsed_once_and_never_shuffled(tight_spark, odd_dir, plan_of, name):
+    with mock.patch.object(parsing, "split_fields", wraps=parsing.split_fields) as split:
+        plan = plan_of(QUERIES[name](tight_spark, odd_dir))
+    assert split.call_count == 1 and "from_csv" not in plan
+    assert not re.search(r"\) Exchange\nInput .*\bline#", plan)
+
+
+@pytest.mark.parametrize("name", ["longest_sequence", "rotation_coverage"])
+def test_sequences_are_built_once(spark, sample_dir, plan_of, name):
+    assert plan_of(QUERIES[name](spark, sample_dir)).count("ReadSchema") == 1

@@ -62,7 +62,7 @@ def test_maximal_runs_compare_whole_spell_names(spark):
 
 
 def test_lengths_beyond_the_look_ahead_are_refused(spark):
-    with pytest.raises(ValueError, match="between 1 and 5"):
+    with pytest.raises(ValueError, match="between 0 and 5"):
         sequences_of(spark, "AB").runs([6])
 
 
@@ -119,3 +119,12 @@ def test_shortening_keeps_every_gapped_pattern_of_common_spells(spells, max_leng
 
 def test_a_shortened_sequence_does_not_grow_with_the_fight():
     assert len(mining.shorten("ABC" * 10_000, frozenset("ABC"), 5)) == 15
+
+
+def test_runs_that_read_the_same_are_one_at_any_block_size(spark):
+    spells = ["A > B", "C"] * 3 + ["A", "B > C"] * 3
+    for block_lines in (8, 65_536):
+        session = spark.newSession()
+        session.conf.set("spark.raidmeter.blockLines", block_lines)
+        runs = rotations.frequent_runs(sequences_of(session, spells))
+        assert rows_of(runs, "length", "pattern", "support") == [(2, "A > B > C", 6)]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from raidmeter.scaling import ordered
 from raidmeter.scaling.components import connected_components
-from raidmeter.scaling.joins import attach, same_logs_as
+from raidmeter.scaling.joins import attach, attach_in_parts
 from raidmeter.scaling.repeats import drop_repeats
 from raidmeter.scaling.scratch import measure, shared_folder, store
 from raidmeter.scaling.spans import LINES, TIME, Spans
+from raidmeter.scaling.tails import Tails
 from tests.support import at, frame, in_order, rows_of
 
 SCHEMA = "key BIGINT, place BIGINT, value BIGINT"
@@ -105,7 +106,7 @@ def test_range_joins_equal_testing_every_pair(either_spark):
     joiner = Spans(frame(either_spark, spans, SPAN_SCHEMA))
     rows = frame(either_spark, events * 2, "log_id BIGINT, line_no BIGINT, ts TIMESTAMP_NTZ")
     for axis, place in ((LINES, int), (TIME, times.get)):
-        inside = joiner.inside(rows, axis, once=True)
+        inside = joiner.inside(rows, axis, once=True, repeats=True)
         assert rows_of(inside, "log_id", "line_no", "start_line", "end_line") == in_order(
             (1, number, low, high)
             for number in numbers
@@ -128,11 +129,24 @@ def test_one_huge_log_and_one_endlessly_repeated_line_are_spread_evenly(tight_sp
 
 @pytest.mark.parametrize("logs", [[], [2], [2, 2, 4, 9]])
 def test_narrowing_to_the_same_logs(either_spark, logs):
-    narrow = same_logs_as(frame(either_spark, zip(logs), "log_id BIGINT"))
+    narrow = Tails.whole(frame(either_spark, zip(logs), "log_id BIGINT")).of
     table = either_spark.range(5).selectExpr("id AS log_id")
     assert rows_of(narrow(table)) == [(log_id,) for log_id in range(5) if log_id in logs]
 
 
+def test_a_lookup_that_is_too_large_to_broadcast_is_attached_in_parts(tight_spark):
+    lookup = measure(tight_spark.range(300).selectExpr("id", "2 * id AS twice"))
+    plans = []
+
+    def shrink(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    joined = attach_in_parts(tight_spark.range(310), lookup, "id", shrink)
+    assert rows_of(joined) == [(key, 2 * key if key < 300 else None) for key in range(310)]
+    assert len(plans) > 1 and not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_long_chains_become_stars(spark):
     nodes = random.Random(8).sample(range(2_000), 2_000)
     chains = [nodes[:1_500], nodes[1_500:]]
