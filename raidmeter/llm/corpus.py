@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from raidmeter.sources.tables import table_path
 
+# Listed one by one, these characters are looked up in a table; ranges would be tested in turn.
+_NOT_BARE = "".join(
+    rf"\x{code:02X}" for code in range(128) if not (chr(code).islower() or chr(code).isdigit())
+)
+
 # SQL patterns for a word: a run without ASCII white space, or without any ASCII character other
 # than lower-case letters and digits.
 SPACED_WORD = r"r'[^\x20\x09-\x0D]+'"
-BARE_WORD = r"r'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+BARE_WORD = f"r'[^{_NOT_BARE}]+'"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
