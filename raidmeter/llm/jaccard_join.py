@@ -51,9 +51,9 @@ def near_duplicate_groups(
         firsts = sets.groupBy("digest").agg(F.expr("min(doc_id) AS id"))
         copies = stage(join_summary(sets, firsts, "digest").select("doc_id", "id"))
         distinct = sets.join(copies.where("doc_id = id"), "doc_id", "left_semi")
-        with staged(_rarest_prefixes(distinct, similarity)) as members:
-            reachable = _suffices("least(a.n_left, b.n_left)", "a.size + b.size", similarity)
-            groups = linked_groups(members, reachable, partial(_verified, sets, similarity))
+        with staged(_rarest_prefixes(distinct, similarity)) as prefixes:
+            members = stage(_within_reach(prefixes, similarity))
+        groups = linked_groups(members, _may_link(similarity), partial(_verified, sets, similarity))
     linked = copies.join(groups, "id", "left")
     return sizes.join(linked, "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(group_id, id, doc_id) AS component_id"
@@ -81,6 +81,11 @@ def _suffices(n_shared: str, both_sizes: str, similarity: Fraction) -> str:
     return f"{part + whole}L * {n_shared} >= {part}L * ({both_sizes})"
 
 
+def _may_link(similarity: Fraction) -> str:
+    """SQL for whether enough is left of two sets ``a`` and ``b`` that first meet in a bucket."""
+    return _suffices("least(a.n_left, b.n_left)", "a.size + b.size", similarity)
+
+
 def _sizes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """``doc_id``, ``size`` and ``may_link``, which is false if its own shingles fill its prefix."""
     cut = int(1024 * _COUNTED_PER_PREFIX * (1 - similarity))
@@ -129,6 +134,18 @@ def _rarest_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
+def _within_reach(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members that may link with the most promising set of some size in their bucket.
+
+    Without this, sets that are mostly one common passage, but too little so to link, would all be
+    paired with one another.
+    """
+    by_size = members.groupBy("bucket", "item.size").agg(F.expr("max(item.n_left) AS n_left"))
+    offers = by_size.groupBy("bucket").agg(F.expr("collect_list(struct(size, n_left)) AS offers"))
+    offered = join_summary(members, offers, "bucket").withColumn("a", F.col("item"))
+    return offered.where(f"exists(offers, b -> {_may_link(similarity)})").select(members.columns)
+
+
 def _verified(sets: DataFrame, similarity: Fraction, pairs: DataFrame) -> DataFrame:
     """The pairs that pass the filters of all random orders, and then the exact comparison."""
 

@@ -2,10 +2,11 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
-from raidmeter.llm import queries
+from raidmeter.llm import linking, queries
 from raidmeter.llm.jaccard_join import near_duplicate_groups
 from raidmeter.llm.linking import linked_groups
 from raidmeter.llm.staging import stage
@@ -40,6 +41,14 @@ def test_copies_of_copies_on_both_sides_of_the_threshold(spark):
     assert found(near_duplicate_groups(frame(spark, list(enumerate(texts))))) == expected
 
 
+def test_documents_that_are_mostly_one_passage_are_not_all_paired(spark):
+    texts = {i: f"{prose(0, 100)} {prose(i + 1, 5 + i % 19)}" for i in range(300)}
+    expected = jaccard_groups(texts, 5, 80)
+    assert 50 < len({component for _, component in expected.values()}) < 100
+    with mock.patch.object(linking, "_stray_pairs", side_effect=AssertionError):
+        assert found(near_duplicate_groups(frame(spark, list(texts.items())))) == expected
+
+
 def test_odd_rows(odd_docs, odd_texts):
     assert found(near_duplicate_groups(odd_docs)) == jaccard_groups(odd_texts, 5, 80)
 
