@@ -7,11 +7,13 @@ is a logistic function of its highest marginal and of how many words have a high
 """
 
 import unicodedata
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,13 @@ class _Words:
         stem_ends = (np.minimum(self.starts + n_chars, self.ends) for n_chars in _STEM_CHARS)
         return np.array([self._hasher(self.starts, ends) for ends in (self.ends, *stem_ends)])
 
+    def uses(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a place among ``hashes`` and a text that has this spelling, once."""
+        places = pc.index_in(self.spellings().ravel(), pa.array(hashes)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(places >= 0)
+        pairs = np.unique(self.rows.take(found, mode="wrap") << 32 | places[found])
+        return pairs & 0xFFFF_FFFF, pairs >> 32
+
     def features(self) -> np.ndarray:
         """The word (twice, to outvote a collision), its stems and the word before it."""
         word, *stems = self.spellings()
@@ -97,16 +106,14 @@ def learn_toxicity(
     *,
     max_examples: int = 4_000,
     max_chars: int = 4_000_000,
-    max_cues: int = 100_000,
     min_precision: float = 0.75,
     min_support: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
-    Words and stems are counted in all labelled documents. One is a cue if at least ``min_support``
-    toxic documents have it and they make up ``min_precision`` of all that do. The model is fitted
-    to the ``max_cues`` commonest cues on a sample: at most ``max_examples`` whole documents, half
-    of each class, with ``max_chars`` in all.
+    The model is fitted on a sample: at most ``max_examples`` whole documents, half of each class,
+    with ``max_chars`` in all. A word or stem that ``min_support`` of its toxic documents have is
+    counted in all labelled documents, and is a cue if ``min_precision`` of those with it are toxic.
 
     Null and contradictory labels are ignored. Without cues, every document gets about the toxic
     share of the labels as its score, and under 0.5 without labels.
@@ -114,18 +121,12 @@ def learn_toxicity(
     docs = documents(docs)
     present = agreed_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = measure(present, n_toxic="count_if(label)")
-    counts = (
-        docs.join(join_side(known), "doc_id")
-        .mapInArrow(_word_counts, "word BIGINT, n_toxic BIGINT, n_docs BIGINT")
-        .groupBy("word")
-        .agg(F.expr("sum(n_toxic) AS n_toxic"), F.expr("sum(n_toxic) / sum(n_docs) AS precision"))
-    )
-    cues = counts.where((F.col("n_toxic") >= min_support) & (F.col("precision") >= min_precision))
-    cues = cues.orderBy(F.desc("n_toxic"), "word").limit(max_cues).toArrow().sort_by("word")
-
     texts, is_toxic = _sample(docs, known.rows, max_examples, max_chars)
     words = _Words(texts)
-    tags = _word_tags(words, is_toxic, cues, min_support)
+    suspects = _common_spellings(words, is_toxic, min_support)
+    precision = _toxic_shares(docs.join(join_side(known), "doc_id"), suspects)
+    is_cue = precision >= min_precision
+    tags = _word_tags(words, is_toxic, suspects[is_cue], precision[is_cue], min_support)
     features = words.features()
     tagger = ChainCrf(np.zeros(_N_FEATURES, np.float32), -np.inf, 0.0)
     if tags.any():
@@ -157,18 +158,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents(docs).mapInArrow(score, _SCORES)
 
 
-def _word_counts(batches: Batches) -> Batches:
+def _common_spellings(words: _Words, is_toxic: np.ndarray, min_support: int) -> np.ndarray:
+    """The hashes of the words and stems that enough toxic texts have."""
+    hashes = np.unique(words.spellings()[:, is_toxic[words.rows]])
+    places, rows = words.uses(hashes)
+    return hashes[np.bincount(places, is_toxic[rows], len(hashes)) >= min_support]
+
+
+def _toxic_shares(labelled: DataFrame, hashes: np.ndarray) -> np.ndarray:
+    """For each spelling, the share of the labelled documents with it that are toxic."""
+    count = partial(_count_uses, labelled.sparkSession.sparkContext.broadcast(hashes))
+    counts = labelled.mapInArrow(count, "place BIGINT, n_toxic BIGINT, n_docs BIGINT")
+    found = counts.groupBy("place").agg(F.expr("sum(n_toxic) / sum(n_docs) AS share")).toArrow()
+    return np.bincount(found["place"].to_numpy(), found["share"].to_numpy(), len(hashes))
+
+
+def _count_uses(hashes: Broadcast, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "text", 2 << 20):
-        words = _Words(batch["text"].to_pylist())
-        spellings = words.spellings()
-        is_own = np.vstack([words.rows >= 0, spellings[1:] != spellings[0]])
-        rows = words.rows[is_own.nonzero()[1]]
-        labels = batch["label"].cast(pa.int64()).take(rows)
-        uses = pa.table({"word": spellings[is_own], "row": rows, "label": labels})
-        once_each = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-        by_word = once_each.group_by("word", use_threads=False)
-        counts = by_word.aggregate([("label", "sum"), ("label", "count")])
-        yield from counts.rename_columns(["word", "n_toxic", "n_docs"]).to_batches()
+        places, rows = _Words(batch["text"].to_pylist()).uses(hashes.value)
+        is_toxic = batch["label"].to_numpy(zero_copy_only=False)[rows]
+        used, n_docs = np.unique(places, return_counts=True)
+        n_toxic = np.bincount(places[is_toxic], minlength=len(hashes.value))[used]
+        yield pa.record_batch({"place": used, "n_toxic": n_toxic, "n_docs": n_docs})
 
 
 def _sample(
@@ -188,33 +199,27 @@ def _sample(
     return [row.text for row in rows], np.array([row.label for row in rows], bool)
 
 
-def _word_tags(words: _Words, is_toxic: np.ndarray, cues: pa.Table, min_support: int) -> np.ndarray:
+def _word_tags(
+    words: _Words, is_toxic: np.ndarray, cues: np.ndarray, precision: np.ndarray, min_support: int
+) -> np.ndarray:
     """Tag, in toxic texts, the cues that a greedy cover of those texts needs.
 
     The rare words of a much-copied toxic text are cues too, by accident. So a text counts less
     with each chosen cue that it has, and a cue is chosen only if it still explains enough.
     """
-    hashes, precision = cues["word"].to_numpy(), cues["precision"].to_numpy()
-    spellings = words.spellings()
-    is_use = _is_in(spellings, hashes) & is_toxic[words.rows]
-    uses = [np.searchsorted(hashes, spellings[is_use]), words.rows[is_use.nonzero()[1]]]
-    cue_no, rows = np.unique(uses, axis=1)
+    cue_no, rows = words.uses(cues)
+    cue_no, rows = cue_no[is_toxic[rows]], rows[is_toxic[rows]]
     n_explanations, chosen = np.zeros(len(is_toxic)), []
     while len(rows):
-        gains = np.bincount(cue_no, 1 / (1 + n_explanations[rows]), len(hashes)) * precision**2
+        gains = np.bincount(cue_no, 1 / (1 + n_explanations[rows]), len(cues)) * precision**2
         if gains.max() <= min_support - 1:
             break
-        chosen.append(hashes[gains.argmax()])
-        is_best = cue_no == gains.argmax()
+        chosen.append(gains.argmax())
+        is_best = cue_no == chosen[-1]
         n_explanations[rows[is_best]] += 1
         cue_no, rows = cue_no[~is_best], rows[~is_best]
-    return (is_use & _is_in(spellings, np.array(chosen, np.int64))).any(axis=0)
-
-
-def _is_in(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """``np.isin`` by a hash table, which needs neither its time nor its memory."""
-    found = pc.is_in(hashes.ravel(), pa.array(wanted))
-    return found.to_numpy(zero_copy_only=False).reshape(hashes.shape)
+    is_chosen = [np.isin(hashes, cues[chosen]) for hashes in words.spellings()]
+    return np.any(is_chosen, axis=0) & is_toxic[words.rows]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
