@@ -56,6 +56,25 @@ def pack_documents(
     )
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 1_024) -> DataFrame:
+    """The pieces of ``pack_documents`` as training rows, one per ``sequence_id``.
+
+    ``ids`` is filled up with ``pad_id`` after its ``n_tokens`` real ones. ``doc_ids`` and
+    ``offsets`` tell whose pieces it holds and where they begin, as an attention mask needs.
+    """
+    listed = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
+    sequences = pieces.groupBy("sequence_id").agg(listed, F.expr("sum(length) AS n_tokens"))
+    joined = "aggregate(parts.ids, X'', (earlier, ids) -> concat(earlier, ids))"
+    padding = pad_id.to_bytes(4, "little").hex()
+    return sequences.selectExpr(
+        "sequence_id",
+        f"rpad({joined}, {4 * sequence_length:d}, X'{padding}') AS ids",
+        "n_tokens",
+        "parts.doc_id AS doc_ids",
+        "parts.offset AS offsets",
+    )
+
+
 class FirstFit:
     """Bins of one capacity under a tournament tree, whose nodes hold the most room below them."""
 

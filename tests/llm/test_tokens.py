@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from raidmeter.llm import queries
-from raidmeter.llm.packing import FirstFit, pack_documents
+from raidmeter.llm.packing import FirstFit, pack_documents, padded_sequences
 from raidmeter.llm.token_store import read_document, read_token_store, write_token_store
 from raidmeter.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.brute_force import token_ids
@@ -136,8 +136,20 @@ def test_packing_odd_rows_does_not_depend_on_partitions(odd_docs, odd_texts):
     assert packed(odd_docs.repartition(2)) == pieces
 
 
+def test_sequences_hold_their_pieces_in_order_and_are_padded(spark):
+    texts = {1: "a", 2: "one two three four five six seven", 3: "b c d e"}
+    first, second, third = token_ids(texts, BYTE_BPE, 0).values()
+    pieces = pack_documents(frame(spark, list(texts.items())), tokenizer_file(BYTE_BPE), 0, 6)
+    assert sorted(padded_sequences(pieces, 70_000, 6).collect()) == [
+        (0, as_bytes(second[:6]), 6, [2], [0]),
+        (1, as_bytes([*third, 70_000]), 5, [3], [0]),
+        (2, as_bytes([*first, *second[6:], 70_000, 70_000]), 4, [1, 2], [0, 2]),
+    ]
+
+
 def test_packing_no_rows(no_docs):
-    assert pack_documents(no_docs, tokenizer_file(BYTE_BPE), 0).collect() == []
+    pieces = pack_documents(no_docs, tokenizer_file(BYTE_BPE), 0)
+    assert pieces.collect() == padded_sequences(pieces, 0).collect() == []
 
 
 def test_packing_query(spark, sample_dir, sample_texts):
