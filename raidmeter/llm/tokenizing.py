@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from raidmeter.llm.batches import binary_column, flat_bytes, offsets_of
 
 # How much text to encode at a time. Every call also passes over all remembered pieces.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BYTES = 6 << 20
 _PIECES_PER_CALL = 2_048
 _PROBE = "It's 1,024 words.\nNo,  really!\n\n  Café: (yes) ; end?\" x.y a ́b <b>\t \n"
 
@@ -43,7 +43,8 @@ class Encoder:
         self._end_id = end_id
         greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest_id < 1 << 16 else "<u4")
-        self._forget()
+        self._pieces = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
         self._may_cut = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._may_cut = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
@@ -59,13 +60,11 @@ class Encoder:
         ids = np.insert(pieces.values.to_numpy(), id_offsets[1:], self._end_id)
         return ids, id_offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
-
     def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
         if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+            # Common pieces are met early, so the later half is the one to forget.
+            n_kept = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
         n_known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         new = numbered.dictionary[n_known:].cast(pa.string())

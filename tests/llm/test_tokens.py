@@ -14,12 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from raidmeter.llm import queries
+from raidmeter.llm import queries, tokenizing
 from raidmeter.llm.packing import FirstFit, pack_documents, padded_sequences
 from raidmeter.llm.token_store import read_document, read_token_store, write_token_store
 from raidmeter.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.brute_force import token_ids
-from tests.llm.support import by_id, frame
+from tests.llm.support import by_id, frame, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*" \n\t\r.,!:'aZ7éΣİ語\x1f\x85\xa0́ 　", "  ", "'s", "<|endoftext|>"]
@@ -45,6 +45,14 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(file_name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_an_encoder_that_has_to_forget_pieces_stays_right(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 500)
+    tokenizer, encoder = loaded(BYTE_BPE)
+    for seed in (0, 1, 0, 2, 1):
+        ids, _ = encoder.encode(pa.array([prose(seed, 200)]))
+        assert ids.tolist() == [*tokenizer.encode(prose(seed, 200)).ids, 1]
+
+
 def test_a_tokenizer_that_splits_otherwise_gets_whole_texts_and_wide_ids_fit():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -116,7 +124,7 @@ def filled_share(pieces: list, encoded: dict[int, list[int]], sequence_length: i
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = encoded[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (next_start[piece.doc_id], len(ids))
-        assert piece.ids_crc32 == zlib.crc32(as_bytes(ids[piece.start : piece.start + piece.length]))
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(ids[piece.start :][: piece.length]))
         next_start[piece.doc_id] += piece.length
     assert next_start == {doc_id: len(ids) for doc_id, ids in encoded.items()}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
