@@ -16,7 +16,8 @@ def found(result) -> dict:
 
 
 def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
-    texts = ["the RED fox, the red fox", "the old red fox", "the very old red fox", "red the red the"]
+    texts = ["the RED fox, the red fox", "the old red fox", "the very old red fox"]
+    texts.append("red the red the")
     PhraseIndex.build(frame(spark, list(enumerate(texts))), str(tmp_path / "index"))
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
     phrases = [(1, ["the", "red", "fox"]), (2, ["very"]), (3, ["the", "wolf"]), (4, [])]
