@@ -34,9 +34,9 @@ def run(log: CombatLog, output_dir: str) -> None:
     )
     # In two steps, so that an event that is repeated without end makes no huge array.
     copies = merged.selectExpr("*", f"explode(sequence(1L, most, {_COPIES_AT_ONCE}L)) AS first_no")
-    events = copies.selectExpr(
-        "*", f"explode(sequence(first_no, least(first_no + {_COPIES_AT_ONCE - 1}, most))) AS copy_no"
-    ).selectExpr(
+    last_no = f"least(first_no + {_COPIES_AT_ONCE - 1}, most)"
+    numbered = copies.selectExpr("*", f"explode(sequence(first_no, {last_no})) AS copy_no")
+    events = numbered.selectExpr(
         "first_log_id AS log_id",
         "first_start_line AS start_line",
         "offset",

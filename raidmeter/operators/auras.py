@@ -28,7 +28,8 @@ def uptimes(log: CombatLog) -> DataFrame:
         .distinct()
     )
     held = attach(units, measure(switches.select(_AURA).distinct()), ["log_id", "unit"])
-    readings = held.selectExpr(*_AURA, "start_line", "stack(2, start_ts, -1, end_ts, 1) AS (ts, sign)")
+    at_both_ends = "stack(2, start_ts, -1, end_ts, 1) AS (ts, sign)"
+    readings = held.selectExpr(*_AURA, "start_line", at_both_ends)
     # Sums of points in time pass 64 bits.
     moment = micros("ts - TIMESTAMP_NTZ '2000-01-01'").cast("decimal(20)")
     points = switches.unionByName(readings, allowMissingColumns=True).withColumn("moment", moment)
@@ -42,9 +43,8 @@ def uptimes(log: CombatLog) -> DataFrame:
             F.expr("bigint(sum(sign * moment)) AS all_micros"),
         )
     )
-    return timed.where("on_micros > 0").selectExpr(
-        *ENCOUNTER, "unit", "aura", "on_micros DIV 1000 AS uptime_ms", "on_micros / all_micros AS share"
-    )
+    figures = "on_micros DIV 1000 AS uptime_ms", "on_micros / all_micros AS share"
+    return timed.where("on_micros > 0").selectExpr(*ENCOUNTER, "unit", "aura", *figures)
 
 
 def _switches(log: CombatLog) -> DataFrame:

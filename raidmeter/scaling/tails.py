@@ -51,5 +51,6 @@ class Tails:
         )
         near = table.where(" OR ".join(tests) or "false")
         if self._is_listed:
-            return near.where(is_among("log_id", (one for logs in self._ranges for one in logs.ids)))
+            listed = (log_id for logs in self._ranges for log_id in logs.ids)
+            return near.where(is_among("log_id", listed))
         return near.join(join_side(self.wanted), "log_id", "left_semi")

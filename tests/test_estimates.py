@@ -107,7 +107,7 @@ def test_scattered_players_get_close_to_their_best_from_linearly_many_candidates
     rng = random.Random(4)
     habit_sets = [set(rng.sample(range(24), 12)) for _ in range(1_000)]
     rows = [(f"P{player}", sorted(habits)) for player, habits in enumerate(habit_sets)]
-    half, players = (spark.createDataFrame(part, ["actor", "habits"]) for part in (rows[:500], rows))
+    half, players = (spark.createDataFrame(rows[:n], ["actor", "habits"]) for n in (500, 1_000))
     fewer, more = (
         neighbours.banded_candidates(some.selectExpr("*", "12 AS size")).count()
         for some in (half, players)

@@ -87,7 +87,8 @@ def test_spell_shares_with_nameless_spells_and_totals_that_cancel(ask):
 def test_damage_taken_from_a_boss_with_a_hyphen_and_from_nobody(ask):
     hits = [hit(1, "Old-King", 70, target=ANA), hit(1, None, 5, target=ANA)]
     events = [*hits, hit(1, target="Old-King"), heal(2, amount=None, target=BO), end(9)]
-    assert ask("damage_taken", [start(0, "Old-King"), *events], [start(0, None), *hits, end(9)]) == [
+    logs = [start(0, "Old-King"), *events], [start(0, None), *hits, end(9)]
+    assert ask("damage_taken", *logs) == [
         (1, 0, ANA, 75, 70, 0),
         (1, 0, BO, 0, 0, 0),
         (2, 0, ANA, 75, 0, 0),
@@ -228,10 +229,11 @@ def test_auras_carry_over_and_do_not_stack(ask):
 
 
 def test_an_audit_uses_the_lower_median_and_reranks_everybody(either_spark, tmp_path):
-    swings = [hit(1, actor, amount, None) for actor, amount in [(ANA, 1_001), (BO, 1_000), (CY, 10)]]
+    swings = [hit(1, *swing, None) for swing in [(ANA, 1_001), (BO, 1_000), (CY, 10)]]
     outside = [hit(20, "Wolf", amount, None) for amount in (1, 2, 5_000, 0, -1)]
     log = combat_log(either_spark, [start(0), *swings, end(10), *outside])
-    assert rows_of(ranking_audit.run(log, str(tmp_path))) == [(1, 0, "Damage", ANA, 1_001, 1, 1, 0, 3)]
+    inflated = ranking_audit.run(log, str(tmp_path))
+    assert rows_of(inflated) == [(1, 0, "Damage", ANA, 1_001, 1, 1, 0, 3)]
     quarantine = outputs.read_parquet(either_spark, f"{tmp_path}/quarantine")
     assert rows_of(quarantine, "amount", "median") == [(1_001, 10), (5_000, 10)]
 

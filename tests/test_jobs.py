@@ -78,7 +78,8 @@ def test_lines_of_any_width_stop_no_job(spark, tmp_path):
     wide_event = render(hit(1, "Di, the Tall-Realm")) + commas
     logs = write_logs(tmp_path / "logs", {1: [start(0), commas, wide_event, end(10)]})
     assert read_fields(spark, logs).count() == 4
-    assert rows_of(text_report.totals(spark, logs), "actor", "total") == [("Di, the Tall-Realm", 100)]
+    totals = text_report.totals(spark, logs)
+    assert rows_of(totals, "actor", "total") == [("Di, the Tall-Realm", 100)]
     rankings = csv_report.write_rankings(csv_report.read_first_fights(spark, logs), str(tmp_path))
     assert rows_of(rankings, "rate") == [(10.0,)]
     store = ingest.run(spark, logs, str(tmp_path / "store"))
