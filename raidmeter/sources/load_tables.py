@@ -15,6 +15,9 @@ from raidmeter.sources import filesystem
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# Parquet skips whole pages only, so this is the least that a lookup reads of a file.
+_LOOKUP_PAGE_ROWS = 512
+
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """Read any number of Parquet folders, even none."""
@@ -134,7 +137,11 @@ class LoadTable:
 
     def _store(self, kind: str, load: int, rows: DataFrame) -> None:
         folder = filesystem.numbered_folder(self._path, kind, load)
-        (rows.sortWithinPartitions(*self._lookup) if self._lookup else rows).write.parquet(folder)
+        writer = rows.write
+        if self._lookup:
+            in_order = rows.sortWithinPartitions(*self._lookup)
+            writer = in_order.write.option("parquet.page.row.count.limit", _LOOKUP_PAGE_ROWS)
+        writer.parquet(folder)
         filesystem.mark_complete(self._spark, folder)
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.functions.clock import seconds_between
+from raidmeter.functions.clock import clock_second, seconds_between
 from raidmeter.functions.kinds import is_marker
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER, link_markers, markers
@@ -14,7 +14,7 @@ from raidmeter.scaling.joins import join_side
 from raidmeter.scaling.limits import BLOCK_LINES
 from raidmeter.scaling.repeats import PAGE
 from raidmeter.scaling.scratch import Measured, measure
-from raidmeter.scaling.spans import LINES, Axis, Spans, extents, touching
+from raidmeter.scaling.spans import LINES, TIME, Axis, Spans, extents, touching
 from raidmeter.scaling.tails import FROM_THE_START, Tails
 from raidmeter.session import together
 from raidmeter.sources.load_tables import LoadTable, TableFolder, replaced
@@ -27,7 +27,7 @@ MARKER_SCHEMA = (
 )
 _EXTENT_SCHEMA = (
     "log_id BIGINT, page BIGINT, first_line_no BIGINT, last_line_no BIGINT,"
-    " first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, has_marker BOOLEAN"
+    " first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, last_second BIGINT, has_marker BOOLEAN"
 )
 BY_LINE = ["log_id", "line_no"]
 _NO_END = 2**63 - 1
@@ -73,6 +73,11 @@ def from_last_marker(batch: DataFrame, stored_markers: LoadTable) -> Tails:
     return Tails(logs.withColumn("since", F.expr(f"coalesce(since, {FROM_THE_START})")))
 
 
+def _from_earliest(rows: DataFrame, ts: str) -> Tails:
+    """Tails by the clock ``second``, since Parquet cannot skip rows by a time without a zone."""
+    return Tails(rows.groupBy("log_id").agg(F.min(clock_second(ts)).alias("since")))
+
+
 def latest_pages(changes: DataFrame) -> DataFrame:
     """The fold of a table that is restated per fight and ``page``, and cleared per fight."""
     deletions = changes.where("is_deletion").groupBy(*ENCOUNTER)
@@ -109,12 +114,15 @@ class Journal:
         block_pages: int = 1,
         whole_lines: int = 0,
     ):
-        self._events = tables.open("journal/events", SCHEMAS["combat_events"], lookup=BY_LINE)
-        self._markers = tables.open("journal/markers", MARKER_SCHEMA, lookup=BY_LINE)
+        self._events, self._markers = (
+            tables.open(f"journal/{name}", f"{schema}, second BIGINT", lookup=BY_LINE)
+            for name, schema in (("events", SCHEMAS["combat_events"]), ("markers", MARKER_SCHEMA))
+        )
         self._extents = tables.open("journal/extents", _EXTENT_SCHEMA, lookup=["log_id", "page"])
         self._keep = keep
         self._columns = ["log_id", "line_no", *columns]
         self._axis = axis
+        self._point = "second" if axis == TIME else "line_no"
         # A new marker is placed by its line, however events are.
         self._axes = list(dict.fromkeys([LINES, axis]))
         self._unfinished = unfinished
@@ -131,34 +139,45 @@ class Journal:
 
         Markers are only ever added, so a fight that a late one splits or cancels is among them.
         """
+        batch = batch.withColumn("second", clock_second("ts"))
+        kept = batch.where(self._keep).select(*dict.fromkeys([*self._columns, self._point]))
         (touched, pages, tails), _ = together(
             batch.sparkSession,
             lambda: self._locate(batch, load),
-            lambda: self._events.write(load, batch.where(self._keep).select(self._columns)),
+            lambda: self._events.write(load, kept),
         )
-        events = tails.of(self._events.appended(pages.facts["loads"])).selectExpr("*", PAGE)
+        stored = tails.of(self._events.appended(pages.facts["loads"]), self._point)
+        events = stored.selectExpr("*", PAGE)
         return CombatLog(events.join(join_side(pages), ["log_id", "page"], "left_semi"), touched)
 
     def _locate(self, batch: DataFrame, load: int) -> tuple[Spans, Measured, Tails]:
         """Index a load, and find the fights that it touches, their pages, and where they lie."""
-        has_marker = F.bool_or(is_marker()).alias("has_marker")
+        facts = [F.bool_or(is_marker()).alias("has_marker"), F.expr("max(second) AS last_second")]
+        new_markers = markers(batch, "received_at", "second").hint("rebalance")
         tails, _, _ = together(
             batch.sparkSession,
-            lambda: self._tails(batch),
-            lambda: self._extents.write(load, extents(batch, *self._axes, aggregates=[has_marker])),
-            lambda: self._markers.write(load, markers(batch, "received_at").hint("rebalance")),
+            lambda: from_last_marker(self._lines_in_play(batch), self._markers),
+            lambda: self._extents.write(load, extents(batch, *self._axes, aggregates=facts)),
+            lambda: self._markers.write(load, new_markers),
         )
         touched = Spans(self._touched_fights(self._markers.read(tails.of), load))
-        stored = touched.touching(tails.of(self._extents.appended(), "last_line_no"), self._axis)
+        if self._axis == TIME:
+            tails = _from_earliest(touched.table.rows.where("status = 'finished'"), "start_ts")
+        nearby = tails.of(self._extents.appended(), f"last_{self._point}")
+        stored = touched.touching(nearby, self._axis)
         block = f"log_id, page - pmod(page, {self._block_pages:d})"
         is_due = f"bool_or(is_revised OR load = {load:d}) OVER (PARTITION BY {block})"
         due = stored.selectExpr("*", f"{is_due} AS is_due").where("is_due")
         pages = measure(due.select("log_id", "page", "load"), loads="collect_set(load)")
         return touched, pages, tails
 
-    def _tails(self, batch: DataFrame) -> Tails:
-        # Clocks step back, so by time an event can belong to a fight anywhere in its log.
-        return from_last_marker(batch, self._markers) if self._axis == LINES else Tails.whole(batch)
+    def _lines_in_play(self, batch: DataFrame) -> DataFrame:
+        """The batch's lines and, by time, the stored markers that could end a fight around them."""
+        if self._axis == LINES:
+            return batch
+        recent = _from_earliest(batch, "ts")
+        nearby = recent.of(self._markers.read(), "second").join(join_side(recent.wanted), "log_id")
+        return batch.select(BY_LINE).union(nearby.where("second >= since").select(BY_LINE))
 
     def _touched_fights(self, known_markers: DataFrame, load: int) -> DataFrame:
         known = fights(link_markers(known_markers))

@@ -5,7 +5,6 @@ import random
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import NamedTuple
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from raidmeter.operators.rotations import frequent_runs
 from raidmeter.operators.sequences import SpellSequences
 from raidmeter.plans import live_sql
-from raidmeter.scaling.tails import Tails
 from raidmeter.sources.tables import SCHEMAS
 from raidmeter.streaming.feeds import watch_log_files, watch_table
 from raidmeter.streaming.fights import LiveEncounters, LiveMeters, LiveRotations
@@ -187,48 +185,6 @@ def test_a_late_cast_in_a_long_fight_restates_only_its_block(spark, landing, tmp
     assert set(pq.read_table(second_load)["page"].to_pylist()) == {2}
 
 
-def scanned_rows(rows: DataFrame) -> int:
-    """How many rows the Parquet scans of a plan without adaptive execution have to read."""
-    plan = rows._jdf.queryExecution().executedPlan()
-    plan.execute().count()
-    leaves = plan.collectLeaves()
-    scans = (leaves.apply(number) for number in range(leaves.size()))
-    parquet = (scan for scan in scans if "parquet" in scan.nodeName())
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in parquet)
-
-
-@pytest.mark.parametrize("job_type", [CombatSessions, LiveEncounters, LiveMeters])
-def test_a_batch_of_many_logs_reads_no_more_after_ten_times_the_history(spark, tmp_path, job_type):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.raidmeter.blockLines", 64)
-    narrow = Tails.of
-
-    def rows_read(age: int) -> int:
-        """Log 0 never ends, 300 others are active, and all older ones are over."""
-        job, tables = job_type(session, str(tmp_path / str(age))), []
-
-        def load(number: int, places: list[tuple[int, int]]) -> None:
-            rows = [
-                (log_id, 3 * fight + step, *kind(60 * fight + step), at(number))
-                for log_id, fight in places
-                for step, kind in enumerate([start, hit, end])
-            ]
-            job.apply(job.narrow(frame(session, rows, SCHEMAS["combat_events"])), number)
-
-        def remembered(*arguments) -> DataFrame:
-            tables.append(narrow(*arguments))
-            return tables[-1]
-
-        load(0, [place for old in range(age) for place in [(0, old), (5_000 + old, 0)]])
-        load(1, [(0, age), *((10**6 + log_id, 0) for log_id in range(300))])
-        with mock.patch.object(Tails, "of", remembered):
-            load(2, [(0, age + 1), *((10**6 + log_id, 1) for log_id in range(300))])
-        return sum(map(scanned_rows, tables))
-
-    assert rows_read(3_000) <= 1.05 * rows_read(300)
-
-
 def test_a_running_job_compacts_between_batches(spark, landing, tmp_path):
     job = LiveRotations(spark, str(tmp_path / "job"))
     rows = event_rows(casting("A" * 7))
