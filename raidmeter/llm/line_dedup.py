@@ -13,12 +13,14 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.llm.corpus import documents, join_notes, let, words_of
+from raidmeter.llm.corpus import documents, join_notes, let
 from raidmeter.llm.linking import linked_groups
 from raidmeter.llm.staging import join_summary, stage, staged
 
 _LINES = r"split(text, '\n')"
-_WORDS = words_of("lower(line)", r"r'[\p{L}\p{N}\p{M}]+'")
+_WORD = r"[\p{L}\p{N}\p{M}]++"
+# One match takes all words that single spaces join already, which is cheaper than one for each.
+_FORM = f"concat_ws(' ', regexp_extract_all(lower(line), r'{_WORD}(?: {_WORD})*+', 0)) AS form"
 _LANES = f"{0x0001_0001_0001_0001}L"
 _LANDMARK_CHARS = 16
 
@@ -50,7 +52,8 @@ def remove_repeated_lines(
             verify = partial(_verified, spellings, min_similarity)
             later = linked_groups(members, f"abs(a.n_chars - b.n_chars) <= {n_edits}", verify)
         place = ["doc_id", "line_no"]
-        copies = lines.select(*place).join(forms.select("id.*"), place, "left_anti")
+        firsts = forms.select("id.*").hint("shuffle_hash")
+        copies = lines.select(*place).join(firsts, place, "left_anti")
         listed = F.expr("sort_array(collect_list(line_no)) AS removed")
         removed = stage(copies.union(later.select("id.*")).groupBy("doc_id").agg(listed))
 
@@ -72,22 +75,24 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """
     has_majority = "2 * size(filter(hashes, bits -> getbit(bits, bit) = 1)) > size(hashes)"
     add_bit = f"(found, bit) -> found | shiftleft(bigint({has_majority}), bit)"
-    votes = f"IF(size(hashes) < {1 << 15}, hashes, array(aggregate(sequence(0, 63), 0L, {add_bit})))"
-    hashes = "array_distinct(transform(words, word -> xxhash64(word)))"
-    fields = (
-        "named_struct('digest_low', xxhash64(0, form), 'digest_high', xxhash64(1, form),"
-        f" 'n_chars', length(form), 'votes', {let('hashes', hashes, votes)})"
+    votes = (
+        f"CASE WHEN n_chars = 0 THEN NULL WHEN size(hashes) < {1 << 15} THEN hashes"
+        f" ELSE array(aggregate(sequence(0, 63), 0L, {add_bit})) END AS votes"
     )
-    described = let("words", _WORDS, let("form", "concat_ws(' ', words)", fields))
-    line = "doc_id", "line_no", "digest_low", "digest_high", "n_chars"
+    hashes = "array_distinct(transform(split(form, ' '), word -> xxhash64(word))) AS hashes"
+    line = "doc_id", "line_no", "digest", "n_chars"
     # The head start is such that just a majority sets the second highest bit of its lane.
     head_start = F.expr(f"{_LANES} * ({(1 << 14) - 1} - count(*) DIV 2) AS head_start")
     sums = (F.expr(f"sum((bits >> {bit}) & {_LANES}) AS sum{bit}") for bit in range(16))
     won = (f"((((sum{bit} + head_start) >> 14) & {_LANES}) << {bit})" for bit in range(16))
     return (
         docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
-        .selectExpr("doc_id", "line_no", f"inline(array({described}))")
-        .selectExpr(*line, "explode(votes) AS bits")
+        .selectExpr("doc_id", "line_no", _FORM)
+        .selectExpr("*", "xxhash64(form) AS digest", "length(form) AS n_chars", hashes)
+        .selectExpr(*line, votes)
+        # With the inner form, Spark would compute all votes again only to see if there are any.
+        .selectExpr(*line, "explode_outer(votes) AS bits")
+        .where("bits IS NOT NULL")
         .groupBy(*line)
         .agg(head_start, *sums)
         .selectExpr(*line, f"{' | '.join(won)} AS simhash")
@@ -104,7 +109,7 @@ def block_masks(max_distance: int, n_blocks: int) -> list[int]:
 
 def _forms(lines: DataFrame) -> DataFrame:
     """The distinct forms. The place of a form's first line is its ``id``."""
-    forms = lines.groupBy("digest_low", "digest_high", "n_chars", "simhash")
+    forms = lines.groupBy("digest", "n_chars", "simhash")
     firsts = forms.agg(F.expr("min(struct(doc_id, line_no)) AS id"))
     return firsts.select("id", "n_chars", "simhash")
 
@@ -126,7 +131,7 @@ def _spelled_out(members: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = members.select("item.id.*").groupBy("doc_id").agg(listed)
     picked = let("lines", _LINES, "transform(numbers, i -> struct(i, lines[i]))")
     lines = join_notes(docs, wanted).selectExpr("doc_id", f"inline({picked}) AS (line_no, line)")
-    return lines.selectExpr("struct(doc_id, line_no) AS id", f"concat_ws(' ', {_WORDS}) AS form")
+    return lines.selectExpr("struct(doc_id, line_no) AS id", _FORM)
 
 
 def _allowed_edits(n_chars: str, min_similarity: float) -> str:
@@ -136,13 +141,16 @@ def _allowed_edits(n_chars: str, min_similarity: float) -> str:
 def _edits_by_pieces(a: str, b: str) -> str:
     """SQL for an upper bound of the edit distance, which is close and cheap for near copies.
 
-    One text is cut at even steps, and the other wherever the same characters follow. Editing piece
-    by piece is one way to edit the whole, however well the cuts correspond.
+    One text is cut at even steps, and the other where the same characters follow, searching from a
+    little before that place. Editing piece by piece is one way to edit the whole, however well the
+    cuts correspond.
     """
-    steps = f"sequence(1, length({a}), 2 * int(sqrt(length({a}))) + 1)"
-    located = f"named_struct('x', x, 'y', instr({b}, substr({a}, x, {_LANDMARK_CHARS})))"
+    step = f"(int(1.5 * sqrt(octet_length({a}))) + 1)"
+    steps = f"sequence(1, greatest(length({a}) - {_LANDMARK_CHARS}, 1), {step})"
+    landmark = f"locate(substr({a}, x, {_LANDMARK_CHARS}), {b}, greatest(x - {step}, 1))"
+    located = f"transform({steps}, x -> named_struct('x', x, 'y', {landmark}))"
     ends = f"named_struct('x', 1, 'y', 1), named_struct('x', length({a}) + 1, 'y', length({b}) + 1)"
-    cuts = f"concat(filter(transform({steps}, x -> {located}), cut -> cut.y > 0), array({ends}))"
+    cuts = f"concat(filter({located}, cut -> cut.y > 0), array({ends}))"
 
     def pieces(text: str, places: str) -> str:
         piece = f"substr({text}, at[i - 1], at[i] - at[i - 1])"

@@ -29,9 +29,9 @@ def linked_groups(members: DataFrame, may_link: str, verify: Verify, tile: int =
     """
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        ids = pairs.where(f"a.id != b.id AND {may_link}").selectExpr("a.id AS a", "b.id AS b")
-        links = verify(ids.distinct())
-        return stage(links.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent"))
+        possible = pairs.where(f"a.id != b.id AND {may_link}")
+        ids = possible.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
+        return stage(verify(ids.distinct()).selectExpr("b AS child", "a AS parent"))
 
     edges = connected_components(links_among(_pivot_pairs(members, "priority")))
     unsettled = stage(_unsettled(members, edges))
