@@ -44,19 +44,14 @@ def near_duplicate_groups(
         raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     docs = documents(docs)
-    sizes = _sizes(_shingled(docs, shingle_words), similarity)
-    linkable = join_notes(docs, sizes.where("may_link"), "left_semi")
-    described = _described(_shingled(linkable, shingle_words), similarity, n_random_orders)
-    with staged(described) as sets:
-        firsts = sets.groupBy("digest").agg(F.expr("min(doc_id) AS id"))
-        copies = stage(join_summary(sets, firsts, "digest").select("doc_id", "id"))
-        distinct = sets.join(copies.where("doc_id = id"), "doc_id", "left_semi")
-        with staged(_rarest_prefixes(distinct, similarity)) as prefixes:
+    screened = _screened(_shingled(docs, shingle_words), similarity)
+    linkable = _shingled(join_notes(docs, screened.where("is_joined"), "left_semi"), shingle_words)
+    with staged(_with_random_prefixes(linkable, similarity, n_random_orders)) as sets:
+        with staged(_rarest_prefixes(sets, similarity)) as prefixes:
             members = stage(_within_reach(prefixes, similarity))
         groups = linked_groups(members, _may_link(similarity), partial(_verified, sets, similarity))
-    linked = copies.join(groups, "id", "left")
-    return sizes.join(linked, "doc_id", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(group_id, id, doc_id) AS component_id"
+    return screened.join(groups, "id", "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(group_id, id) AS component_id"
     )
 
 
@@ -86,11 +81,15 @@ def _may_link(similarity: Fraction) -> str:
     return _suffices("least(a.n_left, b.n_left)", "a.size + b.size", similarity)
 
 
-def _sizes(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """``doc_id``, ``size`` and ``may_link``, which is false if its own shingles fill its prefix."""
+def _screened(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``doc_id``, ``size``, the ``id`` of the document's first copy, and whether it ``is_joined``.
+
+    Later copies are not, and neither is a set whose own shingles fill its prefix.
+    """
+    digest = "struct(xxhash64(0, shingles), xxhash64(1, shingles)) AS digest"
     cut = int(1024 * _COUNTED_PER_PREFIX * (1 - similarity))
     share = f"filter(shingles, shingle -> (shingle & 1023) <= {cut}) AS shingles"
-    with staged(sets.selectExpr("doc_id", "size", share)) as counted:
+    with staged(sets.selectExpr("doc_id", "size", digest, share)) as counted:
         own = (
             counted.selectExpr("doc_id", "explode(shingles) AS shingle")
             .groupBy("shingle")
@@ -99,16 +98,17 @@ def _sizes(sets: DataFrame, similarity: Fraction) -> DataFrame:
             .groupBy("doc_id")
             .agg(F.expr("count(*) AS n_own"))
         )
-        may_link = f"size > 0 AND coalesce(n_own, 0) < {_prefix_size(similarity)} AS may_link"
-        return stage(counted.join(own, "doc_id", "left").selectExpr("doc_id", "size", may_link))
+        firsts = counted.where("size > 0").groupBy("digest").agg(F.expr("min(doc_id) AS first"))
+        is_joined = f"doc_id <=> first AND coalesce(n_own, 0) < {_prefix_size(similarity)}"
+        facts = "doc_id", "size", "coalesce(first, doc_id) AS id", f"{is_joined} AS is_joined"
+        with_firsts = join_summary(counted, firsts, "digest", "left")
+        return stage(with_firsts.join(own, "doc_id", "left").selectExpr(*facts))
 
 
-def _described(sets: DataFrame, similarity: Fraction, n_orders: int) -> DataFrame:
-    """Add a ``digest`` that equal sets share, and their ``prefixes`` under random orders."""
+def _with_random_prefixes(sets: DataFrame, similarity: Fraction, n_orders: int) -> DataFrame:
     reordered = (f"transform(shingles, s -> xxhash64({order}, s))" for order in range(n_orders))
     prefixes = (f"slice(sort_array({keys}), 1, {_prefix_size(similarity)})" for keys in reordered)
-    digest = let("s", "sort_array(shingles)", "struct(xxhash64(0, s), xxhash64(1, s))")
-    return sets.selectExpr("*", f"{digest} AS digest", f"array({', '.join(prefixes)}) AS prefixes")
+    return sets.selectExpr("*", f"array({', '.join(prefixes)}) AS prefixes")
 
 
 def _rarest_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
