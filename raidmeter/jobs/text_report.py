@@ -27,7 +27,9 @@ from raidmeter.sources import outputs
 from raidmeter.sources.log_folder import read_lines
 
 SCHEMAS = {
-    "fights": "file_id BIGINT, start_line BIGINT, end_line BIGINT, boss STRING, duration_s BIGINT",
+    "first_fights": (
+        "file_id BIGINT, start_line BIGINT, end_line BIGINT, boss STRING, duration_s BIGINT"
+    ),
     "totals": (
         "file_id BIGINT, series STRING, actor STRING, boss STRING, start_line BIGINT,"
         " end_line BIGINT, duration_s BIGINT, total BIGINT"
@@ -91,7 +93,7 @@ def run(
 ) -> None:
     """Write the outputs of ``SCHEMAS`` to ``output_dir`` as CSV.
 
-    ``fights`` and ``sequences`` have a row for every fight, even one in which nothing happened.
+    ``first_fights`` and ``sequences`` have a row even for a fight in which nothing happened.
     """
     log = first_fights(read_lines(spark, input_dir), log_format, recorders)
     fights = log.encounters.selectExpr(
@@ -108,7 +110,7 @@ def run(
     sequences = fights.select("file_id").join(sizes, "file_id", "left").fillna(0)
     together(
         spark,
-        partial(write, "fights", fights),
+        partial(write, "first_fights", fights),
         partial(write, "totals", _totals(log), "series", "actor"),
         partial(write, "rotations", _with_longest(runs.where("length > 0")), "length"),
         partial(write, "sequences", sequences),

@@ -86,12 +86,16 @@ def test_both_file_reports(spark, logs, out):
         "files": [f"5,file:{logs}/5.log"],
         "line_counts": ["5,7,0"],
         "fights": ["5,Warden,8,0,8"],
-        "damage_ranking": ["# 5"],
+        "preview": ["5,1,2023-12-16T20:00:01.000000,SPELL_DAMAGE,Ana-Realm,A,100"],
+        "damage_ranking": ["(Ana-Realm,87.5)"],
         "heal_ranking": [],
+        "ranking_index": ["Damage,5,1,1"],
         "damage_timeline": ["5,2023-12-16T20:00:01.000000,0,100"],
         "heal_timeline": [],
+        "first_fights": ["5,0,8,Warden,8"],
         "totals": ["5,Damage,Ana-Realm,Warden,0,8,8,700"],
         "rotations": ["5,2,A > A,6,0,2"],
+        "sequences": ["5,7,2"],
     }
 
 
