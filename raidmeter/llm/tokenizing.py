@@ -12,16 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from raidmeter.llm.batches import binary_column, flat_bytes, offsets_of
 
 # How much text to encode at a time. Every call also passes over all remembered pieces.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
 
-_MAX_REMEMBERED_BYTES = 6 << 20
-_PIECES_PER_CALL = 2_048
+_MAX_REMEMBERED_BYTES = 12 << 20
+_PIECES_PER_CALL = 256
 _PROBE = "It's 1,024 words.\nNo,  really!\n\n  Café: (yes) ; end?\" x.y a ́b <b>\t \n"
 
 
@@ -65,16 +66,28 @@ class Encoder:
             # Common pieces are met early, so the later half is the one to forget.
             n_kept = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
-        n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = numbered.dictionary[n_known:].cast(pa.string())
+        numbered = pieces.dictionary_encode()
+        rows = self._remember(numbered.dictionary)
+        pa.default_memory_pool().release_unused()
+        return self._ids.take(rows).take(numbered.indices)
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Each piece's row in the memory, to which the new ones are added."""
+        # This way round, the hash table is built over the few and probed with the many.
+        places = pc.index_in(self._pieces, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._pieces) + np.arange(len(new))
         calls = range(0, len(new), _PIECES_PER_CALL)
         encoded = [self._tokenize(new.slice(start, _PIECES_PER_CALL)) for start in calls]
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(numbered.indices[n_known:])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        return rows
 
     def _tokenize(self, pieces: pa.Array) -> pa.LargeListArray:
-        encodings = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         values = np.fromiter(chain.from_iterable(ids), self.id_type)
         return pa.LargeListArray.from_arrays(offsets_of(list(map(len, ids))), values)
