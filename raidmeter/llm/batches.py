@@ -10,14 +10,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Odd multipliers for the polynomial hash and for scrambling its result.
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLE = 0xBF58476D1CE4E5B9
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have tasks get 4 MiB at a time, unless the session names a size of its own.
+
+    Texts fill the default of 64 MiB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets of rows with the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

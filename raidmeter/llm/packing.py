@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raidmeter.llm.batches import Batches, binary_column, flat_bytes, in_chunks, offsets_of, ranges
+from raidmeter.llm.batches import (
+    Batches,
+    binary_column,
+    flat_bytes,
+    in_chunks,
+    offsets_of,
+    ranges,
+    use_small_batches,
+)
 from raidmeter.llm.corpus import documents
 from raidmeter.llm.tokenizing import CHUNK_BYTES, Encoder, shared_encoder
 
@@ -41,6 +49,7 @@ def pack_documents(
     """
     if min(sequence_length, group_documents) < 1:
         raise ValueError("sequences and groups need a positive size")
+    use_small_batches(docs.sparkSession)
     docs = documents(docs)
     n_groups = max(-(-docs.count() // group_documents), 1)
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)

@@ -38,6 +38,7 @@ from raidmeter.llm.batches import (
     ranges,
     row_of,
     span_column,
+    use_small_batches,
 )
 from raidmeter.llm.corpus import documents, join_notes
 from raidmeter.llm.staging import join_summary, stage, staged
@@ -107,6 +108,7 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, crowd: int) -> DataFrame:
     ``crowd`` is the most contexts of one anchor that are left to one task. It changes the plan,
     never the result.
     """
+    use_small_batches(docs.sparkSession)
     docs = documents(docs)
     with staged(docs.mapInArrow(partial(_stretches, matcher), _STRETCHES)) as stretches:
         shared = stretches.groupBy("anchor").agg(F.expr("sum(weight) AS n")).where("n > 1")

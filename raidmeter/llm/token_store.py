@@ -21,7 +21,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidmeter.llm.batches import Batches, binary_column, in_chunks, is_new, offsets_of
+from raidmeter.llm.batches import (
+    Batches,
+    binary_column,
+    in_chunks,
+    is_new,
+    offsets_of,
+    use_small_batches,
+)
 from raidmeter.llm.corpus import bounded_sample, documents
 from raidmeter.llm.task_files import (
     TaskFolder,
@@ -64,6 +71,7 @@ def write_token_store(
     are ignored, and no rows give a store without shards.
     """
     spark, docs = docs.sparkSession, documents(docs)
+    use_small_batches(spark)
     target, encoder = output_folder(spark, folder), shared_encoder(spark, tokenizer_path, end_id)
     drawn = F.broadcast(bounded_sample(docs.select("doc_id"), sample_documents))
     sample = docs.join(drawn, "doc_id").where(f"octet_length(text) <= {sample_text_bytes:d}")

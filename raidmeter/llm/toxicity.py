@@ -26,6 +26,7 @@ from raidmeter.llm.batches import (
     row_of,
     span_column,
     true_runs,
+    use_small_batches,
 )
 from raidmeter.llm.chain_crf import ChainCrf, fit_chain_crf
 from raidmeter.llm.corpus import agreed_labels, bounded_sample, documents
@@ -118,6 +119,7 @@ def learn_toxicity(
     Null and contradictory labels are ignored. Without cues, every document gets about the toxic
     share of the labels as its score, and under 0.5 without labels.
     """
+    use_small_batches(docs.sparkSession)
     docs = documents(docs)
     present = agreed_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = measure(present, n_toxic="count_if(label)")
@@ -144,6 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whole. Rows without an id are left out, and rows with the same id are one document, that with
     the greatest text. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.tagger), model.calibration))
 
     def score(batches: Batches) -> Batches:

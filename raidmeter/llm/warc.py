@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from raidmeter.llm.batches import Batches, in_chunks
+from raidmeter.llm.batches import Batches, in_chunks, use_small_batches
 from raidmeter.llm.corpus import one_row_per_id
 from raidmeter.llm.staging import join_summary, staged
 from raidmeter.llm.task_files import (
@@ -68,6 +68,7 @@ def write_archives(
     id are left out, and rows with the same id are one page, that with the greatest html. Other
     columns are ignored, and no rows give no archives.
     """
+    use_small_batches(pages.sparkSession)
     target = output_folder(pages.sparkSession, folder)
     time = (F.col(time_column) if time_column else F.lit(None)).cast("timestamp_ntz")
     pages = pages.select(
