@@ -95,7 +95,7 @@ def count_lines(lines: DataFrame, recorders: DataFrame, text: str) -> DataFrame:
         )
 
     known = measure(recorders.select("file_id", "recorded_by"))
-    counts = attach_in_parts(lines, known, "file_id", count)
+    counts = attach_in_parts(lines, known, ["file_id"], count)
     return counts.join(known.rows.select("file_id"), "file_id", "full").fillna(0)
 
 

@@ -61,7 +61,8 @@ def first_fights(
         events = parsing.stored_events(as_logs(lines), log_format)
     else:
         known = measure(recorders.select("file_id", "recorded_by"))
-        events = parsing.dated_events(attach_in_parts(lines, known, "file_id", parse), log_format)
+        undated = attach_in_parts(lines, known, ["file_id"], parse)
+        events = parsing.dated_events(undated, log_format)
     return CombatLog(events, first_encounters_by_line(events), repeats=False)
 
 

@@ -120,15 +120,20 @@ def stored_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFra
 
 
 def undated_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
-    """The lines with a valid head as narrow rows, whose ``line`` keeps only its tokens."""
+    """The lines with a valid head as narrow rows, which keep only the ``tokens`` of the text."""
     blocked = lines.selectExpr("*", f"line_no DIV {BLOCK_LINES.of(lines.sparkSession)} AS block")
     typed = type_fields(split_fields(blocked, log_format), log_format)
-    return typed.where("leap_ts IS NOT NULL").withColumn("line", only_tokens("line")).drop("head")
+    events = typed.where("leap_ts IS NOT NULL")
+    return events.withColumn("tokens", only_tokens("line")).drop("head", "line")
 
 
 def dated_events(undated: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
-    """Give stored ``undated_events`` their year, and keep those whose date exists in it."""
-    return with_year(undated, undated, log_format.year).where("ts IS NOT NULL")
+    """Give stored ``undated_events`` their year, and keep those whose date exists in it.
+
+    For whole-line rules, the ``tokens`` stand in as ``line``.
+    """
+    dated = with_year(undated, undated, log_format.year).where("ts IS NOT NULL")
+    return dated.withColumnRenamed("tokens", "line")
 
 
 def rejection_reason() -> Column:

@@ -38,19 +38,21 @@ def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "i
     return joined.drop("n_salts", "salt")
 
 
-def attach_in_parts(rows: DataFrame, lookup: Measured, key: str, shrink: Narrowing) -> DataFrame:
+def attach_in_parts(
+    rows: DataFrame, lookup: Measured, keys: Sequence[str], shrink: Narrowing
+) -> DataFrame:
     """Left-join bulky ``rows`` to a lookup and ``shrink`` them, without ever shuffling them.
 
-    The lookup is cut by a hash of ``key`` into parts that can be broadcast, and each part's rows
-    are shrunk and stored before the next. That takes a single pass if a filter on the key skips
+    The lookup is cut by a hash of ``keys`` into parts that can be broadcast, and each part's rows
+    are shrunk and stored before the next. That takes a single pass if a filter on the keys skips
     the other rows unread, as one on ``file_id`` does.
     """
     spark = rows.sparkSession
     n_parts = int(lookup.n_bytes // max(BROADCAST_BYTES.of(spark), _LEAST_PART_BYTES)) + 1
     folder = new_folder(spark, "parts")
     for part in range(n_parts):
-        in_part = f"pmod(xxhash64({key}), {n_parts}) = {part}" if n_parts > 1 else "true"
-        joined = rows.where(in_part).join(F.broadcast(lookup.rows.where(in_part)), key, "left")
+        in_part = F.pmod(F.xxhash64(*keys), n_parts) == part if n_parts > 1 else "true"
+        joined = rows.where(in_part).join(F.broadcast(lookup.rows.where(in_part)), [*keys], "left")
         shrunk = shrink(joined)
         shrunk.write.mode("append").parquet(folder)
     return spark.read.schema(shrunk.schema).parquet(folder)

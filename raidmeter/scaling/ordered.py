@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raidmeter.scaling.joins import attach, join_side
+from raidmeter.scaling.joins import attach, attach_in_parts, join_side
 from raidmeter.scaling.scratch import Measured, measure, store
 
 Values = Mapping[str, Column]
@@ -161,8 +161,13 @@ def number_parts(rows: DataFrame, keys: Sequence[str], parts: Sequence[str]) ->
     )
     last_no = F.sum("size").over(Window.partitionBy(*keys).orderBy(*parts)) - 1
     shifts = measure(sizes.select(*keys, *parts, (last_no - F.col("last_id")).alias("shift")))
-    numbered = stored.join(join_side(shifts), [*keys, *parts])
-    return numbered.selectExpr("*", "row_id + shift AS row_no").drop(*parts, "row_id", "shift")
+
+    def numbered(joined: DataFrame) -> DataFrame:
+        return joined.selectExpr("*", "row_id + shift AS row_no").drop(*parts, "row_id", "shift")
+
+    if shifts.fits_broadcast:
+        return numbered(stored.join(join_side(shifts), [*keys, *parts]))
+    return attach_in_parts(stored, shifts, [*keys, *parts], numbered)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

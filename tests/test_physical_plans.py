@@ -1,12 +1,11 @@
 """Properties of the physical plans on which scaling depends."""
 
 import re
-from unittest import mock
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from raidmeter.operators import parsing
 from raidmeter.plans.catalog import QUERIES
 
 CORE_QUERIES = [
@@ -19,6 +18,13 @@ CORE_QUERIES = [
     "outside_encounter_totals",
     "chronological_events",
 ]
+TEXT_QUERIES = [
+    "actor_totals",
+    "sql_views_event_mix",
+    "text_log_totals",
+    "text_log_rotation",
+    "csv_log_report",
+]
 
 
 @pytest.fixture
@@ -57,14 +63,29 @@ def test_the_leaderboard_reads_only_the_rows_and_columns_that_it_needs(spark, od
     assert columns == ["log_id", "line_no", "ts", "event_type", "actor", "amount"]
 
 
-@pytest.mark.parametrize("name", ["actor_totals", "sql_views_event_mix", "text_log_totals"])
-def test_raw_text_is_parsed_once_and_never_shuffled(tight_spark, odd_dir, plan_of, name):
-    with mock.patch.object(parsing, "split_fields", wraps=parsing.split_fields) as split:
-        plan = plan_of(QUERIES[name](tight_spark, odd_dir))
-    assert split.call_count == 1 and "from_csv" not in plan
-    assert not re.search(r"\) Exchange\nInput .*\bline#", plan)
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The plans of everything that an action runs, stored intermediate results included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    before = last_id()
+    action()
+    runs = map(history.execution, range(before, last_id()))
+    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+
+@pytest.mark.parametrize("name", TEXT_QUERIES)
+def test_raw_text_is_parsed_once_and_never_shuffled(tight_spark, odd_dir, name):
+    plans = executed_plans(tight_spark, lambda: QUERIES[name](tight_spark, odd_dir).collect())
+    assert sum("from_csv" in plan for plan in plans) == 1
+    assert not re.findall(r"\) Exchange\nInput .*\b(?:line|value)#.*", "".join(plans))
 
 
 @pytest.mark.parametrize("name", ["longest_sequence", "rotation_coverage"])
 def test_sequences_are_built_once(spark, sample_dir, plan_of, name):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count("ReadSchema") == 1
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert len(re.findall(r"ReadSchema: .*\bspell:", plan)) == 1

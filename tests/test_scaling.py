@@ -142,7 +142,7 @@ def test_a_lookup_that_is_too_large_to_broadcast_is_attached_in_parts(tight_spar
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return rows
 
-    joined = attach_in_parts(tight_spark.range(310), lookup, "id", shrink)
+    joined = attach_in_parts(tight_spark.range(310), lookup, ["id"], shrink)
     assert rows_of(joined) == [(key, 2 * key if key < 300 else None) for key in range(310)]
     assert len(plans) > 1 and not any("hashpartitioning" in plan for plan in plans)
 
