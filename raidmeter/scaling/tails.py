@@ -45,11 +45,10 @@ class Tails:
 
     def of(self, table: DataFrame, point: str = "line_no") -> DataFrame:
         """The table's rows of these logs. Each log's go from its ``since`` on, or from earlier."""
-        tests = (
-            f"log_id BETWEEN {logs.least}L AND {logs.greatest}L AND {point} >= {logs.since}L"
-            for logs in self._ranges
-        )
-        near = table.where(" OR ".join(tests) or "false")
+        test = "log_id BETWEEN {0.least}L AND {0.greatest}L"
+        if self.wanted.facts["n_cut"]:
+            test += f" AND {point} >= {{0.since}}L"
+        near = table.where(" OR ".join(map(test.format, self._ranges)) or "false")
         if self._is_listed:
             listed = (log_id for logs in self._ranges for log_id in logs.ids)
             return near.where(is_among("log_id", listed))
