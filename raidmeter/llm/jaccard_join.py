@@ -12,6 +12,7 @@ test under several before its sets are compared:
 Shingles are compared by their 64-bit hashes.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raidmeter.llm.corpus import ascii_lower, documents, join_notes, let, words_of
-from raidmeter.llm.linking import linked_groups
+from raidmeter.llm.linking import Verify, every_link, linked_groups
 from raidmeter.llm.staging import join_summary, stage, staged
 
 # The share of the hash range that is counted, as a multiple of a prefix's share of its set.
@@ -40,21 +41,45 @@ def near_duplicate_groups(
     text. Other columns are ignored, and no rows give no rows. ``n_random_orders`` only tunes the
     plan.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, n_random_orders) < 1:
-        raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    docs = documents(docs)
-    screened = _screened(_shingled(docs, shingle_words), similarity)
-    linkable = _shingled(join_notes(docs, screened.where("is_joined"), "left_semi"), shingle_words)
-    with staged(_with_random_prefixes(linkable, similarity, n_random_orders)) as sets:
-        with staged(_rarest_prefixes(sets, similarity)) as prefixes:
-            members = stage(_within_reach(prefixes, similarity))
-        groups = linked_groups(members, _may_link(similarity), partial(_verified, sets, similarity))
+    screened, groups = _join(docs, shingle_words, threshold, n_random_orders, linked_groups)
     return screened.join(groups, "id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(group_id, id) AS component_id"
     )
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, n_random_orders: int = 2
+) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ``doc_id < other_id`` and their ``similarity``.
+
+    A copy is paired only with the first of its kind, which stands for it. Among different texts no
+    link is left out, so prefer the groups where one text may have very many near copies.
+    """
+    screened, links = _join(docs, shingle_words, threshold, n_random_orders, every_link)
+    copies = screened.where("id != doc_id").selectExpr("id", "doc_id", "1D")
+    return links.union(copies).toDF("doc_id", "other_id", "similarity")
+
+
+def _join(
+    docs: DataFrame,
+    n_words: int,
+    threshold: float,
+    n_orders: int,
+    link: Callable[[DataFrame, str, Verify], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """All documents as ``_screened``, and what ``link`` makes of the buckets of the joined ones."""
+    if not 0 < threshold <= 1 or min(n_words, n_orders) < 1:
+        raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
+    docs, similarity = documents(docs), Fraction(threshold).limit_denominator(1_000_000)
+    screened = _screened(_shingled(docs, n_words), similarity)
+    joined = _shingled(join_notes(docs, screened.where("is_joined"), "left_semi"), n_words)
+    with staged(_with_random_prefixes(joined, similarity, n_orders)) as sets:
+        with staged(_rarest_prefixes(sets, similarity)) as prefixes:
+            members = stage(_within_reach(prefixes, similarity))
+        verify = partial(_verified, sets, similarity)
+        return screened, stage(link(members, _may_link(similarity), verify))
+
+
 def _shingled(docs: DataFrame, n_words: int) -> DataFrame:
     """``doc_id``, the distinct ``shingles`` and their number, ``size``."""
     shingle = f"xxhash64({', '.join(f'get(words, i + {step})' for step in range(n_words))})"
@@ -156,5 +181,8 @@ def _verified(sets: DataFrame, similarity: Fraction, pairs: DataFrame) -> DataFr
 
     all_overlap = "array_min(zip_with(of_a, of_b, (x, y) -> arrays_overlap(x, y)))"
     candidates = with_both(pairs, "prefixes").where(all_overlap).select("a", "b")
-    similar = _suffices("size(array_intersect(of_a, of_b))", "size(of_a) + size(of_b)", similarity)
-    return with_both(candidates, "shingles").where(similar).select("a", "b")
+    # From a generator, the intersection is not computed again for the filter.
+    counts = "struct(size(array_intersect(of_a, of_b)) AS shared, size(of_a) + size(of_b) AS sizes)"
+    counted = with_both(candidates, "shingles").selectExpr("a", "b", f"inline(array({counts}))")
+    similar = counted.where(_suffices("shared", "sizes", similarity))
+    return similar.selectExpr("a", "b", "shared / (sizes - shared) AS similarity")

@@ -29,9 +29,7 @@ def linked_groups(members: DataFrame, may_link: str, verify: Verify, tile: int =
     """
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        possible = pairs.where(f"a.id != b.id AND {may_link}")
-        ids = possible.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
-        return stage(verify(ids.distinct()).selectExpr("b AS child", "a AS parent"))
+        return stage(verify(_possible(pairs, may_link)).selectExpr("b AS child", "a AS parent"))
 
     edges = connected_components(links_among(_pivot_pairs(members, "priority")))
     unsettled = stage(_unsettled(members, edges))
@@ -56,6 +54,20 @@ def linked_groups(members: DataFrame, may_link: str, verify: Verify, tile: int =
     return edges.selectExpr("child AS id", "parent AS group_id")
 
 
+def every_link(members: DataFrame, may_link: str, verify: Verify, tile: int = 256) -> DataFrame:
+    """All pairs ``a < b`` that link, for callers that need more than ``linked_groups`` tells."""
+    sizes = members.groupBy("bucket").agg(F.expr("count(*) AS n_members")).where("n_members > 1")
+    apart = join_summary(members, sizes, "bucket").selectExpr(
+        "*", "item.id AS group_id", "true AS is_stray", "n_members AS n_strays"
+    )
+    return verify(_possible(_stray_pairs(apart, tile), may_link))
+
+
+def _possible(pairs: DataFrame, may_link: str) -> DataFrame:
+    possible = pairs.where(f"a.id != b.id AND {may_link}")
+    return possible.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
+
+
 def _pivot_pairs(members: DataFrame, priority: str) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.expr(f"min_by(item, ({priority}, item.id)) AS a"))
     return join_summary(members.selectExpr("bucket", "item AS b"), pivots, "bucket")

@@ -34,7 +34,8 @@ def without_repeats(docs: dict[int, Sequence], length: int) -> dict[int, tuple[l
         for start, window in enumerate(windows(units, length)):
             if counts[window] > 1:
                 gone[start : start + length] = b"\1" * length
-        runs = [list(run) for is_gone, run in groupby(range(len(units)), gone.__getitem__) if is_gone]
+        grouped = groupby(range(len(units)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in grouped if is_gone]
         kept = [unit for unit, is_gone in zip(units, gone) if not is_gone]
         result[doc_id] = kept, [(run[0], run[-1] + 1) for run in runs]
     return result
@@ -50,19 +51,26 @@ def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def jaccard_groups(texts: dict[int, str], n_words: int, percent: int) -> dict[int, tuple[int, int]]:
-    """The number of shingles and the component of each document."""
-    sets = {}
-    for doc_id, text in texts.items():
-        found = words(text.translate(_LOWER))
-        sets[doc_id] = set(windows(found, min(n_words, len(found)))) if found else set()
-    links = [
-        (a, b)
+def shingles(text: str, n_words: int) -> set:
+    found = words(text.translate(_LOWER))
+    return set(windows(found, min(n_words, len(found)))) if found else set()
+
+
+def jaccard_links(texts: dict[int, str], n_words: int, percent: int) -> list[tuple]:
+    """Every pair of documents that are similar enough, with their similarity."""
+    sets = {doc_id: shingles(text, n_words) for doc_id, text in texts.items()}
+    return [
+        (a, b, n_shared / n_either)
         for a, b in combinations(sets, 2)
         if (n_shared := len(sets[a] & sets[b]))
-        and 100 * n_shared >= percent * (len(sets[a]) + len(sets[b]) - n_shared)
+        and 100 * n_shared >= percent * (n_either := len(sets[a]) + len(sets[b]) - n_shared)
     ]
-    return {doc_id: (len(sets[doc_id]), least) for doc_id, least in components(sets, links).items()}
+
+
+def jaccard_groups(texts: dict[int, str], n_words: int, percent: int) -> dict[int, tuple[int, int]]:
+    """The number of shingles and the component of each document."""
+    least = components(texts, [link[:2] for link in jaccard_links(texts, n_words, percent)])
+    return {doc_id: (len(shingles(text, n_words)), least[doc_id]) for doc_id, text in texts.items()}
 
 
 def edit_distance(a: str, b: str) -> int:

@@ -7,10 +7,10 @@ from unittest import mock
 import pytest
 
 from raidmeter.llm import linking, queries
-from raidmeter.llm.jaccard_join import near_duplicate_groups
+from raidmeter.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from raidmeter.llm.linking import linked_groups
 from raidmeter.llm.staging import stage
-from tests.llm.brute_force import components, jaccard_groups
+from tests.llm.brute_force import components, jaccard_groups, jaccard_links
 from tests.llm.support import by_id, edited, frame, prose
 
 
@@ -41,6 +41,16 @@ def test_copies_of_copies_on_both_sides_of_the_threshold(spark):
     assert found(near_duplicate_groups(frame(spark, list(enumerate(texts))))) == expected
 
 
+def test_pairs_hold_every_link_between_different_texts_and_each_copy_once(spark):
+    rng = random.Random(2)
+    texts = {i: edited(prose(i % 3, 90), rng.randrange(90), word=f"w{i}") for i in range(60)}
+    texts |= {i: edited(prose(0, 90), 10, 30, i, word=f"w{i}") for i in range(60, 70)}
+    rows = [*texts.items(), (70, texts[5]), (71, texts[5].replace("a", "A")), (72, ""), (73, None)]
+    expected = jaccard_links(texts, 5, 80) + [(5, 70, 1.0), (5, 71, 1.0)]
+    assert len(expected) > 100
+    assert sorted(similar_pairs(frame(spark, rows)).collect()) == sorted(expected)
+
+
 def test_documents_that_are_mostly_one_passage_are_not_all_paired(spark):
     texts = {i: f"{prose(0, 100)} {prose(i + 1, 5 + i % 19)}" for i in range(300)}
     expected = jaccard_groups(texts, 5, 80)
@@ -78,7 +88,8 @@ def test_two_large_groups_behind_a_poor_pivot_take_few_comparisons(spark):
         n_compared.append(pairs.count())
         return pairs.where("a > 0 AND b > 0 AND a % 2 = b % 2")
 
-    groups = linked_groups(bucket_members(spark, [(0, i) for i in range(2_000)]), "true", verify, 16)
+    members = bucket_members(spark, [(0, i) for i in range(2_000)])
+    groups = linked_groups(members, "true", verify, 16)
     assert by_id(groups, "group_id") == {i: (2 - i % 2,) for i in range(3, 2_000)}
     assert sum(n_compared) < 10 * 2_000 + 1_000 * 1_000
 
