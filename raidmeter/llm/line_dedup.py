@@ -18,23 +18,26 @@ from raidmeter.llm.linking import linked_groups
 from raidmeter.llm.staging import join_summary, stage, staged
 
 _LINES = r"split(text, '\n')"
-_WORD = r"[\p{L}\p{N}\p{M}]++"
-# One match takes all words that single spaces join already, which is cheaper than one for each.
-_FORM = f"concat_ws(' ', regexp_extract_all(lower(line), r'{_WORD}(?: {_WORD})*+', 0)) AS form"
+_WORD, _WORD_OF_LETTERS = r"[\p{L}\p{N}\p{M}]++", r"[\p{L}\p{M}]++"
 _LANES = f"{0x0001_0001_0001_0001}L"
 _LANDMARK_CHARS = 16
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.9, max_distance: int = 2, n_blocks: int = 4
+    docs: DataFrame,
+    min_similarity: float = 0.9,
+    max_distance: int = 2,
+    n_blocks: int = 4,
+    ignore_numbers: bool = False,
 ) -> DataFrame:
     """Of each connected group of similar lines, keep only the first by ``doc_id`` and line number.
 
     Two forms are compared if their fingerprints agree on all but ``max_distance`` of ``n_blocks``
     blocks, as all within that many bits do. They link if one less their edit distance over the
     longer length is at least ``min_similarity``. One changed word moves the fingerprint of a short
-    line far, so short lines mostly match by form. The agreeing blocks should together have more
-    bits than it takes to count the distinct lines; add blocks for a larger corpus.
+    line far, so short lines mostly match by form; ``ignore_numbers`` treats digits as punctuation,
+    which gives all dates and counters of a template one form. The agreeing blocks should together
+    have more bits than it takes to count the distinct lines; add blocks for a larger corpus.
 
     Returns per document ``doc_id``, ``text`` (the kept lines, unchanged), ``n_lines`` and
     ``removed``, the numbers of the other lines from 0. Lines end at line feeds. Those without a
@@ -44,10 +47,10 @@ def remove_repeated_lines(
     """
     if not (0 < min_similarity <= 1 and 0 <= max_distance < n_blocks <= 64):
         raise ValueError("need 0 < min_similarity <= 1 and 0 <= max_distance < n_blocks <= 64")
-    docs = documents(docs)
-    with staged(fingerprinted_lines(docs)) as lines, staged(_forms(lines)) as forms:
+    docs, word = documents(docs), _WORD_OF_LETTERS if ignore_numbers else _WORD
+    with staged(fingerprinted_lines(docs, word)) as lines, staged(_forms(lines)) as forms:
         members = stage(_shared_buckets(forms, block_masks(max_distance, n_blocks)))
-        with staged(_spelled_out(members, docs)) as spellings:
+        with staged(_spelled_out(members, docs, word)) as spellings:
             n_edits = _allowed_edits("greatest(a.n_chars, b.n_chars)", min_similarity)
             verify = partial(_verified, spellings, min_similarity)
             later = linked_groups(members, f"abs(a.n_chars - b.n_chars) <= {n_edits}", verify)
@@ -67,7 +70,7 @@ def remove_repeated_lines(
     )
 
 
-def fingerprinted_lines(docs: DataFrame) -> DataFrame:
+def fingerprinted_lines(docs: DataFrame, word: str = _WORD) -> DataFrame:
     """Each line with a word: its place, and the digest, length and SimHash of its form.
 
     Every distinct word votes with the bits of its hash. One sum counts the votes for four bits, in
@@ -87,7 +90,7 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     won = (f"((((sum{bit} + head_start) >> 14) & {_LANES}) << {bit})" for bit in range(16))
     return (
         docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
-        .selectExpr("doc_id", "line_no", _FORM)
+        .selectExpr("doc_id", "line_no", _form(word))
         .selectExpr("*", "xxhash64(form) AS digest", "length(form) AS n_chars", hashes)
         .selectExpr(*line, votes)
         # With the inner form, Spark would compute all votes again only to see if there are any.
@@ -107,6 +110,11 @@ def block_masks(max_distance: int, n_blocks: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
+def _form(word: str) -> str:
+    """SQL for the ``form`` of ``line``. To save matches, each takes a run of spaced words."""
+    return f"concat_ws(' ', regexp_extract_all(lower(line), r'{word}(?: {word})*+', 0)) AS form"
+
+
 def _forms(lines: DataFrame) -> DataFrame:
     """The distinct forms. The place of a form's first line is its ``id``."""
     forms = lines.groupBy("digest", "n_chars", "simhash")
@@ -125,13 +133,13 @@ def _shared_buckets(forms: DataFrame, masks: list[int]) -> DataFrame:
     )
 
 
-def _spelled_out(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _spelled_out(members: DataFrame, docs: DataFrame, word: str) -> DataFrame:
     """``id`` and ``form`` of the members."""
     listed = F.expr("collect_set(line_no) AS numbers")
     wanted = members.select("item.id.*").groupBy("doc_id").agg(listed)
     picked = let("lines", _LINES, "transform(numbers, i -> struct(i, lines[i]))")
     lines = join_notes(docs, wanted).selectExpr("doc_id", f"inline({picked}) AS (line_no, line)")
-    return lines.selectExpr("struct(doc_id, line_no) AS id", _FORM)
+    return lines.selectExpr("struct(doc_id, line_no) AS id", _form(word))
 
 
 def _allowed_edits(n_chars: str, min_similarity: float) -> str:

@@ -15,13 +15,22 @@ from tests.llm.support import by_id, edited, frame, prose
 
 
 def test_the_first_line_of_a_form_stays_unchanged(spark):
-    rows = [(2, "accept  all cookies\n\n***\nOwn text"), (1, "Accept all, cookies!\n***\n\nhi\nHI.")]
+    rows = [
+        (2, "accept  all cookies\n\n***\nOwn text"),
+        (1, "Accept all, cookies!\n***\n\nhi\nHI."),
+    ]
     assert by_id(remove_repeated_lines(frame(spark, rows)), "text", "n_lines", "removed") == {
         1: ("Accept all, cookies!\n***\n\nhi", 5, [4]),
         2: ("\n***\nOwn text", 4, [0]),
     }
 
 
+def test_numbers_tell_lines_apart_unless_they_are_ignored(spark):
+    docs = frame(spark, [(1, "Posted on 1/2/2023\n42\nPosted on 17/11/2024\n42")])
+    assert by_id(remove_repeated_lines(docs), "removed") == {1: ([3],)}
+    assert by_id(remove_repeated_lines(docs, ignore_numbers=True), "removed") == {1: ([2],)}
+
+
 def test_lines_that_meet_link_only_if_their_edit_similarity_suffices(spark):
     rng = random.Random(0)
     lines = [prose(seed, 24) for seed in range(6)]
