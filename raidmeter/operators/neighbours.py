@@ -29,7 +29,7 @@ _IS_SCATTERED = f"size > {MOST_HABITS_BY_SUBSET}"
 
 # Pairs with a scattered player are found approximately, in buckets of these sizes and depths.
 _N_ORDERS = 32
-_DEPTHS = (2, 3, 5, 8)
+_DEPTHS = (1, 2, 3, 5, 8)
 _PER_BUCKET = 3
 
 
