@@ -52,11 +52,12 @@ def pack_documents(
     use_small_batches(docs.sparkSession)
     docs = documents(docs)
     n_groups = max(-(-docs.count() // group_documents), 1)
+    n_tasks = min(n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
     return (
         docs.mapInArrow(partial(_pieces, encoder, sequence_length), _PIECES)
         .withColumn("group", F.expr(f"pmod(xxhash64({seed:d}, doc_id, start), {n_groups})"))
-        .repartition("group")
+        .repartitionById(n_tasks, F.expr(f"int(group % {n_tasks})"))
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start")
         .mapInArrow(
             partial(_placed, sequence_length, n_groups),
