@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,6 +150,17 @@ def test_ingest_resumes_and_loads_each_file_once(spark, tmp_path):
     ]
 
 
+def test_ingest_lists_the_folder_once_and_then_opens_files_by_name(spark, tmp_path):
+    logs = write_logs(tmp_path / "logs", {1: [hit(1)], 2: [hit(2)]})
+    with (
+        mock.patch.object(ingest, "list_files", wraps=ingest.list_files) as listing,
+        mock.patch.object(ingest, "read_lines", wraps=ingest.read_lines) as reading,
+    ):
+        ingest.run(spark, logs, str(tmp_path / "store"), files_per_load=1)
+    opened = [[Path(path).name for path in call.args[1]] for call in reading.call_args_list]
+    assert (listing.call_count, opened) == (1, [["1.log"], ["2.log"]])
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_uploads_merge_alike_in_any_order(spark, tmp_path, order):
     texts = ["a\nbr", "a\nbroken\n\nc", "a\nbroken"]

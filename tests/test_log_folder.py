@@ -80,3 +80,9 @@ def test_an_unclosed_quote_ends_with_its_line(spark, tmp_path):
         ("a", "b,c", None),
         ("d", None, None),
     ]
+
+
+def test_only_lines_of_spaces_and_control_characters_are_blank(spark, tmp_path):
+    lines = ["\t", " \x01\t", "\t,", "\N{NO-BREAK SPACE}"]
+    fields = read_fields(spark, write_logs(tmp_path, {1: lines}))
+    assert rows_of(fields, "c0") == [("\t",), ("\N{NO-BREAK SPACE}",)]
