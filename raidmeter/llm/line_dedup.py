@@ -3,11 +3,16 @@
 A line's *form* is its lower-cased words of letters and digits, joined by single spaces. Lines of
 equal form are copies. Each distinct form has a 64-bit SimHash (Charikar, 2002) of its set of words,
 which is cut into blocks. Fingerprints that differ in few bits must agree on most blocks (Manku and
-others, 2007), so forms are joined on every choice of that many blocks. Those that meet are linked
-if their edit similarity is high enough.
+others, 2007), so forms are joined on every choice of that many blocks.
+
+One changed word moves such a fingerprint far, so forms are also joined on *bands*. A band is one
+min-hash (Broder, 1997) of the character n-grams of each third of a form. Near copies agree on some
+band, while lines that share just an opening or an ending do not. Forms that meet in either way are
+linked if their edit similarity is high enough.
 """
 
-from functools import partial
+import random
+from functools import partial, reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
@@ -21,6 +26,8 @@ _LINES = r"split(text, '\n')"
 _WORD, _WORD_OF_LETTERS = r"[\p{L}\p{N}\p{M}]++", r"[\p{L}\p{M}]++"
 _LANES = f"{0x0001_0001_0001_0001}L"
 _LANDMARK_CHARS = 16
+_LEAST_GRAM_CHARS, _MOST_GRAM_CHARS = 2, 7
+_BANDS_PER_PASS = 16
 
 
 def remove_repeated_lines(
@@ -29,13 +36,15 @@ def remove_repeated_lines(
     max_distance: int = 2,
     n_blocks: int = 4,
     ignore_numbers: bool = False,
+    n_bands: int = 48,
 ) -> DataFrame:
     """Of each connected group of similar lines, keep only the first by ``doc_id`` and line number.
 
     Two forms are compared if their fingerprints agree on all but ``max_distance`` of ``n_blocks``
-    blocks, as all within that many bits do. They link if one less their edit distance over the
-    longer length is at least ``min_similarity``. One changed word moves the fingerprint of a short
-    line far, so short lines mostly match by form; ``ignore_numbers`` treats digits as punctuation,
+    blocks, as all within that many bits do, or if they share one of ``n_bands`` bands. They link if
+    one less their edit distance over the longer length is at least ``min_similarity``. Every link
+    is verified, but a pair can fail to meet, mostly one near the threshold with typos all along it;
+    add bands for those or for a lower threshold. ``ignore_numbers`` treats digits as punctuation,
     which gives all dates and counters of a template one form. The agreeing blocks should together
     have more bits than it takes to count the distinct lines; add blocks for a larger corpus.
 
@@ -47,10 +56,13 @@ def remove_repeated_lines(
     """
     if not (0 < min_similarity <= 1 and 0 <= max_distance < n_blocks <= 64):
         raise ValueError("need 0 < min_similarity <= 1 and 0 <= max_distance < n_blocks <= 64")
+    if n_bands < 1:
+        raise ValueError("need n_bands >= 1")
     docs, word = documents(docs), _WORD_OF_LETTERS if ignore_numbers else _WORD
     with staged(fingerprinted_lines(docs, word)) as lines, staged(_forms(lines)) as forms:
-        members = stage(_shared_buckets(forms, block_masks(max_distance, n_blocks)))
-        with staged(_spelled_out(members, docs, word)) as spellings:
+        banded = _banded(_spelled_out(forms, docs, word), min_similarity, n_bands)
+        members = _members(forms, block_masks(max_distance, n_blocks), banded, n_bands)
+        with staged(_spelled_out(members.select("item.id"), docs, word)) as spellings:
             n_edits = _allowed_edits("greatest(a.n_chars, b.n_chars)", min_similarity)
             verify = partial(_verified, spellings, min_similarity)
             later = linked_groups(members, f"abs(a.n_chars - b.n_chars) <= {n_edits}", verify)
@@ -122,9 +134,67 @@ def _forms(lines: DataFrame) -> DataFrame:
     return firsts.select("id", "n_chars", "simhash")
 
 
-def _shared_buckets(forms: DataFrame, masks: list[int]) -> DataFrame:
-    keys = ", ".join(f"xxhash64({number}, simhash & {mask}L)" for number, mask in enumerate(masks))
-    members = forms.selectExpr("id.*", "n_chars", f"explode(array({keys})) AS bucket")
+def _gram_chars(n_chars: str) -> str:
+    """SQL for the length of a form's n-grams. Long forms would share short ones by chance."""
+    return f"least(greatest(int(log2({n_chars})) - 1, {_LEAST_GRAM_CHARS}), {_MOST_GRAM_CHARS})"
+
+
+def _ring(third: int) -> str:
+    """SQL for the sorted hashes of the n-grams that start in a third of ``chars``."""
+    start, end = (f"int({edge} * (n_chars + 2L - width) DIV 3)" for edge in (third, third + 1))
+    places = f"sequence(4 * {start} + 1, 4 * {end} + 1, 4)"
+    hashes = let("held", "chars", f"transform({places}, i -> hash(substr(held, i, n_bytes)))")
+    return f"sort_array({hashes}) AS ring{third}"
+
+
+def _banded(spellings: DataFrame, min_similarity: float, n_bands: int) -> DataFrame:
+    """``id``, ``n_chars`` and a column per band, for each ``width`` of n-grams that a form needs.
+
+    A pair meets at the width of its longer form, so a form also takes those of longer near copies.
+    N-grams are hashed just once: a min-hash is the next one after a mark on the ring of all hashes.
+    """
+    longest = f"int(length(form) / {min_similarity:.6f}BD)"
+    widths = f"explode(sequence({_gram_chars('length(form)')}, {_gram_chars(longest)})) AS width"
+    # With four bytes to each character, an n-gram is found without reading all text before it.
+    chars = "encode(concat(' ', form, ' '), 'UTF-32') AS chars", "4 * width AS n_bytes"
+    marks = [(mark << 32) // n_bands - (1 << 31) + 1 for mark in range(n_bands)]
+    listed = f"array({', '.join(map(str, marks))})"
+    marked = (f"sort_array(concat(ring{third}, {listed})) AS marked{third}" for third in range(3))
+
+    def min_hash(third: int, mark: int) -> str:
+        n_before = f"int(array_position(marked{third}, {marks[mark]})) - {mark + 1}"
+        return f"ring{third}[({n_before}) % size(ring{third})]"
+
+    # Adjacent marks often pick the same n-gram, so each third takes the marks in its own order.
+    orders = (random.Random(third).sample(range(n_bands), n_bands) for third in range(3))
+    bands = (
+        f"hash({', '.join(map(min_hash, range(3), picks))}) AS band{band}"
+        for band, picks in enumerate(zip(*orders))
+    )
+    # A lambda keeps Spark from fusing all bands into one method, too long for the JVM to compile.
+    width = f"{let('same', 'width', 'same')} AS width"
+    return (
+        spellings.selectExpr("id", "form", widths)
+        .selectExpr("id", "length(form) AS n_chars", "width", *chars)
+        .selectExpr("id", "n_chars", "width", *map(_ring, range(3)))
+        .selectExpr("*", *marked)
+        .selectExpr("id", "n_chars", width, *bands)
+    )
+
+
+def _members(forms: DataFrame, masks: list[int], banded: DataFrame, n_bands: int) -> DataFrame:
+    """The forms in each shared bucket. Bands are shuffled a few at a time, to save disk."""
+    blocks = [f"xxhash64({number}, simhash & {mask}L)" for number, mask in enumerate(masks)]
+    bands = [f"xxhash64({band}, width, band{band})" for band in range(n_bands)]
+    found = [stage(_shared_buckets(forms, blocks))]
+    with staged(banded) as stored:
+        for first in range(0, n_bands, _BANDS_PER_PASS):
+            found.append(stage(_shared_buckets(stored, bands[first : first + _BANDS_PER_PASS])))
+    return reduce(DataFrame.union, found)
+
+
+def _shared_buckets(forms: DataFrame, keys: list[str]) -> DataFrame:
+    members = forms.selectExpr("id.*", "n_chars", f"explode(array({', '.join(keys)})) AS bucket")
     shared = members.groupBy("bucket").count().where("count > 1")
     return join_summary(members, shared, "bucket", "left_semi").selectExpr(
         "bucket",
@@ -133,10 +203,10 @@ def _shared_buckets(forms: DataFrame, masks: list[int]) -> DataFrame:
     )
 
 
-def _spelled_out(members: DataFrame, docs: DataFrame, word: str) -> DataFrame:
-    """``id`` and ``form`` of the members."""
+def _spelled_out(ids: DataFrame, docs: DataFrame, word: str) -> DataFrame:
+    """Each distinct ``id`` with its ``form``."""
     listed = F.expr("collect_set(line_no) AS numbers")
-    wanted = members.select("item.id.*").groupBy("doc_id").agg(listed)
+    wanted = ids.select("id.*").groupBy("doc_id").agg(listed)
     picked = let("lines", _LINES, "transform(numbers, i -> struct(i, lines[i]))")
     lines = join_notes(docs, wanted).selectExpr("doc_id", f"inline({picked}) AS (line_no, line)")
     return lines.selectExpr("struct(doc_id, line_no) AS id", _form(word))

@@ -63,12 +63,36 @@ def test_lines_that_meet_link_only_if_their_edit_similarity_suffices(spark):
         if 10 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     assert 10 < len(links) < len(meeting)
-    first = components(range(90), links)
+    pairs = [(a, b, lines[a], lines[b]) for a, b in combinations(range(90), 2)]
+    similar = spark.createDataFrame(pairs, ["a", "b", "x", "y"]).where(
+        "10 * levenshtein(x, y) <= greatest(length(x), length(y))"
+    )
+    all_links = {(row.a, row.b) for row in similar.collect()}
+    assert set(links) < all_links
+    first = components(range(90), all_links)
     assert by_id(remove_repeated_lines(docs), "removed") == {
         i: ([n for n in range(3) if first[3 * i + n] != 3 * i + n],) for i in range(30)
     }
 
 
+def test_one_changed_word_typo_or_counter_does_not_hide_a_copy(spark):
+    pairs = []
+    for seed in range(0, 240, 4):
+        worded, mistyped, counted = (prose(seed + i, 10 + seed % 11) for i in range(3))
+        short = prose(seed + 3, 2 + seed % 5)
+        pairs += [
+            (worded, edited(worded, seed % 10, word="new")),
+            (mistyped, f"{mistyped[: seed % 30]}x{mistyped[seed % 30 + 1 :]}"),
+            (f"{counted} {seed}", f"{counted} {seed + 517}"),
+            (short, f"{short}s"),
+        ]
+    docs = frame(spark, [(i, "\n".join(pair)) for i, pair in enumerate(pairs)])
+    assert by_id(remove_repeated_lines(docs), "removed") == {
+        i: ([1] if 10 * edit_distance(a, b) <= max(len(a), len(b)) else [],)
+        for i, (a, b) in enumerate(pairs)
+    }
+
+
 @given(st.sets(st.integers(0, 63), max_size=3), st.integers(4, 7))
 def test_close_fingerprints_always_share_a_key(flipped, n_blocks):
     difference = sum(1 << bit for bit in flipped)
