@@ -11,6 +11,7 @@ from raidmeter.session import together
 from raidmeter.sources import outputs
 
 _DETAILS = ["event_type", "actor", "target_unit", "spell", "amount"]
+_EVENT = ["first_log_id AS log_id", "first_start_line AS start_line", "offset", *_DETAILS]
 _COPIES_AT_ONCE = 1_024
 
 
@@ -23,26 +24,10 @@ def run(log: CombatLog, output_dir: str) -> None:
     """
     placed = log.encounters.join(recordings(log).hint("merge"), ENCOUNTER)
     recorded = CombatLog(log.events, placed)
-    alike = ["first_log_id", "first_start_line", "n_recordings", "offset", *_DETAILS]
-    merged = (
-        recorded.by_line("ts", *_DETAILS)
-        .withColumn("offset", F.expr("ts - start_ts"))
-        .groupBy(*ENCOUNTER, *alike)
-        .agg(F.expr("count(*) AS n"))
-        .groupBy(alike)
-        .agg(F.expr("max(n) AS most"), F.expr("IF(count(*) = n_recordings, min(n), 0) AS fewest"))
-    )
-    # In two steps, so that an event that is repeated without end makes no huge array.
-    copies = merged.selectExpr("*", f"explode(sequence(1L, most, {_COPIES_AT_ONCE}L)) AS first_no")
-    last_no = f"least(first_no + {_COPIES_AT_ONCE - 1}, most)"
-    numbered = copies.selectExpr("*", f"explode(sequence(first_no, {last_no})) AS copy_no")
-    events = numbered.selectExpr(
-        "first_log_id AS log_id",
-        "first_start_line AS start_line",
-        "offset",
-        *_DETAILS,
-        "copy_no <= fewest AS is_confirmed",
-    )
+    timed = recorded.by_line("ts", *_DETAILS).withColumn("offset", F.expr("ts - start_ts"))
+    # A fight's only recording has nothing to be merged with, so its events stay where they are.
+    sole = timed.where("n_recordings = 1").selectExpr(*_EVENT, "true AS is_confirmed")
+    events = sole.unionByName(_merged(timed.where("n_recordings > 1")))
     fights = recorded.encounters.where("is_first").select(*ENCOUNTER, "boss", "n_recordings")
     together(
         log.spark,
@@ -65,3 +50,20 @@ def overview(spark: SparkSession, output_dir: str) -> DataFrame:
     )
     fights = outputs.read_parquet(spark, f"{output_dir}/fights").drop("boss")
     return fights.join(figures, ENCOUNTER, "left").fillna(0, ["n_events", "n_confirmed"])
+
+
+def _merged(timed: DataFrame) -> DataFrame:
+    """Each fight's events from those of its recordings. Both counts share one shuffle."""
+    alike = ["first_log_id", "first_start_line", "n_recordings", "offset", *_DETAILS]
+    merged = (
+        timed.repartition(*alike)
+        .groupBy(*ENCOUNTER, *alike)
+        .agg(F.expr("count(*) AS n"))
+        .groupBy(alike)
+        .agg(F.expr("max(n) AS most"), F.expr("IF(count(*) = n_recordings, min(n), 0) AS fewest"))
+    )
+    # In two steps, so that an event that is repeated without end makes no huge array.
+    copies = merged.selectExpr("*", f"explode(sequence(1L, most, {_COPIES_AT_ONCE}L)) AS first_no")
+    last_no = f"least(first_no + {_COPIES_AT_ONCE - 1}, most)"
+    numbered = copies.selectExpr("*", f"explode(sequence(first_no, {last_no})) AS copy_no")
+    return numbered.selectExpr(*_EVENT, "copy_no <= fewest AS is_confirmed")

@@ -89,3 +89,13 @@ def test_raw_text_is_parsed_once_and_never_shuffled(tight_spark, odd_dir, name):
 def test_sequences_are_built_once(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert len(re.findall(r"ReadSchema: .*\bspell:", plan)) == 1
+
+
+def test_only_fights_with_several_recordings_are_shuffled_to_be_merged(either_spark, odd_dir):
+    merge = QUERIES["merge_fight_recordings"]
+    plans = executed_plans(either_spark, lambda: merge(either_spark, odd_dir))
+    (plan,) = [plan for plan in plans if "copy_no" in plan]
+    planned = plan.partition("== Initial Plan ==")[2].partition("\n\n")[0]
+    with_offsets = re.findall(r"\((\d+)\) Exchange\nInput .*\boffset#", plan)
+    assert sum(f"Exchange ({number})" in planned for number in with_offsets) == 1
+    assert re.search(r"n_recordings#\d+L > 1", plan)
