@@ -4,10 +4,11 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from raidmeter.llm import queries
+from raidmeter.llm import line_dedup, queries
 from raidmeter.llm.corpus import documents
 from raidmeter.llm.line_dedup import block_masks, fingerprinted_lines, remove_repeated_lines
 from tests.llm.brute_force import components, edit_distance
@@ -93,6 +94,45 @@ def test_one_changed_word_typo_or_counter_does_not_hide_a_copy(spark):
     }
 
 
+@pytest.fixture
+def n_compared(monkeypatch) -> list[int]:
+    """How many pairs of lines each step aligns."""
+    counts, verified = [], line_dedup._verified
+
+    def counted(spellings, min_similarity, pairs):
+        counts.append(pairs.count())
+        return verified(spellings, min_similarity, pairs)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    return counts
+
+
+def test_near_misses_are_not_compared_with_every_copy_of_a_common_line(spark, n_compared):
+    # Made-up lines: a common one, 600 near copies, and 20 in which a stretch is overwritten.
+    common = prose(0, 50)
+    lines = [common] * 3 + [edited(common, i % 50, word=f"x{i}") for i in range(600)]
+    lines += [f"{common[: 10 * i]}{chr(0x4E00 + i) * 45}{common[10 * i + 45 :]}" for i in range(20)]
+    found = by_id(remove_repeated_lines(frame(spark, list(enumerate(lines)))), "removed")
+    assert found == {i: ([0] if 0 < i < 603 else [],) for i in range(len(lines))}
+    assert n_compared[-1] < 600 and sum(n_compared) < 10 * 600
+
+
+def test_near_misses_link_as_by_brute_force_around_a_common_line(either_spark):
+    # Made-up lines: copies of copies, each with typos in about a tenth of its characters.
+    rng, lines = random.Random(2), [prose(0, 30).replace(" ", "w")[:150]] * 9
+    while len(lines) < 120:
+        line, start = rng.choice(lines), rng.randrange(130)
+        typos = "".join(rng.choices("bcdfg", k=rng.randint(8, 18)))
+        lines.append(line[:start] + typos + line[start + rng.randint(8, 18) :])
+    pairs = [(a, b, lines[a], lines[b]) for a, b in combinations(range(120), 2)]
+    similar = either_spark.createDataFrame(pairs, ["a", "b", "x", "y"]).where(
+        "10 * levenshtein(x, y) <= greatest(length(x), length(y))"
+    )
+    first = components(range(120), [(row.a, row.b) for row in similar.collect()])
+    found = by_id(remove_repeated_lines(frame(either_spark, list(enumerate(lines)))), "removed")
+    assert found == {i: ([] if first[i] == i else [0],) for i in range(120)}
+
+
 @given(st.sets(st.integers(0, 63), max_size=3), st.integers(4, 7))
 def test_close_fingerprints_always_share_a_key(flipped, n_blocks):
     difference = sum(1 << bit for bit in flipped)
