@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -133,6 +134,24 @@ def test_near_misses_link_as_by_brute_force_around_a_common_line(either_spark):
     assert found == {i: ([] if first[i] == i else [0],) for i in range(120)}
 
 
+def test_common_ends_are_cut_off_between_characters(spark):
+    # Made-up lines, of characters that share their first or last bytes.
+    lines = ["".join(chars) for n in (1, 2) for chars in product("aéèĩ語誠𠀀𠀁𡀀", repeat=n)]
+    lines += ["é" * 70, "é" * 71, f"{'é' * 33}è{'é' * 37}"]
+    pairs = spark.createDataFrame(list(product(lines, lines)), ["of_a", "of_b"])
+    for a, b, core in pairs.selectExpr("*", line_dedup._trimmed("core")).collect():
+        rests = [line[len(commonprefix([a, b])) :][::-1] for line in (a, b)]
+        assert list(core) == [rest[len(commonprefix(rests)) :][::-1] for rest in rests]
+
+
+def test_lines_without_a_common_stretch_are_not_aligned_for_a_bound(spark):
+    line = prose(0, 60)
+    rows = [(0, line, f"x{line}x"), (1, line, prose(1, 60))]
+    bound = line_dedup._edits_by_pieces("a", "b", "1000", min_pieces=2)
+    found = spark.createDataFrame(rows, ["id", "a", "b"]).selectExpr("id", f"{bound} AS bound")
+    assert by_id(found, "bound") == {0: (2,), 1: (None,)}
+
+
 @given(st.sets(st.integers(0, 63), max_size=3), st.integers(4, 7))
 def test_close_fingerprints_always_share_a_key(flipped, n_blocks):
     difference = sum(1 << bit for bit in flipped)
