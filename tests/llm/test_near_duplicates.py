@@ -102,3 +102,15 @@ def test_links_that_no_pivot_finds_are_not_lost(spark):
     members = bucket_members(spark, rows)
     groups = linked_groups(members, "true", lambda pairs: pairs.where("abs(a - b) <= 2"), 16)
     assert by_id(groups, "group_id") == {i: (least,) for i, least in expected.items() if i != least}
+
+
+def test_settled_buckets_are_not_read_again_for_further_pivots(spark):
+    # A hundred buckets of five items that all link, and one that holds two groups of twenty.
+    members = spark.range(540).selectExpr(
+        "least(id DIV 5, 100) AS bucket", "struct(id) AS item", "id AS priority"
+    )
+    with mock.patch.object(linking, "_unsettled", wraps=linking._unsettled) as placed:
+        groups = linked_groups(members, "true", lambda ab: ab.where("b < 520 OR a >= 520"), 16)
+    firsts = {i: i - i % (5 if i < 500 else 20) for i in range(540)}
+    assert dict(groups.collect()) == {i: first for i, first in firsts.items() if i != first}
+    assert [call.args[0].count() for call in placed.call_args_list] == [540, 40, 40]
