@@ -152,6 +152,29 @@ def test_lines_without_a_common_stretch_are_not_aligned_for_a_bound(spark):
     assert by_id(found, "bound") == {0: (2,), 1: (None,)}
 
 
+def test_lines_that_fill_one_template_are_not_shuffled_pair_by_pair(either_spark, monkeypatch):
+    # Made-up lines: one passage after openings that are mostly just too long for a link.
+    lines = [f"{prose(seed, 20)[: 60 + seed % 8]}x {prose(0, 60)}" for seed in range(1, 201)]
+    counts, spelled_out = [], line_dedup._spelled_out
+
+    def counted(spellings, pairs):
+        counts.append(pairs.count())
+        return spelled_out(spellings, pairs)
+
+    monkeypatch.setattr(line_dedup, "_spelled_out", counted)
+    docs = frame(either_spark, list(enumerate(lines)))
+    a, b = (docs.selectExpr(f"doc_id AS {side}", f"text AS of_{side}") for side in "ab")
+    similar = a.join(b, a.a < b.b).where(
+        "10 * levenshtein(left(of_a, length(of_a) - 300), left(of_b, length(of_b) - 300))"
+        " <= greatest(length(of_a), length(of_b))"
+    )
+    first = components(range(200), [(row.a, row.b) for row in similar.collect()])
+    assert 100 < len(set(first.values())) < 200
+    found = by_id(remove_repeated_lines(docs), "removed")
+    assert found == {i: ([] if first[i] == i else [0],) for i in range(200)}
+    assert sum(counts) < 25 * len(lines)
+
+
 @given(st.sets(st.integers(0, 63), max_size=3), st.integers(4, 7))
 def test_close_fingerprints_always_share_a_key(flipped, n_blocks):
     difference = sum(1 << bit for bit in flipped)
