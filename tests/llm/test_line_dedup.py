@@ -118,6 +118,22 @@ def test_near_misses_are_not_compared_with_every_copy_of_a_common_line(spark, n_
     assert n_compared[-1] < 600 and sum(n_compared) < 10 * 600
 
 
+def test_a_large_group_of_near_copies_is_not_linked_once_for_every_key(spark, monkeypatch):
+    # Made-up lines: a common one and 400 near copies.
+    common = prose(0, 50)
+    lines = [common] * 3 + [edited(common, i % 50, word=f"x{i}") for i in range(400)]
+    counts, linked_groups = [], line_dedup.linked_groups
+
+    def counted(members, *args, **options):
+        counts.append(members.count())
+        return linked_groups(members, *args, **options)
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counted)
+    found = by_id(remove_repeated_lines(frame(spark, list(enumerate(lines)))), "removed")
+    assert found == {i: ([0] if i else [],) for i in range(len(lines))}
+    assert sum(counts) < 8 * len(lines)
+
+
 def test_near_misses_link_as_by_brute_force_around_a_common_line(either_spark):
     # Made-up lines: copies of copies, each with typos in about a tenth of its characters.
     rng, lines = random.Random(2), [prose(0, 30).replace(" ", "w")[:150]] * 9
