@@ -118,6 +118,15 @@ def test_near_misses_are_not_compared_with_every_copy_of_a_common_line(spark, n_
     assert n_compared[-1] < 600 and sum(n_compared) < 10 * 600
 
 
+def test_near_misses_are_not_compared_with_their_pivot_twice(spark, n_compared):
+    # Made-up lines: the same words in four orders, so that all have one fingerprint and none link.
+    words = prose(0, 30).split()
+    lines = [" ".join(random.Random(seed).sample(words, 30)) for seed in range(4)]
+    found = by_id(remove_repeated_lines(frame(spark, list(enumerate(lines)))), "removed")
+    assert found == dict.fromkeys(range(4), ([],))
+    assert n_compared[0] == 3 and sum(n_compared) == 6
+
+
 def test_a_large_group_of_near_copies_is_not_linked_once_for_every_key(spark, monkeypatch):
     # Made-up lines: a common one and 400 near copies.
     common = prose(0, 50)

@@ -94,6 +94,19 @@ def test_two_large_groups_behind_a_poor_pivot_take_few_comparisons(spark):
     assert sum(n_compared) < 10 * 2_000 + 1_000 * 1_000
 
 
+def test_a_late_link_joins_two_groups_without_walking_their_members(either_spark):
+    # Two groups of a hundred. Only 99 and 199 link them, in a bucket whose pivot links nothing.
+    rows = [(i // 100, (i,), i) for i in range(200)] + [(2, (i,), -i) for i in (99, 199, 500)]
+    schema = "bucket BIGINT, item STRUCT<id: BIGINT>, priority BIGINT"
+    members = either_spark.createDataFrame(rows, schema)
+    links = "a DIV 100 = b DIV 100 OR (a = 99 AND b = 199)"
+    connect = linking.connected_components
+    with mock.patch.object(linking, "connected_components", wraps=connect) as connected:
+        groups = linked_groups(members, "true", lambda pairs: pairs.where(links))
+    assert sorted(groups.collect()) == [(i, 0) for i in range(1, 200)]
+    assert [call.args[0].count() for call in connected.call_args_list] == [198, 1]
+
+
 def test_links_that_no_pivot_finds_are_not_lost(spark):
     rng = random.Random(1)
     rows = sorted({(rng.randrange(3), rng.randrange(300)) for _ in range(240)})
