@@ -127,6 +127,52 @@ def test_near_misses_are_not_compared_with_their_pivot_twice(spark, n_compared):
     assert n_compared[0] == 3 and sum(n_compared) == 6
 
 
+def test_near_misses_without_a_common_line_are_not_measured_against_one(spark, monkeypatch):
+    # Made-up lines: the same words in twenty orders, and the last with two of them swapped.
+    orders = [random.Random(seed).sample(prose(0, 40).split(), 40) for seed in range(20)]
+    lines = [" ".join(words) for words in [*orders, orders[-1][1::-1] + orders[-1][2:]]]
+    counts, edit_bounds = [], line_dedup._edit_bounds
+
+    def counted(spellings, min_similarity, pairs):
+        counts.append(pairs.count())
+        return edit_bounds(spellings, min_similarity, pairs)
+
+    monkeypatch.setattr(line_dedup, "_edit_bounds", counted)
+    found = by_id(remove_repeated_lines(frame(spark, list(enumerate(lines)))), "removed")
+    assert found == {i: ([0] if i == 20 else [],) for i in range(21)}
+    assert counts == [0]
+
+
+def test_shared_keys_are_found_in_one_reading(either_spark):
+    rows = [(1, 10, 20), (2, 10, 20), (3, 11, 21), (4, 12, 21), (5, 13, 21), (6, 14, None)]
+    forms = either_spark.createDataFrame([*rows, (7, 15, None)], ["id", "one", "other"])
+    shared = line_dedup._shared_buckets(forms, ["one", "other"])
+    buckets = {}
+    for bucket, anchor, member in shared.collect():
+        buckets.setdefault(bucket, set()).add((anchor, member))
+    assert sorted(buckets.values(), key=min) == [{(1, 1), (1, 2)}, {(3, 3), (3, 4), (3, 5)}]
+    assert shared._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_more_forms_make_more_tasks_from_one_shuffle(tight_spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FORMS_PER_TASK", 10)
+    lines = tight_spark.range(140).selectExpr("id", "3 AS n_chars", "string(100 + id) AS form")
+    forms = line_dedup._dealt_forms(lines, tight_spark.range(0, 140, 2))
+    assert sorted(forms.collect()) == [(i, 3, str(100 + i)) for i in range(0, 140, 2)]
+    plan = forms._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(id#\d+L, (\d+)\)", plan) == ["7", "7"]
+
+
+def test_a_form_has_a_row_per_width_and_its_fingerprint_in_one(spark):
+    # Made-up lines. The second is so near to 64 characters that it needs two widths.
+    docs = documents(frame(spark, [(1, "ab" * 20), (2, "cd" * 31), (3, "e")]))
+    prints = by_id(fingerprinted_lines(docs), "simhash")
+    forms = docs.selectExpr("doc_id AS id", "length(text) AS n_chars", "text AS form")
+    found = line_dedup._signatures(forms, 0.9, n_bands=3).select("id", "width", "simhash")
+    expected = [(1, 4, *prints[1]), (2, 4, *prints[2]), (2, 5, None), (3, 2, *prints[3])]
+    assert sorted(found.collect()) == expected
+
+
 def test_a_large_group_of_near_copies_is_not_linked_once_for_every_key(spark, monkeypatch):
     # Made-up lines: a common one and 400 near copies.
     common = prose(0, 50)
