incremental_meter_refresh: stop rescanning all events for every month

Symptom: Each monthly load read the whole events table five times, so the work grew with months times table size.
Evidence: On 5.6 million events in five months, 26 full scans made 145.0 of the 150.8 million rows read; Parquet cannot skip by a timestamp without a zone, and the journal recomputed its batch for each use.
Fix: Store the needed rows of the due months once, with a date that Parquet can skip by, and let the journal find where a load begins from the extents it has just written. Months are still loaded and recorded one at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 858 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 3.27 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3374 -> 2498 s, shuffle 5.71 -> 5.70 GB, spill 0.94 -> 0.36 GB, read 66.21 -> 19.24 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 405 -> 470 MB; with hot keys, at 1 GB of input CPU 976 -> 978 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 3.30 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raidmeter.functions.kinds import DAMAGE, Rule, in_series
 from raidmeter.functions.units import has_realm, is_player
 from raidmeter.operators.encounters import ENCOUNTER
+from raidmeter.scaling.scratch import store
 from raidmeter.scaling.spans import TIME
 from raidmeter.sources.load_tables import TableFolder
 from raidmeter.streaming.journal import Journal, latest_pages, revised_fights
@@ -22,6 +23,10 @@ def _month(ts: str) -> str:
     return f"trunc(CAST({ts} AS DATE), 'MONTH')"
 
 
+def _load_number(month: date) -> int:
+    return month.year * 100 + month.month
+
+
 class DamageMeters:
     """The table and its journal under ``folder``. A month's load has the number ``yyyymm``."""
 
@@ -48,18 +53,27 @@ class DamageMeters:
         """
         received = events.selectExpr(_month("received_at")).distinct()
         months = sorted(month for (month,) in received.collect())
-        for month in months:
-            if month < (until or months[-1]).replace(day=1):
-                self.load(events, month)
-
-    def load(self, events: DataFrame, month: date) -> None:
-        """Restate the encounters that this month's arrivals complete, change or cancel."""
-        load = month.year * 100 + month.month
-        if load <= self.table.last_load():
+        complete = [month for month in months if month < (until or months[-1]).replace(day=1)]
+        self.load(events, *complete)
+
+    def load(self, events: DataFrame, *months: date) -> None:
+        """Load those of the months that are not done yet, one at a time and oldest first.
+
+        Parquet cannot skip rows by a time without a zone, so each look at a month would read all
+        ``events``. The rows that count are instead stored once, with a date that it can skip by.
+        """
+        last_load = self.table.last_load()
+        due = sorted({month.replace(day=1) for month in months if _load_number(month) > last_load})
+        if not due:
             return
-        start = f"TIMESTAMP_NTZ '{month.replace(day=1)}'"
-        in_month = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
-        touched = self._journal.add(self._journal.narrow(events.where(in_month)), load)
+        dated = self._journal.narrow(events).withColumn("month", F.expr(_month("received_at")))
+        arrivals = store(dated.where(F.col("month").isin(due)))
+        for month in due:
+            self._apply(arrivals.where(F.col("month") == month), _load_number(month))
+
+    def _apply(self, batch: DataFrame, load: int) -> None:
+        """Restate the encounters that one month's arrivals complete, change or cancel."""
+        touched = self._journal.add(batch, load)
         rows = (
             touched.by_time("actor", "amount", "received_at")
             .where(is_player())

@@ -154,13 +154,14 @@ class Journal:
         """Index a load, and find the fights that it touches, their pages, and where they lie."""
         facts = [F.bool_or(is_marker()).alias("has_marker"), F.expr("max(second) AS last_second")]
         new_markers = markers(batch, "received_at", "second").hint("rebalance")
-        tails, _, _ = together(
+        together(
             batch.sparkSession,
-            lambda: from_last_marker(self._lines_in_play(batch), self._markers),
             lambda: self._extents.write(load, extents(batch, *self._axes, aggregates=facts)),
             lambda: self._markers.write(load, new_markers),
         )
-        touched = Spans(self._touched_fights(self._markers.read(tails.of), load))
+        arrived = self._extents.appended([load])
+        tails = from_last_marker(self._lines_in_play(arrived), self._markers)
+        touched = Spans(self._touched_fights(self._markers.read(tails.of), arrived))
         if self._axis == TIME:
             tails = _from_earliest(touched.table.rows.where("status = 'finished'"), "start_ts")
         nearby = tails.of(self._extents.appended(), f"last_{self._point}")
@@ -171,17 +172,17 @@ class Journal:
         pages = measure(due.select("log_id", "page", "load"), loads="collect_set(load)")
         return touched, pages, tails
 
-    def _lines_in_play(self, batch: DataFrame) -> DataFrame:
-        """The batch's lines and, by time, the stored markers that could end a fight around them."""
+    def _lines_in_play(self, arrived: DataFrame) -> DataFrame:
+        """Where a load's extents begin and, by time, markers that could end a fight around them."""
+        firsts = arrived.selectExpr("log_id", "first_line_no AS line_no")
         if self._axis == LINES:
-            return batch
-        recent = _from_earliest(batch, "ts")
+            return firsts
+        recent = _from_earliest(arrived, "first_ts")
         nearby = recent.of(self._markers.read(), "second").join(join_side(recent.wanted), "log_id")
-        return batch.select(BY_LINE).union(nearby.where("second >= since").select(BY_LINE))
+        return firsts.union(nearby.where("second >= since").select(BY_LINE))
 
-    def _touched_fights(self, known_markers: DataFrame, load: int) -> DataFrame:
+    def _touched_fights(self, known_markers: DataFrame, arrived: DataFrame) -> DataFrame:
         known = fights(link_markers(known_markers))
-        arrived = self._extents.appended([load])
         hits = reduce(DataFrame.union, (touching(known, arrived, axis) for axis in self._axes))
         is_revised = f"bool_or(has_marker) OR end_line <= start_line + {self._whole_lines:d}"
         touched = hits.groupBy(known.columns).agg(F.expr(f"{is_revised} AS is_revised"))

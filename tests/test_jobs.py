@@ -238,6 +238,27 @@ def test_late_rows_complete_change_and_cancel_stored_meters(spark, tmp_path):
     assert refreshed(5) == [(3, 7, date(2024, 4, 1))]
 
 
+def test_one_refresh_records_each_month_whatever_its_rows(spark, tmp_path):
+    arrivals = [(9, end(9, None), 4), (0, start(0, None), 1), (1, hit(1, amount=None), 1)]
+    arrivals += [(2, heal(2), 2), (3, hit(3, None), 4), (4, hit(4, "Bo-Realm"), 5)]
+    rows = [(1, line_no, *event, datetime(2024, month, 1)) for line_no, event, month in arrivals]
+    rows += [(1, 5, *hit(5, amount=None), datetime(2024, 1, 31, 23, 59, 59, 999_999))]
+    events = frame(spark, rows * 2, SCHEMAS["combat_events"])
+    meters = DamageMeters(spark, str(tmp_path))
+    meters.refresh(events.limit(0))
+    assert meters.last_month() is None
+    with stopping_at("journal/markers/load-202404"):
+        meters.refresh(events, until=date.max)
+    meters.refresh(events, until=date.max)
+
+    loads = sorted(path.name.split("-")[1] for path in tmp_path.glob("meters/load-*"))
+    assert loads == ["202401", "202402", "202404", "202405"]
+    assert rows_of(meters.result()) == [
+        (1, 0, "Ana-Realm", 2, None, date(2024, 4, 1)),
+        (1, 0, "Bo-Realm", 1, 100, date(2024, 5, 1)),
+    ]
+
+
 @pytest.mark.parametrize(
     ("fold", "expected"),
     [

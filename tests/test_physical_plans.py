@@ -1,6 +1,7 @@
 """Properties of the physical plans on which scaling depends."""
 
 import re
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
@@ -99,3 +100,12 @@ def test_only_fights_with_several_recordings_are_shuffled_to_be_merged(either_sp
     with_offsets = re.findall(r"\((\d+)\) Exchange\nInput .*\boffset#", plan)
     assert sum(f"Exchange ({number})" in planned for number in with_offsets) == 1
     assert re.search(r"n_recordings#\d+L > 1", plan)
+
+
+def test_the_meter_refresh_scans_its_input_twice_for_all_months(spark, sample_dir):
+    refresh = QUERIES["incremental_meter_refresh"]
+    plans = executed_plans(spark, lambda: refresh(spark, sample_dir))
+    assert sum("combat_events.parquet" in plan for plan in plans) == 2
+    months = [re.search(r"PushedFilters: .*EqualTo\(month,([\d-]+)\)", plan) for plan in plans]
+    passes = Counter(month[1] for month in months if month)
+    assert len(passes) > 2 and set(passes.values()) == {3}
