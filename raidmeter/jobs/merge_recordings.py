@@ -7,10 +7,12 @@ from raidmeter.functions.kinds import BOTH, Rule, in_series
 from raidmeter.operators.combat_log import CombatLog
 from raidmeter.operators.encounters import ENCOUNTER
 from raidmeter.operators.groups import recordings
+from raidmeter.scaling.repeats import drop_repeats
 from raidmeter.session import together
 from raidmeter.sources import outputs
 
 _DETAILS = ["event_type", "actor", "target_unit", "spell", "amount"]
+_FIGHT = ["first_log_id", "first_start_line", "n_recordings"]
 _EVENT = ["first_log_id AS log_id", "first_start_line AS start_line", "offset", *_DETAILS]
 _COPIES_AT_ONCE = 1_024
 
@@ -24,10 +26,14 @@ def run(log: CombatLog, output_dir: str) -> None:
     """
     placed = log.encounters.join(recordings(log).hint("merge"), ENCOUNTER)
     recorded = CombatLog(log.events, placed)
-    timed = recorded.by_line("ts", *_DETAILS).withColumn("offset", F.expr("ts - start_ts"))
+    timed = recorded.by_line("ts", *_DETAILS, once=False, dealt=True).selectExpr(
+        "page", "line_no", *ENCOUNTER, *_FIGHT, "ts - start_ts AS offset", *_DETAILS
+    )
+    # Repeats are dropped after the split, so that each side sorts only its own events.
+    sole = drop_repeats(timed.where("n_recordings = 1").drop("n_recordings"), dealt=True)
+    shared = drop_repeats(timed.where("n_recordings > 1"), dealt=True)
     # A fight's only recording has nothing to be merged with, so its events stay where they are.
-    sole = timed.where("n_recordings = 1").selectExpr(*_EVENT, "true AS is_confirmed")
-    events = sole.unionByName(_merged(timed.where("n_recordings > 1")))
+    events = sole.selectExpr(*_EVENT, "true AS is_confirmed").unionByName(_merged(shared))
     fights = recorded.encounters.where("is_first").select(*ENCOUNTER, "boss", "n_recordings")
     together(
         log.spark,
@@ -54,7 +60,7 @@ def overview(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _merged(timed: DataFrame) -> DataFrame:
     """Each fight's events from those of its recordings. Both counts share one shuffle."""
-    alike = ["first_log_id", "first_start_line", "n_recordings", "offset", *_DETAILS]
+    alike = [*_FIGHT, "offset", *_DETAILS]
     merged = (
         timed.repartition(*alike)
         .groupBy(*ENCOUNTER, *alike)

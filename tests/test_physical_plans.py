@@ -109,3 +109,13 @@ def test_the_meter_refresh_scans_its_input_twice_for_all_months(spark, sample_di
     months = [re.search(r"PushedFilters: .*EqualTo\(month,([\d-]+)\)", plan) for plan in plans]
     passes = Counter(month[1] for month in months if month)
     assert len(passes) > 2 and set(passes.values()) == {3}
+
+
+def test_events_to_be_merged_are_shuffled_once_and_not_held_by_the_scan(either_spark, odd_dir):
+    merge = QUERIES["merge_fight_recordings"]
+    plans = executed_plans(either_spark, lambda: merge(either_spark, odd_dir))
+    (plan,) = [plan for plan in plans if "copy_no" in plan]
+    executed = plan.partition("== Initial Plan ==")[0]
+    with_lines = set(re.findall(r"\((\d+)\) Exchange\nInput .*\bline_no#.*\bspell#", plan))
+    assert sum(f" Exchange ({number})" in executed for number in with_lines) == 1
+    assert "collect_set" not in plan

@@ -4,6 +4,7 @@ import random
 import time
 from collections import Counter
 from itertools import accumulate as running
+from itertools import product
 
 import pytest
 from pyspark.sql import Observation
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from raidmeter.scaling import ordered
 from raidmeter.scaling.components import connected_components
 from raidmeter.scaling.joins import attach, attach_in_parts
-from raidmeter.scaling.repeats import drop_repeats
+from raidmeter.scaling.limits import DEALT_ROWS
+from raidmeter.scaling.repeats import deal_pages, drop_repeats
 from raidmeter.scaling.scratch import measure, shared_folder, store
 from raidmeter.scaling.spans import LINES, TIME, Spans
 from raidmeter.scaling.tails import Tails
@@ -169,3 +171,23 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == folder
     assert all(folder in path for path in store(spark.range(3)).inputFiles())
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_dealt_rows_lose_the_same_repeats(either_spark):
+    rows = list(product([1, 2, None], [-1, 0, 5_000, None], ["a", "A", "", None]))
+    table = frame(either_spark, rows * 2 + rows[::3], "log_id BIGINT, line_no BIGINT, spell STRING")
+    once = drop_repeats(deal_pages(table), dealt=True)
+    assert rows_of(once) == rows_of(drop_repeats(table), *once.columns)
+    assert rows_of(once, *table.columns) == in_order(rows)
+    assert drop_repeats(deal_pages(table.limit(0)), dealt=True).isEmpty()
+
+
+@pytest.mark.parametrize("n_rows", [200_000, 400_000])
+def test_dealt_tasks_stay_small_as_a_log_grows_and_one_line_floods_it(spark, n_rows):
+    session = spark.newSession()
+    session.conf.set(DEALT_ROWS.key, 15_000)
+    rows = session.range(n_rows).selectExpr("1L AS log_id", "IF(id % 5 = 0, 0, id) AS line_no")
+    dealt = deal_pages(store(rows))
+    tasks = dict(rows_of(dealt.groupBy(F.spark_partition_id()).count()))
+    assert max(tasks.values()) < 30_000
+    assert drop_repeats(dealt, dealt=True).count() == n_rows * 4 // 5 + 1
