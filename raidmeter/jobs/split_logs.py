@@ -1,15 +1,18 @@
 """Cutting long logs into one file per encounter, for tools that read only a file's first fight."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raidmeter.functions.kinds import is_marker
 from raidmeter.log_format import STANDARD, LogFormat
 from raidmeter.operators.encounters import ENCOUNTER, find_encounters
-from raidmeter.operators.parsing import parse_events
+from raidmeter.operators.parsing import excerpt, parse_events
+from raidmeter.scaling.limits import WHOLE_FILE_BYTES
 from raidmeter.scaling.ordered import number_parts
 from raidmeter.scaling.spans import LINES, Spans
 from raidmeter.sources import outputs
-from raidmeter.sources.log_folder import file_order
+from raidmeter.sources.filesystem import without_wildcards
+from raidmeter.sources.log_folder import explode_lines, file_order
 
 
 def run(lines: DataFrame, output_dir: str, log_format: LogFormat = STANDARD) -> None:
@@ -17,7 +20,8 @@ def run(lines: DataFrame, output_dir: str, log_format: LogFormat = STANDARD) ->
 
     Lines that are no events stay, but null ones do not. A line end within a line becomes a space.
     """
-    widened = find_encounters(parse_events(lines, log_format)).selectExpr(
+    marker_lines = excerpt(lines, is_marker("line"))
+    widened = find_encounters(parse_events(marker_lines, log_format)).selectExpr(
         "log_id", "start_line - 1 AS start_line", "end_line + 1 AS end_line", "start_ts", "end_ts"
     )
     texts = lines.where("line IS NOT NULL").select("log_id", "line_no", "line")
@@ -28,10 +32,32 @@ def run(lines: DataFrame, output_dir: str, log_format: LogFormat = STANDARD) ->
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read the files back as ``log_id``, ``start_line``, ``position`` from 0 and ``line``."""
-    files = spark.read.text(outputs.current(spark, output_dir))
-    if "log_id" not in files.columns:
-        files = files.withColumns(dict.fromkeys(ENCOUNTER, F.lit(None)))
-    scan = files.select(*(F.col(key).cast("bigint") for key in ENCOUNTER), "value", *file_order())
+    """Read the files back as ``log_id``, ``start_line``, ``position`` from 0 and ``line``.
+
+    A small file is read in one piece, which numbers it for free. A large one is read in parallel.
+    """
+    folder = outputs.current(spark, output_dir)
+    files = spark.read.format("binaryFile").load(folder)
+    is_large = F.expr(f"_metadata.file_size > {WHOLE_FILE_BYTES.of(spark)}")
+    paths = [without_wildcards(path) for (path,) in files.where(is_large).select("path").collect()]
+    large = spark.read.option("basePath", folder).text(paths)
+    return _read_whole(files.where(~is_large)).unionByName(_read_in_parts(large))
+
+
+def _read_whole(files: DataFrame) -> DataFrame:
+    # Latin-1 gives each byte a character, so splitting leaves even damaged UTF-8 as it is.
+    texts = files.select(*_encounter_of(files), F.expr("decode(content, 'ISO-8859-1') AS text"))
+    line = "string(encode(line, 'ISO-8859-1')) AS line"
+    return explode_lines(texts, "text").selectExpr(*ENCOUNTER, "line_no AS position", line)
+
+
+def _read_in_parts(lines: DataFrame) -> DataFrame:
+    scan = lines.select(*_encounter_of(lines), "value", *file_order())
     numbered = number_parts(scan, ENCOUNTER, ["split_start"])
     return numbered.selectExpr(*ENCOUNTER, "row_no AS position", "value AS line")
+
+
+def _encounter_of(files: DataFrame) -> list[Column]:
+    """The keys from the folders' names, of which there are none without any file."""
+    keys = {key: F.col(key) if key in files.columns else F.lit(None) for key in ENCOUNTER}
+    return [value.cast("bigint").alias(key) for key, value in keys.items()]

@@ -8,7 +8,7 @@ from raidmeter.functions.kinds import only_tokens
 from raidmeter.log_format import CSV_OPTIONS, LEAP_YEAR, PARSER_FIELDS, STANDARD, LogFormat
 from raidmeter.scaling.joins import join_side
 from raidmeter.scaling.limits import BLOCK_LINES
-from raidmeter.scaling.scratch import measure, store
+from raidmeter.scaling.scratch import checkpoint, measure, store
 
 EVENT_COLUMNS = ["ts", "event_type", "actor", "target_unit", "spell", "amount"]
 
@@ -114,6 +114,24 @@ def parse_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFram
     return parse_lines(lines, log_format).where("ts IS NOT NULL").drop("head")
 
 
+def excerpt(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The few ``wanted`` lines, set aside in one pass with all that it takes to date them.
+
+    Of the other lines only the month bears on the year, so those of one block and month shrink to
+    a bare head in the place of the first.
+    """
+    block = F.expr(f"line_no DIV {BLOCK_LINES.of(lines.sparkSession)} AS block")
+    stamps = lines.withColumn("stamp", F.regexp_extract("line", _STAMP_OF_LINE, 1))
+    kept = [F.when(wanted, F.col(name)).alias(f"kept_{name}") for name in ("line_no", "line")]
+    firsts = (
+        stamps.selectExpr("*", _LEAP_TS)
+        .groupBy("log_id", block, F.expr("month(leap_ts) AS month"), *kept)
+        .agg(F.expr("min(line_no) AS line_no"))
+    )
+    line = "coalesce(kept_line, concat(month, '/1 00:00:00.000  OMITTED')) AS line"
+    return checkpoint(firsts.selectExpr("log_id", "line_no", line))
+
+
 def stored_events(lines: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """``parse_events`` for callers that make several passes: the text is read and parsed once."""
     return dated_events(store(undated_events(lines, log_format)), log_format)
